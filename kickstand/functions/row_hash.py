@@ -1,9 +1,9 @@
 """The row hash by which loads recognize an event that is stored already."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.schema import TIME_COLUMNS
+from kickstand.schema import EVENT_SCHEMA, TIME_COLUMNS
 
 # The fields of the hashed text, in order. The device id stands twice; stored hashes depend on it.
 HASHED_FIELDS = (
@@ -42,3 +42,11 @@ def with_row_hash(events: DataFrame) -> DataFrame:
     return events.withColumn(
         "col_hash", F.coalesce("col_hash", fresh) if "col_hash" in events.columns else fresh
     )
+
+
+def register_row_hash(spark: SparkSession) -> None:
+    """Offer the hash to SQL as ``row_hash``, a function of the eight event columns."""
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION row_hash({EVENT_SCHEMA}) "
+        f"RETURNS string RETURN {ROW_HASH_SQL}"
+    )

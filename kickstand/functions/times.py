@@ -64,3 +64,9 @@ def week_of(time: Column | str) -> Column:
 def is_weekend(time: Column | str) -> Column:
     """Whether a time falls on a Saturday or a Sunday."""
     return F.weekday(date_of(time)) >= 5
+
+
+def time_of_week(time: Column | str) -> Column:
+    """A label such as 'weekday 06', for the kind of day and the three hours that hold a time."""
+    kind = F.when(is_weekend(time), "weekend").otherwise("weekday")
+    return F.concat_ws(" ", kind, F.lpad((F.hour(time) - F.hour(time) % 3).cast("string"), 2, "0"))

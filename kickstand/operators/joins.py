@@ -6,15 +6,21 @@ limit; beyond that both sides are shuffled, and adaptive execution splits the ho
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join that keeps the left side's key columns only."""
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
+) -> DataFrame:
+    """Join on equal keys and an optional further condition. The result has each key once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    condition = equal if also is None else equal & also
+    joined = left.join(right.withColumnsRenamed(renamed), condition, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
+    return joined.drop(*renamed.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

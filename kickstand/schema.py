@@ -23,6 +23,9 @@ KEY_SOURCES = {"user_key": "anonymous_id", "device_key": "context_device_id"}
 SEQUENCE_KEYS = tuple(KEY_SOURCES)
 SEQUENCE_SCHEMA = "user_key string, device_key string"
 
+# What makes two rows the same event, even if it was sent again later or with other id case.
+EVENT_IDENTITY = (*SEQUENCE_KEYS, "event_name", "created_at")
+
 # Order within a sequence, nulls last. Every column takes part, so only exact copies tie.
 EVENT_ORDER = (
     "created_at",

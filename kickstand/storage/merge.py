@@ -1,6 +1,6 @@
 """Row-level changes to a stored table, rewriting only the partitions they fall in."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,12 @@ def merge_rows(
     key: Sequence[str],
     rows: DataFrame,
     deleted: DataFrame | None = None,
+    derive_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Store ``rows`` in place of all rows with the same key, and drop the keys of ``deleted``.
 
     A row that moves to another partition must also be named, in its old form, in ``deleted``.
+    ``derive_key`` adds those key columns that the table does not store.
     """
     if tx.is_empty(table):
         tx.append(table, rows)
@@ -32,7 +34,8 @@ def merge_rows(
 
     partitions = tx.partitions_for(table, changes)
     if partitions != []:
-        kept = not_matching(tx.read(table, partitions), changes, key).select(*columns)
+        stored = derive_key(tx.read(table, partitions))
+        kept = not_matching(stored, derive_key(changes), key).select(*columns)
         tx.overwrite(table, kept.union(changes.where("NOT _deleted").select(*columns)), partitions)
 
 
