@@ -36,7 +36,8 @@ def fit_segments(users: DataFrame, segments: int = 5, seed: int = 0) -> Pipeline
     stages = [
         VectorAssembler(inputCols=list(HABITS), outputCol="habits"),
         StandardScaler(inputCol="habits", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.01),
+        # The block solver fails where there are fewer different points than segments.
+        KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.01, solver="row"),
     ]
     return Pipeline(stages=stages).fit(users)
 

@@ -104,8 +104,7 @@ class ScriptStep:
                 return 0
 
             rows = spark.table(self.view)
-            schema = rows.schema.toNullable().toDDL()
-            table = tx.create(Table(self.target, schema, self.partition, self.partition_sql))
+            table = tx.create(Table.like(self.target, rows, self.partition, self.partition_sql))
             if self.mode == "append":
                 tx.append(table, rows)
                 return tx.read_written_since(before, table).count()
