@@ -24,9 +24,8 @@ def _field_sql(name: str) -> str:
         return f"""coalesce('"' || cast({name} AS string) || '"', '')"""
     return rf"""CASE
         WHEN {name} IS NULL THEN ''
-        WHEN {name} = '' OR {name} RLIKE r'[\s(),"\\]'
-            THEN '"' || replace(replace({name}, '\\', '\\\\'), '"', '""') || '"'
-        ELSE {name}
+        WHEN {name} RLIKE r'\A[^ \t\n\x0B\f\r(),"\\]+\z' THEN {name}
+        ELSE '"' || replace(replace({name}, '\\', '\\\\'), '"', '""') || '"'
     END"""
 
 

@@ -29,9 +29,6 @@ MISSING_TOKENS = (
     "null",
 )
 
-# What stands between the quotes of a quoted field.
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR; false if there are none."""
@@ -64,23 +61,26 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def split_delimited(line: Column, separator: str) -> Column:
+def split_delimited(line: Column, separator: str, quote: str = '"') -> Column:
     """The unquoted fields of one delimited line, however many there are.
 
-    A field that starts with a double quote may hold the separator and spells a quote as two. A
-    quote that never closes runs to the end of the line. Lines without quotes take a plain split.
+    A field that starts with a quote may hold the separator and spells a quote as two. A quote that
+    never closes runs to the end of the line. Lines without quotes take a plain split. Spark's CSV
+    reader is not used because it does not tell how many fields a faulty line had.
     """
-    if len(separator) != 1 or separator == '"' or separator.isalnum():
-        raise ValueError(f"{separator!r} cannot separate fields")
-    mark = f"\\{separator}"
-    fields = F.regexp_extract_all(
-        F.concat(F.lit(separator), line), F.lit(f'{mark}((?:"{_QUOTED_TEXT}"?)?[^{mark}]*+)')
-    )
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, mark))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, f'\\A"({_QUOTED_TEXT})', 1)
-    after = F.substr(field, F.length(inside) + 3)
-    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    for mark in (separator, quote):
+        if len(mark) != 1 or mark.isalnum() or separator == quote:
+            raise ValueError(f"{mark!r} cannot separate or quote fields")
+    between, quoted = f"\\{separator}", f"\\{quote}"
+    quoted_text = f"(?:[^{quoted}]++|{quoted}{quoted})*+"
+
+    def unquote(field: Column) -> Column:
+        inside = F.regexp_extract(field, f"\\A{quoted}({quoted_text})", 1)
+        after = F.substr(field, F.length(inside) + 3)
+        unquoted = F.concat(F.replace(inside, F.lit(quote * 2), F.lit(quote)), after)
+        return F.when(field.startswith(quote), unquoted).otherwise(field)
+
+    field_pattern = f"{between}((?:{quoted}{quoted_text}{quoted}?)?[^{between}]*+)"
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field_pattern))
+    plain = F.split(line, between)
+    return F.when(line.contains(quote), F.transform(fields, unquote)).otherwise(plain)

@@ -49,9 +49,8 @@ def load_new_rows(warehouse: Warehouse, records: DataFrame, table: Table = EVENT
 
 def insert_new_rows(tx: Transaction, table: Table, records: DataFrame) -> DataFrame:
     """``load_new_rows`` as a part of a larger transaction."""
-    before = tx.frozen()
-    tx.append(table, unstored_rows(tx, table, set_aside_invalid(tx, table, records)))
-    return tx.read_written_since(before, table)
+    valid = set_aside_invalid(tx, table, records)
+    return tx.append_and_read(table, unstored_rows(tx, table, valid))
 
 
 def load_new_events(

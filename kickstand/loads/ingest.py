@@ -8,14 +8,14 @@ import logging
 from collections.abc import Callable
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.operators.joins import not_matching
-from kickstand.runtime import cached, materialize
+from kickstand.runtime import materialize
 from kickstand.sources.datasets import Dataset
-from kickstand.sources.records import RECORD_COLUMNS, is_record, is_valid
+from kickstand.sources.records import is_record, is_valid, values_of
 from kickstand.storage.csv_export import export_csv
 from kickstand.storage.tables import EVENTS, deliveries_of, quarantine_of
 from kickstand.storage.warehouse import Table, Transaction, Warehouse
@@ -27,6 +27,8 @@ DELIVERY_KEY = ("source", "delivery")
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one run of a load did. Deliveries that an earlier run had judged are not counted."""
+
     rows_added: int = 0
     deliveries_loaded: int = 0
     deliveries_refused: int = 0
@@ -52,12 +54,13 @@ def load_deliveries(
     A long backlog can be spread over ``stages``, each published on its own, so that a failure
     costs one stage only. ``should_stop`` is asked just before each stage would be recorded.
     """
-    records = _extract(warehouse, dataset)
+    records = extract(warehouse.spark, dataset)
     stage_of_delivery = F.pmod(F.xxhash64("delivery"), F.lit(stages))
     total = LoadReport()
     for stage in range(stages):
         share = records.where(stage_of_delivery == stage) if stages > 1 else records
-        with warehouse.transaction() as tx, cached(_pending(tx, table, share).drop("raw")) as new:
+        with warehouse.transaction() as tx:
+            new = materialize(_pending(tx, table, share).drop("raw"), "records")
             verdicts = _judge(new, refuse_invalid=True)
             report = _summarize(verdicts)
             if report == LoadReport():
@@ -76,13 +79,13 @@ def load_deliveries(
 def load_valid_records(warehouse: Warehouse, dataset: Dataset, table: Table = EVENTS) -> LoadReport:
     """Append the valid records of every new delivery, and quarantine the others."""
     with warehouse.transaction() as tx:
-        with cached(_pending(tx, table, _extract(warehouse, dataset))) as new:
-            tx.create(table)
-            verdicts = _judge(new, refuse_invalid=False)
-            report = _summarize(verdicts)
-            if report != LoadReport():
-                append_valid(tx, table, new)
-                tx.append(deliveries_of(table), verdicts)
+        tx.create(table)
+        new = parse_once(_pending(tx, table, extract(warehouse.spark, dataset)))
+        verdicts = _judge(new, refuse_invalid=False)
+        report = _summarize(verdicts)
+        if report != LoadReport():
+            append_valid(tx, table, new)
+            tx.append(deliveries_of(table), verdicts)
     _log(dataset, table, report)
     return report
 
@@ -100,14 +103,20 @@ def set_aside_invalid(tx: Transaction, table: Table, records: DataFrame) -> Data
     return records.where(is_valid()).drop("raw", "problem")
 
 
-def _extract(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    records = dataset.records(warehouse.spark)
+def extract(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    """A dataset's records. If it asks for a CSV copy of them, that is written first."""
+    records = dataset.records(spark)
     if dataset.csv_copy_dir:
-        extracted = records.where(is_record()).drop("source", *RECORD_COLUMNS)
-        export_csv(extracted, dataset.csv_copy_dir, dataset.name)
+        export_csv(values_of(records), dataset.csv_copy_dir, dataset.name)
     return records
 
 
+def parse_once(records: DataFrame) -> DataFrame:
+    """Keep parsed records for several uses. Only those with a problem keep their raw text."""
+    needed_raw = F.when(F.col("problem").isNotNull(), F.col("raw"))
+    return materialize(records.withColumn("raw", needed_raw), "records")
+
+
 def _pending(tx: Transaction, table: Table, records: DataFrame) -> DataFrame:
     return not_matching(records, tx.read(deliveries_of(table)), DELIVERY_KEY)
 

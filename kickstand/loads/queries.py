@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.analytics.sequences import with_keys
-from kickstand.analytics.sessions import label_events, summarize_sessions
+from kickstand.analytics.sessions import label_events
 from kickstand.functions.row_hash import with_row_hash
+from kickstand.functions.uuids import uuid_time
 from kickstand.loads import delta, screen, session_tables, timelines, upkeep
 from kickstand.loads.ingest import LoadStopped, load_deliveries, load_valid_records
 from kickstand.operators.joins import join_on
 from kickstand.runtime import scratch_folder
 from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from kickstand.functions.uuids import uuid_time
 from kickstand.sources import feeds
 from kickstand.sources.datasets import Dataset
 from kickstand.sources.inputs import read_events, read_input
@@ -178,8 +178,6 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after a delta, with what happened to each row, and the deleted rows."""
     warehouse = _hashed_history(spark, data_dir)
-    with warehouse.transaction() as tx:
-        tx.append(SESSIONS, summarize_sessions(tx.read(EVENTS)))
     changes = session_tables.refresh_sessions(warehouse, _incoming(spark, data_dir))
     stored = warehouse.read(SESSIONS).select(*SESSIONS.columns)
     deleted = changes.where(F.col("merge_action") == "deleted")

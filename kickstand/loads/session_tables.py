@@ -16,7 +16,7 @@ from kickstand.schema import EVENT_COLUMNS, SEQUENCE_KEYS
 from kickstand.sources.datasets import Dataset
 from kickstand.storage.merge import merge_rows
 from kickstand.storage.tables import EVENTS, SESSIONS, UNHASHED_EVENTS
-from kickstand.storage.warehouse import Warehouse
+from kickstand.storage.warehouse import Table, Transaction, Warehouse
 
 SESSION_KEY = (*SEQUENCE_KEYS, "sess_count")
 
@@ -35,28 +35,42 @@ def load_and_report_sessions(
     The report is left alone if it was built from the very same files under the same rules.
     """
     load_deliveries(warehouse, dataset, EVENTS)
+    # Equal hashes have equal times, so no hash is counted in two spans.
+    distinct = Fold(F.count_distinct("col_hash"), F.sum)
     with warehouse.transaction() as tx:
-        built_from = f"{tx.fingerprint(EVENTS)} {rules}"
-        if tx.marks.get(SESSION_REPORT.name) != built_from:
-            # Equal hashes have equal times, so no hash is counted in two spans.
-            distinct = Fold(F.count_distinct("col_hash"), F.sum)
-            sessions = summarize_sessions(tx.read(EVENTS), rules, distinct_events=distinct)
-            tx.overwrite(SESSION_REPORT, sessions)
-            tx.marks[SESSION_REPORT.name] = built_from
+        _rebuild_if_stale(tx, SESSION_REPORT, EVENTS, rules, distinct_events=distinct)
+
+
+def _rebuild_if_stale(
+    tx: Transaction, sessions: Table, events: Table, rules: SessionRules, **more: Fold
+) -> None:
+    inputs = _inputs_of_sessions(tx, events, rules)
+    if tx.marks.get(sessions.name) != inputs:
+        tx.overwrite(sessions, summarize_sessions(tx.read(events), rules, **more))
+        tx.marks[sessions.name] = inputs
+
+
+def _inputs_of_sessions(tx: Transaction, events: Table, rules: SessionRules) -> str:
+    return f"{tx.fingerprint(events)} {rules}"
 
 
 def refresh_sessions(
-    warehouse: Warehouse, records: DataFrame, rules: SessionRules = DEFAULT_RULES
+    warehouse: Warehouse,
+    records: DataFrame,
+    rules: SessionRules = DEFAULT_RULES,
+    events: Table = EVENTS,
 ) -> DataFrame:
     """Load a delta into the event table and fold it into the session table, in one transaction.
 
-    No old event is read for the sessions: the stored sessions of the touched sequences are merged
-    with those of the delta. Late events may extend, join and renumber them. Returns the changes,
+    The session table is built from the history if it is missing, or if another job has changed the
+    events. Otherwise no old event is read for it: the stored sessions of the touched sequences are
+    merged with those of the delta, which may extend, join and renumber them. Returns the changes,
     with ``merge_action`` 'inserted', 'updated' or 'deleted'; deleted rows show their old values.
     """
     values = [name for name in SESSIONS.columns if name not in SESSION_KEY]
     with warehouse.transaction() as tx:
-        delta = summarize_sessions(insert_new_rows(tx, EVENTS, records), rules)
+        _rebuild_if_stale(tx, SESSIONS, events, rules)
+        delta = summarize_sessions(insert_new_rows(tx, events, records), rules)
         delta = materialize(delta, "delta-sessions")
         old = matching(tx.read(SESSIONS), delta, SEQUENCE_KEYS).select(*SESSIONS.columns)
         new = merge_spans(old.unionByName(delta), SEQUENCE_KEYS, rules.gap_us, SUMMARY_MERGES)
@@ -72,6 +86,7 @@ def refresh_sessions(
             for side in ("new", "old")
         )
         merge_rows(tx, SESSIONS, SESSION_KEY, written, deleted=replaced)
+        tx.marks[SESSIONS.name] = _inputs_of_sessions(tx, events, rules)
 
     action = (
         F.when(F.col("old").isNull(), "inserted")

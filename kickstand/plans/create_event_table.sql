@@ -1,13 +1,12 @@
--- The columns of the event table. Loads check the length limits and the required times.
-CREATE OR REPLACE TEMPORARY VIEW event_columns AS
-SELECT
-    CAST(NULL AS STRING) AS anonymous_id,
-    CAST(NULL AS STRING) AS business_zoned,
-    CAST(NULL AS STRING) AS context_app_version,
-    CAST(NULL AS STRING) AS context_device_id,
-    CAST(NULL AS STRING) AS context_os_name,
-    CAST(NULL AS STRING) AS event_name,
-    CAST(NULL AS TIMESTAMP_NTZ) AS received_at,
-    CAST(NULL AS TIMESTAMP_NTZ) AS created_at,
-    CAST(NULL AS STRING) AS col_hash
-LIMIT 0;
+-- The columns of the event table. Parquet enforces neither lengths nor NOT NULL, so loads do.
+CREATE OR REPLACE TEMPORARY VIEW event_columns (
+    anonymous_id STRING,
+    business_zoned STRING,
+    context_app_version STRING,
+    context_device_id STRING,
+    context_os_name STRING,
+    event_name STRING,
+    received_at TIMESTAMP_NTZ,
+    created_at TIMESTAMP_NTZ,
+    col_hash STRING
+) USING parquet;

@@ -5,12 +5,13 @@ import time
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.plans.steps import STEP_KINDS, build
-from kickstand.runtime import small_table
+from kickstand.runtime import scratch_scope, small_table
 from kickstand.storage.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -22,6 +23,15 @@ RUN_LOG = Table(
 )
 
 
+class Outcome(NamedTuple):
+    """How a step ended, by how many rows its target grew, and how many that has now."""
+
+    status: str
+    rows_added: int = 0
+    table_rows: int | None = None
+    message: str | None = None
+
+
 def run_steps(
     warehouse: Warehouse, steps: Sequence[Mapping], stop_on_failure: bool = False
 ) -> DataFrame:
@@ -31,32 +41,42 @@ def run_steps(
     steps still run unless ``stop_on_failure`` is set, since one broken feed need not hold up the
     others. Each step is logged as soon as it ends.
     """
-    run_id = uuid.uuid4().hex
+    run_id, table_sizes = uuid.uuid4().hex, {}
     for step_no, config in enumerate(steps, start=1):
         name = config.get("name", f"step {step_no}")
         started_utc, clock = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
-        status, *outcome = _run_step(warehouse, name, config)
-        entry = (run_id, step_no, name, started_utc, status, *outcome, time.monotonic() - clock)
+        outcome = _run_step(warehouse, {**config, "name": name}, table_sizes)
+        entry = (run_id, step_no, name, started_utc, *outcome, time.monotonic() - clock)
         with warehouse.transaction() as tx:
             tx.append(RUN_LOG, small_table(warehouse.spark, [entry], RUN_LOG.schema))
-        if status == "failed" and stop_on_failure:
+        if outcome.status == "failed" and stop_on_failure:
             break
     return warehouse.read(RUN_LOG).where(F.col("run_id") == run_id)
 
 
-def _run_step(
-    warehouse: Warehouse, name: str, config: Mapping
-) -> tuple[str, int, int | None, str | None]:
-    """The step's status, the rows it added, the rows in its target afterwards, and a message."""
+def _run_step(warehouse: Warehouse, config: Mapping, table_sizes: dict[str, int]) -> Outcome:
+    """Run one step, and keep ``table_sizes`` current so that the next need not count again."""
+    name = config["name"]
     if config.get("kind") not in STEP_KINDS:
         message = f"unknown kind of step: {config.get('kind')!r}"
         logger.warning("%s skipped, %s", name, message)
-        return "skipped", 0, None, message
+        return Outcome("skipped", message=message)
+
+    target = config.get("target")
+    before = table_sizes[target] if target in table_sizes else _count_rows(warehouse, target)
     try:
-        step = build(STEP_KINDS, config)
-        rows_added = step.run(warehouse)
+        with scratch_scope(warehouse.spark):
+            build(STEP_KINDS, config).run(warehouse)
     except Exception as error:
         logger.exception("%s failed", name)
-        return "failed", 0, None, f"{type(error).__name__}: {error}"
+        return Outcome("failed", message=f"{type(error).__name__}: {error}")
     logger.info("%s done", name)
-    return "done", rows_added, warehouse.read(step.target).count() if step.target else None, None
+    if target is None:
+        return Outcome("done")
+    table_sizes[target] = _count_rows(warehouse, target)
+    return Outcome("done", table_sizes[target] - before, table_sizes[target])
+
+
+def _count_rows(warehouse: Warehouse, table: str | None) -> int:
+    snapshot = warehouse.snapshot()
+    return snapshot.read(table).count() if table in snapshot.tables else 0

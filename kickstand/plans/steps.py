@@ -1,13 +1,16 @@
 """The steps of a load plan, and how they are read from configuration."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from string import Template
 
 from kickstand.functions.row_hash import register_row_hash
-from kickstand.loads.ingest import load_deliveries, load_valid_records
+from kickstand.loads.delta import load_new_events, load_new_rows, upsert_latest
+from kickstand.loads.ingest import extract, load_deliveries, load_valid_records
+from kickstand.loads.session_tables import refresh_sessions
+from kickstand.schema import EVENT_DECLARATION, EVENT_IDENTITY
 from kickstand.sources.datasets import (
     Dataset,
     LineTable,
@@ -17,6 +20,7 @@ from kickstand.sources.datasets import (
     TextFiles,
 )
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
+from kickstand.sources.records import stored_schema
 from kickstand.sources.text_formats import Delimited, FixedWidth
 from kickstand.sources.typed_rows import TypedRows
 from kickstand.storage.tables import EVENTS
@@ -38,21 +42,31 @@ FORMAT_KINDS = {
     "json_documents": JsonDocuments,
     "typed_rows": TypedRows,
 }
-LOADERS = {"refuse_delivery": load_deliveries, "quarantine_record": load_valid_records}
 WRITE_MODES = ("create", "append", "overwrite", "overwrite_partitions")
 
 
 @dataclass(frozen=True)
 class DatasetStep:
-    """Load a dataset into the target table, which becomes an event table if it is missing."""
+    """Load a dataset into the target table, which is created if it is missing.
+
+    ``mode`` says which records enter. All but the first two are for events only.
+
+    ``whole_deliveries``       each new delivery that is valid throughout
+    ``valid_records``          the valid records of each new delivery
+    ``new_rows``               the valid records whose hash the table lacks
+    ``new_rows_and_sessions``  the same, keeping the session table current as well
+    ``new_events``             one record for each ``identity`` that the table lacks
+    ``latest_events``          unknown events, and resent ones in place of their older version
+    """
 
     name: str
-    sources: list[Mapping]
+    sources: Sequence[Mapping]
     format: Mapping
     target: str
-    drop_columns: tuple[str, ...] = ()
+    drop_columns: Sequence[str] = ()
     csv_copy_dir: str | None = None
-    on_invalid: str = "refuse_delivery"
+    mode: str = "whole_deliveries"
+    identity: Sequence[str] = EVENT_IDENTITY
     description: str = ""
 
     @property
@@ -61,10 +75,31 @@ class DatasetStep:
         data_format = build(FORMAT_KINDS, {**self.format, "drop_columns": self.drop_columns})
         return Dataset(self.name, sources, data_format, self.csv_copy_dir)
 
-    def run(self, warehouse: Warehouse) -> int:
-        """Returns the number of rows added."""
-        load = LOADERS[self.on_invalid]
-        return load(warehouse, self.dataset, EVENTS.named(self.target)).rows_added
+    @property
+    def table(self) -> Table:
+        """Events get a hash and are partitioned by day. Other tables are as declared."""
+        columns = self.dataset.format.columns
+        if columns == EVENT_DECLARATION:
+            return EVENTS.named(self.target)
+        return Table(self.target, stored_schema(columns))
+
+    def run(self, warehouse: Warehouse) -> None:
+        spark, dataset, table = warehouse.spark, self.dataset, self.table
+        match self.mode:
+            case "whole_deliveries":
+                load_deliveries(warehouse, dataset, table)
+            case "valid_records":
+                load_valid_records(warehouse, dataset, table)
+            case "new_rows":
+                load_new_rows(warehouse, extract(spark, dataset), table)
+            case "new_rows_and_sessions":
+                refresh_sessions(warehouse, extract(spark, dataset), events=table)
+            case "new_events":
+                load_new_events(warehouse, extract(spark, dataset), self.identity, table)
+            case "latest_events":
+                upsert_latest(warehouse, extract(spark, dataset), table)
+            case _:
+                raise ValueError(f"{self.mode!r} is not a way to load a dataset")
 
 
 @dataclass(frozen=True)
@@ -91,28 +126,24 @@ class ScriptStep:
         if (self.target is None) != (self.view is None):
             raise ValueError("target and view must be given together")
 
-    def run(self, warehouse: Warehouse) -> int:
-        """Returns the number of rows appended."""
+    def run(self, warehouse: Warehouse) -> None:
         spark, statements = warehouse.spark, Path(self.script).read_text(encoding="utf-8")
         register_row_hash(spark)
         with warehouse.transaction() as tx:
-            before = tx.frozen()
             for name in tx.tables:
                 tx.read(name).createOrReplaceTempView(name)
             spark.sql(f"BEGIN\n{statements}\nEND")
             if self.target is None:
-                return 0
+                return
 
             rows = spark.table(self.view)
             table = tx.create(Table.like(self.target, rows, self.partition, self.partition_sql))
             if self.mode == "append":
                 tx.append(table, rows)
-                return tx.read_written_since(before, table).count()
-            if self.mode == "overwrite":
+            elif self.mode == "overwrite":
                 tx.overwrite(table, rows)
             elif self.mode == "overwrite_partitions" and not rows.isEmpty():
                 tx.overwrite(table, rows, tx.partitions_for(table, rows))
-            return 0
 
 
 STEP_KINDS = {"dataset": DatasetStep, "script": ScriptStep}

@@ -4,34 +4,39 @@ import logging
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VarcharType
 
 from kickstand.functions.json_text import looks_like_json
-from kickstand.functions.text import split_delimited
 from kickstand.functions.times import time_literal
 from kickstand.operators.joins import join_on, matching
 from kickstand.runtime import materialize
-from kickstand.schema import EVENT_COLUMNS, TEXT_LIMITS, TIME_COLUMNS
+from kickstand.schema import EVENT_COLUMNS, EVENT_DECLARATION
 from kickstand.sources.lines import is_empty_body
-from kickstand.sources.records import is_too_long, is_valid
+from kickstand.sources.records import declared_names, is_valid
 from kickstand.sources.text_formats import Delimited
 from kickstand.storage.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
 UNREAD_RESPONSES = Table(
-    "unread_responses", "response_id bigint, dataset_name string, body_format string, body_chars int"
+    "unread_responses",
+    "response_id bigint, dataset_name string, body_format string, body_chars int",
 )
 
 
-def count_constraint_violations(batches: DataFrame) -> DataFrame:
-    """Per ``batch_id`` and column, the values that are too long and the times that are missing."""
-    breaches = [
-        F.when(is_too_long(name), _breach(name, "too_long", F.length(name))) for name in TEXT_LIMITS
-    ] + [
-        F.when(F.col(name).isNull(), _breach(name, "missing", F.lit(None))) for name in TIME_COLUMNS
-    ]
+def count_constraint_violations(batches: DataFrame, columns: str = EVENT_DECLARATION) -> DataFrame:
+    """Per ``batch_id`` and declared column, the values that are too long or missing."""
+    breaches = []
+    for field in StructType.fromDDL(columns):
+        if isinstance(field.dataType, VarcharType):
+            length = F.length(field.name)
+            breach = _breach(field.name, "too_long", length)
+            breaches.append(F.when(length > field.dataType.length, breach))
+        if not field.nullable:
+            breach = _breach(field.name, "missing", F.lit(None))
+            breaches.append(F.when(F.isnull(field.name), breach))
     return (
         batches.select("batch_id", F.inline(F.array(*breaches)))
         .where(F.col("rule").isNotNull())
@@ -49,17 +54,14 @@ def _breach(column: str, rule: str, length: Column) -> Column:
 
 
 def count_missing_tokens(lines: DataFrame, data_format: Delimited) -> DataFrame:
-    """Per column, the spellings in files of the eight event columns that a load makes null."""
-    column_name = F.array(*map(F.lit, EVENT_COLUMNS))[F.col("place")]
+    """Per column, the spellings that a load makes null, in lines of just the declared fields."""
+    names = declared_names(data_format.columns)
+    column_name = F.array(*map(F.lit, names))[F.col("place")]
+    complete_fields = F.when(F.size("fields") == len(names), F.col("fields"))
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", split_delimited(F.col("line"), data_format.separator))
-        .select(
-            "file_id",
-            F.posexplode(F.when(F.size("fields") == len(EVENT_COLUMNS), F.col("fields"))).alias(
-                "place", "token"
-            ),
-        )
+        lines.where(F.col("line_no") > data_format.header_lines)
+        .withColumn("fields", data_format.split(F.col("line")))
+        .select("file_id", F.posexplode(complete_fields).alias("place", "token"))
         .where(F.col("token").isin(*data_format.missing_tokens))
         .groupBy(column_name.alias("column_name"), "token")
         .agg(F.count("*").alias("cells"), F.count_distinct("file_id").alias("files"))
@@ -95,38 +97,40 @@ def reconcile(records: DataFrame, stored_events: DataFrame) -> DataFrame:
     """Account for every record of numbered deliveries, under the first heading that applies.
 
     The headings are ``invalid``, ``already_stored``, ``delivered_earlier`` (in a batch with a lower
-    number), ``repeated`` (within the batch) and ``fresh``. Copies are counted before anything else,
-    so a row meets only one entry for each batch that holds it.
+    number), ``repeated`` (within the batch) and ``fresh``. Copies are counted before anything else.
+    What was delivered earlier is what remains, so no row has to meet its copies in other batches.
     """
     batch_id = F.col("delivery").cast("bigint").alias("batch_id")
     copies = records.groupBy(batch_id, is_valid().alias("valid"), *EVENT_COLUMNS).count()
     copies = materialize(copies, "delivered")
+    totals = copies.groupBy("batch_id").agg(
+        F.sum("count").alias("delivered"),
+        F.sum(F.when(F.col("valid"), F.col("count"))).alias("valid"),
+    )
 
-    earliest = copies.where("valid").agg(F.min("received_at")).first()[0] or datetime.max
+    valid = copies.where("valid")
+    earliest = valid.agg(F.min("received_at")).first()[0] or datetime.max
     recent = stored_events.where(F.col("received_at") >= time_literal(earliest))
-    stored = matching(recent, copies, EVENT_COLUMNS).select(*EVENT_COLUMNS).distinct()
-    first_batch = F.min("batch_id").over(Window.partitionBy(*EVENT_COLUMNS))
-    heading = (
-        F.when(~F.col("valid"), "invalid")
-        .when(F.col("stored"), "already_stored")
-        .when(F.col("batch_id") > F.col("first_batch"), "delivered_earlier")
+    unstored = not_matching(valid, matching(recent, valid, EVENT_COLUMNS), EVENT_COLUMNS)
+    unstored = materialize(unstored, "unstored")
+    firsts = (
+        unstored.groupBy(*EVENT_COLUMNS)
+        .agg(F.min("batch_id").alias("batch_id"), F.min_by("count", "batch_id").alias("count"))
+        .groupBy("batch_id")
+        .agg(F.sum("count").alias("first_seen"), F.count("*").alias("fresh"))
     )
-
-    def rows_under(name: str) -> Column:
-        return F.sum(F.when(heading == name, F.col("count")).otherwise(0)).alias(name)
-
+    unstored_totals = unstored.groupBy("batch_id").agg(F.sum("count").alias("unstored"))
     return (
-        join_on(
-            copies.withColumn("first_batch", first_batch),
-            stored.withColumn("stored", F.lit(True)),
-            EVENT_COLUMNS,
-            "left",
-        )
-        .groupBy("batch_id")
-        .agg(
-            F.sum("count").alias("delivered"),
-            *map(rows_under, ("invalid", "already_stored", "delivered_earlier")),
-            F.sum(F.when(heading.isNull(), F.col("count") - 1).otherwise(0)).alias("repeated"),
-            F.count_if(heading.isNull()).alias("fresh"),
+        totals.join(unstored_totals, "batch_id", "left")
+        .join(firsts, "batch_id", "left")
+        .fillna(0)
+        .selectExpr(
+            "batch_id",
+            "delivered",
+            "delivered - valid AS invalid",
+            "valid - unstored AS already_stored",
+            "unstored - first_seen AS delivered_earlier",
+            "first_seen - fresh AS repeated",
+            "fresh",
         )
     )

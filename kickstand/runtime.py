@@ -1,9 +1,10 @@
-"""The Spark session, the shared scratch folder, and ways to hold on to intermediate results."""
+"""The Spark session, the shared scratch folder, and intermediate results that are kept in it."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The folders that ``materialize`` has made within the innermost ``scratch_scope``.
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on any of them."""
@@ -28,8 +32,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session gives a shuffle, before small ones are joined."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,20 +54,31 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive any executor."""
+    """Compute rows once into the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, Parquet lets later steps read single columns and tells Spark the true size
+    of the rows, by which it decides whether to broadcast them.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost partitions are recomputed from lineage."""
-    rows.persist()
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block itself has materialized when it ends, and nothing else.
+
+    DataFrames that were built in the block must not be used after it, unless they read a table.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _made_in_scope.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

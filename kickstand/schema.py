@@ -16,6 +16,15 @@ EVENT_COLUMNS = (*TEXT_LIMITS, *TIME_COLUMNS)
 EVENT_SCHEMA = ", ".join(
     f"{name} {'string' if name in TEXT_LIMITS else 'timestamp_ntz'}" for name in EVENT_COLUMNS
 )
+# The same columns with the rules that loads enforce.
+EVENT_DECLARATION = ", ".join(
+    [
+        *(f"{name} varchar({limit})" for name, limit in TEXT_LIMITS.items()),
+        *(f"{name} timestamp_ntz NOT NULL" for name in TIME_COLUMNS),
+    ]
+)
+# An event as a flattened JSON document: unchecked, with its times still as text.
+DOCUMENT_SCHEMA = ", ".join([*(f"{name} string" for name in EVENT_COLUMNS), "tags array<string>"])
 
 # A sequence is the events of one user on one device. The case of an id means nothing, so each
 # key is an id column in lower case.

@@ -1 +1 @@
-"""Readers that turn landed files, responses and exports into checked event records."""
+"""Readers that turn landed files, responses and exports into typed and checked records."""

@@ -36,8 +36,11 @@ class Source:
 class TextFiles(Source):
     """A text file, or a folder of them. Large files are read by many tasks."""
 
+    encoding: str = "UTF-8"
+
     def read(self, spark: SparkSession, data_format: LineFormat) -> DataFrame:
-        return data_format.parse_lines(number_lines(read_text_blocks(spark.read, self.path)))
+        blocks = read_text_blocks(spark.read, self.path, self.encoding)
+        return data_format.parse_lines(number_lines(blocks))
 
 
 @dataclass(frozen=True)

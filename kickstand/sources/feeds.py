@@ -1,18 +1,21 @@
 """The feeds that the scooter service receives, as datasets over a data folder."""
 
+from kickstand.schema import DOCUMENT_SCHEMA
 from kickstand.sources.datasets import Dataset, LineTable, ParquetFiles, ResponseTable
 from kickstand.sources.inputs import BATCHES_SCHEMA, input_path
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
 from kickstand.sources.text_formats import Delimited, FixedWidth
 from kickstand.sources.typed_rows import TypedRows
 
-_CONTEXT = "struct<app: struct<version: string>, device: struct<id: string>, os: struct<name: string>>"
+_CONTEXT = (
+    "struct<app: struct<version: string>, device: struct<id: string>, os: struct<name: string>>"
+)
 
 EVENT_CSV = Delimited(separator=";")
 AGENCY_CSV = Delimited(separator=",", drop_columns=("row_no", "agency_note"))
 EVENT_EXPORT = TypedRows(drop_columns=("batch_id",), delivery_column="batch_id")
 LEGACY_FIXED = FixedWidth(
-    columns={
+    positions={
         "anonymous_id": (0, 40),
         "business_zoned": (40, 52),
         "context_app_version": (52, 62),
@@ -35,7 +38,8 @@ TRACK_BATCH = JsonRecords(
 )
 TRACK_DOCUMENT = JsonDocuments(
     schema=f"anonymous_id string, business_zoned string, context {_CONTEXT}, event_name string, "
-    "received_at string, created_at string, tags array<string>"
+    "received_at string, created_at string, tags array<string>",
+    columns=DOCUMENT_SCHEMA,
 )
 
 
@@ -44,26 +48,32 @@ def _responses(data_dir: str, feed: str) -> ResponseTable:
 
 
 def csv_files(data_dir: str) -> Dataset:
+    """Semicolon-separated event files."""
     return Dataset("csv", (LineTable(input_path(data_dir, "csv_lines")),), EVENT_CSV)
 
 
 def fixed_width_deliveries(data_dir: str) -> Dataset:
+    """The fixed-width feed, which arrives both as files and as web responses."""
     files = LineTable(input_path(data_dir, "fixed_lines"))
     return Dataset("fixed", (files, _responses(data_dir, "legacy_fixed")), LEGACY_FIXED)
 
 
 def track_batches(data_dir: str, csv_copy_dir: str | None = None) -> Dataset:
+    """Batches of events that the app's tracker sent in one JSON envelope."""
     return Dataset("json", (_responses(data_dir, "track_batches"),), TRACK_BATCH, csv_copy_dir)
 
 
 def track_documents(data_dir: str) -> Dataset:
+    """Events as whole JSON documents, with tags."""
     return Dataset("documents", (_responses(data_dir, "track_documents"),), TRACK_DOCUMENT)
 
 
 def agency_responses(data_dir: str, csv_copy_dir: str | None = None) -> Dataset:
+    """Comma-separated responses from the agency, which adds two columns of its own."""
     return Dataset("delimited", (_responses(data_dir, "agency_csv"),), AGENCY_CSV, csv_copy_dir)
 
 
 def parquet_exports(data_dir: str, csv_copy_dir: str | None = None) -> Dataset:
+    """Typed exports from the object store, told apart by ``batch_id``."""
     exports = ParquetFiles(input_path(data_dir, "event_batches"), BATCHES_SCHEMA)
     return Dataset("parquet", (exports,), EVENT_EXPORT, csv_copy_dir)

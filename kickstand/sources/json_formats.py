@@ -1,91 +1,95 @@
-"""JSON responses, as events under a record path or as flattened documents.
+"""JSON responses, as the records under a path or as whole documents.
 
-Missing keys, JSON null and empty text become null. Words such as 'NA' stay text.
+Nested objects become columns, named by their path with underscores, and lists stay cells. What is
+left after dropping must be the declared ``columns``, in any order. Missing keys, JSON null and
+empty text become null. Words such as 'NA' stay text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from kickstand.functions.json_text import flatten, parse_json
-from kickstand.functions.text import null_if_empty
-from kickstand.schema import EVENT_COLUMNS
+from kickstand.schema import EVENT_DECLARATION
 from kickstand.sources.lines import is_empty_body
-from kickstand.sources.records import RECORD_COLUMNS, events_from_text, without_columns
+from kickstand.sources.records import checked_records, declared_names, without_columns
 
 
 @dataclass(frozen=True)
 class JsonRecords:
-    """An object with a list of events at ``record_path``, which share the ``envelope`` fields.
+    """An object with a list of records at ``record_path``, which share the ``envelope`` fields.
 
-    Paths are dotted. A column is named by its path with underscores, and after dropping
-    ``drop_columns`` the event columns must be left.
+    ``schema`` is that of the whole object, and paths into it are dotted.
     """
 
     schema: str
     record_path: str
     envelope: Sequence[str] = ()
     drop_columns: Sequence[str] = ()
+    columns: str = EVENT_DECLARATION
 
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
         listed = reduce(lambda outer, key: outer[key].dataType, self.record_path.split("."), schema)
-        shared = {path.replace(".", "_"): F.col(f"document.{path}") for path in self.envelope}
-        own = listed.elementType.names
-        kept = without_columns([*own, *shared], self.drop_columns)
-        if set(kept) != set(EVENT_COLUMNS):
-            raise ValueError(f"{kept} are not the event columns")
+        shared = {path.replace(".", "_"): f"document.{path}" for path in self.envelope}
+        in_envelope = {name: F.col("envelope")[name] for name in shared}
+        values = _declared_values(listed.elementType, in_envelope, self.drop_columns, self.columns)
 
         body = F.col("body")
         envelopes = bodies.withColumn(
             "document", F.when(body.startswith("{"), parse_json(body, schema))
-        ).withColumns({**shared, "records": F.col(f"document.{self.record_path}")})
-        fields = [F.col("record")[name] if name in own else F.col(name) for name in EVENT_COLUMNS]
-        rows = _explode_records(envelopes).withColumn("raw", F.to_json(F.struct(*shared, "record")))
-        return events_from_text(rows, fields, missing_tokens=("",))
+        ).withColumns(
+            {
+                "envelope": F.struct(*(F.col(path).alias(name) for name, path in shared.items())),
+                "records": F.col(f"document.{self.record_path}"),
+            }
+        )
+        rows = _explode_records(envelopes, raw=F.struct("envelope", "record"))
+        return checked_records(rows, values, self.columns)
 
 
 @dataclass(frozen=True)
 class JsonDocuments:
-    """One object or a list of objects. Nested objects become columns, and lists stay cells.
-
-    Nothing is checked beyond the shape, so the rows are meant for a staging table.
-    """
+    """One object or a list of objects, each of which is a record of the given ``schema``."""
 
     schema: str
     drop_columns: Sequence[str] = ()
+    columns: str = EVENT_DECLARATION
 
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
-        leaves = flatten(F.col("record"), schema)
-        if unknown := [name for name in self.drop_columns if name not in leaves]:
-            raise ValueError(f"cannot drop {unknown}: the columns are {list(leaves)}")
+        values = _declared_values(schema, {}, self.drop_columns, self.columns)
+        parsed = bodies.withColumn("parsed", parse_json(F.col("body"), ArrayType(schema)))
+        only_objects = F.when(~F.exists("parsed", F.isnull), F.col("parsed"))
+        rows = _explode_records(parsed.withColumn("records", only_objects), raw=F.col("record"))
+        return checked_records(rows, values, self.columns)
 
-        lists = bodies.withColumn("parsed", parse_json(F.col("body"), ArrayType(schema))).withColumn(
-            "records", F.when(~F.exists("parsed", F.isnull), F.col("parsed"))
-        )
-        flat = (
-            _explode_records(lists)
-            .withColumn("raw", F.to_json("record"))
-            .select(*RECORD_COLUMNS, *(leaf.alias(name) for name, leaf in leaves.items()))
-        )
-        texts = (name for name in leaves if flat.schema[name].dataType == StringType())
-        blanked = flat.withColumns({name: null_if_empty(F.col(f"`{name}`")) for name in texts})
-        return blanked.drop(*self.drop_columns)
 
+def _declared_values(
+    record: StructType, more: Mapping[str, Column], drop_columns: Sequence[str], columns: str
+) -> list[Column]:
+    """The leaves of ``record`` and some more values, in declared order.
 
-def _body_problem() -> Column:
-    return F.when(is_empty_body(), "empty_body").when(F.col("records").isNull(), "unusable_json")
+    Either a leaf or a whole object of the record can be dropped.
+    """
+    kept_fields = StructType([field for field in record if field.name not in drop_columns])
+    values = {**flatten(F.col("record"), kept_fields), **more}
+    kept = without_columns(values, [name for name in drop_columns if name not in record.names])
+    names = declared_names(columns)
+    if set(kept) != set(names):
+        raise ValueError(f"{kept} are not the declared columns {names}")
+    return [values[name] for name in names]
 
 
-def _explode_records(bodies: DataFrame) -> DataFrame:
+def _explode_records(bodies: DataFrame, raw: Column) -> DataFrame:
     """One row per element of ``records``, and one for a response that has none."""
+    problem = F.when(is_empty_body(), "empty_body").when(F.isnull("records"), "unusable_json")
     return (
-        bodies.withColumn("problem", _body_problem())
+        bodies.withColumn("problem", problem)
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .withColumns({"record_no": F.col("record_no").cast("bigint"), "raw": F.to_json(raw)})
     )

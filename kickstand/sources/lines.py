@@ -7,16 +7,26 @@ from pyspark.sql.streaming import DataStreamReader
 from kickstand.functions.json_text import looks_like_json
 from kickstand.runtime import materialize
 
+# In these a line feed is one byte, so a file can be cut into blocks before it is decoded.
+ENCODINGS = ("UTF-8", "ISO-8859-1")
 
-def read_text_blocks(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+
+def read_text_blocks(
+    reader: DataFrameReader | DataStreamReader, path: str, encoding: str = "UTF-8"
+) -> DataFrame:
     """The lines of all files under a path, each with its file and the block it was read in."""
+    if encoding not in ENCODINGS:
+        raise ValueError(f"encoding must be one of {ENCODINGS}, not {encoding!r}")
+    text = F.col("value")
+    if encoding != "UTF-8":
+        text = F.decode(text.cast("binary"), encoding)
     return (
         reader.options(recursiveFileLookup=True, lineSep="\n")
         .text(path)
         .select(
             F.col("_metadata.file_path").alias("delivery"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.regexp_replace(text, r"\r\z", "").alias("line"),
         )
     )
 
@@ -33,7 +43,8 @@ def number_lines(blocks: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .select("delivery", "block", (through_block - F.col("last_row")).alias("shift"))
     )
-    return lines.join(shifts, ["delivery", "block"]).select(
+    # Written down, the shifts have a known size, and the lines are not shuffled if it is small.
+    return lines.join(materialize(shifts, "line-shifts"), ["delivery", "block"]).select(
         "delivery", (F.col("row") + F.col("shift")).alias("line_no"), "line"
     )
 
@@ -60,9 +71,9 @@ def explode_lines(split: DataFrame) -> DataFrame:
     )
 
 
-def lines_as_records(lines: DataFrame) -> DataFrame:
-    """Add the record columns. The header and empty lines are not records."""
-    holds_record = (F.col("line_no") != 1) & (F.col("line") != "")
+def lines_as_records(lines: DataFrame, header_lines: int) -> DataFrame:
+    """Add the record columns. Header lines and empty lines are not records."""
+    holds_record = ~F.col("line_no").between(1, header_lines) & (F.col("line") != "")
     problem = F.col("problem") if "problem" in lines.columns else F.lit(None).cast("string")
     return lines.withColumns(
         {

@@ -7,16 +7,25 @@ A DataFrame of *records* has these columns besides the values themselves:
                itself, such as a header or an error reply
 ``raw``        the record as it arrived
 ``problem``    null, or the first reason why it cannot be loaded
+
+The values are declared like the columns of a table, as in ``city varchar(7), n int NOT NULL``.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from kickstand.functions.text import any_of, null_if_empty, null_if_in
+from pyspark.sql.types import (
+    DataType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    VarcharType,
+)
+
+from kickstand.functions.text import null_if_in
 from kickstand.functions.times import parse_time
-from kickstand.schema import EVENT_COLUMNS, TEXT_LIMITS, TIME_COLUMNS
 
 RECORD_COLUMNS = ("delivery", "record_no", "raw", "problem")
 
@@ -29,66 +38,82 @@ def is_valid() -> Column:
     return is_record() & F.col("problem").isNull()
 
 
-def is_too_long(column: str) -> Column:
-    return F.length(column) > TEXT_LIMITS[column]
-
-
 def from_source(records: DataFrame, source: str) -> DataFrame:
     """Add ``source``, the name of the place within which deliveries are told apart."""
     return records.withColumn("source", F.lit(source))
 
 
+def values_of(records: DataFrame) -> DataFrame:
+    """The values of all records, valid or not, and nothing else."""
+    return records.where(is_record()).drop("source", *RECORD_COLUMNS)
+
+
+def declared_names(columns: str) -> list[str]:
+    return StructType.fromDDL(columns).names
+
+
+def stored_schema(columns: str) -> str:
+    """Declared columns as Parquet keeps them, without length limits and NOT NULL."""
+    fields = [StructField(field.name, _stored_type(field)) for field in StructType.fromDDL(columns)]
+    return StructType(fields).toDDL()
+
+
 def without_columns(names: Iterable[str], drop_columns: Sequence[str]) -> list[str]:
-    """The names left after dropping some, which must be as many as the event columns."""
+    """The names left after dropping some. Unlike ``DataFrame.drop``, it refuses unknown ones."""
     names = list(names)
     if unknown := [name for name in drop_columns if name not in names]:
         raise ValueError(f"cannot drop {unknown}: the columns are {names}")
-    kept = [name for name in names if name not in drop_columns]
-    if len(kept) != len(EVENT_COLUMNS):
-        raise ValueError(f"an event has {len(EVENT_COLUMNS)} columns, not {len(kept)}: {kept}")
-    return kept
+    return [name for name in names if name not in drop_columns]
 
 
-def events_from_text(
-    rows: DataFrame, fields: Sequence[Column], missing_tokens: Sequence[str]
+def checked_records(
+    rows: DataFrame, values: Sequence[Column], columns: str, missing_tokens: Sequence[str] = ("",)
 ) -> DataFrame:
-    """Typed and checked records from rows that have the record columns and eight text fields."""
-    texts = rows.select(
-        *RECORD_COLUMNS, *(field.alias(name) for name, field in zip(EVENT_COLUMNS, fields))
-    ).withColumns({name: null_if_in(F.col(name), missing_tokens) for name in EVENT_COLUMNS})
-    typed = texts.withColumns(
-        {
-            "problem": _first_problem(missing_time=_lacks_time()),
-            **{name: parse_time(F.col(name)) for name in TIME_COLUMNS},
-        }
+    """Turn values into the declared columns, by position, and note each record's first problem.
+
+    ``rows`` must have the record columns. A problem that the reader found stands. After it come
+    'missing_time' or 'missing_value' for a null in a required column, then 'bad_time' or
+    'bad_value' for what does not fit the type, then 'too_long'.
+    """
+    declared = StructType.fromDDL(columns)
+    if len(values) != len(declared):
+        raise ValueError(f"{len(values)} fields do not fit the columns {declared.names}")
+    if reserved := {"source", *RECORD_COLUMNS}.intersection(declared.names):
+        raise ValueError(f"loads need the column names {sorted(reserved)} for themselves")
+
+    given = [f"_given_{place}" for place in range(len(values))]
+    typed = [f"_typed_{place}" for place in range(len(values))]
+    rows = rows.select(*RECORD_COLUMNS, *(value.alias(name) for name, value in zip(given, values)))
+    kinds = {name: rows.schema[name].dataType for name in given}
+    texts = (name for name in given if kinds[name] == StringType())
+    rows = rows.withColumns({name: null_if_in(F.col(name), missing_tokens) for name in texts})
+
+    conversions, missing, unreadable, too_long = {}, [], [], []
+    for field, before, after in zip(declared, given, typed):
+        conversions[after] = _converted(F.col(before), kinds[before], field)
+        noun = "time" if field.dataType == TimestampNTZType() else "value"
+        if not field.nullable:
+            missing.append(f"WHEN {before} IS NULL THEN 'missing_{noun}'")
+        if isinstance(field.dataType, VarcharType):
+            too_long.append(f"WHEN length({after}) > {field.dataType.length} THEN 'too_long'")
+        elif kinds[before] != field.dataType:
+            unreadable.append(f"WHEN {before} IS NOT NULL AND {after} IS NULL THEN 'bad_{noun}'")
+
+    checks = " ".join(("WHEN record_no IS NULL THEN NULL", *missing, *unreadable, *too_long))
+    return (
+        rows.withColumns(conversions)
+        .withColumn("problem", F.expr(f"coalesce(problem, CASE {checks} END)"))
+        .select(*RECORD_COLUMNS, *typed)
+        .toDF(*RECORD_COLUMNS, *declared.names)
     )
-    return typed.withColumn("problem", _first_problem(bad_time=_lacks_time(), too_long=_too_long()))
-
-
-def events_from_typed(rows: DataFrame) -> DataFrame:
-    """Checked records from rows that have ``delivery``, ``record_no`` and the event columns."""
-    typed = rows.select(
-        "delivery",
-        "record_no",
-        F.to_json(
-            F.struct(*EVENT_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-        ).alias("raw"),
-        F.lit(None).cast("string").alias("problem"),
-        *(null_if_empty(F.col(name)).alias(name) for name in TEXT_LIMITS),
-        *TIME_COLUMNS,
-    )
-    problem = _first_problem(missing_time=_lacks_time(), too_long=_too_long())
-    return typed.withColumn("problem", problem)
-
-
-def _lacks_time() -> Column:
-    return any_of(F.col(name).isNull() for name in TIME_COLUMNS)
 
 
-def _too_long() -> Column:
-    return any_of(map(is_too_long, TEXT_LIMITS))
+def _stored_type(field: StructField) -> DataType:
+    return StringType() if isinstance(field.dataType, VarcharType) else field.dataType
 
 
-def _first_problem(**checks: Column) -> Column:
-    found = (F.when(is_record() & fails, problem) for problem, fails in checks.items())
-    return F.coalesce("problem", *found)
+def _converted(value: Column, kind: DataType, field: StructField) -> Column:
+    """The value in the field's type, or null if it does not fit."""
+    if (kind, field.dataType) == (StringType(), TimestampNTZType()):
+        return parse_time(value)
+    return value.try_cast(_stored_type(field))

@@ -1,4 +1,9 @@
-"""Delimited and fixed-width text, from files or from the bodies of web responses."""
+"""Delimited and fixed-width text, from files or from the bodies of web responses.
+
+Both have one record per line, below ``header_lines`` lines that hold none. The fields that are not
+dropped fill the declared ``columns`` by position, and a field that is one of the ``missing_tokens``
+becomes null.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,25 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.text import MISSING_TOKENS, all_of, split_delimited
-from kickstand.schema import EVENT_COLUMNS
+from kickstand.schema import EVENT_DECLARATION
 from kickstand.sources.lines import explode_lines, lines_as_records, split_bodies
-from kickstand.sources.records import events_from_text, is_record, without_columns
+from kickstand.sources.records import checked_records, declared_names, is_record, without_columns
 
 
 @dataclass(frozen=True)
 class Delimited:
-    """One event per line under a header. Fields are taken by position and never trimmed.
+    """Fields between separators, optionally quoted and never trimmed.
 
-    Columns to drop are looked up by name in each delivery's own header, so they may move about.
+    Columns to drop are looked up by name in the last header line of each delivery, so they may
+    stand at different places in different deliveries.
     """
 
     separator: str = ","
     drop_columns: Sequence[str] = ()
+    quote: str = '"'
+    header_lines: int = 1
     missing_tokens: Sequence[str] = MISSING_TOKENS
+    columns: str = EVENT_DECLARATION
+
+    def __post_init__(self) -> None:
+        if self.drop_columns and not self.header_lines:
+            raise ValueError(f"cannot drop {list(self.drop_columns)} without a header")
+
+    def split(self, line: Column) -> Column:
+        return split_delimited(line, self.separator, self.quote)
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
         if self.drop_columns:
-            headers = lines.where(F.col("line_no") == 1).select("delivery", "line")
+            headers = lines.where(F.col("line_no") == self.header_lines).select("delivery", "line")
             places = self._with_kept_places(headers, F.col("line")).drop("line")
             lines = lines.join(places, "delivery", "left")
         return self._parse(lines)
@@ -33,15 +49,19 @@ class Delimited:
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
         split = split_bodies(bodies).withColumn("lines", F.array_remove("lines", ""))
         if self.drop_columns:
-            split = self._with_kept_places(split, F.get("lines", 0))
+            split = self._with_kept_places(split, F.get("lines", self.header_lines - 1))
         return self._parse(explode_lines(split))
 
+    @property
+    def _kept_count(self) -> int:
+        return len(declared_names(self.columns))
+
     @property
     def _field_count(self) -> int:
-        return len(EVENT_COLUMNS) + len(self.drop_columns)
+        return self._kept_count + len(self.drop_columns)
 
     def _with_kept_places(self, rows: DataFrame, header: Column) -> DataFrame:
-        """Add ``kept``, the places of the event columns; null if the header is not as declared."""
+        """Add ``kept``, the places of the fields to load; null if the header is not as declared."""
         names = F.col("names")
         kept = F.filter(
             F.sequence(F.lit(0), F.size(names) - 1),
@@ -50,48 +70,50 @@ class Delimited:
         as_declared = (
             all_of(F.array_contains(names, name) for name in self.drop_columns)
             & (F.size(names) == self._field_count)
-            & (F.size(kept) == len(EVENT_COLUMNS))
+            & (F.size(kept) == self._kept_count)
         )
         return (
-            rows.withColumn("names", split_delimited(header, self.separator))
+            rows.withColumn("names", self.split(header))
             .withColumn("kept", F.when(as_declared, kept))
             .drop("names")
         )
 
     def _parse(self, lines: DataFrame) -> DataFrame:
-        places = list(range(len(EVENT_COLUMNS)))
+        places = list(range(self._kept_count))
         problems = [F.when(is_record() & (F.size("fields") != self._field_count), "field_count")]
         if self.drop_columns:
             places = [F.get("kept", place) for place in places]
             problems.insert(0, F.when(F.col("kept").isNull(), "bad_header"))
         rows = (
-            lines_as_records(lines)
-            .withColumn("fields", split_delimited(F.col("line"), self.separator))
+            lines_as_records(lines, self.header_lines)
+            .withColumn("fields", self.split(F.col("line")))
             .withColumn("problem", F.coalesce("problem", *problems))
         )
         fields = [F.get("fields", place) for place in places]
-        return events_from_text(rows, fields, self.missing_tokens)
+        return checked_records(rows, fields, self.columns, self.missing_tokens)
 
 
 @dataclass(frozen=True)
 class FixedWidth:
-    """One event per line under a header, in columns padded with spaces or tabs.
+    """Fields at fixed places, padded with spaces or tabs.
 
-    ``columns`` gives each column's first code point, from 0, and the one after its last. Those that
-    are not dropped are the event columns, by position.
+    ``positions`` gives each field's first code point, from 0, and the one after its last.
     """
 
-    columns: Mapping[str, Sequence[int]]
+    positions: Mapping[str, Sequence[int]]
     drop_columns: Sequence[str] = ()
+    header_lines: int = 1
     missing_tokens: Sequence[str] = MISSING_TOKENS
+    columns: str = EVENT_DECLARATION
 
     def parse_lines(self, lines: DataFrame) -> DataFrame:
-        spans = (self.columns[name] for name in without_columns(self.columns, self.drop_columns))
+        kept = without_columns(self.positions, self.drop_columns)
         fields = [
             F.btrim(F.substring("line", start + 1, end - start), F.lit(" \t"))
-            for start, end in spans
+            for start, end in map(self.positions.get, kept)
         ]
-        return events_from_text(lines_as_records(lines), fields, self.missing_tokens)
+        rows = lines_as_records(lines, self.header_lines)
+        return checked_records(rows, fields, self.columns, self.missing_tokens)
 
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
         return self.parse_lines(explode_lines(split_bodies(bodies)))

@@ -6,27 +6,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.schema import EVENT_COLUMNS
-from kickstand.sources.records import events_from_typed, without_columns
+from kickstand.schema import EVENT_DECLARATION
+from kickstand.sources.records import checked_records, without_columns
+
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class TypedRows:
-    """Parquet rows. The columns that are not dropped are the event columns, by position.
+    """Parquet rows. Those columns that are not dropped fill the declared ones by position.
 
-    Each file is one delivery, unless a column tells which rows were delivered together.
+    Each file is one delivery, unless a column tells which rows were delivered together. Likewise,
+    records are numbered by their place in the file unless a column numbers them.
     """
 
     drop_columns: Sequence[str] = ()
     delivery_column: str = "_metadata.file_path"
+    number_column: str = "_metadata.row_index"
+    columns: str = EVENT_DECLARATION
 
     def parse_rows(self, rows: DataFrame) -> DataFrame:
-        """The records of a Parquet scan or stream. ``record_no`` is the row's place in its file."""
+        """The records of a Parquet scan or stream."""
         kept = without_columns(rows.columns, self.drop_columns)
-        return events_from_typed(
-            rows.select(
-                F.col(self.delivery_column).cast("string").alias("delivery"),
-                F.col("_metadata.row_index").alias("record_no"),
-                *(F.col(f"`{source}`").alias(name) for source, name in zip(kept, EVENT_COLUMNS)),
-            )
+        record = F.struct(*(f"`{name}`" for name in kept))
+        records = rows.select(
+            F.col(self.delivery_column).cast("string").alias("delivery"),
+            F.col(self.number_column).alias("record_no"),
+            F.to_json(record, _JSON_OPTIONS).alias("raw"),
+            F.lit(None).cast("string").alias("problem"),
+            record.alias("record"),
         )
+        return checked_records(records, [F.col("record")[name] for name in kept], self.columns)

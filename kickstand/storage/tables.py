@@ -1,6 +1,6 @@
 """The tables that several jobs share."""
 
-from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA, SEQUENCE_SCHEMA
+from kickstand.schema import DOCUMENT_SCHEMA, EVENT_SCHEMA, SEQUENCE_SCHEMA
 from kickstand.storage.warehouse import Table
 
 
@@ -9,7 +9,9 @@ def daily_table(name: str, schema: str, date_column: str, time_column: str) -> T
     return Table(name, schema, f"{date_column} date", f"cast({time_column} AS date)")
 
 
-def bucketed_table(name: str, schema: str, buckets: int = 16, sort_by: tuple[str, ...] = ()) -> Table:
+def bucketed_table(
+    name: str, schema: str, buckets: int = 16, sort_by: tuple[str, ...] = ()
+) -> Table:
     """A table hashed by ``user_key`` into partitions, which should hold a few gigabytes each."""
     bucket_sql = f"pmod(xxhash64(user_key), {buckets})"
     return Table(name, schema, "user_bucket bigint", bucket_sql, sort_by)
@@ -18,16 +20,10 @@ def bucketed_table(name: str, schema: str, buckets: int = 16, sort_by: tuple[str
 UNHASHED_EVENTS = daily_table("mobile_events", EVENT_SCHEMA, "event_date", "created_at")
 EVENTS = UNHASHED_EVENTS.with_columns("col_hash string")
 
-# The event table for teams that want to know from which delivery and line each row came.
-TRACED_EVENTS = EVENTS.with_columns("source string, delivery string, record_no bigint")
-
-# Flattened JSON documents, unchecked, with their times still as text.
-STAGED_DOCUMENTS = Table(
-    "staged_documents",
-    "source string, delivery string, record_no bigint, "
-    + "".join(f"{name} string, " for name in EVENT_COLUMNS)
-    + "tags array<string>",
-)
+# A table that has these columns tells from which delivery and line each row came.
+ORIGIN_SCHEMA = "source string, delivery string, record_no bigint"
+TRACED_EVENTS = EVENTS.with_columns(ORIGIN_SCHEMA)
+STAGED_DOCUMENTS = Table("staged_documents", f"{ORIGIN_SCHEMA}, {DOCUMENT_SCHEMA}")
 
 SESSIONS = daily_table(
     "sessions",
@@ -49,7 +45,4 @@ def deliveries_of(table: Table) -> Table:
 
 def quarantine_of(table: Table) -> Table:
     """The single records that were kept out of a table, as they arrived."""
-    return Table(
-        f"{table.name}_quarantine",
-        "source string, delivery string, record_no bigint, reason string, raw string",
-    )
+    return Table(f"{table.name}_quarantine", f"{ORIGIN_SCHEMA}, reason string, raw string")

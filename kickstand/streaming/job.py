@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kickstand.runtime import scratch_scope
 from kickstand.storage.warehouse import Transaction, Warehouse
 
 
@@ -36,7 +37,7 @@ class StreamJob:
     def commit(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch, unless that has been done."""
         mark = f"{self.name}.last_batch"
-        with warehouse.transaction() as tx:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
             if batch_id > tx.marks.get(mark, -1):
                 self.apply_batch(tx, batch)
                 tx.marks[mark] = batch_id

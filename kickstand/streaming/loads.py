@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.loads.delta import unstored_rows
-from kickstand.loads.ingest import append_valid, set_aside_invalid
-from kickstand.runtime import cached
+from kickstand.loads.ingest import append_valid, parse_once, set_aside_invalid
 from kickstand.schema import EVENT_COLUMNS
 from kickstand.sources.datasets import LineFormat
 from kickstand.sources.lines import number_lines, read_text_blocks
@@ -14,9 +13,12 @@ from kickstand.storage.warehouse import Table, Transaction
 from kickstand.streaming.job import StreamJob
 
 
-def watch_text_files(spark: SparkSession, landing_dir: str, max_batch_bytes: int = 1 << 40) -> DataFrame:
+def watch_text_files(
+    spark: SparkSession, landing_dir: str, max_batch_bytes: int = 1 << 40
+) -> DataFrame:
     """The lines of the files that appear under a folder, as a stream for ``text_ingest_job``."""
-    return read_text_blocks(spark.readStream.option("maxBytesPerTrigger", max_batch_bytes), landing_dir)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return read_text_blocks(reader, landing_dir)
 
 
 def text_ingest_job(
@@ -26,8 +28,7 @@ def text_ingest_job(
 
     def apply_batch(tx: Transaction, blocks: DataFrame) -> None:
         records = from_source(data_format.parse_lines(number_lines(blocks)), name)
-        with cached(records):
-            append_valid(tx, table, records)
+        append_valid(tx, table, parse_once(records))
 
     return StreamJob(name, apply_batch)
 

@@ -54,9 +54,7 @@ def live_rides_job() -> StreamJob:
     """
 
     def apply_batch(tx: Transaction, events: DataFrame) -> None:
-        before = tx.frozen()
-        tx.append(SEEN_RIDE_EVENTS, events.where(named(*RIDE_MARKERS)))
-        new = with_keys(tx.read_written_since(before, SEEN_RIDE_EVENTS))
+        new = with_keys(tx.append_and_read(SEEN_RIDE_EVENTS, events.where(named(*RIDE_MARKERS))))
         touched = new.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("since"))
         first_day = new.agg(date_of(F.min("created_at"))).first()[0]
 
@@ -92,8 +90,7 @@ def abandoned_openings_job(patience: timedelta = timedelta(minutes=15)) -> Strea
 
     def apply_batch(tx: Transaction, events: DataFrame) -> None:
         events = with_keys(events).withColumn("cell", time_cell("created_at", patience_us))
-        before = tx.frozen()
-        tx.append(
+        new_answers = tx.append_and_read(
             ANSWERED_TIMES,
             events.where(named(RIDE_STARTED))
             .groupBy(*cell)
@@ -103,7 +100,6 @@ def abandoned_openings_job(patience: timedelta = timedelta(minutes=15)) -> Strea
             )
             .withColumn("cell", F.explode(F.array(F.col("cell") - 1, "cell"))),
         )
-        new_answers = tx.read_written_since(before, ANSWERED_TIMES)
         new_openings = events.where(named(APP_OPENED)).selectExpr(
             *cell, "created_at AS opened_at", "business_zoned AS zone"
         )

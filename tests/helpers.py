@@ -10,7 +10,8 @@ from kickstand.functions.row_hash import with_row_hash
 from kickstand.runtime import small_table
 from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from kickstand.sources.inputs import INPUT_SCHEMAS, input_path
-from kickstand.sources.records import events_from_typed, from_source
+from kickstand.sources.records import from_source
+from kickstand.sources.typed_rows import TypedRows
 
 Event = namedtuple("Event", EVENT_COLUMNS)
 MORNING = datetime(2024, 4, 1, 10)
@@ -33,7 +34,8 @@ def events_frame(spark, events):
 def records_frame(spark, events, delivery="1"):
     rows = [(delivery, number, *row) for number, row in enumerate(events)]
     typed = small_table(spark, rows, f"delivery string, record_no bigint, {EVENT_SCHEMA}")
-    return from_source(events_from_typed(typed), "test")
+    numbered = TypedRows(["delivery", "record_no"], "delivery", "record_no")
+    return from_source(numbered.parse_rows(typed), "test")
 
 
 def _comparable(value):

@@ -73,8 +73,7 @@ def test_an_upsert_is_applied_once(spark, warehouse):
 @pytest.fixture
 def with_sessions(warehouse):
     store(warehouse, EVENTS, [event(0), event(DAY), event(DAY + 1000), event(2 * DAY), event(3 * DAY, user="v")])
-    with warehouse.transaction() as tx:
-        tx.append(SESSIONS, summarize_sessions(tx.read(EVENTS)))
+    session_tables.refresh_sessions(warehouse, records_frame(warehouse.spark, []))
     return warehouse
 
 
