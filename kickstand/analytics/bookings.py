@@ -14,8 +14,9 @@ from kickstand.analytics.sequences import (
 )
 from kickstand.functions.text import contains_any
 from kickstand.functions.times import date_of, micros_between
+from kickstand.operators.slices import SLICE
 from kickstand.operators.spans import Fold, any_row, least
-from kickstand.operators.timeline import SLICE, Timeline
+from kickstand.operators.timeline import Timeline
 from kickstand.rules import (
     APP_OPENED,
     DEFAULT_RULES,

@@ -25,6 +25,7 @@ from kickstand.operators.percentiles import exact_percentiles
 from kickstand.operators.spans import Fold, any_row, cell_spans, counted, merge_spans, sessionize
 from kickstand.operators.timeline import (
     Measure,
+    Timeline,
     first_before,
     greatest_before,
     over_session,
@@ -39,7 +40,9 @@ from kickstand.rules import (
     RIDE_STARTED,
     SessionRules,
 )
-from kickstand.schema import EVENT_COLUMNS, SEQUENCE_KEYS
+from kickstand.schema import EVENT_COLUMNS, EVENT_ORDER, SEQUENCE_KEYS
+
+LABELS = ("minute_diff_between_events", "running_ride_count", "sess_count", "succesful_booking")
 
 # How two session summaries combine when they turn out to be one session. 'Y' sorts after 'N'.
 SUMMARY_MERGES = {"events": F.sum, "rides": F.sum, "succesful_booking": F.max}
@@ -49,16 +52,41 @@ _ENDLESS_PAUSE_US = (1 << 63) - 1
 
 def label_events(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Every event with the pause before it, the rides so far, its session and its booking flag."""
-    timeline = event_timeline(events, *EVENT_COLUMNS, rules=rules).with_sessions(
-        previous_at=greatest_before(F.col("created_at")), **_session_labels(rules)
+    timeline = event_timeline(events, *EVENT_COLUMNS, rules=rules)
+    return _with_labels(timeline, rules).select(*EVENT_COLUMNS, *LABELS)
+
+
+def continue_labels(
+    events: DataFrame, settled: DataFrame, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
+    """``label_events`` for the later sessions of sequences, without reading their earlier ones.
+
+    For each sequence that has earlier sessions, ``settled`` holds the keys, ``created_at``,
+    ``running_ride_count`` and ``sess_count`` of the last event in them. That one row stands in for
+    the whole past.
+    """
+    counts = ("running_ride_count", "sess_count")
+    stand_ins = settled.select(*SEQUENCE_KEYS, "created_at", F.struct(*counts).alias("counts"))
+    rows = with_keys(events.select(*EVENT_COLUMNS)).unionByName(stand_ins, allowMissingColumns=True)
+    timeline = Timeline.of(rows, SEQUENCE_KEYS, EVENT_ORDER, rules.gap_us)
+    return (
+        _with_labels(timeline, rules, past=previous(F.col("counts")))
+        .where(F.isnull("counts"))
+        .withColumns({name: F.col(name) + F.coalesce(f"past.{name}", F.lit(0)) for name in counts})
+        .select(*EVENT_COLUMNS, *LABELS)
+    )
+
+
+def _with_labels(timeline: Timeline, rules: SessionRules, **more: Measure) -> DataFrame:
+    timeline = timeline.with_sessions(
+        previous_at=greatest_before(F.col("created_at")), **_session_labels(rules), **more
     )
     minutes = whole_minutes(micros_between("previous_at", "created_at"))
-    return timeline.rows.select(
-        *EVENT_COLUMNS,
-        F.coalesce(minutes, F.lit(0)).alias("minute_diff_between_events"),
-        "running_ride_count",
-        "sess_count",
-        yes_no(F.col("booked")).alias("succesful_booking"),
+    return timeline.rows.withColumns(
+        {
+            "minute_diff_between_events": F.coalesce(minutes, F.lit(0)),
+            "succesful_booking": yes_no(F.col("booked")),
+        }
     )
 
 

@@ -9,7 +9,7 @@ from kickstand.analytics.sequences import with_keys
 from kickstand.functions.ordering import position
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.functions.times import micros_between, time_literal
-from kickstand.loads.ingest import set_aside_invalid
+from kickstand.loads.ingest import append_hashed, set_aside_invalid
 from kickstand.operators.joins import join_on, matching, not_matching
 from kickstand.runtime import materialize
 from kickstand.schema import EVENT_COLUMNS, EVENT_IDENTITY, SEQUENCE_KEYS
@@ -23,8 +23,8 @@ CURRENT_EVENTS = UNHASHED_EVENTS.named("current_events")
 def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """The rows that equal no stored row, by hash if the table has one. Their own repeats stay.
 
-    Equal rows have equal times, so only the days in which the rows fall are read, and of those only
-    what was received no earlier than they were. The stored side is narrowed to the incoming keys
+    Equal rows have equal times, so only the days in which the rows fall are read, and what was
+    received before all of them is passed over. The stored side is narrowed to the incoming keys
     first: when the delta is small enough to broadcast, no stored row is shuffled.
     """
     hashed = "col_hash" in snapshot.definition(table).columns
@@ -71,7 +71,7 @@ def load_new_events(
         known = matching(with_keys(tx.read(table, days)), firsts, identity)
         new = not_matching(firsts, known, identity).select(*EVENT_COLUMNS, "copies")
         new = materialize(new, "inserted")
-        tx.append(table, with_row_hash(new))
+        append_hashed(tx, table, new)
     return new
 
 

@@ -67,7 +67,7 @@ def load_deliveries(
                 tx.create(table)
                 continue
             refused = verdicts.where(F.col("status") == "refused")
-            _append(tx, table, not_matching(new.where(is_record()), refused, DELIVERY_KEY))
+            append_hashed(tx, table, not_matching(new.where(is_record()), refused, DELIVERY_KEY))
             if should_stop(stage):
                 raise LoadStopped(f"{dataset.name} was stopped in stage {stage + 1} of {stages}")
             tx.append(deliveries_of(table), verdicts)
@@ -90,9 +90,19 @@ def load_valid_records(warehouse: Warehouse, dataset: Dataset, table: Table = EV
     return report
 
 
+def append_hashed(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    """Append rows, with their hash if the table has a column for it.
+
+    Hashes do not compress, so computing them after the shuffle halves its size.
+    """
+    table = tx.definition(table)
+    rows = table.gather(rows)
+    tx.append(table, with_row_hash(rows) if "col_hash" in table.columns else rows, gathered=True)
+
+
 def append_valid(tx: Transaction, table: Table, records: DataFrame) -> None:
     """Write each record to either the table or its quarantine."""
-    _append(tx, table, set_aside_invalid(tx, table, records))
+    append_hashed(tx, table, set_aside_invalid(tx, table, records))
 
 
 def set_aside_invalid(tx: Transaction, table: Table, records: DataFrame) -> DataFrame:
@@ -121,10 +131,6 @@ def _pending(tx: Transaction, table: Table, records: DataFrame) -> DataFrame:
     return not_matching(records, tx.read(deliveries_of(table)), DELIVERY_KEY)
 
 
-def _append(tx: Transaction, table: Table, rows: DataFrame) -> None:
-    tx.append(table, with_row_hash(rows) if "col_hash" in tx.definition(table).columns else rows)
-
-
 def _judge(records: DataFrame, refuse_invalid: bool) -> DataFrame:
     """One row per delivery: its size, its status, and its first problem as the reason."""
     sizes = records.groupBy(*DELIVERY_KEY, "problem").agg(

@@ -10,7 +10,7 @@ from kickstand.analytics.sessions import label_events
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.functions.uuids import uuid_time
 from kickstand.loads import delta, screen, session_tables, timelines, upkeep
-from kickstand.loads.ingest import LoadStopped, load_deliveries, load_valid_records
+from kickstand.loads.ingest import LoadStopped, append_hashed, load_deliveries, load_valid_records
 from kickstand.operators.joins import join_on
 from kickstand.runtime import scratch_folder
 from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA
@@ -39,8 +39,12 @@ def _load_events(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return warehouse.read(EVENTS).select(*EVENTS.columns)
 
 
-def _hashed_history(spark: SparkSession, data_dir: str) -> Warehouse:
-    return warehouse_with(EVENTS, with_row_hash(read_events(spark, data_dir)))
+def hashed_history(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse whose event table holds the history."""
+    warehouse = scratch_warehouse(spark)
+    with warehouse.transaction() as tx:
+        append_hashed(tx, EVENTS, read_events(spark, data_dir))
+    return warehouse
 
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,13 +148,13 @@ def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported rows that enter the event table because their hash is new."""
-    inserted = delta.load_new_rows(_hashed_history(spark, data_dir), _incoming(spark, data_dir))
+    inserted = delta.load_new_rows(hashed_history(spark, data_dir), _incoming(spark, data_dir))
     return inserted.select(*EVENTS.columns)
 
 
 def delta_load_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported events that enter the event table, once each, because their identity is new."""
-    return delta.load_new_events(_hashed_history(spark, data_dir), _incoming(spark, data_dir))
+    return delta.load_new_events(hashed_history(spark, data_dir), _incoming(spark, data_dir))
 
 
 def approx_delta_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +181,7 @@ def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after a delta, with what happened to each row, and the deleted rows."""
-    warehouse = _hashed_history(spark, data_dir)
+    warehouse = hashed_history(spark, data_dir)
     changes = session_tables.refresh_sessions(warehouse, _incoming(spark, data_dir))
     stored = warehouse.read(SESSIONS).select(*SESSIONS.columns)
     deleted = changes.where(F.col("merge_action") == "deleted")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.analytics.sequences import with_keys
-from kickstand.analytics.sessions import SUMMARY_MERGES, label_events, summarize_sessions
+from kickstand.analytics.sessions import SUMMARY_MERGES, continue_labels, summarize_sessions
 from kickstand.functions.times import date_of, micros_between
 from kickstand.loads.delta import insert_new_rows, unstored_rows
 from kickstand.loads.ingest import load_deliveries, set_aside_invalid
@@ -100,30 +100,52 @@ def refresh_sessions(
 def refresh_event_sessions(
     warehouse: Warehouse, records: DataFrame, rules: SessionRules = DEFAULT_RULES
 ) -> None:
-    """Add a delta to the per-event session table, labelling again only the sequences it touches.
+    """Add a delta to the per-event session table, labelling again only what it can change.
 
-    A new event can change the labels of its own session and of all later ones. Only the days of
-    those sessions are rewritten.
+    That is, in each touched sequence, every session from a gap before the first new event on. Only
+    the days of those sessions are rewritten, and the past of a busy sequence is not sorted anew.
     """
     with warehouse.transaction() as tx:
         valid = set_aside_invalid(tx, EVENT_SESSIONS, records).select(*EVENT_COLUMNS)
-        delta = materialize(with_keys(unstored_rows(tx, EVENT_SESSIONS, valid)), "delta")
+        delta = materialize(unstored_rows(tx, EVENT_SESSIONS, valid), "delta")
         if delta.isEmpty():
             return
-        touched = delta.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("first_new_at"))
-        history = join_on(with_keys(tx.read(EVENT_SESSIONS)), touched, SEQUENCE_KEYS, "inner")
-        history = materialize(history, "touched-history")
-
-        days_in_reach = (
-            history.groupBy(*SESSION_KEY, "first_new_at")
-            .agg(F.min("created_at").alias("start"), F.max("created_at").alias("end"))
-            .where(micros_between("end", "first_new_at") < rules.gap_us)
-            .select(F.explode(F.sequence(date_of("start"), date_of("end"))).alias("day"))
-            .union(delta.select(date_of("created_at")))
+        sessions = _touched_sessions(tx.read(EVENT_SESSIONS), delta, rules)
+        unsettled = sessions.where("NOT is_settled")
+        settled = (
+            sessions.where("is_settled")
+            .groupBy(*SEQUENCE_KEYS)
+            .agg(
+                F.max("session_end").alias("created_at"),
+                F.max("running_ride_count").alias("running_ride_count"),
+                F.max("sess_count").alias("sess_count"),
+            )
         )
-        days = [row.day for row in days_in_reach.distinct().collect()]
 
-        together = history.select(*EVENT_COLUMNS).union(delta.select(*EVENT_COLUMNS))
-        relabelled = label_events(together, rules).where(date_of("created_at").isin(days))
-        others = not_matching(with_keys(tx.read(EVENT_SESSIONS, days)), delta, SEQUENCE_KEYS)
-        tx.overwrite(EVENT_SESSIONS, others.select(*relabelled.columns).union(relabelled), days)
+        session_days = F.explode(F.sequence(date_of("session_start"), date_of("session_end")))
+        changed_days = unsettled.select(session_days).union(delta.select(date_of("created_at")))
+        days = [day for (day,) in changed_days.distinct().collect()]
+
+        stored = with_keys(tx.read(EVENT_SESSIONS, days))
+        in_play = matching(stored, unsettled, SESSION_KEY).select(*EVENT_COLUMNS)
+        in_play = materialize(in_play, "unsettled-events").unionByName(delta)
+        kept = not_matching(stored, unsettled, SESSION_KEY).select(*EVENT_SESSIONS.columns)
+        relabelled = continue_labels(in_play, materialize(settled, "settled"), rules)
+        tx.overwrite(EVENT_SESSIONS, kept.unionByName(relabelled), days)
+
+
+def _touched_sessions(labelled: DataFrame, delta: DataFrame, rules: SessionRules) -> DataFrame:
+    """The stored sessions of the delta's sequences. One ``is_settled`` if it is out of reach."""
+    sessions = (
+        with_keys(labelled)
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.min("created_at").alias("session_start"),
+            F.max("created_at").alias("session_end"),
+            F.max("running_ride_count").alias("running_ride_count"),
+        )
+    )
+    touched = with_keys(delta).groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("first_new"))
+    is_settled = micros_between("session_end", "first_new") >= rules.gap_us
+    joined = join_on(sessions, touched, SEQUENCE_KEYS, "inner").withColumn("is_settled", is_settled)
+    return materialize(joined, "touched-sessions")

@@ -25,7 +25,7 @@ def fill_missing_hashes(warehouse: Warehouse, table: Table = EVENTS) -> None:
         unhashed = tx.read(table).where(F.col("col_hash").isNull())
         if not unhashed.isEmpty():
             days = tx.partitions_for(table, unhashed)
-            tx.overwrite(table, with_row_hash(tx.read(table, days)), days)
+            tx.overwrite(table, with_row_hash(tx.read(table, days)), days, gathered=True)
 
 
 def store_with_uuids(warehouse: Warehouse, events: DataFrame, table: Table = KEYED_EVENTS) -> None:

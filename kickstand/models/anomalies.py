@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.analytics.sequences import event_timeline, named
+from kickstand.analytics.sequences import event_sessions, event_timeline, named
 from kickstand.functions.times import SECOND_US, date_of, micros_between
+from kickstand.operators.joins import join_on
+from kickstand.operators.spans import counted
 from kickstand.operators.timeline import over_session, previous
 from kickstand.rules import DEFAULT_RULES, RIDE_DONE, RIDE_STARTED, SessionRules
 from kickstand.runtime import materialize
@@ -96,3 +98,27 @@ def score_sequences(
         F.when(F.col("worst.score") > 0, F.col("worst.sign")).alias("reason"),
         *SIGNS,
     )
+
+
+def measure_impact(
+    events: DataFrame, scores: DataFrame, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per day, the sessions, their events and their booking rate, of everybody and of riders alone.
+
+    Riders are the sequences that ``scores`` does not flag. Sessions count on the day they start.
+    """
+    flagged = scores.where("is_anomalous").select(*SEQUENCE_KEYS, "is_anomalous")
+    sessions = event_sessions(events, rules, events=counted())
+    of_rider, booked = F.isnull("is_anomalous"), F.col("booked").cast("int")
+    return (
+        join_on(sessions, materialize(flagged, "flagged"), SEQUENCE_KEYS, "left")
+        .groupBy(date_of("session_start").alias("session_date"))
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(of_rider).alias("rider_sessions"),
+            F.sum("events").alias("events"),
+            F.sum(F.when(of_rider, F.col("events")).otherwise(0)).alias("rider_events"),
+            F.avg(booked).alias("booking_rate"),
+            F.avg(F.when(of_rider, booked)).alias("rider_booking_rate"),
+        )
+    )

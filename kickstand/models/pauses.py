@@ -40,9 +40,9 @@ def fit_pause_mixture(
 ) -> DataFrame:
     """A mixture of normal distributions over the log pauses; no rows if there are too few.
 
-    ``split_share`` is the share of a component's pauses that end a session. One pass over the events
-    reduces all pauses to the moments of narrow bins, and expectation-maximization runs on those,
-    where a fit on the pauses themselves would need a pass for each of its hundreds of steps.
+    ``split_share`` is the share of a component's pauses that end a session. One pass over the
+    events reduces all pauses to the moments of narrow bins, and expectation-maximization runs on
+    those, where a fit on the pauses themselves would need a pass for each of its hundreds of steps.
     """
     pauses = positive_pauses(events)
     bins = (

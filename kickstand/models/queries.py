@@ -1,68 +1,34 @@
-"""Each model trained on a data folder, saved to the scratch folder, and applied."""
+"""Each model trained on a data folder, saved to a scratch warehouse, and applied."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from kickstand.functions.times import time_literal
-from kickstand.models import anomalies, pauses, propensity, ride_duration, segments
-from kickstand.runtime import materialize, scratch_folder
-from kickstand.schema import SEQUENCE_KEYS
+from kickstand.models import anomalies, jobs, pauses
 from kickstand.sources.inputs import read_events
 from kickstand.storage.scratch import scratch_warehouse
-from kickstand.storage.warehouse import Table, Warehouse
-
-logger = logging.getLogger(__name__)
 
 # Models learn from what happened before this time, and are judged on the rest.
 HELD_OUT_FROM = datetime(2024, 5, 13)
 
-MODEL_QUALITY = Table("model_quality", "model string, cases long, loss double, baseline_loss double")
-
-
-def _report_quality(warehouse: Warehouse, model: str, assessment: DataFrame) -> None:
-    with warehouse.transaction() as tx:
-        tx.append(MODEL_QUALITY, assessment.withColumn("model", F.lit(model)))
-    logger.info("saved in %s: %s", warehouse.root, warehouse.read(MODEL_QUALITY).first().asDict())
-
 
 def booking_propensity(
     spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """For each held-out session, its outcome and the chance of a booking as it began."""
-    sessions = materialize(propensity.describe_sessions(read_events(spark, data_dir)), "sessions")
-    warehouse = scratch_warehouse(spark)
-    model = propensity.BookingModel.train(sessions, cutoff)
-    model.save(f"{warehouse.root}/booking_model")
-    scored = model.score(sessions.where(F.col("session_start") >= time_literal(cutoff)))
-    _report_quality(warehouse, "booking_model", propensity.assess(scored))
-    return scored.select(*SEQUENCE_KEYS, "session_start", "booked", "probability")
+    return jobs.train_booking_model(scratch_warehouse(spark), read_events(spark, data_dir), cutoff)
 
 
 def ride_duration_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """For each held-out ride, how long it took and how long it was expected to take."""
-    rides = materialize(ride_duration.describe_rides(read_events(spark, data_dir)), "rides")
-    warehouse = scratch_warehouse(spark)
-    ride_duration.train(warehouse, rides.where(F.col("done_at") < time_literal(cutoff)))
-    held_out = rides.where(F.col("started_at") >= time_literal(cutoff))
-    scored = ride_duration.score(warehouse, held_out)
-    _report_quality(warehouse, "ride_duration", ride_duration.assess(scored))
-    return scored.select(*SEQUENCE_KEYS, "started_at", "actual_seconds", "predicted_seconds")
+    return jobs.train_ride_model(scratch_warehouse(spark), read_events(spark, data_dir), cutoff)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with their habits and one of five segments."""
-    users = materialize(segments.describe_users(read_events(spark, data_dir)), "users")
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    model, path = segments.fit_segments(users), scratch_folder(spark, "segment-model")
-    model.save(path)
-    logger.info("segment model saved in %s", path)
-    return segments.assign_segments(model, users)
+    return jobs.train_segment_model(scratch_warehouse(spark), read_events(spark, data_dir))
 
 
 def learned_session_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +39,9 @@ def learned_session_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomalous_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user and device pair, scored by how unlike a normal rider it behaves."""
     return anomalies.score_sequences(read_events(spark, data_dir))
+
+
+def anomaly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily session figures with and without the sequences that were found anomalous."""
+    events = read_events(spark, data_dir)
+    return anomalies.measure_impact(events, anomalies.score_sequences(events))

@@ -56,9 +56,8 @@ def _solve_directly(chain: DataFrame, visits: dict[str, int], goal: str) -> Data
 def _solve_by_iteration(chain: DataFrame, goal: str, tolerance: float) -> DataFrame:
     """Look one move further ahead until, from every state, next to no walk is still going."""
     at_goal = (F.col("state") == goal).cast("double")
-    ahead = chain.select("state").distinct().select(
-        "state", F.lit(0.0).alias("probability"), F.lit(1.0).alias("still_going")
-    )
+    states = chain.select("state").distinct()
+    ahead = states.withColumns({"probability": F.lit(0.0), "still_going": F.lit(1.0)})
     while not ahead.where(F.col("still_going") > tolerance).isEmpty():
         onward = ahead.withColumnRenamed("state", "next_state")
         further = (

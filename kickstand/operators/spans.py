@@ -65,8 +65,9 @@ def number_spans(spans: DataFrame, keys: Sequence[str], gap_us: int) -> DataFram
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = micros_between(reach, "session_start") >= gap_us
     return (
-        spans.withColumn("sess_count", opens_session)
-        .withColumn("sess_count", F.count_if("sess_count").over(in_order))
+        spans.withColumn("_opens_session", opens_session)
+        .withColumn("sess_count", F.count_if("_opens_session").over(in_order))
+        .drop("_opens_session")
     )
 
 

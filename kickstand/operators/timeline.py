@@ -1,13 +1,13 @@
 """Window functions along each key's rows that stay parallel when one key is huge.
 
 A plain window sorts all rows of a key in one task. That is the cheapest plan for ordinary keys,
-and they get it. Heavy keys, found from a sample, are cut into *slices* of time, and the window
-runs per slice. What a slice has to know of the others (the count so far, the last ride start,
-whether the session books later on) is worked out from one aggregated row per slice. It is handed
-over in a *seed* row that sorts first in the slice, where the same window function picks it up.
+and they get it. Heavy keys are cut into *slices* of time (see ``slices``), and the window runs per
+slice. What a slice has to know of the others (the count so far, the last ride start, whether the
+session books later on) is worked out from one aggregated row per slice. It is handed over in a
+*seed* row that sorts first in the slice, where the same window function picks it up.
 
-So the rows are shuffled once and nothing is joined or broadcast. The sample only decides where the
-work is done; the result is exact wherever the cuts fall.
+So the rows are shuffled once and nothing is joined or broadcast. The result is exact wherever the
+cuts fall.
 """
 
 from __future__ import annotations
@@ -16,28 +16,16 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.functions.ordering import nulls_last, position
-from kickstand.functions.times import MINUTE_US, micros_between, time_cell
-from kickstand.runtime import materialize, shuffle_partitions
+from kickstand.functions.times import MINUTE_US, micros_between
+from kickstand.operators.slices import SLICE, slice_all_keys, slice_heavy_keys
 
-# A key is heavy, and is sliced, from about this many rows.
-HEAVY_ROWS_SETTING = "spark.kickstand.timeline.heavyRows"
-DEFAULT_HEAVY_ROWS = 50_000
-
-# The heaviest keys are named in the plan, by hash. If even the lightest on a full list is this
-# many times over the limit, keys that are not on it may be too large as well, and all are sliced.
-MAX_NAMED_KEYS = 10_000
-UNNAMED_KEY_TOLERANCE = 50
-
-SLICE = "_slice"
 _SEED = "_seed"
 _BREAKS = "_breaks"
 _MAX_SLICE_US = 15 * MINUTE_US
-_SAMPLED_ROWS_PER_HEAVY_KEY = 50
-_PART_BITS = 24
 
 
 class Frames:
@@ -150,18 +138,12 @@ class Timeline:
         all_heavy: bool = False,
     ) -> Timeline:
         """Slice the heavy keys. ``all_heavy`` spares the sample where every key is known to be."""
-        cell = time_cell(order[0], min(gap_us or _MAX_SLICE_US, _MAX_SLICE_US))
-        limit = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-        heavy = [] if all_heavy else _heaviest_keys(rows, keys, cell, limit)
-        if len(heavy) == MAX_NAMED_KEYS and heavy[-1].rows > limit * UNNAMED_KEY_TOLERANCE:
-            all_heavy = True
-
-        is_heavy = F.lit(True) if all_heavy else _is_among(keys, heavy)
-        rows = rows.withColumn(SLICE, F.when(is_heavy, F.shiftleft(cell, _PART_BITS)))
-        crowded = [key for key in heavy if key.rows_in_busiest_cell >= limit]
-        if crowded:
-            rows = _split_by_rank(rows, _is_among(keys, crowded), (*keys, *order))
-        return cls(rows, tuple(keys), tuple(order), gap_us, all_heavy or bool(heavy))
+        width_us = min(gap_us or _MAX_SLICE_US, _MAX_SLICE_US)
+        if all_heavy:
+            rows, has_slices = slice_all_keys(rows, order[0], width_us), True
+        else:
+            rows, has_slices = slice_heavy_keys(rows, keys, order, width_us)
+        return cls(rows, tuple(keys), tuple(order), gap_us, has_slices)
 
     def where(self, condition: Column) -> Timeline:
         """Keep some of the rows, for further measures among those alone."""
@@ -232,46 +214,3 @@ class Timeline:
             .withColumn("sess_count", F.col(_BREAKS))
             .withColumns(per_session)
         )
-
-
-def _key_hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-
-
-def _is_among(keys: Sequence[str], named: Sequence[Row]) -> Column:
-    hashes = ", ".join(f"{key.hash}L" for key in named)
-    return F.expr(f"{_key_hash_sql(keys)} IN ({hashes})") if named else F.lit(False)
-
-
-def _heaviest_keys(rows: DataFrame, keys: Sequence[str], cell: Column, limit: int) -> list[Row]:
-    """Estimated sizes of at most ``MAX_NAMED_KEYS`` keys over the limit, heaviest first."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / limit)
-    return (
-        rows.sample(fraction=fraction, seed=0)
-        .groupBy(F.expr(_key_hash_sql(keys)).alias("hash"), cell)
-        .agg((F.count("*") / fraction).alias("rows"))
-        .groupBy("hash")
-        .agg(F.sum("rows").alias("rows"), F.max("rows").alias("rows_in_busiest_cell"))
-        .where(F.col("rows") >= limit)
-        .orderBy(F.desc("rows"))
-        .limit(MAX_NAMED_KEYS)
-        .collect()
-    )
-
-
-def _split_by_rank(rows: DataFrame, is_crowded: Column, order: Sequence[str]) -> DataFrame:
-    """Cut further where time does not spread a key: bursts, stuck clocks, floods of copies.
-
-    Range partitioning makes even parts of any distribution. Copies are told apart by a number
-    that a retried task gives out the same way, and the parts are written down because Spark would
-    draw other boundaries each time it computed them.
-    """
-    parts = (
-        rows.where(is_crowded)
-        .sortWithinPartitions(*rows.columns)
-        .withColumn("_copy", F.monotonically_increasing_id())
-        .repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *nulls_last(order), "_copy")
-        .withColumn(SLICE, F.col(SLICE) + F.spark_partition_id())
-        .drop("_copy")
-    )
-    return rows.where(~is_crowded).unionByName(materialize(parts, "crowded-keys"))

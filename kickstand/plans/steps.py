@@ -10,7 +10,9 @@ from kickstand.functions.row_hash import register_row_hash
 from kickstand.loads.delta import load_new_events, load_new_rows, upsert_latest
 from kickstand.loads.ingest import extract, load_deliveries, load_valid_records
 from kickstand.loads.session_tables import refresh_sessions
-from kickstand.schema import EVENT_DECLARATION, EVENT_IDENTITY
+from kickstand.plans.reports import REPORTS
+from kickstand.rules import SessionRules
+from kickstand.schema import EVENT_COLUMNS, EVENT_DECLARATION, EVENT_IDENTITY
 from kickstand.sources.datasets import (
     Dataset,
     LineTable,
@@ -27,6 +29,7 @@ from kickstand.storage.tables import EVENTS
 from kickstand.storage.warehouse import Table, Warehouse
 
 STANDARD_PLAN = Path(__file__).with_name("event_load.json")
+SHIPPED_PLANS = {"feeds": STANDARD_PLAN, "csv": STANDARD_PLAN.with_name("csv_load.json")}
 
 SOURCE_KINDS = {
     "text_files": TextFiles,
@@ -146,7 +149,29 @@ class ScriptStep:
                 tx.overwrite(table, rows, tx.partitions_for(table, rows))
 
 
-STEP_KINDS = {"dataset": DatasetStep, "script": ScriptStep}
+@dataclass(frozen=True)
+class ReportStep:
+    """Put one of ``REPORTS`` in place of the target table. ``rules`` are ``SessionRules``."""
+
+    name: str
+    report: str
+    target: str
+    events: str = EVENTS.name
+    rules: Mapping | None = None
+    description: str = ""
+
+    def __post_init__(self) -> None:
+        if self.report not in REPORTS:
+            raise ValueError(f"report must be one of {sorted(REPORTS)}, not {self.report!r}")
+
+    def run(self, warehouse: Warehouse) -> None:
+        settings = {"rules": SessionRules(**self.rules)} if self.rules else {}
+        with warehouse.transaction() as tx:
+            rows = REPORTS[self.report](tx.read(self.events).select(*EVENT_COLUMNS), **settings)
+            tx.overwrite(Table.like(self.target, rows), rows)
+
+
+STEP_KINDS = {"dataset": DatasetStep, "script": ScriptStep, "report": ReportStep}
 
 
 def build(kinds: Mapping[str, type], config: Mapping):

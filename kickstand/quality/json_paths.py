@@ -12,7 +12,9 @@ from kickstand.functions.json_text import looks_like_json
 
 Batches = Iterator[pa.RecordBatch]
 
-_FOUND_SCHEMA = "dataset_name string, path string, json_type string, occurrences long, responses long"
+_FOUND_SCHEMA = (
+    "dataset_name string, path string, json_type string, occurrences bigint, responses bigint"
+)
 _JSON_TYPES = {
     str: "string",
     float: "number",

@@ -5,10 +5,10 @@ The job's table is returned as it stands when the stream has ended.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kickstand.functions.row_hash import with_row_hash
+from kickstand.loads.queries import hashed_history
 from kickstand.sources.feeds import EVENT_EXPORT
 from kickstand.sources.inputs import read_events, read_input
-from kickstand.storage.scratch import scratch_warehouse, warehouse_with
+from kickstand.storage.scratch import scratch_warehouse
 from kickstand.storage.tables import EVENTS
 from kickstand.storage.warehouse import Table
 from kickstand.streaming import counters, loads, rides, sessions
@@ -24,7 +24,7 @@ def _after_replay(spark: SparkSession, data_dir: str, job: StreamJob, table: Tab
 
 def stream_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported rows that a continuous delta load appends to the event table."""
-    warehouse = warehouse_with(EVENTS, with_row_hash(read_events(spark, data_dir)))
+    warehouse = hashed_history(spark, data_dir)
     before, exports = warehouse.snapshot(), read_input(spark, data_dir, "event_batches")
     replay(loads.delta_load_job(), warehouse, exports, "batch_id", parse=EVENT_EXPORT.parse_rows)
     return warehouse.snapshot().read_written_since(before, EVENTS).select(*EVENTS.columns)

@@ -69,7 +69,7 @@ def live_rides_job() -> StreamJob:
         in_play = seen.where(is_recent).select(*EVENT_COLUMNS).union(last_before)
         rides = pair_rides(materialize(in_play, "ride-events"))
 
-        recent = tx.read(LIVE_RIDES).where(F.col("done_date") >= F.lit(first_day))
+        recent = tx.read_days_from(LIVE_RIDES, first_day)
         outdated = join_on(
             recent, touched, SEQUENCE_KEYS, "left_semi", also=F.col("done_at") >= F.col("since")
         )
@@ -110,8 +110,7 @@ def abandoned_openings_job(patience: timedelta = timedelta(minutes=15)) -> Strea
             .first()
         )
         listed = (
-            tx.read(ABANDONED_OPENINGS)
-            .where(F.col("opened_date") >= F.lit(first_day))
+            tx.read_days_from(ABANDONED_OPENINGS, first_day)
             .withColumn("cell", time_cell("opened_at", patience_us))
             .select(*new_openings.columns)
         )

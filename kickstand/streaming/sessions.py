@@ -48,7 +48,7 @@ def live_sessions_job(rules: SessionRules = DEFAULT_RULES) -> StreamJob:
             (F.min("session_start") - duration(rules.gap_us)).alias("reach")
         )
         first_day = reach.agg(date_of(F.min("reach"))).first()[0]
-        recent = tx.read(LIVE_SESSIONS).where(F.col("end_date") >= F.lit(first_day))
+        recent = tx.read_days_from(LIVE_SESSIONS, first_day)
         in_reach = join_on(
             recent, reach, SEQUENCE_KEYS, "left_semi", also=F.col("session_end") > F.col("reach")
         )

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from kickstand.operators.timeline import HEAVY_ROWS_SETTING
+from kickstand.operators.slices import HEAVY_ROWS_SETTING
 from kickstand.runtime import build_session
 from kickstand.storage.warehouse import Warehouse
 from tests.odd_data import write_odd_tables
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # The odd tables cover the night on which this zone's clocks go forward.

@@ -169,7 +169,8 @@ def _fixed(fields):
 def _fixed_lines(chance, incoming):
     lines = [_fixed(_texts(chance, row)) for row in incoming[160:220]]
     ends_early = lines[0][:-4].rstrip()
-    return _numbered([["USER", *lines, "", ends_early], ["USER", lines[0], lines[1][:180]], ["USER"]])
+    whole, cut = ["USER", *lines, "", ends_early], ["USER", lines[0], lines[1][:180]]
+    return _numbered([whole, cut, ["USER"]])
 
 
 def _context(row):

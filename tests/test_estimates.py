@@ -33,7 +33,8 @@ def test_user_sketches_stay_small_and_accurate_for_many_users(spark):
     many = events_frame(spark, [event(0)]).selectExpr("*", "explode(sequence(1, 200000)) AS n")
     sketch = sketches.sketch_daily_users(many.withColumn("anonymous_id", many.n.cast("string")))
     assert len(sketch.first().users) < 17_000
-    assert sketches.estimate_active_users(sketch).first().weekly_users == pytest.approx(2e5, rel=0.03)
+    estimate = sketches.estimate_active_users(sketch).first()
+    assert estimate.weekly_users == pytest.approx(2e5, rel=0.03)
 
 
 def test_interval_quantiles_are_observed_lengths_of_about_the_right_rank(spark, medium_dir):
@@ -60,7 +61,7 @@ def test_interval_quantiles_are_observed_lengths_of_about_the_right_rank(spark,
 
 def test_heavy_sequences_are_found_among_more_keys_than_a_sketch_tracks(spark):
     sizes = {(None, None): 30_000, ("", 'q"'): 400, ("just", None): 181, ("under", "d"): 89}
-    rows = [event(0, user=user, device=device) for (user, device), n in sizes.items() for _ in range(n)]
+    rows = [event(0, user=user, device=device) for user, device in Counter(sizes).elements()]
     rows += [event(0, user=f"user{number}") for number in range(59_330)]
     events = events_frame(spark, rows).repartition(3)
 
@@ -89,7 +90,8 @@ def test_booking_chances_solve_their_equations(spark, data_dir):
             moves[name].append(following)
 
     found = queries.booking_probability_by_event(spark, data_dir).collect()
-    assert {row.event_name: row.visits for row in found} == {name: len(m) for name, m in moves.items()}
+    visits = {name: len(followers) for name, followers in moves.items()}
+    assert {row.event_name: row.visits for row in found} == visits
     chance = {None: 0.0, **{row.event_name: row.probability for row in found}}
     for name, followers in moves.items():
         expected = 1 if name == RIDE_STARTED else sum(map(chance.get, followers)) / len(followers)

@@ -79,14 +79,16 @@ def test_well_formed_json_is_what_the_json_module_accepts(spark):
 
 def test_flattening_reaches_any_depth_and_keeps_lists(spark):
     schema = "id int, a struct<b: int, c: struct<d: string>>, l array<int>"
-    rows = small_table(spark, [({"id": 1, "a": {"b": 2, "c": {"d": "x"}}, "l": [1]},)], f"v struct<{schema}>")
+    document = {"id": 1, "a": {"b": 2, "c": {"d": "x"}}, "l": [1]}
+    rows = small_table(spark, [(document,)], f"v struct<{schema}>")
     leaves = flatten(F.col("v"), StructType.fromDDL(schema), separator=".")
     assert list(leaves) == ["id", "a.b", "a.c.d", "l"]
     assert list(rows.select(*leaves.values()).first()) == [1, 2, "x", [1]]
 
 
 def test_the_row_text_quotes_what_needs_it(spark):
-    row = Event("A-1", "", None, "(d)", 'q"\\', "a b", datetime(2024, 1, 1, 10), datetime(2024, 1, 1, 9, 0, 0, 250_000))
+    times = datetime(2024, 1, 1, 10), datetime(2024, 1, 1, 9, 0, 0, 250_000)
+    row = Event("A-1", "", None, "(d)", 'q"\\', "a b", *times)
     assert events_frame(spark, [row]).selectExpr(ROW_TEXT_SQL).first()[0] == (
         r'(A-1,"",,"(d)","(d)","q""\\","a b","2024-01-01 10:00:00","2024-01-01 09:00:00.25")'
     )

@@ -19,7 +19,7 @@ from kickstand.storage.csv_export import read_export
 from kickstand.storage.tables import EVENTS, TRACED_EVENTS, deliveries_of, quarantine_of
 from kickstand.storage.warehouse import Warehouse
 from tests import brute_force
-from tests.helpers import bag, event, events_frame
+from tests.helpers import at, bag, event, events_frame
 
 HEADER = ";".join(EVENT_COLUMNS)
 
@@ -75,7 +75,8 @@ def test_files_become_sessions(spark, odd_dir):
 
     def summary(rows):
         names = [row[5] or "" for row in rows]
-        booked = any(p in name for name in names for p in ("Ride Started", "Ride Done", "Rating Screen"))
+        patterns = ("Ride Started", "Ride Done", "Rating Screen")
+        booked = any(pattern in name for name in names for pattern in patterns)
         rides = sum("Ride Done" in name for name in names)
         return rows[0][7], rows[-1][7], len(rows), len(set(rows)), rides, "NY"[booked]
 
@@ -120,15 +121,16 @@ def test_columns_are_dropped_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "none.csv").write_text(f"{HEADER}\n{line_of(event(2))}\n")
     records = Dataset("csv", [TextFiles(str(tmp_path))], Delimited(";", ["note"])).records(spark)
     rows = records.where("record_no IS NOT NULL").select("problem", "created_at")
-    assert bag(rows) == bag([(None, event(0).created_at), (None, event(1).created_at), ("bad_header", None)])
+    assert bag(rows) == bag([(None, at(0)), (None, at(1)), ("bad_header", None)])
 
 
 def test_responses_can_be_read_from_files(spark, tmp_path):
     row = event(0)
     record = {"created_at": str(row.created_at), "received_at": str(row.received_at)}
-    (tmp_path / "reply.json").write_text(json.dumps({"anonymous_id": "u", "batch": [record]}, indent=2))
+    reply = {"anonymous_id": "u", "batch": [record]}
+    (tmp_path / "reply.json").write_text(json.dumps(reply, indent=2))
     records = Dataset("json", [ResponseFiles(str(tmp_path))], feeds.TRACK_BATCH).records(spark)
-    assert bag(records.select("problem", "anonymous_id", "created_at")) == bag([(None, "u", row.created_at)])
+    assert bag(records.select("problem", "anonymous_id", "created_at")) == bag([(None, "u", at(0))])
 
 
 def test_the_csv_copy_holds_refused_rows_too(spark, warehouse, tmp_path):
@@ -141,7 +143,13 @@ def test_the_csv_copy_holds_refused_rows_too(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "feed", [feeds.fixed_width_deliveries, feeds.track_batches, feeds.track_documents, feeds.parquet_exports]
+    "feed",
+    [
+        feeds.fixed_width_deliveries,
+        feeds.track_batches,
+        feeds.track_documents,
+        feeds.parquet_exports,
+    ],
 )
 def test_an_unknown_column_cannot_be_dropped(spark, odd_dir, feed):
     dataset = feed(odd_dir)
@@ -162,7 +170,11 @@ def test_a_stopped_load_shows_whole_deliveries_and_resumes(spark, odd_dir, tmp_p
 
     with pytest.raises(LoadStopped):
         load_deliveries(
-            Warehouse(spark, root), exports, TRACED_EVENTS, stages=2, should_stop=lambda stage: stage == stopped_stage
+            Warehouse(spark, root),
+            exports,
+            TRACED_EVENTS,
+            stages=2,
+            should_stop=lambda stage: stage == stopped_stage,
         )
     assert any(tmp_path.glob("mobile_events/write_id=*"))
     at_stop = stored_and_recorded()

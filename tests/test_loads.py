@@ -14,7 +14,17 @@ from kickstand.schema import EVENT_COLUMNS
 from kickstand.sources import feeds
 from kickstand.storage.tables import EVENTS, SESSIONS, UNHASHED_EVENTS, quarantine_of
 from tests import brute_force
-from tests.helpers import DAY, at, bag, event, events_frame, input_rows, records_frame, store, stored
+from tests.helpers import (
+    DAY,
+    at,
+    bag,
+    event,
+    events_frame,
+    input_rows,
+    records_frame,
+    store,
+    stored,
+)
 
 
 @contextmanager
@@ -64,7 +74,8 @@ def test_an_upsert_is_applied_once(spark, warehouse):
     before = warehouse.snapshot()
     records = records_frame(spark, [event(0, user="U", delay=9), event(1, zone="A"), event(2)])
     changes = delta.upsert_latest(warehouse, records)
-    assert bag(changes.select("created_at", "merge_action")) == bag([(at(0), "updated"), (at(2), "inserted")])
+    actions = changes.select("created_at", "merge_action")
+    assert bag(actions) == bag([(at(0), "updated"), (at(2), "inserted")])
     assert days_written(warehouse, before, table) == {1}
     with leaves_alone(warehouse, table):
         assert delta.upsert_latest(warehouse, records).isEmpty()
@@ -72,7 +83,8 @@ def test_an_upsert_is_applied_once(spark, warehouse):
 
 @pytest.fixture
 def with_sessions(warehouse):
-    store(warehouse, EVENTS, [event(0), event(DAY), event(DAY + 1000), event(2 * DAY), event(3 * DAY, user="v")])
+    history = [event(0), event(DAY), event(DAY + 1000), event(2 * DAY), event(3 * DAY, user="v")]
+    store(warehouse, EVENTS, history)
     session_tables.refresh_sessions(warehouse, records_frame(warehouse.spark, []))
     return warehouse
 
@@ -91,6 +103,14 @@ def test_a_late_event_joins_and_renumbers_stored_sessions(spark, with_sessions):
         assert session_tables.refresh_sessions(warehouse, records).isEmpty()
 
 
+def test_sessions_are_rebuilt_after_another_job_has_changed_the_events(spark, with_sessions):
+    warehouse = with_sessions
+    store(warehouse, EVENTS, [event(DAY + 500)])
+    session_tables.refresh_sessions(warehouse, records_frame(spark, [event(0, user="w")]))
+    rebuilt = summarize_sessions(warehouse.read(EVENTS))
+    assert bag(warehouse.read(SESSIONS).select(*SESSIONS.columns)) == bag(rebuilt)
+
+
 def test_events_are_not_published_without_their_sessions(spark, with_sessions, monkeypatch):
     def fail(*_, **__):
         raise OSError("disk on fire")
@@ -102,7 +122,8 @@ def test_events_are_not_published_without_their_sessions(spark, with_sessions, m
 
 def test_a_late_event_relabels_its_session_back_across_midnight(spark, warehouse):
     table, midnight = session_tables.EVENT_SESSIONS, DAY + 14 * 3600
-    history = [event(0), event(midnight - 700), event(midnight + 100), event(4 * DAY), event(5 * DAY, user="v")]
+    history = [event(0), event(midnight - 700), event(midnight + 100), event(4 * DAY)]
+    history.append(event(5 * DAY, user="v"))
     late = event(midnight + 900, RIDE_DONE)
     with warehouse.transaction() as tx:
         tx.append(table, label_events(events_frame(spark, history)))
@@ -116,6 +137,19 @@ def test_a_late_event_relabels_its_session_back_across_midnight(spark, warehouse
         session_tables.refresh_event_sessions(warehouse, records_frame(spark, [late]))
 
 
+def test_labels_go_on_from_settled_sessions_that_stay_untouched(spark, warehouse, slice_early):
+    table = session_tables.EVENT_SESSIONS
+    history = [event(step * 1000, RIDE_DONE) for step in range(5)]
+    later = [event(2 * DAY + step * 400, RIDE_DONE if step % 7 else None) for step in range(40)]
+    session_tables.refresh_event_sessions(warehouse, records_frame(spark, history))
+    before = warehouse.snapshot()
+
+    session_tables.refresh_event_sessions(warehouse, records_frame(spark, later))
+    rebuilt = label_events(events_frame(spark, history + later))
+    assert bag(warehouse.read(table).select(*table.columns)) == bag(rebuilt)
+    assert days_written(warehouse, before, table) == {3}
+
+
 def test_the_session_report_is_not_rebuilt_from_the_same_events(warehouse, odd_dir):
     session_tables.load_and_report_sessions(warehouse, feeds.csv_files(odd_dir))
     with leaves_alone(warehouse, EVENTS, session_tables.SESSION_REPORT):
@@ -142,7 +176,8 @@ def test_erasure_counts_its_rows_and_finds_none_the_second_time(spark, warehouse
     survivors = [event(0, user=None), event(2 * DAY, user="v")]
     store(warehouse, EVENTS, [event(0), event(DAY, user="U", device="other"), *survivors])
     before = warehouse.snapshot()
-    requests = small_table(spark, [("U", "erase"), (None, "erase"), ("v", "lookup")], "anonymous_id string, kind string")
+    asked = [("U", "erase"), (None, "erase"), ("v", "lookup")]
+    requests = small_table(spark, asked, "anonymous_id string, kind string")
     users = upkeep.requested_users(requests, "erase")
     assert upkeep.erase_events(warehouse, users) == 2
     assert stored(warehouse, EVENTS) == bag(survivors)
@@ -171,6 +206,7 @@ def test_a_lookup_reads_one_bucket(spark, warehouse):
     rows = [event(-step, user=f"User{step % 20}") for step in range(60)]
     timelines.store_timelines(warehouse, events_frame(spark, rows), buckets=4)
     timeline = timelines.fetch_timelines_by_id(warehouse, ["USER7"])
-    assert bag(timeline.select("event_no", "created_at")) == bag([(1, at(-47)), (2, at(-27)), (3, at(-7))])
+    expected = [(1, at(-47)), (2, at(-27)), (3, at(-7))]
+    assert bag(timeline.select("event_no", "created_at")) == bag(expected)
     assert len(timeline.inputFiles()) == 1
     assert len(warehouse.read(timelines.TIMELINES).inputFiles()) == 4

@@ -15,6 +15,8 @@ from kickstand.functions.times import time_literal
 from kickstand.models import anomalies, pauses, propensity, queries, ride_duration, segments
 from kickstand.models.queries import HELD_OUT_FROM
 from kickstand.rules import RIDE_DONE, RIDE_STARTED
+from kickstand.runtime import small_table
+from kickstand.schema import SEQUENCE_SCHEMA
 from kickstand.sources.inputs import read_events
 from kickstand.storage.warehouse import Warehouse
 from tests.helpers import DAY, at, bag, event, events_frame, run_sql
@@ -55,7 +57,8 @@ def test_a_saved_booking_model_does_not_look_past_a_sessions_start(spark, small_
 def test_without_examples_the_booking_model_gives_the_baseline(spark):
     sessions = propensity.describe_sessions(events_frame(spark, [event(0, RIDE_DONE), event(DAY)]))
     scored = propensity.BookingModel.train(sessions, at(0)).score(sessions)
-    assert sorted(row.probability for row in scored.collect()) == pytest.approx([1 / 3, 1 / 2], abs=1e-3)
+    chances = sorted(row.probability for row in scored.collect())
+    assert chances == pytest.approx([1 / 3, 1 / 2], abs=1e-3)
 
 
 def test_ride_times_beat_the_median_of_the_city(spark, medium_dir):
@@ -135,7 +138,7 @@ def test_the_pause_mixture_is_a_fixed_point_on_the_exact_pauses(spark, small_dir
     fitted = densities(weight, mean, sd)
     members = fitted / fitted.sum(axis=1, keepdims=True)
     next_mean = values @ members / members.sum(axis=0)
-    next_sd = np.sqrt(((values[:, None] - next_mean) ** 2 * members).sum(axis=0) / members.sum(axis=0))
+    next_sd = np.sqrt(np.average((values[:, None] - next_mean) ** 2, axis=0, weights=members))
     assert np.allclose([members.mean(axis=0), next_mean, next_sd], [weight, mean, sd], atol=1e-3)
 
     thirds = np.array([(1 / 3, part.mean(), part.std()) for part in np.array_split(values, 3)])
@@ -159,7 +162,9 @@ def test_planted_bots_stand_out_from_real_riders(spark, medium_dir):
     bots = {
         "regularity": [event(step * 10, f"Tap {step % 3}") for step in range(60)],
         "city_hopping": [event(loose(step), f"Tap {step}", zone=f"Z{step}") for step in range(40)],
-        "unpaired_rides": [event(step * DAY / 2, [RIDE_STARTED, "Tap"][step % 2]) for step in range(100)],
+        "unpaired_rides": [
+            event(step * DAY / 2, [RIDE_STARTED, "Tap"][step % 2]) for step in range(100)
+        ],
     }
     planted = [row._replace(anonymous_id=sign) for sign, rows in bots.items() for row in rows]
     events = read_events(spark, medium_dir).union(events_frame(spark, planted))
@@ -167,3 +172,13 @@ def test_planted_bots_stand_out_from_real_riders(spark, medium_dir):
     flagged = {row.user_key: row.reason for row in scored if row.is_anomalous}
     assert {sign: flagged.get(sign) for sign in bots} == {sign: sign for sign in bots}
     assert len(flagged) - len(bots) <= 0.01 * len(scored)
+
+
+def test_flagged_sequences_are_left_out_of_the_riders_figures(spark):
+    rows = [event(0, RIDE_DONE), event(1), event(5000), event(0, user="v")]
+    rows += [event(step, RIDE_DONE, user=None) for step in (0, 0, 1, DAY)]
+    flags = [("u", "d", False), (None, "d", True)]
+    scores = small_table(spark, flags, f"{SEQUENCE_SCHEMA}, is_anomalous boolean")
+    assert bag(anomalies.measure_impact(events_frame(spark, rows), scores)) == bag(
+        [(at(0).date(), 4, 3, 7, 4, 2 / 4, 1 / 3), (at(DAY).date(), 1, 0, 1, 0, 1.0, None)]
+    )

@@ -8,14 +8,16 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from kickstand.operators import slices
 from kickstand.operators import timeline as timelines
 from kickstand.operators.bloom import blocks_for, build_filter, probe_filter
 from kickstand.operators.components import connected_components
 from kickstand.operators.itemsets import frequent_sets
 from kickstand.operators.markov import hitting_probabilities
 from kickstand.operators.percentiles import exact_percentiles
+from kickstand.operators.slices import HEAVY_ROWS_SETTING, SLICE
 from kickstand.operators.spans import counted, merge_spans, sessionize
-from kickstand.operators.timeline import HEAVY_ROWS_SETTING, SLICE, Timeline
+from kickstand.operators.timeline import Timeline
 from kickstand.runtime import small_table
 from tests.helpers import at, bag
 
@@ -49,7 +51,7 @@ def measured_by_hand(rows):
                 [v for _, v in part if v is not None]
                 for part in (line[:place], line[: place + 1], line[place + 1 :])
             )
-            peers = [v for (_, v), s in zip(line, sessions) if s == sessions[place] and v is not None]
+            peers = [v for (_, v), session in zip(line, sessions) if session == sessions[place]]
             yield (
                 key,
                 time,
@@ -59,7 +61,7 @@ def measured_by_hand(rows):
                 before[0] if before else None,
                 before[-1] if before else None,
                 after[0] if after else None,
-                min(peers, default=None),
+                min((v for v in peers if v is not None), default=None),
                 sessions[place],
             )
 
@@ -90,21 +92,26 @@ def test_measures_do_not_depend_on_where_keys_are_cut(spark, set_conf, heavy_row
 
 def test_all_keys_are_sliced_when_too_many_are_heavy_to_name(spark, set_conf, monkeypatch):
     set_conf(HEAVY_ROWS_SETTING, 10)
-    monkeypatch.setattr(timelines, "MAX_NAMED_KEYS", 2)
-    monkeypatch.setattr(timelines, "UNNAMED_KEY_TOLERANCE", 1)
+    monkeypatch.setattr(slices, "MAX_NAMED_KEYS", 2)
+    monkeypatch.setattr(slices, "UNNAMED_KEY_TOLERANCE", 1)
     rows = [(key, at(step * 400), step % 7) for key in "abcd" for step in range(30)]
     timeline = timeline_of(spark, rows)
     assert timeline.rows.where(F.col(SLICE).isNull()).isEmpty()
     assert bag(measured(timeline)) == bag(measured_by_hand(rows))
 
 
-@pytest.mark.parametrize("seconds_apart", [60, 0], ids=["busy key", "flood of copies"])
-def test_no_window_holds_much_of_a_heavy_key(spark, set_conf, seconds_apart):
+@pytest.mark.parametrize(
+    ("seconds_apart", "by_rank"),
+    [(60, False), (0.1, False), (0, True)],
+    ids=["busy key", "crowded key", "flood of copies"],
+)
+def test_no_window_holds_much_of_a_heavy_key(spark, set_conf, seconds_apart, by_rank):
     set_conf(HEAVY_ROWS_SETTING, 500)
     rows = [("heavy", at(step * seconds_apart), 1) for step in range(4000)]
     rows += [(f"key{step}", at(step), 1) for step in range(4000)]
     timeline = timeline_of(spark, rows)
     assert timeline.rows.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 500
+    assert bool(timeline.rows.inputFiles()) == by_rank
     numbered = timeline.measure(number=timelines.running_total(F.col("value"))).rows
     numbers = [row.number for row in numbered.where("key = 'heavy'").collect()]
     assert sorted(numbers) == list(range(1, 4001))
@@ -114,7 +121,8 @@ def test_no_window_holds_much_of_a_heavy_key(spark, set_conf, seconds_apart):
 @given(rows=points, cut=st.integers(0, 20))
 def test_merging_the_sessions_of_two_parts_gives_those_of_the_whole(spark, rows, cut):
     def sessions(part):
-        return sessionize(small_table(spark, part, POINTS), ["key"], "time", GAP_US, {"n": counted()})
+        table = small_table(spark, part, POINTS)
+        return sessionize(table, ["key"], "time", GAP_US, {"n": counted()})
 
     times = defaultdict(list)
     for key, time, *_, session in measured_by_hand(rows):
@@ -135,10 +143,14 @@ def test_percentiles_are_exact(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     percents = {"p1": 1, "p50": 50, "p90": 90, "p99": 99, "top": 100}
-    found = exact_percentiles(small_table(spark, rows, "g string, v long"), ["g"], "v", percents, "n")
-    assert bag(found) == bag(
-        (name, len(v), *(sorted(v)[-(-len(v) * percent // 100) - 1] for percent in percents.values()))
-        for name, v in groups.items()
+    table = small_table(spark, rows, "g string, v long")
+
+    def percentile(values, percent):
+        return sorted(values)[math.ceil(len(values) * percent / 100) - 1]
+
+    assert bag(exact_percentiles(table, ["g"], "v", percents, "n")) == bag(
+        (name, len(values), *(percentile(values, percent) for percent in percents.values()))
+        for name, values in groups.items()
     )
 
 
@@ -147,7 +159,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     edges = [*itertools.pairwise(chain), *((5000, leaf) for leaf in range(2000, 2300))]
     edges += [(3000, 3001), (3001, 3002), (3002, 3000), (3001, 3000), (4000, 4000)]
     members = defaultdict(set)
-    for node, component in connected_components(small_table(spark, edges, "node int, other int")).collect():
+    found = connected_components(small_table(spark, edges, "node int, other int"))
+    for node, component in found.collect():
         members[component].add(node)
     expected = [set(chain), {5000, *range(2000, 2300)}, {3000, 3001, 3002}, {4000}]
     assert sorted(members.values(), key=min) == expected
@@ -163,8 +176,9 @@ def test_hitting_probabilities(spark, max_direct_states):
         ("goal", None, 49),
     ]
     chain = small_table(spark, moves, "state string, next_state string, moves bigint")
-    found = {state: rest for state, *rest in hitting_probabilities(chain, "goal", max_direct_states).collect()}
-    assert found == {"open": [100, pytest.approx(49 / 99, abs=1e-11)], "help": [5, 0], "goal": [49, 1]}
+    found = sorted(map(tuple, hitting_probabilities(chain, "goal", max_direct_states).collect()))
+    from_open = pytest.approx(49 / 99, abs=1e-11)
+    assert found == [("goal", 49, 1), ("help", 5, 0), ("open", 100, from_open)]
 
 
 def test_a_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
@@ -179,10 +193,14 @@ def test_a_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
 
 def test_frequent_sets_equal_a_count_of_all_subsets(spark):
     chance = random.Random(0)
-    baskets = [(sorted(chance.sample("abcdefg", chance.randint(0, 6))), chance.randint(1, 3)) for _ in range(200)]
+    baskets = [
+        (sorted(chance.sample("abcdefg", chance.randint(0, 6))), chance.randint(1, 3))
+        for _ in range(200)
+    ]
     weights = Counter()
     for items, weight in baskets:
         for size in (1, 2, 3):
             weights.update(dict.fromkeys(itertools.combinations(items, size), weight))
-    found = frequent_sets(small_table(spark, baskets, "items array<string>, n bigint"), ["n"], 60, 3)
+    table = small_table(spark, baskets, "items array<string>, n bigint")
+    found = frequent_sets(table, ["n"], 60, 3)
     assert bag(found) == bag(entry for entry in weights.items() if entry[1] >= 60)

@@ -1,21 +1,20 @@
-"""Load plans, the SQL console and the command line."""
+"""Load plans and the SQL console."""
 
-import io
 import itertools
 import json
+from dataclasses import asdict
 
 import pytest
 
-from kickstand import cli
 from kickstand.loads.duckdb_sql import INGEST_PARQUET_BATCHES
 from kickstand.plans.console import SqlConsole, StatementError
 from kickstand.plans.runner import RUN_LOG, run_steps
-from kickstand.plans.steps import STANDARD_PLAN, read_plan
+from kickstand.plans.steps import STANDARD_PLAN, STEP_KINDS, build, read_plan
 from kickstand.runtime import small_table
-from kickstand.schema import EVENT_COLUMNS
-from kickstand.storage.tables import EVENTS
+from kickstand.sources import feeds
+from kickstand.storage.tables import EVENTS, SESSIONS
 from tests import brute_force
-from tests.helpers import DAY, bag, event, events_frame, run_sql, store
+from tests.helpers import DAY, bag, event, events_frame, run_sql, store, stored
 
 
 def test_the_standard_plan_loads_all_feeds_into_one_table(warehouse, odd_dir, tmp_path):
@@ -36,6 +35,45 @@ def test_the_standard_plan_loads_all_feeds_into_one_table(warehouse, odd_dir, tm
     assert bag(warehouse.read(EVENTS).drop("event_date")) == bag(itertools.chain(*loads))
 
 
+def test_the_standard_plan_declares_the_same_formats_as_the_feeds():
+    steps = read_plan(STANDARD_PLAN, data_dir="", export_dir="")[1:-1]
+    declared = [build(STEP_KINDS, step).dataset.format for step in steps]
+    coded = (feeds.EVENT_CSV, feeds.LEGACY_FIXED, feeds.TRACK_BATCH, feeds.AGENCY_CSV)
+    for in_plan, in_code in zip(declared, (*coded, feeds.EVENT_EXPORT), strict=True):
+        assert json.dumps(asdict(in_plan)) == json.dumps(asdict(in_code))
+
+
+KNOWN, RESENT, NEW = event(0), event(0, delay=9), event(5000)
+
+
+@pytest.mark.parametrize(
+    ("mode", "expected"),
+    [
+        ("valid_records", [KNOWN, KNOWN, RESENT, NEW, NEW]),
+        ("new_rows", [KNOWN, RESENT, NEW, NEW]),
+        ("new_rows_and_sessions", [KNOWN, RESENT, NEW, NEW]),
+        ("new_events", [KNOWN, NEW]),
+        ("latest_events", [RESENT, NEW]),
+    ],
+)
+def test_the_mode_of_a_step_decides_which_records_enter(spark, warehouse, tmp_path, mode, expected):
+    store(warehouse, EVENTS, [KNOWN])
+    delivered = [KNOWN, RESENT, NEW, NEW, event(1, zone="Too long")]
+    events_frame(spark, delivered).coalesce(1).write.parquet(str(tmp_path / "export"))
+    step = {
+        "kind": "dataset",
+        "sources": [{"kind": "parquet_files", "path": str(tmp_path / "export")}],
+        "format": {"kind": "typed_rows"},
+        "mode": mode,
+        "target": EVENTS.name,
+    }
+    (entry,) = run_steps(warehouse, [step]).collect()
+    assert (entry.message, entry.rows_added) == (None, len(expected) - 1)
+    assert stored(warehouse, EVENTS) == bag(expected)
+    assert warehouse.read(EVENTS).where("col_hash IS NULL").isEmpty()
+    assert warehouse.read(SESSIONS).count() == (2 if "sessions" in mode else 0)
+
+
 def test_the_standard_scripts_keep_an_existing_table_and_fill_its_hashes(spark, warehouse):
     rows = [(*event(0), None), (*event(1), "kept"), (*event(DAY), "untouched")]
     with warehouse.transaction() as tx:
@@ -80,7 +118,8 @@ def console(spark):
 
 def test_the_console_answers_under_the_querys_own_names_and_order(console):
     answer = console.query(
-        "WITH e AS (SELECT * FROM mobile_events)\nSELECT event_name AS `a b` FROM e ORDER BY 1 DESC;"
+        "WITH e AS (SELECT * FROM mobile_events)\n"
+        "SELECT event_name AS `a b` FROM e ORDER BY 1 DESC;"
     )
     assert answer.columns == ["a b"]
     assert [row[0] for row in answer.collect()] == ["{x}", "Map Viewed"]
@@ -100,32 +139,3 @@ def test_the_console_reports_a_fault_and_takes_the_next_statement(console, caplo
         console.show(statement)
     assert statement in caplog.text
     assert console.query("SELECT count(*) FROM mobile_events").first()[0] == 2
-
-
-def test_the_command_line_loads_reports_and_answers(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
-    # A made-up delivery of two sessions.
-    lines = [EVENT_COLUMNS, event(0), event(5000, "Rating Screen")]
-    (tmp_path / "events.csv").write_text("\n".join(";".join(map(str, line)) for line in lines))
-    step = {
-        "name": "file",
-        "kind": "dataset",
-        "sources": [{"kind": "text_files", "path": "${plan_dir}/${file}"}],
-        "format": {"kind": "delimited", "separator": ";"},
-        "target": EVENTS.name,
-    }
-    plan, root = tmp_path / "plan.json", str(tmp_path / "warehouse")
-    plan.write_text(json.dumps({"steps": [step]}))
-
-    assert cli.main([root, "load", "file=absent.csv", "--plan", str(plan)]) == 1
-    assert cli.main([root, "load", "file=events.csv", "--plan", str(plan)]) == 0
-    assert cli.main([root, "report", "session_summary"]) == 0
-    assert "session_summary: 2 rows" in capsys.readouterr().out
-
-    statements = "SELECT typo;\nSELECT max(succesful_booking) || '!'\nFROM session_summary;\n"
-    monkeypatch.setattr("sys.stdin", io.StringIO(statements))
-    assert cli.main([root, "sql"]) == 1
-    assert "Y!" in capsys.readouterr().out
-
-    assert cli.main([root, "tidy", "--max-writes", "1"]) == 0
-    assert capsys.readouterr().out.count("/run_log/") == 2

@@ -50,7 +50,8 @@ def test_extended_labels_in_reading_order(worked_events):
 def test_rules_change_the_gap_and_what_counts_as_a_booking(worked_events):
     rules = SessionRules(gap_minutes=360, booking_patterns=("Sign",))
     summary = sessions.summarize_sessions(worked_events, rules)
-    assert bag(summary.where("succesful_booking = 'Y'")) == bag([("a", "d", 0, at(0), at(2790), 6, 1, "Y")])
+    booked = summary.where("succesful_booking = 'Y'")
+    assert bag(booked) == bag([("a", "d", 0, at(0), at(2790), 6, 1, "Y")])
 
 
 def test_a_gap_must_be_at_least_a_minute():
@@ -62,7 +63,8 @@ def test_only_rides_of_up_to_two_hours_bridge_a_silence(spark):
     rows = [event(0, RIDE_STARTED), event(1000), event(7200, RIDE_DONE)]
     rows += [event(0, RIDE_STARTED, user="v"), event(7200.000001, RIDE_DONE, user="v")]
     found = sessions.summarize_ride_aware_sessions(events_frame(spark, rows))
-    assert bag(found.select("user_key", "events", "bridged_gaps")) == bag([("u", 3, 2), ("v", 1, 0), ("v", 1, 0)])
+    expected = [("u", 3, 2), ("v", 1, 0), ("v", 1, 0)]
+    assert bag(found.select("user_key", "events", "bridged_gaps")) == bag(expected)
 
 
 def test_a_funnel_follows_one_session_through_many_slices(spark, slice_early):
@@ -74,7 +76,10 @@ def test_a_funnel_follows_one_session_through_many_slices(spark, slice_early):
 
 def test_searches_go_by_whole_words(spark):
     names = ["RIDE_failed", "Rides Failed", "Ride\xa0Done", "Geöffnet", None]
-    searches = {"ride": WordSearch(("Ride",)), "none": WordSearch(no_words=("failed", "ge", "done"))}
+    searches = {
+        "ride": WordSearch(("Ride",)),
+        "none": WordSearch(no_words=("failed", "ge", "done")),
+    }
     found = search_event_names(events_frame(spark, [event(0, name) for name in names]), searches)
     assert bag(found.select("search_name", "event_name")) == bag(
         [("ride", "RIDE_failed"), ("ride", "Ride\xa0Done"), ("none", "Geöffnet"), ("none", None)]
