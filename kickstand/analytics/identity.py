@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.text import null_if_empty, yes_no
 from kickstand.operators.components import connected_components
-from kickstand.operators.joins import join_on
+from kickstand.operators.joins import join_on, look_up
 from kickstand.operators.spans import any_row, cell_spans, counted, number_spans
 from kickstand.rules import DEFAULT_RULES, SessionRules
 from kickstand.runtime import materialize
@@ -20,14 +20,13 @@ USER_CLUSTERS = Table(
 
 def cluster_users(events: DataFrame) -> DataFrame:
     """Every user with their cluster, named after its smallest user, and the cluster's size."""
-    pairs = _with_ids(events).select(*SEQUENCE_KEYS).where(F.col("user_key").isNotNull())
-    links = _with_cluster(materialize(pairs.distinct(), "links"))
+    links = _clustered_links(_with_ids(events))
     sizes = links.groupBy("cluster_key").agg(
         F.count_distinct("user_key").alias("cluster_users"),
         F.count_distinct("device_key").alias("cluster_devices"),
     )
     users = links.select("user_key", "cluster_key").distinct()
-    return join_on(users, sizes, ("cluster_key",), "inner")
+    return look_up(users, sizes, ("cluster_key",), "inner")
 
 
 def summarize_cluster_sessions(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
@@ -39,8 +38,7 @@ def summarize_cluster_sessions(events: DataFrame, rules: SessionRules = DEFAULT_
     spans = cell_spans(_with_ids(events), SEQUENCE_KEYS, "created_at", rules.gap_us, folds)
     spans = materialize(spans, "spans")
 
-    pairs = spans.select(*SEQUENCE_KEYS).where(F.col("user_key").isNotNull())
-    links = _with_cluster(materialize(pairs.distinct(), "links"))
+    links = _clustered_links(spans)
     by_device_alone = links.where(F.col("device_key").isNotNull()).drop("user_key").distinct()
     clusters = links.unionByName(by_device_alone, allowMissingColumns=True)
     spans = materialize(join_on(spans, clusters, SEQUENCE_KEYS, "inner"), "cluster-spans")
@@ -51,7 +49,7 @@ def summarize_cluster_sessions(events: DataFrame, rules: SessionRules = DEFAULT_
     numbered = number_spans(cells, ("cluster_key",), rules.gap_us)
     cell = ("cluster_key", "cell")
     return (
-        join_on(spans, numbered.select(*cell, "sess_count"), cell, "inner")
+        look_up(spans, numbered.select(*cell, "sess_count"), cell, "inner")
         .groupBy("cluster_key", "sess_count")
         .agg(
             F.min("session_start").alias("session_start"),
@@ -72,12 +70,14 @@ def _with_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_cluster(links: DataFrame) -> DataFrame:
-    """Add ``cluster_key`` to different pairs of a user and a device or null.
+def _clustered_links(rows: DataFrame) -> DataFrame:
+    """The different pairs of a user and a device or null, each with its ``cluster_key``.
 
     The users of a device are tied to the smallest of them, not to each other. Most devices have one
     user, so the graph that is left to search is a small part of the links.
     """
+    pairs = rows.select(*SEQUENCE_KEYS).where(F.col("user_key").isNotNull())
+    links = materialize(pairs.distinct(), "links")
     on_devices = links.where(F.col("device_key").isNotNull())
     shared_devices = (
         on_devices.groupBy("device_key")
@@ -85,15 +85,16 @@ def _with_cluster(links: DataFrame) -> DataFrame:
         .where(F.col("users") > 1)
     )
     edges = (
-        join_on(on_devices, shared_devices, ("device_key",), "inner")
+        look_up(on_devices, shared_devices, ("device_key",), "inner")
         .withColumnRenamed("user_key", "node")
         .where(F.col("node") != F.col("other"))
     )
-    members = materialize(connected_components(edges), "members")
+    members = connected_components(edges)
     names = members.groupBy("component").agg(F.min("node").alias("cluster_key"))
-    linked = join_on(members, names, ("component",), "inner").select(
+    linked = look_up(members, names, ("component",), "inner").select(
         F.col("node").alias("user_key"), "cluster_key"
     )
-    return join_on(links, linked, ("user_key",), "left").withColumn(
+    clustered = look_up(links, linked, ("user_key",), "left").withColumn(
         "cluster_key", F.coalesce("cluster_key", "user_key")
     )
+    return materialize(clustered, "clustered-links")

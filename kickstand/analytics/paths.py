@@ -7,6 +7,7 @@ from kickstand.analytics.sequences import event_sessions, event_timeline, named
 from kickstand.functions.ordering import position
 from kickstand.functions.times import micros_between
 from kickstand.operators.itemsets import frequent_sets
+from kickstand.operators.joins import look_up
 from kickstand.operators.markov import hitting_probabilities
 from kickstand.operators.percentiles import exact_percentiles
 from kickstand.operators.spans import Fold
@@ -155,7 +156,7 @@ def find_frequent_event_sets(
         F.collect_set("common_name"),
         lambda sets: F.sort_array(F.array_distinct(F.flatten(F.collect_set(sets)))),
     )
-    marked = events.join(materialize(common_names, "common-names"), "event_name", "left")
+    marked = look_up(events, materialize(common_names, "common-names"), ("event_name",), "left")
     baskets = event_sessions(marked, rules, items=names).select(
         "items", F.lit(1).alias("sessions"), F.col("booked").cast("int").alias("booked_sessions")
     )

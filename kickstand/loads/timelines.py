@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kickstand.analytics.sequences import with_keys
 from kickstand.operators.joins import matching
 from kickstand.operators.timeline import Timeline, running_total
-from kickstand.runtime import small_table
+from kickstand.runtime import materialize, small_table
 from kickstand.schema import (
     EVENT_COLUMNS,
     EVENT_ORDER,
@@ -36,7 +36,8 @@ def store_timelines(warehouse: Warehouse, events: DataFrame, buckets: int = 32)
 
 def fetch_timelines(warehouse: Warehouse, users: DataFrame) -> DataFrame:
     """The events of each ``user_key`` in a DataFrame, numbered per device from 1."""
-    return _numbered(matching(_buckets_of(warehouse, users), users, ("user_key",)))
+    found = matching(_buckets_of(warehouse, users), users, ("user_key",))
+    return _numbered(materialize(found, "timelines"))
 
 
 def fetch_timelines_by_id(warehouse: Warehouse, anonymous_ids: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kickstand.analytics.rides import pair_rides
 from kickstand.functions.times import SECOND_US, time_of_week
+from kickstand.operators.joins import look_up
 from kickstand.storage.warehouse import Snapshot, Table, Warehouse
 
 EFFECTS = {
@@ -76,7 +77,8 @@ def _with_log_prediction(model: Snapshot, rides: DataFrame, factors: tuple[str,
     """Sum the effects of some factors. A value that is null or was never seen has none."""
     prediction = F.lit(model.marks[_OVERALL_MARK])
     for factor in factors:
-        rides = rides.join(model.read(EFFECTS[factor]), factor, "left")
+        effects = model.read(EFFECTS[factor]).where(F.col(factor).isNotNull())
+        rides = look_up(rides, effects, (factor,), "left")
         prediction += F.coalesce(f"{factor}_effect", F.lit(0.0))
     return rides.withColumn("log_prediction", prediction)
 

@@ -8,6 +8,7 @@ passes grows with the logarithm of the largest component, however long its chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.joins import look_up
 from kickstand.runtime import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for earlier in reversed(merges):
         components = _follow(earlier, components)
-    return components
+    return materialize(components, "components")
 
 
 def _choose_neighbours(edges: DataFrame, salt: int) -> DataFrame:
@@ -40,22 +41,23 @@ def _choose_neighbours(edges: DataFrame, salt: int) -> DataFrame:
         .groupBy(F.col("end").alias("node"))
         .agg(F.min("lower")["node"].alias("component"))
     )
+    steps = materialize(steps, "steps")
     return _follow(steps, steps)
 
 
 def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
     """Chain two mappings. What the second does not mention stays where the first put it."""
     onward = then.toDF("component", "onward")
-    return first.join(onward, "component", "left").select(
+    return look_up(first, onward, ("component",), "left").select(
         "node", F.coalesce("onward", "component").alias("component")
     )
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that still join different nodes after the merges, each once."""
+    half_merged = look_up(edges, merges.toDF("node", "a"), ("node",), "inner")
     return (
-        edges.join(merges.toDF("node", "a"), "node")
-        .join(merges.toDF("other", "b"), "other")
+        look_up(half_merged, merges.toDF("other", "b"), ("other",), "inner")
         .where("a != b")
         .select(F.least("a", "b").alias("node"), F.greatest("a", "b").alias("other"))
         .distinct()

@@ -1,19 +1,21 @@
-"""Joins on keys in which null equals null.
-
-None of them asks for a broadcast. Spark broadcasts a side that it finds to be under its size
-limit; beyond that both sides are shuffled, and adaptive execution splits the hot keys.
-"""
+"""Joins on keys in which null equals null, and in which one key may hold much of the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.heavy_keys import heaviest_keys, is_among
+from kickstand.runtime import fits_broadcast, materialize
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
 ) -> DataFrame:
-    """Join on equal keys and an optional further condition. The result has each key once."""
+    """Join on equal keys and an optional further condition. The result has each key once.
+
+    This is for sides in which no key has many rows. Otherwise see ``look_up``.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     condition = equal if also is None else equal & also
@@ -23,11 +25,33 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
+) -> DataFrame:
+    """Join rows, among which keys may be hot, with a table that has one row per key.
+
+    A table under Spark's size limit is broadcast. Beyond that, the rows of hot keys stay where they
+    are and are sent their own entries, of which there are at most as many as keys can be named.
+    Only the other rows are shuffled. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    if fits_broadcast(table):
+        return join_on(rows, table, keys, how, also)
+    hot = [key for key in heaviest_keys(rows, keys) if key.is_crowded]
+    if not hot:
+        return join_on(rows, table, keys, how, also)
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"{list(keys)} must have the same types on both sides to hash alike")
+
+    table, is_hot = materialize(table, "lookup"), is_among(keys, hot)
+    in_place = join_on(rows.where(is_hot), F.broadcast(table.where(is_hot)), keys, how, also)
+    return in_place.union(join_on(rows.where(~is_hot), table, keys, how, also))
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs among the others."""
-    return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur among the others."""
-    return join_on(rows, others.select(*keys).distinct(), keys, "left_anti")
+    return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")

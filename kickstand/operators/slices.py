@@ -1,48 +1,32 @@
-"""Finding the keys that are too large for one task, and cutting them along their order.
+"""Cutting heavy keys along their order, so that a window over them runs in many tasks.
 
-A heavy key is cut into cells of time. If its busiest cell is still *crowded*, it is cut into much
+A heavy key is cut into cells of time. If its busiest cell is still crowded, it is cut into much
 narrower ones, which is enough for a placeholder id that holds a third of a very large table. Only
 where time does not spread a key at all (a burst, a stuck clock, a flood of copies) is it cut by
 rank, at the price of a further shuffle of that key's rows.
-
-Sizes are estimated from a sample. They decide where the work is done and never what comes out.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.ordering import nulls_last
 from kickstand.functions.times import time_cell
+from kickstand.operators.heavy_keys import MAX_NAMED_KEYS, heaviest_keys, heavy_rows, is_among
 from kickstand.runtime import materialize, shuffle_partitions
 
 SLICE = "_slice"
 
-# A key is heavy from about this many rows.
-HEAVY_ROWS_SETTING = "spark.kickstand.heavyKeyRows"
-DEFAULT_HEAVY_ROWS = 50_000
-
-# The heaviest keys are named in the plan, by hash. If even the lightest on a full list is this
-# many times over the limit, keys that are not on it may be too large as well, and all are sliced.
-MAX_NAMED_KEYS = 10_000
+# If even the lightest on a full list of heavy keys is this many times over the limit, keys that
+# are not on it may be too large as well, and all are sliced.
 UNNAMED_KEY_TOLERANCE = 50
 
-_SAMPLED_ROWS_PER_HEAVY_KEY = 50
-# A cell is crowded if it is heavy by itself and holds this share of an average shuffle partition.
-_CROWDED_SHARE = 0.25
 _NARROWING = 64
 # A slice's number is its cell followed by this many bits for the part of the cell.
 _PART_BITS = 24
 
 
-class HeavyKey(NamedTuple):
-    hash: int
-    rows: float
-    is_crowded: bool
-
-
 def slice_all_keys(rows: DataFrame, time: str, width_us: int) -> DataFrame:
     """Add ``SLICE`` for every key, where all are known to be heavy and spread over time."""
     return rows.withColumn(SLICE, _slice_number(time, width_us))
@@ -56,64 +40,29 @@ def slice_heavy_keys(
     ``SLICE`` rises along a heavy key's rows and is null for all other keys. No slice is wider than
     ``width_us`` in the first column of ``order``, which must be a time that is never null.
     """
-    time, limit = order[0], _heavy_rows(rows)
-    heavy = _heaviest_keys(rows, keys, time_cell(time, width_us))
+    time, limit = order[0], heavy_rows(rows.sparkSession)
+    heavy = heaviest_keys(rows, keys, time_cell(time, width_us))
     if len(heavy) == MAX_NAMED_KEYS and heavy[-1].rows > limit * UNNAMED_KEY_TOLERANCE:
         number = _slice_number(time, width_us)
     else:
-        number = F.when(_is_among(keys, heavy), _slice_number(time, width_us))
+        number = F.when(is_among(keys, heavy), _slice_number(time, width_us))
 
     if crowded := [key for key in heavy if key.is_crowded]:
-        is_crowded, narrow_us = _is_among(keys, crowded), width_us // _NARROWING
+        is_crowded, narrow_us = is_among(keys, crowded), width_us // _NARROWING
         number = F.when(is_crowded, _slice_number(time, narrow_us)).otherwise(number)
-        narrowed = _heaviest_keys(rows, keys, time_cell(time, narrow_us))
+        narrowed = heaviest_keys(rows, keys, time_cell(time, narrow_us))
         crowded = [key for key in narrowed if key.is_crowded]
 
     rows = rows.withColumn(SLICE, number)
     if crowded:
-        rows = _split_by_rank(rows, _is_among(keys, crowded), (*keys, *order))
+        rows = _split_by_rank(rows, is_among(keys, crowded), (*keys, *order))
     return rows, bool(heavy)
 
 
-def _heavy_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-
-
 def _slice_number(time: str, width_us: int) -> Column:
     return F.shiftleft(time_cell(time, width_us), _PART_BITS)
 
 
-def _key_hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-
-
-def _is_among(keys: Sequence[str], named: Sequence[HeavyKey]) -> Column:
-    hashes = ", ".join(f"{key.hash}L" for key in named)
-    return F.expr(f"{_key_hash_sql(keys)} IN ({hashes})") if named else F.lit(False)
-
-
-def _heaviest_keys(rows: DataFrame, keys: Sequence[str], cell: Column) -> list[HeavyKey]:
-    """At most ``MAX_NAMED_KEYS`` heavy keys, the heaviest first."""
-    limit = _heavy_rows(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / limit)
-    sizes = (
-        rows.sample(fraction=fraction, seed=0)
-        .groupBy(F.expr(_key_hash_sql(keys)).alias("hash"), cell)
-        .agg((F.count("*") / fraction).alias("rows"))
-        .rollup("hash")
-        .agg(F.sum("rows").alias("rows"), F.max("rows").alias("busiest_cell"))
-        .where(F.col("rows") >= limit)
-        .orderBy(F.isnotnull("hash"), F.desc("rows"))
-        .limit(1 + MAX_NAMED_KEYS)
-        .collect()
-    )
-    if not sizes:
-        return []
-    total, *heavy = sizes
-    crowd = max(limit, _CROWDED_SHARE * total.rows / shuffle_partitions(rows.sparkSession))
-    return [HeavyKey(key.hash, key.rows, key.busiest_cell >= crowd) for key in heavy]
-
-
 def _split_by_rank(rows: DataFrame, is_crowded: Column, order: Sequence[str]) -> DataFrame:
     """Cut further where time does not spread a key: bursts, stuck clocks, floods of copies.
 

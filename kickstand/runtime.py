@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
-    # Joins leave it to adaptive execution to split their hot keys.
+    # Adaptive execution sizes the files of a write, and evens out the skew that joins leave.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -43,6 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, going by file sizes, finds rows small enough to broadcast. Runs no job."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, under the cluster's ``spark.checkpoint.dir``."""
     return f"{_shared_root(spark).rstrip('/')}/kickstand/{purpose}-{uuid.uuid4().hex}"

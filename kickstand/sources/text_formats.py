@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.text import MISSING_TOKENS, all_of, split_delimited
+from kickstand.operators.joins import look_up
 from kickstand.schema import EVENT_DECLARATION
 from kickstand.sources.lines import explode_lines, lines_as_records, split_bodies
 from kickstand.sources.records import checked_records, declared_names, is_record, without_columns
@@ -43,7 +44,7 @@ class Delimited:
         if self.drop_columns:
             headers = lines.where(F.col("line_no") == self.header_lines).select("delivery", "line")
             places = self._with_kept_places(headers, F.col("line")).drop("line")
-            lines = lines.join(places, "delivery", "left")
+            lines = look_up(lines, places, ("delivery",), "left")
         return self._parse(lines)
 
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from kickstand.analytics.rides import pair_rides
 from kickstand.analytics.sequences import named, with_keys
 from kickstand.functions.ordering import position
 from kickstand.functions.times import date_of, duration, time_cell
-from kickstand.operators.joins import join_on, matching
+from kickstand.operators.joins import join_on, look_up, matching
 from kickstand.rules import APP_OPENED, RIDE_MARKERS, RIDE_STARTED
 from kickstand.runtime import materialize
 from kickstand.schema import (
@@ -58,7 +58,7 @@ def live_rides_job() -> StreamJob:
         touched = new.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("since"))
         first_day = new.agg(date_of(F.min("created_at"))).first()[0]
 
-        seen = join_on(with_keys(tx.read(SEEN_RIDE_EVENTS)), touched, SEQUENCE_KEYS, "inner")
+        seen = look_up(with_keys(tx.read(SEEN_RIDE_EVENTS)), touched, SEQUENCE_KEYS, "inner")
         is_recent = F.col("created_at") >= F.col("since")
         last_before = (
             seen.where(~is_recent)
@@ -70,7 +70,7 @@ def live_rides_job() -> StreamJob:
         rides = pair_rides(materialize(in_play, "ride-events"))
 
         recent = tx.read_days_from(LIVE_RIDES, first_day)
-        outdated = join_on(
+        outdated = look_up(
             recent, touched, SEQUENCE_KEYS, "left_semi", also=F.col("done_at") >= F.col("since")
         )
         merge_rows(tx, LIVE_RIDES, (*SEQUENCE_KEYS, "done_at"), rides, deleted=outdated)

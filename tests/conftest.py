@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from kickstand.operators.slices import HEAVY_ROWS_SETTING
+from kickstand.operators.heavy_keys import HEAVY_ROWS_SETTING
 from kickstand.runtime import build_session
 from kickstand.storage.warehouse import Warehouse
 from tests.odd_data import write_odd_tables
@@ -74,3 +74,9 @@ def set_conf(spark):
 def slice_early(set_conf):
     """Treats keys as heavy from a few rows, so that small tables take the plan of huge ones."""
     set_conf(HEAVY_ROWS_SETTING, "25")
+
+
+@pytest.fixture
+def no_broadcasts(set_conf):
+    """Lets no table count as small, so that joins take the plan of huge ones."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -30,6 +30,8 @@ READ_ONLY = [
     *pairs(quality, quality_sql),
     pytest.param(plans.adhoc_sql, plans.EVENTS_BY_ZONE_AND_NAME, id="adhoc_sql"),
 ]
+WRITING = [*pairs(loads, loads_sql), *pairs(streaming, streaming_sql)]
+WITH_HOT_JOIN_KEYS = {"delta_load", "erase_users", "incremental_event_sessions", "stream_rides"}
 ALONG_TIMELINES = {
     "sessions_simple",
     "sessions_extended",
@@ -59,8 +61,14 @@ def test_analysis_with_heavy_keys_sliced(spark, odd_dir, slice_early, query, sta
     assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
 
 
+@pytest.mark.parametrize(("query", "statement"), WRITING)
+def test_stored_table(spark, odd_dir, query, statement):
+    assert_matches_sql(query(spark, odd_dir), odd_dir, statement)
+
+
+@pytest.mark.usefixtures("slice_early", "no_broadcasts")
 @pytest.mark.parametrize(
-    ("query", "statement"), [*pairs(loads, loads_sql), *pairs(streaming, streaming_sql)]
+    ("query", "statement"), [pair for pair in WRITING if pair.id in WITH_HOT_JOIN_KEYS]
 )
-def test_stored_table(spark, odd_dir, query, statement):
+def test_stored_table_with_hot_join_keys_split(spark, odd_dir, query, statement):
     assert_matches_sql(query(spark, odd_dir), odd_dir, statement)

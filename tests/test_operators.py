@@ -12,14 +12,16 @@ from kickstand.operators import slices
 from kickstand.operators import timeline as timelines
 from kickstand.operators.bloom import blocks_for, build_filter, probe_filter
 from kickstand.operators.components import connected_components
+from kickstand.operators.heavy_keys import HEAVY_ROWS_SETTING
 from kickstand.operators.itemsets import frequent_sets
+from kickstand.operators.joins import join_on, look_up
 from kickstand.operators.markov import hitting_probabilities
 from kickstand.operators.percentiles import exact_percentiles
-from kickstand.operators.slices import HEAVY_ROWS_SETTING, SLICE
+from kickstand.operators.slices import SLICE
 from kickstand.operators.spans import counted, merge_spans, sessionize
 from kickstand.operators.timeline import Timeline
 from kickstand.runtime import small_table
-from tests.helpers import at, bag
+from tests.helpers import at, bag, physical_plan
 
 GAP_SECONDS = 600
 GAP_US = GAP_SECONDS * 1_000_000
@@ -133,6 +135,27 @@ def test_merging_the_sessions_of_two_parts_gives_those_of_the_whole(spark, rows,
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_leaves_hot_keys_spread_over_tasks(spark, set_conf, no_broadcasts, how):
+    set_conf(HEAVY_ROWS_SETTING, 500)
+    set_conf("spark.sql.adaptive.enabled", False)
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'unlisted' ELSE string(id) END AS key"
+    rows = spark.range(6000, numPartitions=8).selectExpr(key)
+    entries = [(None, 0), *((str(number), number) for number in range(0, 6000, 2))]
+    table = small_table(spark, entries, "key string, value int")
+
+    joined = look_up(rows, table, ["key"], how)
+    assert bag(joined) == bag(join_on(rows, table, ["key"], how))
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) <= 500
+
+
+def test_a_lookup_in_a_small_table_shuffles_nothing(spark, slice_early):
+    rows = spark.range(6000).selectExpr("id % 2 AS key")
+    table = small_table(spark, [(1,)], "key bigint")
+    assert "Exchange hashpartitioning" not in physical_plan(look_up(rows, table, ["key"], "left"))
+
+
 def test_percentiles_are_exact(spark):
     chance = random.Random(0)
     groups = {
