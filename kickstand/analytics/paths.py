@@ -1,10 +1,9 @@
 """How users move through the app within a session."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.analytics.sequences import event_sessions, event_timeline, named
-from kickstand.functions.ordering import position
 from kickstand.functions.times import micros_between
 from kickstand.operators.itemsets import frequent_sets
 from kickstand.operators.joins import look_up
@@ -13,10 +12,10 @@ from kickstand.operators.percentiles import exact_percentiles
 from kickstand.operators.spans import Fold
 from kickstand.operators.timeline import (
     Measure,
-    following,
-    greatest_before,
-    over_session,
-    previous,
+    any_in_session,
+    first_in_session,
+    following_in_session,
+    previous_in_session,
 )
 from kickstand.rules import DEFAULT_RULES, RIDE_STARTED, SessionRules
 from kickstand.runtime import materialize
@@ -25,36 +24,22 @@ from kickstand.schema import SEQUENCE_KEYS
 
 def _named_moves(events: DataFrame, rules: SessionRules, **more: Measure) -> DataFrame:
     """The events that have a name, each with the session's next name as ``to_event``."""
-    has_name = F.col("event_name").isNotNull()
     timeline = event_timeline(events, "event_name", rules=rules).with_sessions(
-        next=following(F.when(has_name, F.struct("event_name", "created_at"))),
-        session_end=over_session(F.max, F.col("created_at")),
-        **more,
+        to_event=following_in_session(F.col("event_name")), **more
     )
-    same_session = F.col("next.created_at") <= F.col("session_end")
-    return timeline.rows.where(has_name).withColumn(
-        "to_event", F.when(same_session, F.col("next.event_name"))
-    )
-
-
-def _goal_measures(goal: str) -> dict[str, Measure]:
-    goal_at = F.when(named(goal), F.col("created_at"))
-    return {
-        "last_goal_at": greatest_before(goal_at),
-        "session_goal_at": over_session(F.min, goal_at),
-    }
+    return timeline.rows.where(F.col("event_name").isNotNull())
 
 
-def _is_past_goal() -> Column:
-    """Whether an earlier event of the same session was the goal."""
-    return (F.col("last_goal_at") >= F.col("session_goal_at")).eqNullSafe(True)
+def _past(goal: str) -> Measure:
+    """True if an earlier event of the session was the goal, else null."""
+    return previous_in_session(F.when(named(goal), True))
 
 
 def count_transitions(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """How often each event is followed by each other, or by the end of the session (null)."""
     from_total = F.sum("transitions").over(Window.partitionBy("from_event"))
     return (
-        _named_moves(events, rules, booked=over_session(F.max, rules.marks_booking()))
+        _named_moves(events, rules, booked=any_in_session(rules.marks_booking()))
         .groupBy(F.col("event_name").alias("from_event"), "to_event")
         .agg(F.count("*").alias("transitions"), F.count_if(~F.col("booked")).alias("in_unbooked"))
         .withColumn("share", F.col("transitions") / from_total)
@@ -66,8 +51,8 @@ def chance_of_goal(
 ) -> DataFrame:
     """Per event name, the chance of going on to the goal, taking sessions for a Markov chain."""
     moves = (
-        _named_moves(events, rules, **_goal_measures(goal))
-        .where(~_is_past_goal())
+        _named_moves(events, rules, past_goal=_past(goal))
+        .where("past_goal IS NULL")
         .groupBy(
             F.col("event_name").alias("state"),
             F.when(~named(goal), F.col("to_event")).alias("next_state"),
@@ -82,16 +67,14 @@ def time_steps_to_goal(
 ) -> DataFrame:
     """The median and longest time of each step taken on the way to a session's first goal."""
     timeline = event_timeline(events, "event_name", rules=rules).with_sessions(
-        before=previous(F.struct("event_name", "created_at")), **_goal_measures(goal)
+        before=previous_in_session(F.struct("event_name", "created_at")),
+        has_goal=any_in_session(named(goal)),
+        past_goal=_past(goal),
     )
-    steps = (
-        timeline.rows.where(F.col("session_goal_at").isNotNull() & ~_is_past_goal())
-        .select(
-            F.col("before.event_name").alias("from_event"),
-            F.col("event_name").alias("to_event"),
-            micros_between("before.created_at", "created_at").alias("length_us"),
-        )
-        .where(F.col("length_us") < rules.gap_us)
+    steps = timeline.rows.where("has_goal AND past_goal IS NULL AND before IS NOT NULL").select(
+        F.col("before.event_name").alias("from_event"),
+        F.col("event_name").alias("to_event"),
+        micros_between("before.created_at", "created_at").alias("length_us"),
     )
     percents = {"median_us": 50, "max_us": 100}
     return exact_percentiles(
@@ -107,23 +90,19 @@ def rank_abandon_paths(
     A run of one name is one step. Both rankings keep only their best few rows before they shuffle,
     so neither a huge session nor a dominant system ends up in one task.
     """
-    has_name = F.col("event_name").isNotNull()
-    timeline = event_timeline(events, "context_os_name", rules=rules)
-    timeline = timeline.with_sessions(
-        before=previous(F.when(has_name, F.struct("event_name", "created_at"))),
-        first=over_session(F.min, position(timeline.order)),
-        booked=over_session(F.max, rules.marks_booking()),
-    )
-    repeats = (F.col("before.event_name") == F.col("event_name")) & (
-        F.col("before.created_at") >= F.col("first.created_at")
+    timeline = event_timeline(events, "context_os_name", rules=rules).with_sessions(
+        name_before=previous_in_session(F.col("event_name")),
+        first=first_in_session(F.struct("context_os_name")),
+        booked=any_in_session(rules.marks_booking()),
     )
+    is_step = F.isnotnull("event_name") & ~F.equal_null("event_name", "name_before")
     session = (*SEQUENCE_KEYS, "sess_count")
     order = ("created_at", "received_at", "event_name")
     latest_first = Window.partitionBy(*session).orderBy(*map(F.desc, order))
     most_common = Window.partitionBy("context_os_name").orderBy(F.desc("sessions"), "path")
     last_steps = F.sort_array(F.collect_list(F.struct("from_end", "event_name")), asc=False)
     return (
-        timeline.rows.where(has_name & ~F.col("booked") & ~repeats.eqNullSafe(True))
+        timeline.rows.where(is_step & ~F.col("booked"))
         .select(*session, *order, "first.context_os_name")
         .withColumn("from_end", F.row_number().over(latest_first))
         .where(F.col("from_end") <= steps)

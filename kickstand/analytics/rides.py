@@ -10,8 +10,9 @@ from kickstand.functions.times import date_of, micros_between
 from kickstand.operators.timeline import (
     Timeline,
     first_before,
+    first_in_session,
     following,
-    over_session,
+    following_in_session,
     previous,
     running_total,
 )
@@ -98,7 +99,7 @@ def time_to_finish(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Da
     timeline = event_timeline(events, "business_zoned", rules=rules).with_sessions(
         marker=previous(F.when(named(*RIDE_MARKERS), moment)),
         first_event=first_before(moment),
-        session_start=over_session(F.min, F.col("created_at")),
+        session_start=first_in_session(F.col("created_at")),
     )
     anchor = F.coalesce("marker", "first_event")
     return timeline.rows.where(named(RIDE_DONE)).select(
@@ -116,10 +117,9 @@ def judge_app_openings(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -
     marker = F.struct(named(RIDE_STARTED).alias("is_start"), "created_at")
     timeline = event_timeline(events, "event_name", rules=rules).with_sessions(
         open_no=running_total(named(APP_OPENED)),
-        next=following(F.when(named(*OPEN_MARKERS), marker)),
-        session_end=over_session(F.max, F.col("created_at")),
+        next=following_in_session(F.when(named(*OPEN_MARKERS), marker)),
     )
-    led_to_ride = F.col("next.is_start") & (F.col("next.created_at") <= F.col("session_end"))
+    led_to_ride = F.col("next.is_start")
     return timeline.rows.where(named(APP_OPENED)).select(
         *SEQUENCE_KEYS,
         "open_no",

@@ -26,9 +26,9 @@ from kickstand.operators.spans import Fold, any_row, cell_spans, counted, merge_
 from kickstand.operators.timeline import (
     Measure,
     Timeline,
+    any_in_session,
     first_before,
     greatest_before,
-    over_session,
     previous,
     running_total,
 )
@@ -146,7 +146,7 @@ def label_marker_blocks(events: DataFrame) -> DataFrame:
 def _session_labels(rules: SessionRules) -> dict[str, Measure]:
     return {
         "running_ride_count": running_total(rules.counts_ride()),
-        "booked": over_session(F.max, rules.marks_booking()),
+        "booked": any_in_session(rules.marks_booking()),
     }
 
 

@@ -7,7 +7,7 @@ from kickstand.analytics.sequences import event_sessions, event_timeline, named
 from kickstand.functions.times import SECOND_US, date_of, micros_between
 from kickstand.operators.joins import join_on
 from kickstand.operators.spans import counted
-from kickstand.operators.timeline import over_session, previous
+from kickstand.operators.timeline import first_in_session, previous
 from kickstand.rules import DEFAULT_RULES, RIDE_DONE, RIDE_STARTED, SessionRules
 from kickstand.runtime import materialize
 from kickstand.schema import SEQUENCE_KEYS
@@ -42,7 +42,7 @@ def describe_sequences(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -
     """
     timeline = event_timeline(events, "business_zoned", rules=rules).with_sessions(
         before=previous(F.struct("created_at", "event_name", "business_zoned")),
-        session_start=over_session(F.min, F.col("created_at")),
+        session_start=first_in_session(F.col("created_at")),
     )
     pause = F.col("pause")
     in_session = pause < rules.gap_us

@@ -6,8 +6,8 @@ slice. What a slice has to know of the others (the count so far, the last ride s
 session books later on) is worked out from one aggregated row per slice. It is handed over in a
 *seed* row that sorts first in the slice, where the same window function picks it up.
 
-So the rows are shuffled once and nothing is joined or broadcast. The result is exact wherever the
-cuts fall.
+So the rows are shuffled and sorted once, and nothing is joined or broadcast. The result is exact
+wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -23,7 +23,11 @@ from kickstand.functions.ordering import nulls_last, position
 from kickstand.functions.times import MINUTE_US, micros_between
 from kickstand.operators.slices import SLICE, slice_all_keys, slice_heavy_keys
 
+# True on a seed, else null.
 _SEED = "_seed"
+# Whether a session ends just before the row; null on the first row of a key or slice.
+_OPENS = "_opens"
+# On a seed, the sessions of the key that ended before its slice; else 0.
 _BREAKS = "_breaks"
 _MAX_SLICE_US = 15 * MINUTE_US
 
@@ -35,7 +39,6 @@ class Frames:
         self.in_order = Window.partitionBy(*partition).orderBy(*nulls_last(order))
         self.so_far = self.in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self.before = self.in_order.rowsBetween(Window.unboundedPreceding, -1)
-        self.session = Window.partitionBy(*partition, "sess_count")
 
 
 WindowFunction = Callable[[str, Frames], Column]
@@ -96,22 +99,71 @@ def following(value: Column) -> Measure:
     """The nearest non-null value among the later rows."""
 
     def ahead(name: str, frames: Frames) -> Column:
-        return F.expr(f"lead(`{name}`) IGNORE NULLS").over(frames.in_order)
+        return _next_not_null(f"`{name}`", frames)
 
-    def ahead_or_seeded(name: str, frames: Frames) -> Column:
-        seeded = F.first(F.when(F.col(_SEED), F.col(name))).over(frames.so_far)
-        return F.coalesce(ahead(name, frames), seeded)
+    return Measure(value, F.min_by, ahead, _or_seeded(ahead))
+
+
+# A window partitioned by session would need a second sort. The measures below look along the order
+# that is there, for the nearest row that either has a value or opens a session.
+
+
+def any_in_session(condition: Column) -> Measure:
+    """Whether some row of the row's session meets a condition; never null."""
+
+    def window(name: str, frames: Frames) -> Column:
+        behind = F.when(F.col(name), True).when(F.col(_OPENS), False)
+        ahead = f"CASE WHEN {_OPENS} THEN false WHEN `{name}` THEN true END"
+        found = F.last(behind, ignorenulls=True).over(frames.so_far) | _next_not_null(ahead, frames)
+        return found.eqNullSafe(True)
 
-    return Measure(value, F.min_by, ahead, ahead_or_seeded)
+    return Measure(condition, lambda values, _: F.max(values), window, window, per_session=True)
 
 
-def over_session(aggregate: Callable[[Column | str], Column], value: Column) -> Measure:
-    """The ``F.min`` or ``F.max`` of a value over the row's whole session."""
+def first_in_session(value: Column) -> Measure:
+    """The value, which must never be null, on the first row of the row's session."""
 
     def window(name: str, frames: Frames) -> Column:
-        return aggregate(name).over(frames.session)
+        at_start = F.when(F.coalesce(_OPENS, F.lit(True)), F.col(name))
+        return F.last(at_start, ignorenulls=True).over(frames.so_far)
+
+    return Measure(value, F.min_by, window, window, per_session=True)
+
+
+def previous_in_session(value: Column) -> Measure:
+    """The nearest non-null value among the earlier rows of the row's session."""
+
+    def window(name: str, frames: Frames) -> Column:
+        stop = F.when(F.col(_OPENS) | F.isnotnull(name), F.struct(name))
+        nearest = F.last(stop, ignorenulls=True).over(frames.before)
+        return F.when(~F.col(_OPENS), nearest[name])
+
+    return Measure(value, F.max_by, window, window, per_session=True)
+
+
+def following_in_session(value: Column) -> Measure:
+    """The nearest non-null value among the later rows of the row's session."""
+
+    def ahead(name: str, frames: Frames) -> Column:
+        stop = f"if({_OPENS} OR `{name}` IS NOT NULL, struct({_OPENS}, `{name}`), NULL)"
+        nearest = _next_not_null(stop, frames)
+        return F.when(~nearest[_OPENS], nearest[name])
+
+    return Measure(value, F.min_by, ahead, _or_seeded(ahead), per_session=True)
+
+
+def _next_not_null(sql: str, frames: Frames) -> Column:
+    return F.expr(f"lead({sql}) IGNORE NULLS").over(frames.in_order)
+
+
+def _or_seeded(ahead: WindowFunction) -> WindowFunction:
+    """Where nothing lies ahead within the slice, take what its seed knows of the later ones."""
+
+    def window(name: str, frames: Frames) -> Column:
+        seeded = F.first(F.when(F.col(_SEED), F.col(name))).over(frames.so_far)
+        return F.coalesce(ahead(name, frames), seeded)
 
-    return Measure(value, lambda values, _: aggregate(values), window, window, per_session=True)
+    return window
 
 
 @dataclass(frozen=True)
@@ -171,7 +223,7 @@ class Timeline:
         else:
             frames = Frames(self.keys, self.order)
         rows = self._apply(rows, frames, measures, attrgetter("result"), end_time=self.order[0])
-        return replace(self, rows=rows.where(F.col(_SEED).isNull()).drop(_SEED, _BREAKS))
+        return replace(self, rows=rows.where(F.col(_SEED).isNull()).drop(_SEED))
 
     def _seeds(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """One row per slice, at the slice's first time, with what the other slices add to it.
@@ -190,7 +242,7 @@ class Timeline:
         )
         frames = Frames(self.keys, (SLICE,))
         seeds = self._apply(slices, frames, measures, attrgetter("carry"), end_time="_until")
-        return seeds.drop("_until", "sess_count")
+        return seeds.drop("_until").withColumnRenamed("sess_count", _BREAKS)
 
     def _apply(
         self,
@@ -200,17 +252,16 @@ class Timeline:
         window_of: Callable[[Measure], WindowFunction],
         end_time: str,
     ) -> DataFrame:
-        """Evaluate the windows, those over a session last, so that the others share one sort."""
+        """Evaluate the windows. Those within a session come second, once the breaks are known."""
         along, per_session = {}, {}
         for name, measure in measures.items():
             (per_session if measure.per_session else along)[name] = window_of(measure)(name, frames)
         if _BREAKS not in rows.columns:
             return rows.withColumns(along)
         pause = micros_between(F.lag(end_time).over(frames.in_order), self.order[0])
-        breaks = F.when(pause >= self.gap_us, 1).otherwise(F.col(_BREAKS))
+        breaks = F.sum(F.when(F.col(_OPENS), 1).otherwise(F.col(_BREAKS))).over(frames.so_far)
         return (
-            rows.withColumns({**along, _BREAKS: breaks})
-            .withColumn(_BREAKS, F.sum(_BREAKS).over(frames.so_far))
-            .withColumn("sess_count", F.col(_BREAKS))
-            .withColumns(per_session)
+            rows.withColumns({**along, _OPENS: pause >= self.gap_us})
+            .withColumns({**per_session, "sess_count": breaks})
+            .drop(_OPENS, _BREAKS)
         )

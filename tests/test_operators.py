@@ -41,6 +41,10 @@ few_examples = settings(
 )
 
 
+def known(part):
+    return [value for _, value in part if value is not None]
+
+
 def measured_by_hand(rows):
     by_key = defaultdict(list)
     for key, time, value in sorted(rows, key=lambda row: (row[1], row[2] is None, row[2])):
@@ -49,11 +53,11 @@ def measured_by_hand(rows):
         pauses = [(b[0] - a[0]).total_seconds() >= GAP_SECONDS for a, b in itertools.pairwise(line)]
         sessions = list(itertools.accumulate(pauses, initial=0))
         for place, (time, value) in enumerate(line):
-            before, so_far, after = (
-                [v for _, v in part if v is not None]
-                for part in (line[:place], line[: place + 1], line[place + 1 :])
-            )
-            peers = [v for (_, v), session in zip(line, sessions) if session == sessions[place]]
+            start = sessions.index(sessions[place])
+            end = start + sessions.count(sessions[place])
+            before, so_far = known(line[:place]), known(line[: place + 1])
+            after = known(line[place + 1 :])
+            session_before, session_after = known(line[start:place]), known(line[place + 1 : end])
             yield (
                 key,
                 time,
@@ -63,7 +67,10 @@ def measured_by_hand(rows):
                 before[0] if before else None,
                 before[-1] if before else None,
                 after[0] if after else None,
-                min((v for v in peers if v is not None), default=None),
+                any(peer > 6 for peer in known(line[start:end])),
+                line[start],
+                session_before[-1] if session_before else None,
+                session_after[0] if session_after else None,
                 sessions[place],
             )
 
@@ -76,7 +83,10 @@ def measured(timeline):
         first=timelines.first_before(value),
         previous=timelines.previous(value),
         following=timelines.following(value),
-        least=timelines.over_session(F.min, value),
+        any_large=timelines.any_in_session(value > 6),
+        session_first=timelines.first_in_session(F.struct("time", "value")),
+        session_previous=timelines.previous_in_session(value),
+        session_following=timelines.following_in_session(value),
     ).rows.drop(SLICE)
 
 

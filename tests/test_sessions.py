@@ -89,9 +89,10 @@ def test_searches_go_by_whole_words(spark):
 
 
 @pytest.mark.parametrize("label", [sessions.label_events, sessions.label_events_with_intervals])
-def test_labelling_ordinary_keys_is_one_shuffle_and_no_python(spark, small_dir, label):
+def test_labelling_ordinary_keys_is_one_shuffle_one_sort_and_no_python(spark, small_dir, label):
     plan = physical_plan(label(read_events(spark, small_dir)))
     assert plan.count("Exchange") == 1
+    assert plan.count("Sort [") == 1
     assert "Python" not in plan
 
 
