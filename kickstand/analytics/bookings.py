@@ -152,7 +152,7 @@ def count_funnel(
         raise ValueError("a funnel cannot have the same stage twice")
 
     def passing(stage_no: int) -> Column:
-        return F.count_if(F.col("reached") >= stage_no)
+        return F.count(f"reached_{stage_no}")
 
     figures = (
         F.struct(
@@ -170,11 +170,11 @@ def count_funnel(
 
 
 def _stages_reached(events: DataFrame, stages: Sequence[str], rules: SessionRules) -> DataFrame:
-    """Per session, the number of stages ``reached``.
+    """Per session, ``reached_1`` and so on: the slice in which it reached that stage, or null.
 
     A huge session lies in many slices, and a slice cannot know how far its predecessors got. So
     for each stage it notes the lowest stage from which its own events lead there without a hole.
-    Replaying these notes, one per slice, gives the progress of the session.
+    The session reaches the stage in the first slice whose entry stage was within reach before it.
     """
     numbers = range(1, len(stages) + 1)
     stage = F.coalesce(*(F.when(named(name), no) for no, name in zip(numbers, stages)))
@@ -189,15 +189,16 @@ def _stages_reached(events: DataFrame, stages: Sequence[str], rules: SessionRule
         entry = F.when(F.col("stage") == no, F.coalesce(f"entry_{no - 1}", F.lit(no)))
         steps = steps.withColumn(f"entry_{no}", F.min(entry).over(so_far))
 
-    def advance(reached: Column, note: Column) -> Column:
-        onward = (F.when(note[f"entry_{no}"] <= reached + 1, no) for no in numbers)
-        return F.greatest(reached, *onward)
-
-    entries = [f"entry_{no}" for no in numbers]
-    return (
+    session = (*SEQUENCE_KEYS, "sess_count")
+    notes = (
         steps.groupBy(*piece)
-        .agg(*(F.min(name).alias(name) for name in entries))
-        .groupBy(*SEQUENCE_KEYS, "sess_count")
-        .agg(F.sort_array(F.collect_list(F.struct(SLICE, *entries))).alias("notes"))
-        .select(F.aggregate("notes", F.lit(0), advance).alias("reached"))
+        .agg(*(F.min(f"entry_{no}").alias(f"entry_{no}") for no in numbers))
+        .withColumn("slice_no", F.row_number().over(Window.partitionBy(*session).orderBy(SLICE)))
+        .withColumn("reached_0", F.lit(0))
     )
+    for no in numbers:
+        reached = F.array(*(f"reached_{earlier}" for earlier in range(no)))
+        can_enter = F.get(reached, F.col(f"entry_{no}") - 1) < F.col("slice_no")
+        first = F.min(F.when(can_enter, F.col("slice_no"))).over(Window.partitionBy(*session))
+        notes = notes.withColumn(f"reached_{no}", first)
+    return notes.where(F.col("slice_no") == 1)

@@ -53,6 +53,10 @@ QUALIFY bool_and(valid) OVER (PARTITION BY batch_id)"""
 
 INGEST_PARQUET_BATCHES = f"SELECT * EXCLUDE (batch_id) FROM ({RESUME_STOPPED_LOAD})"
 
+INGEST_DECLARED_TABLE = """
+SELECT ts AS clicked_at, user_id, nullif(event_type, '') AS action FROM events
+WHERE ts IS NOT NULL AND coalesce(length(event_type), 0) <= 8"""
+
 DELTA_LOAD = f"WITH {INCOMING} SELECT {EVENT}, col_hash FROM delta"
 
 DELTA_LOAD_REQUIRED_COLUMNS = f"""WITH {INCOMING},

@@ -17,7 +17,7 @@ from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from kickstand.sources import feeds
 from kickstand.sources.datasets import Dataset
 from kickstand.sources.inputs import read_events, read_input
-from kickstand.sources.records import is_valid
+from kickstand.sources.records import is_valid, stored_schema
 from kickstand.storage.csv_export import export_csv, read_export
 from kickstand.storage.merge import compact
 from kickstand.storage.scratch import scratch_warehouse, warehouse_with
@@ -30,7 +30,7 @@ from kickstand.storage.tables import (
     deliveries_of,
     quarantine_of,
 )
-from kickstand.storage.warehouse import Warehouse
+from kickstand.storage.warehouse import Table, Warehouse
 
 
 def _load_events(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -100,6 +100,14 @@ def ingest_csv_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
+def ingest_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table other than the events: the shop's clicks that keep to its own declared rules."""
+    warehouse, clicks = scratch_warehouse(spark), feeds.shop_clicks(data_dir)
+    table = Table("shop_clicks", stored_schema(clicks.format.columns))
+    load_valid_records(warehouse, clicks, table)
+    return warehouse.read(table)
+
+
 def csv_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that the main load keeps of each file: its size, its fate and the reason."""
     warehouse = scratch_warehouse(spark)

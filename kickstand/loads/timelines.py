@@ -21,13 +21,17 @@ from kickstand.storage.warehouse import Warehouse
 
 TIMELINES = "user_timelines"
 
+_ROWS_PER_BUCKET = 50_000_000
+_MIN_BUCKETS = 16
 
-def store_timelines(warehouse: Warehouse, events: DataFrame, buckets: int = 32) -> None:
+
+def store_timelines(warehouse: Warehouse, events: DataFrame, buckets: int | None = None) -> None:
     """Append events, hashed into buckets by user and sorted within each file.
 
-    A lookup opens one bucket per user, and there only the row groups whose range holds the user.
-    The number of buckets is fixed by the first call.
+    A lookup opens one bucket per user, and there only the pages whose range holds the user. The
+    number of buckets is fixed by the first call; by default, each gets a few gigabytes.
     """
+    buckets = buckets or max(_MIN_BUCKETS, events.count() // _ROWS_PER_BUCKET)
     schema = f"{SEQUENCE_SCHEMA}, {EVENT_SCHEMA}"
     table = bucketed_table(TIMELINES, schema, buckets, sort_by=(*SEQUENCE_KEYS, "created_at"))
     with warehouse.transaction() as tx:

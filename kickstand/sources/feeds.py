@@ -2,7 +2,7 @@
 
 from kickstand.schema import DOCUMENT_SCHEMA
 from kickstand.sources.datasets import Dataset, LineTable, ParquetFiles, ResponseTable
-from kickstand.sources.inputs import BATCHES_SCHEMA, input_path
+from kickstand.sources.inputs import BATCHES_SCHEMA, INPUT_SCHEMAS, input_path
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
 from kickstand.sources.text_formats import Delimited, FixedWidth
 from kickstand.sources.typed_rows import TypedRows
@@ -41,6 +41,9 @@ TRACK_DOCUMENT = JsonDocuments(
     "received_at string, created_at string, tags array<string>",
     columns=DOCUMENT_SCHEMA,
 )
+SHOP_CLICKS = TypedRows(
+    columns="clicked_at timestamp_ntz NOT NULL, user_id bigint, action varchar(8)"
+)
 
 
 def _responses(data_dir: str, feed: str) -> ResponseTable:
@@ -77,3 +80,9 @@ def parquet_exports(data_dir: str, csv_copy_dir: str | None = None) -> Dataset:
     """Typed exports from the object store, told apart by ``batch_id``."""
     exports = ParquetFiles(input_path(data_dir, "event_batches"), BATCHES_SCHEMA)
     return Dataset("parquet", (exports,), EVENT_EXPORT, csv_copy_dir)
+
+
+def shop_clicks(data_dir: str) -> Dataset:
+    """The click log of the web shop, which has columns and rules of its own."""
+    log = ParquetFiles(input_path(data_dir, "events"), INPUT_SCHEMAS["events"])
+    return Dataset("clicks", (log,), SHOP_CLICKS)

@@ -64,7 +64,7 @@ def accepted(deliveries):
 def files(data_dir, table):
     """Each file's data lines by line number."""
     found = defaultdict(dict)
-    for file_id, line_no, line in input_rows(data_dir, table):
+    for file_id, line_no, line in sorted(input_rows(data_dir, table)):
         found[file_id].update({line_no: line} if line_no > 1 and line else {})
     return found
 
