@@ -172,8 +172,9 @@ def sql(warehouse: Warehouse, options: Options) -> int:
         try:
             console.show(statement, options.max_rows)
         except StatementError as error:
-            print(error, file=sys.stderr)
             status = 1
+            if options.log_file:
+                print(error, file=sys.stderr)
     return status
 
 

@@ -11,7 +11,7 @@ from kickstand.functions.row_hash import with_row_hash
 from kickstand.functions.times import micros_between, time_literal
 from kickstand.loads.ingest import append_hashed, set_aside_invalid
 from kickstand.operators.joins import join_on, matching, not_matching
-from kickstand.runtime import materialize
+from kickstand.runtime import materialize, spread
 from kickstand.schema import EVENT_COLUMNS, EVENT_IDENTITY, SEQUENCE_KEYS
 from kickstand.storage.merge import merge_rows
 from kickstand.storage.tables import EVENTS, UNHASHED_EVENTS
@@ -27,8 +27,10 @@ def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFram
     received before all of them is passed over. The stored side is narrowed to the incoming keys
     first: when the delta is small enough to broadcast, no stored row is shuffled.
     """
-    hashed = "col_hash" in snapshot.definition(table).columns
-    rows = materialize(with_row_hash(rows) if hashed else rows, "incoming")
+    columns = snapshot.definition(table).columns
+    hashed = "col_hash" in columns
+    rows = rows.select(*(name for name in rows.columns if name in columns))
+    rows = materialize(with_row_hash(spread(rows)) if hashed else rows, "incoming")
     earliest = rows.agg(F.min("received_at")).first()[0]
     if earliest is None:
         return rows

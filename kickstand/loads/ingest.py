@@ -1,7 +1,8 @@
 """Loading deliveries into a table: each one whole or not at all, or record by record.
 
 Either way the verdict on every delivery is recorded in the same transaction as its rows. A
-delivery with a verdict is never loaded again, so a stopped load is resumed by running it again.
+delivery with a verdict is not loaded again, so a stopped load is resumed by running it again.
+``retry_refused`` gives those that were refused, and have perhaps been mended, another try.
 """
 
 import logging
@@ -46,13 +47,14 @@ def load_deliveries(
     dataset: Dataset,
     table: Table = EVENTS,
     *,
+    retry_refused: bool = False,
     stages: int = 1,
     should_stop: Callable[[int], bool] = lambda stage: False,
 ) -> LoadReport:
     """Append every new delivery that is valid throughout, and refuse the others with a reason.
 
     A long backlog can be spread over ``stages``, each published on its own, so that a failure
-    costs one stage only. ``should_stop`` is asked just before each stage would be recorded.
+    costs one stage only. ``should_stop`` is asked just before each stage would be published.
     """
     records = extract(warehouse.spark, dataset)
     stage_of_delivery = F.pmod(F.xxhash64("delivery"), F.lit(stages))
@@ -60,36 +62,44 @@ def load_deliveries(
     for stage in range(stages):
         share = records.where(stage_of_delivery == stage) if stages > 1 else records
         with warehouse.transaction() as tx:
-            new = materialize(_pending(tx, table, share).drop("raw"), "records")
-            verdicts = _judge(new, refuse_invalid=True)
-            report = _summarize(verdicts)
-            if report == LoadReport():
-                tx.create(table)
+            tx.create(table)
+            new = materialize(_pending(tx, table, share, retry_refused).drop("raw"), "records")
+            if new.isEmpty():
                 continue
+            verdicts = tx.append_and_read(deliveries_of(table), _judge(new, refuse_invalid=True))
             refused = verdicts.where(F.col("status") == "refused")
             append_hashed(tx, table, not_matching(new.where(is_record()), refused, DELIVERY_KEY))
             if should_stop(stage):
                 raise LoadStopped(f"{dataset.name} was stopped in stage {stage + 1} of {stages}")
-            tx.append(deliveries_of(table), verdicts)
-        total += report
+        total += _summarize(verdicts)
     _log(dataset, table, total)
     return total
 
 
-def load_valid_records(warehouse: Warehouse, dataset: Dataset, table: Table = EVENTS) -> LoadReport:
+def load_valid_records(
+    warehouse: Warehouse, dataset: Dataset, table: Table = EVENTS, *, retry_refused: bool = False
+) -> LoadReport:
     """Append the valid records of every new delivery, and quarantine the others."""
     with warehouse.transaction() as tx:
-        tx.create(table)
-        new = parse_once(_pending(tx, table, extract(warehouse.spark, dataset)))
-        verdicts = _judge(new, refuse_invalid=False)
-        report = _summarize(verdicts)
-        if report != LoadReport():
-            append_valid(tx, table, new)
-            tx.append(deliveries_of(table), verdicts)
+        report = insert_valid_records(tx, table, extract(warehouse.spark, dataset), retry_refused)
     _log(dataset, table, report)
     return report
 
 
+def insert_valid_records(
+    tx: Transaction, table: Table, records: DataFrame, retry_refused: bool = False
+) -> LoadReport:
+    """``load_valid_records`` as a part of a larger transaction."""
+    tx.create(table)
+    needed_raw = F.when(F.col("problem").isNotNull(), F.col("raw"))
+    new = _pending(tx, table, records, retry_refused).withColumn("raw", needed_raw)
+    new = materialize(new, "records")
+    if new.isEmpty():
+        return LoadReport()
+    append_hashed(tx, table, set_aside_invalid(tx, table, new))
+    return _summarize(tx.append_and_read(deliveries_of(table), _judge(new, refuse_invalid=False)))
+
+
 def append_hashed(tx: Transaction, table: Table, rows: DataFrame) -> None:
     """Append rows, with their hash if the table has a column for it.
 
@@ -100,11 +110,6 @@ def append_hashed(tx: Transaction, table: Table, rows: DataFrame) -> None:
     tx.append(table, with_row_hash(rows) if "col_hash" in table.columns else rows, gathered=True)
 
 
-def append_valid(tx: Transaction, table: Table, records: DataFrame) -> None:
-    """Write each record to either the table or its quarantine."""
-    append_hashed(tx, table, set_aside_invalid(tx, table, records))
-
-
 def set_aside_invalid(tx: Transaction, table: Table, records: DataFrame) -> DataFrame:
     """Quarantine the invalid records that are not there yet, and return the valid ones."""
     quarantine = quarantine_of(table)
@@ -121,14 +126,11 @@ def extract(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return records
 
 
-def parse_once(records: DataFrame) -> DataFrame:
-    """Keep parsed records for several uses. Only those with a problem keep their raw text."""
-    needed_raw = F.when(F.col("problem").isNotNull(), F.col("raw"))
-    return materialize(records.withColumn("raw", needed_raw), "records")
-
-
-def _pending(tx: Transaction, table: Table, records: DataFrame) -> DataFrame:
-    return not_matching(records, tx.read(deliveries_of(table)), DELIVERY_KEY)
+def _pending(tx: Transaction, table: Table, records: DataFrame, retry_refused: bool) -> DataFrame:
+    judged = tx.read(deliveries_of(table))
+    if retry_refused:
+        judged = judged.where(F.col("status") != "refused")
+    return not_matching(records, judged, DELIVERY_KEY)
 
 
 def _judge(records: DataFrame, refuse_invalid: bool) -> DataFrame:
@@ -146,8 +148,7 @@ def _judge(records: DataFrame, refuse_invalid: bool) -> DataFrame:
     )
     nothing_valid = F.col("invalid_records") == F.col("records")
     refused = F.col("reason").isNotNull() & (nothing_valid | F.lit(refuse_invalid))
-    status = F.when(refused, "refused").otherwise("loaded")
-    return materialize(verdicts.withColumn("status", status), "verdicts")
+    return verdicts.withColumn("status", F.when(refused, "refused").otherwise("loaded"))
 
 
 def _summarize(verdicts: DataFrame) -> LoadReport:

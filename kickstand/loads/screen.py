@@ -1,9 +1,11 @@
 """A compact stand-in for the stored hashes, which tells surely new rows without a lookup."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.operators.bloom import FILTER_SCHEMA, blocks_for, build_filter, probe_filter
+from kickstand.runtime import spread
 from kickstand.storage.warehouse import Table, Warehouse
 
 HASH_FILTER = Table("hash_filter", FILTER_SCHEMA)
@@ -21,6 +23,6 @@ def store_hash_filter(warehouse: Warehouse, stored_events: DataFrame) -> None:
 def screen_rows(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Per different hash, its ``copies`` and ``maybe_stored``, which no stored hash fails."""
     snapshot = warehouse.snapshot()
-    hashes = with_row_hash(rows).groupBy("col_hash").count().withColumnRenamed("count", "copies")
+    hashes = with_row_hash(spread(rows)).groupBy("col_hash").agg(F.count("*").alias("copies"))
     bloom, blocks = snapshot.read(HASH_FILTER), snapshot.marks[_SIZE_MARK]
     return probe_filter(hashes, "col_hash", bloom, blocks, result="maybe_stored")

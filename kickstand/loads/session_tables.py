@@ -32,7 +32,7 @@ def load_and_report_sessions(
 ) -> None:
     """Load a dataset into the event table, then build the session report from the stored events.
 
-    The report is left alone if it was built from the very same files under the same rules.
+    The report is left alone if it was built from the very same events under the same rules.
     """
     load_deliveries(warehouse, dataset, EVENTS)
     # Equal hashes have equal times, so no hash is counted in two spans.
@@ -51,7 +51,7 @@ def _rebuild_if_stale(
 
 
 def _inputs_of_sessions(tx: Transaction, events: Table, rules: SessionRules) -> str:
-    return f"{tx.fingerprint(events)} {rules}"
+    return f"{events.name} {tx.revision(events)} {rules}"
 
 
 def refresh_sessions(

@@ -1,6 +1,7 @@
 """Answering a user's own SQL queries over named tables."""
 
 import logging
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from kickstand.functions.row_hash import register_row_hash
 
 logger = logging.getLogger(__name__)
 
+_LOOKS_ONLY = re.compile(r"(SHOW|DESC|DESCRIBE|EXPLAIN)\b", re.IGNORECASE)
+
 
 class StatementError(Exception):
     """A statement could not be answered. The console can take the next one."""
@@ -26,13 +29,13 @@ class SqlConsole:
         register_row_hash(spark)
 
     def query(self, statement: str) -> DataFrame:
-        """The rows of one query, under its own column names. Commands are refused."""
+        """The rows of one query, under its own column names. No statement can change anything."""
         for name, rows in self._tables.items():
             rows.createOrReplaceTempView(name)
-        # Only a query parses inside parentheses, so nothing can be dropped or written.
-        enclosed = f"({statement.strip().removesuffix(';')}\n)"
+        text = statement.strip().removesuffix(";")
         with _reporting(statement):
-            return self._spark.sql(enclosed)
+            # Only a query parses inside parentheses.
+            return self._spark.sql(text if _LOOKS_ONLY.match(text) else f"({text}\n)")
 
     def show(self, statement: str, max_rows: int = 50) -> None:
         """Print the first rows of a query as a table."""

@@ -46,7 +46,7 @@ def run_steps(
         name = config.get("name", f"step {step_no}")
         started_utc, clock = datetime.now(UTC).replace(tzinfo=None), time.monotonic()
         outcome = _run_step(warehouse, {**config, "name": name}, table_sizes)
-        entry = (run_id, step_no, name, started_utc, *outcome, time.monotonic() - clock)
+        entry = (run_id, step_no, name, started_utc, *outcome, round(time.monotonic() - clock, 3))
         with warehouse.transaction() as tx:
             tx.append(RUN_LOG, small_table(warehouse.spark, [entry], RUN_LOG.schema))
         if outcome.status == "failed" and stop_on_failure:

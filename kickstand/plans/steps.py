@@ -69,6 +69,7 @@ class DatasetStep:
     drop_columns: Sequence[str] = ()
     csv_copy_dir: str | None = None
     mode: str = "whole_deliveries"
+    retry_refused: bool = False
     identity: Sequence[str] = EVENT_IDENTITY
     description: str = ""
 
@@ -90,9 +91,9 @@ class DatasetStep:
         spark, dataset, table = warehouse.spark, self.dataset, self.table
         match self.mode:
             case "whole_deliveries":
-                load_deliveries(warehouse, dataset, table)
+                load_deliveries(warehouse, dataset, table, retry_refused=self.retry_refused)
             case "valid_records":
-                load_valid_records(warehouse, dataset, table)
+                load_valid_records(warehouse, dataset, table, retry_refused=self.retry_refused)
             case "new_rows":
                 load_new_rows(warehouse, extract(spark, dataset), table)
             case "new_rows_and_sessions":

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.functions.json_text import looks_like_json
+from kickstand.runtime import spread
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,9 +32,9 @@ def list_json_paths(responses: DataFrame) -> DataFrame:
     A path joins keys with '.', and marks objects in a list with '[]'. Spark's JSON functions need a
     schema or one pass per level, so each task walks its bodies in Python and sends only its tally.
     """
+    bodies = responses.where(looks_like_json(F.col("body"))).select("dataset_name", "body")
     return (
-        responses.where(looks_like_json(F.col("body")))
-        .select("dataset_name", "body")
+        spread(bodies)
         .mapInArrow(_path_tally(), _FOUND_SCHEMA)
         .groupBy("dataset_name", "path", "json_type")
         .agg(F.sum("occurrences").alias("occurrences"), F.sum("responses").alias("responses"))

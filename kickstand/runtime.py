@@ -27,6 +27,9 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# From this size per core, an input is taken to have row groups enough for all of them.
+_BYTES_PER_CORE = 32 << 20
+
 # The folders that ``materialize`` has made within the innermost ``scratch_scope``.
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
@@ -46,7 +49,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark, going by file sizes, finds rows small enough to broadcast. Runs no job."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work on it. A large one is not shuffled.
+
+    A Parquet row group is read by one task, however much text is packed into it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

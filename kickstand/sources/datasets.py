@@ -1,7 +1,7 @@
 """A dataset: where its deliveries have landed, and in which format.
 
-Every kind of place has a ``name``, under which loads remember the deliveries that they took from
-it, and ``read``, which hands its content to a format.
+Every kind of place hands its content to a format, and marks the records with a ``source``. Loads
+remember a delivery by its source and its name within it.
 """
 
 from collections.abc import Sequence
@@ -11,87 +11,85 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kickstand.runtime import spread
 from kickstand.schema import EVENT_SCHEMA
 from kickstand.sources.inputs import LINES_SCHEMA, RESPONSES_SCHEMA
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
 from kickstand.sources.lines import number_lines, read_text_blocks
 from kickstand.sources.records import from_source
 from kickstand.sources.text_formats import Delimited, FixedWidth
-from kickstand.sources.typed_rows import TypedRows
+from kickstand.sources.typed_rows import FILE_PATH, TypedRows
 
 LineFormat = Delimited | FixedWidth
 BodyFormat = LineFormat | JsonRecords | JsonDocuments
 
-
-@dataclass(frozen=True)
-class Source:
-    path: str
-
-    @property
-    def name(self) -> str:
-        return self.path
+# The source of all deliveries that are named by their full path. A file is thus recognized
+# through whichever folder a load comes across it.
+FILES = "files"
 
 
 @dataclass(frozen=True)
-class TextFiles(Source):
+class TextFiles:
     """A text file, or a folder of them. Large files are read by many tasks."""
 
+    path: str
     encoding: str = "UTF-8"
 
     def read(self, spark: SparkSession, data_format: LineFormat) -> DataFrame:
         blocks = read_text_blocks(spark.read, self.path, self.encoding)
-        return data_format.parse_lines(number_lines(blocks))
+        return from_source(data_format.parse_lines(number_lines(blocks)), FILES)
 
 
 @dataclass(frozen=True)
-class LineTable(Source):
+class LineTable:
     """Text files that were landed as a Parquet table of ``file_id``, ``line_no`` and ``line``."""
 
+    path: str
+
     def read(self, spark: SparkSession, data_format: LineFormat) -> DataFrame:
-        lines = spark.read.schema(LINES_SCHEMA).parquet(self.path)
-        return data_format.parse_lines(
-            lines.select(F.col("file_id").cast("string").alias("delivery"), "line_no", "line")
-        )
+        table = spark.read.schema(LINES_SCHEMA).parquet(self.path)
+        lines = table.select(F.col("file_id").cast("string").alias("delivery"), "line_no", "line")
+        return from_source(data_format.parse_lines(spread(lines)), self.path)
 
 
 @dataclass(frozen=True)
-class ResponseFiles(Source):
+class ResponseFiles:
     """Web responses that were saved one to a file."""
 
+    path: str
+
     def read(self, spark: SparkSession, data_format: BodyFormat) -> DataFrame:
         files = spark.read.text(self.path, wholetext=True, recursiveFileLookup=True)
-        return data_format.parse_bodies(
-            files.selectExpr("_metadata.file_path AS delivery", "value AS body")
-        )
+        bodies = files.select(F.col(FILE_PATH).alias("delivery"), F.col("value").alias("body"))
+        return from_source(data_format.parse_bodies(bodies), FILES)
 
 
 @dataclass(frozen=True)
-class ResponseTable(Source):
+class ResponseTable:
     """One feed's rows in a Parquet table of ``response_id``, ``dataset_name`` and ``body``."""
 
+    path: str
     feed: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.path}#{self.feed}"
-
     def read(self, spark: SparkSession, data_format: BodyFormat) -> DataFrame:
         responses = spark.read.schema(RESPONSES_SCHEMA).parquet(self.path)
-        return data_format.parse_bodies(
-            responses.where(F.col("dataset_name") == self.feed).select(
-                F.col("response_id").cast("string").alias("delivery"), "body"
-            )
+        bodies = responses.where(F.col("dataset_name") == self.feed).select(
+            F.col("response_id").cast("string").alias("delivery"), "body"
         )
+        return from_source(data_format.parse_bodies(spread(bodies)), f"{self.path}#{self.feed}")
 
 
 @dataclass(frozen=True)
-class ParquetFiles(Source):
+class ParquetFiles:
     """Parquet exports on any file system or object store."""
 
+    path: str
     schema: str = EVENT_SCHEMA
 
     def read(self, spark: SparkSession, data_format: TypedRows) -> DataFrame:
-        return data_format.parse_rows(spark.read.schema(self.schema).parquet(self.path))
+        records = data_format.parse_rows(spark.read.schema(self.schema).parquet(self.path))
+        by_file = data_format.delivery_column == FILE_PATH
+        return from_source(records, FILES if by_file else self.path)
 
 
 @dataclass(frozen=True)
@@ -104,6 +102,6 @@ class Dataset:
     csv_copy_dir: str | None = None
 
     def records(self, spark: SparkSession) -> DataFrame:
-        """The records of all sources, each with the name of its ``source``."""
-        parts = (from_source(place.read(spark, self.format), place.name) for place in self.sources)
+        """The records of all sources."""
+        parts = (source.read(spark, self.format) for source in self.sources)
         return reduce(DataFrame.unionByName, parts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kickstand.schema import EVENT_DECLARATION
 from kickstand.sources.records import checked_records, without_columns
 
+FILE_PATH = "_metadata.file_path"
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -21,7 +22,7 @@ class TypedRows:
     """
 
     drop_columns: Sequence[str] = ()
-    delivery_column: str = "_metadata.file_path"
+    delivery_column: str = FILE_PATH
     number_column: str = "_metadata.row_index"
     columns: str = EVENT_DECLARATION
 

@@ -36,11 +36,15 @@ class SharedFolder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all of its text. Raise if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.root}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a new name. Raise if that is taken."""
+        if self.exists(new_name) or not self._files.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.root}/{new_name}")

@@ -49,5 +49,8 @@ def compact(warehouse: Warehouse, table: Table | str, max_writes: int = 1) -> li
         writes = tx.writes_per_partition(table)
         scattered = sorted(partition for partition in writes if writes[partition] > max_writes)
         if scattered:
+            # The rows stay the same, so what was derived from this revision stays valid.
+            marks = dict(tx.marks)
             tx.overwrite(table, tx.read(table, scattered), scattered)
+            tx.marks = marks
     return scattered

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.loads.delta import unstored_rows
-from kickstand.loads.ingest import append_valid, parse_once, set_aside_invalid
+from kickstand.loads.ingest import insert_valid_records, set_aside_invalid
 from kickstand.schema import EVENT_COLUMNS
-from kickstand.sources.datasets import LineFormat
+from kickstand.sources.datasets import FILES, LineFormat
 from kickstand.sources.lines import number_lines, read_text_blocks
 from kickstand.sources.records import from_source
 from kickstand.storage.tables import EVENTS
@@ -24,11 +24,14 @@ def watch_text_files(
 def text_ingest_job(
     data_format: LineFormat, table: Table = EVENTS, name: str = "text_ingest"
 ) -> StreamJob:
-    """Append the valid lines of each new file, hashed, and quarantine the others."""
+    """Append the valid lines of each new file, hashed, and quarantine the others.
+
+    It keeps the same record of deliveries as batch loads do, and so can take over from one.
+    """
 
     def apply_batch(tx: Transaction, blocks: DataFrame) -> None:
-        records = from_source(data_format.parse_lines(number_lines(blocks)), name)
-        append_valid(tx, table, parse_once(records))
+        records = from_source(data_format.parse_lines(number_lines(blocks)), FILES)
+        insert_valid_records(tx, table, records)
 
     return StreamJob(name, apply_batch)
 

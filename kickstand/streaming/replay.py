@@ -2,25 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.runtime import scratch_folder
+from kickstand.storage.files import SharedFolder
 from kickstand.storage.warehouse import Warehouse
 from kickstand.streaming.job import StreamJob
 
 
-def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """All rows, in at most so many parts of about equal size, by ranges of a non-null column."""
+def part_number(rows: DataFrame, column: str, parts: int) -> Column:
+    """A number from 0 that cuts rows into ranges of a non-null column, of about equal size."""
     shares = [part / parts for part in range(1, parts + 1)]
     quantiles = rows.agg(F.percentile_approx(column, shares, 100)).first()[0] or []
     kind = rows.schema[column].dataType
-    pieces = []
-    for bound in sorted(set(quantiles[:-1])):
-        within = F.col(column) <= F.lit(str(bound)).cast(kind)
-        pieces.append(rows.where(within))
-        rows = rows.where(~within)
-    return [*pieces, rows]
+    passed = (F.col(column) > F.lit(str(bound)).cast(kind) for bound in quantiles[:-1])
+    return sum((condition.cast("int") for condition in passed), F.lit(0))
 
 
 def replay(
@@ -31,10 +28,16 @@ def replay(
     arrivals: int = 3,
     parse: Callable[[DataFrame], DataFrame] = lambda stream: stream,
 ) -> None:
-    """Let the rows land unchanged, part by part. The job is restarted for each part."""
+    """Let all rows land unchanged, part by part. The job is restarted for each part.
+
+    One pass writes the parts under names that the stream does not watch. Renaming lands them.
+    """
     spark = warehouse.spark
-    landing = scratch_folder(spark, "landing")
-    for arrival in split_in_order(rows, order_by, arrivals):
-        arrival.write.mode("append").parquet(landing)
-        stream = spark.readStream.schema(rows.schema).parquet(landing)
-        job.start(parse(stream), warehouse).awaitTermination()
+    folder = SharedFolder(spark, scratch_folder(spark, "landing"))
+    numbered = rows.withColumn("waiting", part_number(rows, order_by, arrivals))
+    numbered.write.partitionBy("waiting").parquet(folder.root)
+    for arrival in range(arrivals):
+        if folder.exists(f"waiting={arrival}"):
+            folder.move(f"waiting={arrival}", f"landed-{arrival}")
+            stream = spark.readStream.schema(rows.schema).parquet(f"{folder.root}/landed-*")
+            job.start(parse(stream), warehouse).awaitTermination()

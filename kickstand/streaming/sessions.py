@@ -44,10 +44,9 @@ def live_sessions_job(rules: SessionRules = DEFAULT_RULES) -> StreamJob:
 
     def apply_batch(tx: Transaction, events: DataFrame) -> None:
         new = materialize(summarize_sessions(events, rules), "batch-sessions")
-        reach = new.groupBy(*SEQUENCE_KEYS).agg(
-            (F.min("session_start") - duration(rules.gap_us)).alias("reach")
-        )
-        first_day = reach.agg(date_of(F.min("reach"))).first()[0]
+        gap_before_first = F.min("session_start") - duration(rules.gap_us)
+        reach = new.groupBy(*SEQUENCE_KEYS).agg(gap_before_first.alias("reach"))
+        first_day = new.agg(date_of(gap_before_first)).first()[0]
         recent = tx.read_days_from(LIVE_SESSIONS, first_day)
         in_reach = join_on(
             recent, reach, SEQUENCE_KEYS, "left_semi", also=F.col("session_end") > F.col("reach")

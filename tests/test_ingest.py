@@ -115,6 +115,20 @@ def test_a_later_run_loads_only_the_files_that_are_new(warehouse, tmp_path):
     assert bag(quarantined) == bag([(3, "field_count", "cut;off")])
 
 
+def test_a_file_is_known_by_its_own_path_and_can_be_retried_once_mended(warehouse, tmp_path):
+    day = tmp_path / "landing" / "monday"
+    day.mkdir(parents=True)
+    (day / "good.csv").write_text(f"{HEADER}\n{line_of(event(0))}\n")
+    (day / "bad.csv").write_text(f"{HEADER}\ncut;off\n")
+    load_deliveries(warehouse, Dataset("day", [TextFiles(str(day))], feeds.EVENT_CSV))
+
+    (day / "bad.csv").write_text(f"{HEADER}\n{line_of(event(1))}\n")
+    everything = Dataset("all", [TextFiles(f"{day.parent}/")], feeds.EVENT_CSV)
+    assert load_deliveries(warehouse, everything) == LoadReport()
+    assert load_deliveries(warehouse, everything, retry_refused=True) == LoadReport(1, 1, 0)
+    assert bag(warehouse.read(EVENTS).select(*EVENT_COLUMNS)) == bag([event(0), event(1)])
+
+
 def test_columns_are_dropped_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "first.csv").write_text(f"note;{HEADER}\nx;{line_of(event(0))}\n")
     (tmp_path / "last.csv").write_text(f"{HEADER};note\n{line_of(event(1))};x\n")

@@ -32,7 +32,8 @@ def leaves_alone(warehouse, *tables):
     before = warehouse.snapshot()
     yield
     after = warehouse.snapshot()
-    assert list(map(after.fingerprint, tables)) == list(map(before.fingerprint, tables))
+    for table in tables:
+        assert set(after.read(table).inputFiles()) == set(before.read(table).inputFiles())
 
 
 def days_written(warehouse, before, table):

@@ -125,6 +125,11 @@ def test_the_console_answers_under_the_querys_own_names_and_order(console):
     assert [row[0] for row in answer.collect()] == ["{x}", "Map Viewed"]
 
 
+def test_the_console_tells_what_there_is_to_ask_about(console):
+    assert "mobile_events" in {row.tableName for row in console.query("show tables;").collect()}
+    assert console.query("DESCRIBE mobile_events").first().col_name == "anonymous_id"
+
+
 @pytest.mark.parametrize(
     "statement",
     [
