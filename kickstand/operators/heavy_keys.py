@@ -56,6 +56,7 @@ def heaviest_keys(
     )
     if not sizes:
         return []
+    # The grand total of the rollup has no hash, and so comes first.
     total, *heavy = sizes
     crowd = max(limit, _CROWDED_SHARE * total.rows / shuffle_partitions(rows.sparkSession))
     return [HeavyKey(key.hash, key.rows, key.largest_part >= crowd) for key in heavy]

@@ -59,14 +59,13 @@ def live_rides_job() -> StreamJob:
         first_day = new.agg(date_of(F.min("created_at"))).first()[0]
 
         seen = look_up(with_keys(tx.read(SEEN_RIDE_EVENTS)), touched, SEQUENCE_KEYS, "inner")
-        is_recent = F.col("created_at") >= F.col("since")
-        last_before = (
-            seen.where(~is_recent)
-            .groupBy(*SEQUENCE_KEYS)
-            .agg(F.max(position(EVENT_ORDER)).alias("last"))
+        # All older events of a sequence form one group. So do copies, which make no more rides.
+        place = position(EVENT_ORDER)
+        in_play = (
+            seen.groupBy(*SEQUENCE_KEYS, F.when(F.col("created_at") >= F.col("since"), place))
+            .agg(F.max(place).alias("last"))
             .select(*(f"last.{name}" for name in EVENT_COLUMNS))
         )
-        in_play = seen.where(is_recent).select(*EVENT_COLUMNS).union(last_before)
         rides = pair_rides(materialize(in_play, "ride-events"))
 
         recent = tx.read_days_from(LIVE_RIDES, first_day)
