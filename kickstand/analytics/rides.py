@@ -154,9 +154,8 @@ def find_peak_concurrency(events: DataFrame) -> DataFrame:
         .groupBy("zone", "changed_at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
     )
-    timeline = Timeline.of(
-        materialize(changes, "ride-changes"), ("zone",), ("changed_at",), all_heavy=True
-    ).measure(under_way=running_total(F.col("change")))
+    timeline = Timeline.of(materialize(changes, "ride-changes"), ("zone",), ("changed_at",))
+    timeline = timeline.measure(under_way=running_total(F.col("change")))
     return (
         timeline.rows.where(F.col("starts") > 0)
         .groupBy("zone", date_of("changed_at").alias("ride_date"))

@@ -51,9 +51,12 @@ _ENDLESS_PAUSE_US = (1 << 63) - 1
 
 
 def label_events(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    """Every event with the pause before it, the rides so far, its session and its booking flag."""
-    timeline = event_timeline(events, *EVENT_COLUMNS, rules=rules)
-    return _with_labels(timeline, rules).select(*EVENT_COLUMNS, *LABELS)
+    """Every event with the pause before it, the rides so far, its session and its booking flag.
+
+    Further columns of the events, such as their hash, are kept.
+    """
+    timeline = Timeline.of(with_keys(events), SEQUENCE_KEYS, EVENT_ORDER, rules.gap_us)
+    return _with_labels(timeline, rules).select(*events.columns, *LABELS)
 
 
 def continue_labels(

@@ -27,11 +27,6 @@ _NARROWING = 64
 _PART_BITS = 24
 
 
-def slice_all_keys(rows: DataFrame, time: str, width_us: int) -> DataFrame:
-    """Add ``SLICE`` for every key, where all are known to be heavy and spread over time."""
-    return rows.withColumn(SLICE, _slice_number(time, width_us))
-
-
 def slice_heavy_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], width_us: int
 ) -> tuple[DataFrame, bool]:

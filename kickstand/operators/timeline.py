@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.ordering import nulls_last, position
 from kickstand.functions.times import MINUTE_US, micros_between
-from kickstand.operators.slices import SLICE, slice_all_keys, slice_heavy_keys
+from kickstand.operators.slices import SLICE, slice_heavy_keys
 
 # True on a seed, else null.
 _SEED = "_seed"
@@ -182,19 +182,11 @@ class Timeline:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        gap_us: int | None = None,
-        all_heavy: bool = False,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], gap_us: int | None = None
     ) -> Timeline:
-        """Slice the heavy keys. ``all_heavy`` spares the sample where every key is known to be."""
+        """Find and slice the heavy keys, which takes one job over a sample of the rows."""
         width_us = min(gap_us or _MAX_SLICE_US, _MAX_SLICE_US)
-        if all_heavy:
-            rows, has_slices = slice_all_keys(rows, order[0], width_us), True
-        else:
-            rows, has_slices = slice_heavy_keys(rows, keys, order, width_us)
+        rows, has_slices = slice_heavy_keys(rows, keys, order, width_us)
         return cls(rows, tuple(keys), tuple(order), gap_us, has_slices)
 
     def where(self, condition: Column) -> Timeline:

@@ -50,6 +50,7 @@ def number_lines(blocks: DataFrame) -> DataFrame:
 
 
 def is_empty_body() -> Column:
+    """Whether a response is null or has no characters."""
     return F.col("body").isNull() | (F.col("body") == "")
 
 

@@ -31,10 +31,12 @@ RECORD_COLUMNS = ("delivery", "record_no", "raw", "problem")
 
 
 def is_record() -> Column:
+    """Whether a row is a record, rather than standing for its delivery."""
     return F.col("record_no").isNotNull()
 
 
 def is_valid() -> Column:
+    """Whether a row is a record that can be loaded."""
     return is_record() & F.col("problem").isNull()
 
 
@@ -49,6 +51,7 @@ def values_of(records: DataFrame) -> DataFrame:
 
 
 def declared_names(columns: str) -> list[str]:
+    """The names in a declaration of columns."""
     return StructType.fromDDL(columns).names
 
 

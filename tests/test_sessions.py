@@ -6,6 +6,7 @@ from kickstand.analytics import sessions
 from kickstand.analytics.bookings import count_funnel
 from kickstand.analytics.rides import pair_rides
 from kickstand.analytics.search import WordSearch, search_event_names
+from kickstand.functions.row_hash import with_row_hash
 from kickstand.rules import APP_OPENED, RATING_SCREEN, RIDE_DONE, RIDE_STARTED, SessionRules
 from kickstand.sources.inputs import read_events
 from tests.helpers import at, bag, event, events_frame, physical_plan
@@ -39,6 +40,11 @@ def test_simple_labels_in_reading_order(worked_events):
     assert [(row.anonymous_id, *row[8:]) for row in labelled] == [(r[0], *r[3:7]) for r in WORKED]
 
 
+def test_labelled_events_keep_their_hash(worked_events):
+    hashed = with_row_hash(worked_events)
+    assert bag(sessions.label_events(hashed).select(*hashed.columns)) == bag(hashed)
+
+
 def test_extended_labels_in_reading_order(worked_events):
     labelled = sessions.in_reading_order(sessions.label_events_with_intervals(worked_events))
     assert [tuple(row[6:]) for row in labelled.collect()] == [
