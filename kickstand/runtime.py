@@ -52,13 +52,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, min_bytes: int = 1) -> DataFrame:
     """Deal a small input out to all cores before costly work on it. A large one is not shuffled.
 
-    A Parquet row group is read by one task, however much text is packed into it.
+    A Parquet row group is read by one task, however much text is packed into it. Fewer cores are
+    used if each would get less than about ``min_bytes``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    if size >= cores * _BYTES_PER_CORE:
+        return rows
+    return rows.repartition(max(1, min(cores, size // min_bytes)))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
