@@ -113,6 +113,9 @@ def close_pairs(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
         entries = members.join(
             small_table(fingerprints.sparkSession, splits, "free long, part long"), "free"
         ).selectExpr("fingerprint", "part AS free", "fingerprint & ~part AS fixed")
+        if len(masks) > 1:
+            # Two buckets can split into the same one, whose members must count once for it to shrink.
+            entries = entries.distinct()
 
         shared = materialize(entries.groupBy(*_BUCKET).count().where("count > 1"), "buckets")
         entries = materialize(look_up(entries, shared, _BUCKET, "inner"), "members")
