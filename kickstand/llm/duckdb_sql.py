@@ -5,7 +5,7 @@ WITH split AS (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(coalesce(text, ''), chr(10)),
-                       line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT row_no, place, list(word) OVER (

@@ -30,7 +30,7 @@ def assign_shards(
 ) -> DataFrame:
     """The manifest: per row its ``doc_id``, ``group``, ``size``, ``text_crc32``, ``shard``, ``slot``.
 
-    Rows with the same value of ``group_by`` share a shard, and null is a value. So a group that is
+    Rows with the same value of ``group_by`` share a shard; null counts as empty. So a group that is
     larger than a fair share makes its shard larger. Sizes are UTF-8 bytes plus the row overhead; a
     null text has no bytes. Slots count a shard's rows from 0 by id, null ids last. Repeated rows get
     a slot each, and groups of equal size go by their hash, so the input's order means nothing.
@@ -78,7 +78,7 @@ def write_shards(docs: DataFrame, manifest: DataFrame, path: str, group_by: str
 
 def _group(docs: DataFrame, group_by: str) -> Column:
     """Should two values have the same hash, their groups merely stay together."""
-    return F.xxhash64(docs[group_by])
+    return F.xxhash64(F.coalesce(docs[group_by].cast("string"), F.lit("")))
 
 
 def _schedule(groups: DataFrame, shards: int, groups_per_part: int) -> DataFrame:
