@@ -164,7 +164,8 @@ def _simhash(largest: int) -> Column:
 
     def nibble_counts(first: int, bit: int) -> str:
         ones = (f"(({word} >>> {bit}) & {per_nibble})" for word in words[first : first + 15])
-        return f"(({lowest} + {' + '.join(ones)}) ^ {lowest})"
+        total = " + ".join([f"({next(ones)} ^ {lowest})", *ones])
+        return f"(({total}) ^ {lowest})"
 
     def majority(bit: int) -> str:
         counts = (
