@@ -1,73 +1,98 @@
-"""The chance that a walk along observed moves reaches a goal."""
+"""The chance that a walk along observed moves reaches a goal.
+
+States are taken out of the chain, and the moves into them are sent on to where they lead in the end,
+until only the goal and the walk's end are left. This is the state reduction of Grassmann, Taksar and
+Heyman (1985). It is exact and never subtracts, so long walks cost neither passes nor precision.
+
+A pass cuts the states into blocks, those with the fewest neighbours first, and takes out every state
+that has no neighbour in an earlier block. The blocks then do not touch, and each is one task's work.
+"""
+
+import math
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.joins import look_up, not_matching
 from kickstand.runtime import materialize, small_table
 
-# Up to this many states the equations are solved directly, in a matrix of at most 8 MB.
-MAX_DIRECT_STATES = 1_000
+_MOVES = "state string, next_state string, weight double"
 
 
-def hitting_probabilities(
-    moves: DataFrame,
-    goal: str,
-    max_direct_states: int = MAX_DIRECT_STATES,
-    tolerance: float = 1e-12,
-) -> DataFrame:
+def hitting_probabilities(moves: DataFrame, goal: str, block_states: int = 500) -> DataFrame:
     """Per ``state``, its ``visits`` and the ``probability`` of going on to the goal.
 
     ``moves`` counts the ``moves`` of finished walks per ``state`` and ``next_state``. A null next
-    state ends a walk, and no walk goes on from the goal.
+    state ends a walk, and no walk goes on from the goal. Where the goal is out of reach, the chance
+    is exactly 0. ``block_states`` sets the size of a task, and changes no result.
     """
-    visits = F.sum("moves").over(Window.partitionBy("state"))
-    chain = materialize(moves.withColumn("share", F.col("moves") / visits), "chain")
-    states = chain.groupBy("state").agg(F.sum("moves").alias("visits"))
-    few_states = states.limit(max_direct_states + 1).collect()
-    if len(few_states) <= max_direct_states:
-        return _solve_directly(chain, dict(sorted(few_states)), goal)
-    return states.join(_solve_by_iteration(chain, goal, tolerance), "state")
-
-
-def _solve_directly(chain: DataFrame, visits: dict[str, int], goal: str) -> DataFrame:
-    index = {state: place for place, state in enumerate(visits)}
-    shares = np.zeros((len(index), len(index)))
-    for move in chain.where(F.col("next_state").isNotNull()).collect():
-        shares[index[move.state], index[move.next_state]] = move.share
-
-    # States that cannot reach the goal are left out, so that they come out as exactly zero.
-    is_goal = np.array([state == goal for state in index], dtype=bool)
-    reaches = is_goal
-    while (wider := reaches | (shares @ reaches > 0)).sum() > reaches.sum():
-        reaches = wider
-    chances = np.zeros(len(index))
-    chances[reaches] = np.linalg.solve(
-        np.eye(reaches.sum()) - shares[np.ix_(reaches, reaches)], is_goal[reaches].astype(float)
+    moves = materialize(moves, "moves")
+    chain = moves.where(F.col("state") != goal).selectExpr(
+        "state", "next_state", "double(moves) AS weight"
+    )
+    passes = []
+    while states := chain.select("state").distinct().count():
+        passes.append(materialize(_exits(chain, math.ceil(states / block_states)), "exits"))
+        chain = materialize(_bypass(chain, passes[-1]), "chain")
+
+    known = [small_table(moves.sparkSession, [(goal, 1.0)], "state string, probability double")]
+    chance = F.sum(F.col("weight") * F.col("probability")).alias("probability")
+    for exits in reversed(passes):
+        onward = reduce(DataFrame.union, known).withColumnRenamed("state", "next_state")
+        chances = look_up(exits, onward, ("next_state",), "inner").groupBy("state").agg(chance)
+        known.append(materialize(chances, "chances"))
+    visits = moves.groupBy("state").agg(F.sum("moves").alias("visits"))
+    return visits.join(reduce(DataFrame.union, known), "state", "left").fillna(0.0, ["probability"])
+
+
+def _exits(chain: DataFrame, blocks: int) -> DataFrame:
+    """For each state that this pass takes out, where a walk from it first gets to a kept one."""
+    links = chain.selectExpr("stack(2, state, next_state, next_state, state) AS (state, neighbour)")
+    degrees = links.groupBy("state").count().join(chain.select("state").distinct(), "state")
+    ranked = degrees.repartitionByRange(blocks, "count", F.xxhash64("state", F.lit(blocks)))
+    homes = materialize(ranked.select("state", F.spark_partition_id().alias("block")), "blocks")
+    nearest = (
+        look_up(links, homes.toDF("neighbour", "their_block"), ("neighbour",), "left")
+        .groupBy("state")
+        .agg(F.min("their_block").alias("nearest"))
     )
-    chances[is_goal] = 1.0
-    return small_table(
-        chain.sparkSession,
-        list(zip(visits, visits.values(), chances.tolist())),
-        "state string, visits bigint, probability double",
+    leaving = homes.join(nearest, "state").where("nearest IS NULL OR nearest >= block")
+    return chain.join(leaving, "state").groupBy("block").applyInArrow(_block_solver(), _MOVES)
+
+
+def _bypass(chain: DataFrame, exits: DataFrame) -> DataFrame:
+    kept = not_matching(chain, exits, ("state",))
+    onward = exits.toDF("next_state", "exit", "share")
+    return (
+        look_up(kept, onward, ("next_state",), "left")
+        .groupBy("state", F.expr("if(share IS NULL, next_state, exit) AS next_state"))
+        .agg(F.expr("sum(weight * coalesce(share, 1)) AS weight"))
     )
 
 
-def _solve_by_iteration(chain: DataFrame, goal: str, tolerance: float) -> DataFrame:
-    """Look one move further ahead until, from every state, next to no walk is still going."""
-    at_goal = (F.col("state") == goal).cast("double")
-    states = chain.select("state").distinct()
-    ahead = states.withColumns({"probability": F.lit(0.0), "still_going": F.lit(1.0)})
-    while not ahead.where(F.col("still_going") > tolerance).isEmpty():
-        onward = ahead.withColumnRenamed("state", "next_state")
-        further = (
-            chain.join(onward, "next_state", "left")
-            .fillna(0.0, ["probability", "still_going"])
-            .groupBy("state")
-            .agg(
-                (at_goal + F.sum(F.col("share") * F.col("probability"))).alias("probability"),
-                F.sum(F.col("share") * F.col("still_going")).alias("still_going"),
-            )
-        )
-        ahead = materialize(further, "chances")
-    return ahead.drop("still_going")
+def _block_solver() -> Callable[[pa.Table], pa.Table]:
+    """The task's function. As a closure it is shipped whole, so executors need not install it."""
+
+    def solve(moves: pa.Table) -> pa.Table:
+        own = moves["state"].unique()
+        names = pa.chunked_array([own, *moves["next_state"].chunks]).unique()
+        cells = tuple(pc.index_in(moves[end], names).to_numpy() for end in ("state", "next_state"))
+        weights = np.zeros((len(own), len(names)))
+        np.add.at(weights, cells, moves["weight"].to_numpy())
+
+        for state, onward in enumerate(weights):
+            onward[state] = 0
+            onward /= onward.sum() or 1
+            entering = np.flatnonzero(weights[:, state])
+            weights[entering] += np.outer(weights[entering, state], onward)
+            weights[entering, state] = 0
+        rows, columns = np.nonzero(weights)
+        exits = [own.take(rows), names.take(columns), weights[rows, columns]]
+        return pa.table(exits, ["state", "next_state", "weight"])
+
+    return solve

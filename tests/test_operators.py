@@ -2,13 +2,15 @@ import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kickstand.operators import slices
+from kickstand.operators import markov, slices
 from kickstand.operators import timeline as timelines
 from kickstand.operators.bloom import blocks_for, build_filter, probe_filter
 from kickstand.operators.components import connected_components
@@ -199,8 +201,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(members.values(), key=min) == expected
 
 
-@pytest.mark.parametrize("max_direct_states", [1000, 0], ids=["direct", "by iteration"])
-def test_hitting_probabilities(spark, max_direct_states):
+@pytest.mark.parametrize("block_states", [500, 1])
+def test_hitting_probabilities(spark, block_states):
     moves = [
         ("open", "open", 1),
         ("open", "goal", 49),
@@ -209,11 +211,30 @@ def test_hitting_probabilities(spark, max_direct_states):
         ("goal", None, 49),
     ]
     chain = small_table(spark, moves, "state string, next_state string, moves bigint")
-    found = sorted(map(tuple, hitting_probabilities(chain, "goal", max_direct_states).collect()))
+    found = sorted(map(tuple, hitting_probabilities(chain, "goal", block_states).collect()))
     from_open = pytest.approx(49 / 99, abs=1e-11)
     assert found == [("goal", 49, 1), ("help", 5, 0), ("open", 100, from_open)]
 
 
+def test_a_large_chain_with_long_walks_is_solved_exactly_in_few_passes(spark, monkeypatch):
+    chance, states = random.Random(0), 1200
+    goal, end = states, states + 1
+    counts = np.zeros((states, states + 2))
+    for state in range(states):
+        counts[state, [state, state ^ 1]] = 99_800, 198
+        counts[state, chance.randrange(20)] += 1
+        counts[state, chance.choice([goal, end, chance.randrange(states)])] += 1
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    expected = np.linalg.solve(np.eye(states) - shares[:, :states], shares[:, goal])
+
+    moves = [(str(a), None if b == end else str(b), int(counts[a, b])) for a, b in np.argwhere(counts)]
+    chain = small_table(spark, moves, "state string, next_state string, moves bigint")
+    monkeypatch.setattr(markov, "_exits", one_pass := Mock(wraps=markov._exits))
+    found = hitting_probabilities(chain, str(goal)).orderBy(F.col("state").cast("int")).collect()
+    assert [row.probability for row in found] == pytest.approx(expected, abs=1e-9)
+    assert one_pass.call_count <= 3
+
+
 def test_a_bloom_filter_has_no_false_negatives_and_few_false_positives(spark):
     values = spark.range(40_000).select("id", F.md5(F.col("id").cast("string")).alias("value"))
     blocks = blocks_for(20_000)
