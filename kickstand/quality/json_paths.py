@@ -1,6 +1,7 @@
 """Discovering the keys of JSON feeds, to declare schemas and to spot drift."""
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -16,6 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 _FOUND_SCHEMA = (
     "dataset_name string, path string, json_type string, occurrences bigint, responses bigint"
 )
+# A string, a bracket, or what lies between them.
+_TOKEN = re.compile(r'(?s)"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]++')
 _JSON_TYPES = {
     str: "string",
     float: "number",
@@ -47,10 +50,35 @@ def _path_tally() -> Callable[[Batches], Batches]:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def parse(body: str) -> object:
+        try:
+            return json.loads(body, parse_int=float, parse_constant=refuse)
+        except RecursionError:
+            return parse_level_by_level(body)
+
+    def parse_level_by_level(body: str) -> object:
+        """Each object or list is parsed as it closes, and NaN holds its place in the outer one."""
+        levels = [([], [])]
+        for token in _TOKEN.findall(body):
+            if token in ("{", "["):
+                levels.append(([], []))
+            if not token.startswith('"') and ("NaN" in token or "Infinity" in token):
+                refuse(token)
+            levels[-1][0].append(token)
+            if token in ("}", "]") and len(levels) > 1:
+                closed = parse_level(*levels.pop())
+                levels[-1][0].append("NaN")
+                levels[-1][1].append(closed)
+        return parse_level(*levels[0]) if len(levels) == 1 else refuse("an open bracket")
+
+    def parse_level(tokens: list[str], children: list[object]) -> object:
+        inner = iter(children)
+        return json.loads("".join(tokens), parse_int=float, parse_constant=lambda _: next(inner))
+
     def keys_in(body: str) -> Iterator[tuple[str, str]]:
         try:
-            value = json.loads(body, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
+            value = parse(body)
+        except ValueError:
             return
         pending = [("", document) for document in (value if isinstance(value, list) else [value])]
         while pending:

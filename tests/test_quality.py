@@ -4,7 +4,10 @@ from collections import defaultdict
 
 from kickstand.functions.text import MISSING_TOKENS
 from kickstand.quality import queries
+from kickstand.quality.json_paths import list_json_paths
+from kickstand.runtime import small_table
 from kickstand.schema import EVENT_COLUMNS
+from kickstand.sources.inputs import RESPONSES_SCHEMA
 from tests import brute_force
 from tests.helpers import bag, input_rows
 
@@ -48,3 +51,14 @@ def test_json_paths_are_found_at_any_depth(spark, data_dir):
         for path, json_type in keys_of(brute_force.strict_json(body)):
             found[feed, path, json_type].append(response_id)
     assert bag(queries.json_path_inventory(spark, data_dir)) == tallied(found)
+
+
+def test_no_depth_hides_a_body_and_none_excuses_a_fault(spark):
+    deep = "[" * 100_000 + "1" + "]" * 100_000
+    good = f'{{"deep": {deep}, "a": [{{"]NaN\\"": null}}, {{"b": {{}}, "b": true}}]}} '
+    # Made-up faults.
+    faulty = [good[:-2], good + "]", good + "[]", *(good.replace("1", x) for x in ("NaN", "1,", "-[]"))]
+    bodies = [(number, "feed", body) for number, body in enumerate([good, *faulty])]
+    found = list_json_paths(small_table(spark, bodies, RESPONSES_SCHEMA))
+    paths = {"deep": "list", "a": "list", 'a[].]NaN"': "null", "a[].b": "boolean"}
+    assert bag(found) == bag(("feed", *path, 1, 1) for path in paths.items())
