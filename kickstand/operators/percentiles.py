@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kickstand.functions.text import any_of
 from kickstand.operators.joins import join_on
+from kickstand.runtime import materialize
 
 # Each band is about 0.4 % wide, so all 64-bit values fit in some 11,000 bands.
 _BANDS_PER_LOG_UNIT = 256
@@ -20,11 +21,8 @@ def exact_percentiles(
     Values must be non-negative and not null. A histogram over narrow bands tells in which band
     each wanted rank lies; only the different values of those bands are then sorted.
     """
-    counts = (
-        rows.groupBy(*groups, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_band", F.floor(F.log1p(value) * _BANDS_PER_LOG_UNIT))
-    )
+    counts = materialize(rows.groupBy(*groups, value).agg(F.count("*").alias("_rows")), "values")
+    counts = counts.withColumn("_band", F.floor(F.log1p(value) * _BANDS_PER_LOG_UNIT))
     wanted_ranks = {
         name: F.expr(f"greatest((_total * {percent} + 99) div 100, 1)")
         for name, percent in percents.items()

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from kickstand.functions.ordering import nulls_last, position
 from kickstand.functions.times import MINUTE_US, micros_between
 from kickstand.operators.slices import SLICE, slice_heavy_keys
+from kickstand.runtime import materialize
 
 # True on a seed, else null.
 _SEED = "_seed"
@@ -190,8 +191,12 @@ class Timeline:
         return cls(rows, tuple(keys), tuple(order), gap_us, has_slices)
 
     def where(self, condition: Column) -> Timeline:
-        """Keep some of the rows, for further measures among those alone."""
-        return replace(self, rows=self.rows.where(condition))
+        """Keep some of the rows, for further measures among those alone.
+
+        With slices, every measure reads its input twice. So the kept rows are written down first.
+        """
+        kept = self.rows.where(condition)
+        return replace(self, rows=materialize(kept, "timeline") if self.has_slices else kept)
 
     def measure(self, **measures: Measure) -> Timeline:
         """Add a column for each measure."""

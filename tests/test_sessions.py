@@ -4,9 +4,11 @@ import pytest
 
 from kickstand.analytics import sessions
 from kickstand.analytics.bookings import count_funnel
-from kickstand.analytics.rides import pair_rides
+from kickstand.analytics.paths import time_steps_to_goal
+from kickstand.analytics.rides import pair_rides, time_to_start
 from kickstand.analytics.search import WordSearch, search_event_names
 from kickstand.functions.row_hash import with_row_hash
+from kickstand.operators.heavy_keys import HEAVY_ROWS_SETTING
 from kickstand.rules import APP_OPENED, RATING_SCREEN, RIDE_DONE, RIDE_STARTED, SessionRules
 from kickstand.sources.inputs import read_events
 from tests.helpers import at, bag, event, events_frame, physical_plan
@@ -108,6 +110,21 @@ def test_slicing_heavy_keys_needs_no_join(spark, small_dir, slice_early):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("analysis", [time_to_start, time_steps_to_goal])
+def test_a_sliced_plan_reads_the_events_twice_at_most(spark, small_dir, set_conf, analysis):
+    set_conf(HEAVY_ROWS_SETTING, "100")
+    events, rows_read = read_events(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert analysis(events.mapInArrow(count_rows, events.schema)).collect()
+    # The first scan only samples the keys.
+    assert rows_read.value == (1 + 2) * events.count()
+
+
 def test_scans_read_only_what_a_job_looks_at(spark, small_dir, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     events = read_events(spark, small_dir)
