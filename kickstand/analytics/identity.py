@@ -10,7 +10,7 @@ from kickstand.operators.spans import any_row, cell_spans, counted, number_spans
 from kickstand.rules import DEFAULT_RULES, SessionRules
 from kickstand.runtime import materialize
 from kickstand.schema import KEY_SOURCES, SEQUENCE_KEYS
-from kickstand.storage.warehouse import Table
+from kickstand.storage.table import Table
 
 USER_CLUSTERS = Table(
     "user_clusters",

@@ -8,7 +8,7 @@ from kickstand.analytics.sequences import with_keys
 from kickstand.functions.times import date_of
 from kickstand.rules import OPEN_MARKERS, RIDE_MARKERS
 from kickstand.schema import SEQUENCE_KEYS
-from kickstand.storage.warehouse import Table
+from kickstand.storage.table import Table
 
 DAILY_USER_SKETCHES = Table(
     "daily_user_sketches", "business_zoned string, event_date date, events bigint, users binary"

@@ -7,7 +7,7 @@ from kickstand.analytics.sequences import event_sessions, named, with_keys
 from kickstand.functions.times import date_of, week_of
 from kickstand.operators.spans import counted
 from kickstand.rules import DEFAULT_RULES, RIDE_STARTED, SessionRules
-from kickstand.storage.warehouse import Table
+from kickstand.storage.table import Table
 
 USERS = Table(
     "users",

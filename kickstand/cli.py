@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.analytics.sessions import in_reading_order
 from kickstand.loads import upkeep
 from kickstand.models import jobs as models
 from kickstand.plans.console import SqlConsole, StatementError
@@ -23,8 +24,9 @@ from kickstand.sources.inputs import INPUT_SCHEMAS
 from kickstand.sources.typed_rows import TypedRows
 from kickstand.storage.csv_export import export_csv
 from kickstand.storage.merge import compact
+from kickstand.storage.table import Table
 from kickstand.storage.tables import EVENTS
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.warehouse import Warehouse
 from kickstand.streaming import counters, loads, rides, sessions
 
 # Jobs over Parquet files of events that need no further checks.
@@ -88,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(report, REPORTS)
     command.add_argument("--gap-minutes", type=int, help="for reports that cut sessions")
+    command.add_argument("--show", type=int, metavar="ROWS", help="print the first rows, in order")
 
     command = add(stream, STREAMS)
     command.add_argument("landing_dir", help="the folder in which new files appear")
@@ -105,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(export)
     command.add_argument("table")
     command.add_argument("export_dir", help="gets a folder named after the table")
+    command.add_argument("--ordered", action="store_true", help="sort the rows across the files")
 
     command = add(erase)
     command.add_argument("requests", help="a Parquet table of request_id, anonymous_id and kind")
@@ -132,7 +136,10 @@ def report(warehouse: Warehouse, options: Options) -> None:
     """Compute a report from the event table, and store it as a table of that name."""
     rules = None if options.gap_minutes is None else {"gap_minutes": options.gap_minutes}
     ReportStep(options.name, report=options.name, target=options.name, rules=rules).run(warehouse)
-    print(f"{options.name}: {warehouse.read(options.name).count()} rows")
+    rows = warehouse.read(options.name)
+    print(f"{options.name}: {rows.count()} rows")
+    if options.show:
+        _in_order(rows).show(options.show, truncate=False)
 
 
 def stream(warehouse: Warehouse, options: Options) -> None:
@@ -182,6 +189,7 @@ def export(warehouse: Warehouse, options: Options) -> None:
     """Write a table as CSV files, and print their folder."""
     snapshot = warehouse.snapshot()
     rows = snapshot.read(options.table).select(*snapshot.definition(options.table).columns)
+    rows = _in_order(rows) if options.ordered else rows
     print(export_csv(rows, options.export_dir, options.table))
 
 
@@ -205,6 +213,13 @@ def _events(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(EVENTS.name).select(*EVENT_COLUMNS)
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Events go by user and time, and other rows by their columns from the left."""
+    if {"anonymous_id", "created_at"} <= set(rows.columns):
+        return in_reading_order(rows)
+    return rows.orderBy(*(F.asc_nulls_last(f"`{name}`") for name in rows.columns))
+
+
 def _statements(lines: Iterable[str]) -> Iterator[str]:
     """Gather lines into statements. A line that ends in a semicolon ends one."""
     statement = ""

@@ -8,6 +8,9 @@ from pyspark.sql.types import DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser stops at 1,000 levels, and ``is_well_formed`` adds one.
+MAX_DEPTH = 999
+
 
 def looks_like_json(body: Column) -> Column:
     """Whether the very first character opens an object or a list."""
@@ -25,6 +28,17 @@ def is_well_formed(body: Column) -> Column:
     return F.get(F.from_json(listed, "array<string>", _STRICT), 1).eqNullSafe(end_mark)
 
 
+def is_too_deep(body: Column) -> Column:
+    """Whether more objects and lists are open at once than the parser takes."""
+    brackets = F.regexp_replace(body, r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', "")
+
+    def deeper(depth: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.when(depth > MAX_DEPTH, depth).otherwise(depth + step)
+
+    return F.aggregate(F.split(brackets, ""), F.lit(0), deeper) > MAX_DEPTH
+
+
 def parse_json(body: Column, schema: DataType) -> Column:
     """The body as a value of the schema; null unless it is a well-formed object or list."""
     return F.when(looks_like_json(body) & is_well_formed(body), F.from_json(body, schema, _STRICT))

@@ -51,11 +51,22 @@ def time_cell(time: Column | str, width_us: int) -> Column:
     return F.call_function("div", _column(time) - time_literal(datetime.min), duration(width_us))
 
 
+def cell_start(time: Column | str, width_us: int) -> Column:
+    """When the ``time_cell`` of a time begins."""
+    into_cell = micros_between(time_literal(datetime.min), time) % width_us
+    return _column(time) - duration(1) * into_cell
+
+
 def date_of(time: Column | str) -> Column:
     """The calendar date of a time."""
     return _column(time).cast("date")
 
 
+def days_between(first: Column | str, last: Column | str) -> Column:
+    """The dates from that of one time to that of a later one."""
+    return F.sequence(date_of(first), date_of(last))
+
+
 def week_of(time: Column | str) -> Column:
     """The Monday on or before a time."""
     return F.date_sub(date_of(time), F.weekday(date_of(time)))

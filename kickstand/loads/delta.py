@@ -13,11 +13,12 @@ from kickstand.loads.ingest import append_hashed, set_aside_invalid
 from kickstand.operators.joins import join_on, matching, not_matching
 from kickstand.runtime import materialize, spread
 from kickstand.schema import EVENT_COLUMNS, EVENT_IDENTITY, SEQUENCE_KEYS
-from kickstand.storage.merge import merge_rows
-from kickstand.storage.tables import EVENTS, UNHASHED_EVENTS
-from kickstand.storage.warehouse import Snapshot, Table, Transaction, Warehouse
+from kickstand.storage.merge import merge_rows, read_touched
+from kickstand.storage.table import Table
+from kickstand.storage.tables import EVENTS, EVENTS_BY_USER
+from kickstand.storage.warehouse import Snapshot, Transaction, Warehouse
 
-CURRENT_EVENTS = UNHASHED_EVENTS.named("current_events")
+CURRENT_EVENTS = EVENTS_BY_USER.named("current_events")
 
 
 def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
@@ -34,10 +35,10 @@ def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFram
     earliest = rows.agg(F.min("received_at")).first()[0]
     if earliest is None:
         return rows
-    stored = snapshot.read(table, snapshot.partitions_for(table, rows)).where(
-        F.col("received_at") >= time_literal(earliest)
-    )
+    stored = read_touched(snapshot, table, rows)
+    stored = stored.where(F.col("received_at") >= time_literal(earliest))
     if hashed:
+        # Parquet's null counts let this second scan skip all that has its hash.
         stored = stored.union(with_row_hash(stored.where(F.col("col_hash").isNull())))
     key = ("col_hash",) if hashed else EVENT_COLUMNS
     return not_matching(rows, matching(stored, rows, key), key)
@@ -69,8 +70,8 @@ def load_new_events(
     with warehouse.transaction() as tx:
         valid = set_aside_invalid(tx, table, records)
         firsts = materialize(_one_per_identity(valid, identity, F.col("received_at")), "incoming")
-        days = tx.partitions_for(table, firsts) if "created_at" in identity else None
-        known = matching(with_keys(tx.read(table, days)), firsts, identity)
+        stored = read_touched(tx, table, firsts) if "created_at" in identity else tx.read(table)
+        known = matching(with_keys(stored), firsts, identity)
         new = not_matching(firsts, known, identity).select(*EVENT_COLUMNS, "copies")
         new = materialize(new, "inserted")
         append_hashed(tx, table, new)
@@ -92,7 +93,7 @@ def upsert_latest(
     """
     with warehouse.transaction() as tx:
         incoming = materialize(latest_versions(set_aside_invalid(tx, table, records)), "incoming")
-        stored = with_keys(tx.read(table, tx.partitions_for(table, incoming)))
+        stored = with_keys(read_touched(tx, table, incoming))
         rivals = matching(stored, incoming, EVENT_IDENTITY).select(
             *EVENT_IDENTITY, F.col("received_at").alias("stored_at")
         )

@@ -2,7 +2,11 @@
 
 Either way the verdict on every delivery is recorded in the same transaction as its rows. A
 delivery with a verdict is not loaded again, so a stopped load is resumed by running it again.
-``retry_refused`` gives those that were refused, and have perhaps been mended, another try.
+
+A delivery is known by its place and by a fingerprint of its content. One that was refused is judged
+anew once it has changed, or with ``retry_refused``. New content in the place of one that was loaded
+may repeat its rows, so it is refused as 'changed_after_load'. For a feed that always delivers to the
+same path, ``load_changed`` takes it as the next delivery.
 """
 
 import logging
@@ -13,18 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.row_hash import with_row_hash
-from kickstand.operators.joins import not_matching
+from kickstand.operators.joins import join_on, look_up, not_matching
 from kickstand.runtime import materialize
 from kickstand.sources.datasets import Dataset
 from kickstand.sources.records import is_record, is_valid, values_of
 from kickstand.storage.csv_export import export_csv
+from kickstand.storage.table import Table
 from kickstand.storage.tables import EVENTS, deliveries_of, quarantine_of
-from kickstand.storage.warehouse import Table, Transaction, Warehouse
+from kickstand.storage.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
 DELIVERY_KEY = ("source", "delivery")
 
+# A fingerprint is the sum of the records' checksums, which tasks can work out in any order.
+_CHECKSUM = "_checksum"
+_FINGERPRINT = f"cast(sum({_CHECKSUM}) AS string) AS fingerprint"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -48,6 +57,7 @@ def load_deliveries(
     table: Table = EVENTS,
     *,
     retry_refused: bool = False,
+    load_changed: bool = False,
     stages: int = 1,
     should_stop: Callable[[int], bool] = lambda stage: False,
 ) -> LoadReport:
@@ -63,7 +73,8 @@ def load_deliveries(
         share = records.where(stage_of_delivery == stage) if stages > 1 else records
         with warehouse.transaction() as tx:
             tx.create(table)
-            new = materialize(_pending(tx, table, share, retry_refused).drop("raw"), "records")
+            new = _pending(tx, table, share, retry_refused, load_changed)
+            new = materialize(new.drop("raw"), "records")
             if new.isEmpty():
                 continue
             verdicts = tx.append_and_read(deliveries_of(table), _judge(new, refuse_invalid=True))
@@ -77,22 +88,32 @@ def load_deliveries(
 
 
 def load_valid_records(
-    warehouse: Warehouse, dataset: Dataset, table: Table = EVENTS, *, retry_refused: bool = False
+    warehouse: Warehouse,
+    dataset: Dataset,
+    table: Table = EVENTS,
+    *,
+    retry_refused: bool = False,
+    load_changed: bool = False,
 ) -> LoadReport:
     """Append the valid records of every new delivery, and quarantine the others."""
+    records = extract(warehouse.spark, dataset)
     with warehouse.transaction() as tx:
-        report = insert_valid_records(tx, table, extract(warehouse.spark, dataset), retry_refused)
+        report = insert_valid_records(tx, table, records, retry_refused, load_changed)
     _log(dataset, table, report)
     return report
 
 
 def insert_valid_records(
-    tx: Transaction, table: Table, records: DataFrame, retry_refused: bool = False
+    tx: Transaction,
+    table: Table,
+    records: DataFrame,
+    retry_refused: bool = False,
+    load_changed: bool = False,
 ) -> LoadReport:
     """``load_valid_records`` as a part of a larger transaction."""
     tx.create(table)
     needed_raw = F.when(F.col("problem").isNotNull(), F.col("raw"))
-    new = _pending(tx, table, records, retry_refused).withColumn("raw", needed_raw)
+    new = _pending(tx, table, records, retry_refused, load_changed).withColumn("raw", needed_raw)
     new = materialize(new, "records")
     if new.isEmpty():
         return LoadReport()
@@ -126,17 +147,33 @@ def extract(spark: SparkSession, dataset: Dataset) -> DataFrame:
     return records
 
 
-def _pending(tx: Transaction, table: Table, records: DataFrame, retry_refused: bool) -> DataFrame:
+def _pending(
+    tx: Transaction, table: Table, records: DataFrame, retry_refused: bool, load_changed: bool
+) -> DataFrame:
+    """The records, with their checksums, of the deliveries that have no verdict as they are now."""
+    records = records.withColumn(_CHECKSUM, F.xxhash64("raw").cast("decimal(19)"))
+    if not tx.folders.get(deliveries_of(table).name):
+        return records
     judged = tx.read(deliveries_of(table))
-    if retry_refused:
-        judged = judged.where(F.col("status") != "refused")
-    return not_matching(records, judged, DELIVERY_KEY)
+    loaded = judged.where(F.col("status") == "loaded")
+    landed = records.groupBy(*DELIVERY_KEY).agg(F.expr(_FINGERPRINT))
+    settled = (loaded if retry_refused else judged).select(*landed.columns)
+    places = loaded.select(*DELIVERY_KEY, F.lit(not load_changed).alias("_is_taken")).distinct()
+    new = join_on(landed, settled, landed.columns, "left_anti").drop("fingerprint")
+    new = materialize(join_on(new, places, DELIVERY_KEY, "left"), "new-deliveries")
+    if new.isEmpty():
+        return records.limit(0)
+    problem = F.when(F.col("_is_taken"), "changed_after_load").otherwise(F.col("problem"))
+    pending = look_up(records, new, DELIVERY_KEY, "inner")
+    return pending.withColumn("problem", problem).drop("_is_taken")
 
 
 def _judge(records: DataFrame, refuse_invalid: bool) -> DataFrame:
-    """One row per delivery: its size, its status, and its first problem as the reason."""
+    """One row per delivery: its size, fingerprint and status, and its first problem as the reason."""
     sizes = records.groupBy(*DELIVERY_KEY, "problem").agg(
-        F.count("record_no").alias("records"), F.min("record_no").alias("first_record")
+        F.count("record_no").alias("records"),
+        F.min("record_no").alias("first_record"),
+        F.sum(_CHECKSUM).alias(_CHECKSUM),
     )
     has_problem = F.col("problem").isNotNull()
     first = F.min(F.when(has_problem, F.struct("first_record", "problem")))
@@ -145,6 +182,7 @@ def _judge(records: DataFrame, refuse_invalid: bool) -> DataFrame:
         F.sum(F.when(has_problem, F.col("records")).otherwise(0)).alias("invalid_records"),
         first["problem"].alias("reason"),
         first["first_record"].alias("first_invalid_record"),
+        F.expr(_FINGERPRINT),
     )
     nothing_valid = F.col("invalid_records") == F.col("records")
     refused = F.col("reason").isNotNull() & (nothing_valid | F.lit(refuse_invalid))

@@ -21,6 +21,7 @@ from kickstand.sources.records import is_valid, stored_schema
 from kickstand.storage.csv_export import export_csv, read_export
 from kickstand.storage.merge import compact
 from kickstand.storage.scratch import scratch_warehouse, warehouse_with
+from kickstand.storage.table import Table
 from kickstand.storage.tables import (
     EVENTS,
     SESSIONS,
@@ -30,7 +31,7 @@ from kickstand.storage.tables import (
     deliveries_of,
     quarantine_of,
 )
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.warehouse import Warehouse
 
 
 def _load_events(spark: SparkSession, dataset: Dataset) -> DataFrame:
@@ -43,7 +44,7 @@ def hashed_history(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse whose event table holds the history."""
     warehouse = scratch_warehouse(spark)
     with warehouse.transaction() as tx:
-        append_hashed(tx, EVENTS, read_events(spark, data_dir))
+        append_hashed(tx, EVENTS.without_rules(), read_events(spark, data_dir))
     return warehouse
 
 
@@ -113,7 +114,7 @@ def csv_load_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     load_deliveries(warehouse, feeds.csv_files(data_dir))
     return warehouse.read(deliveries_of(EVENTS)).selectExpr(
-        "cast(delivery AS bigint) AS file_id", "* EXCEPT (source, delivery)"
+        "cast(delivery AS bigint) AS file_id", "* EXCEPT (source, delivery, fingerprint)"
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.operators.bloom import FILTER_SCHEMA, blocks_for, build_filter, probe_filter
 from kickstand.runtime import spread
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import Warehouse
 
 HASH_FILTER = Table("hash_filter", FILTER_SCHEMA)
 _SIZE_MARK = "hash_filter.blocks"

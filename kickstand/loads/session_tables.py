@@ -5,23 +5,26 @@ from pyspark.sql import functions as F
 
 from kickstand.analytics.sequences import with_keys
 from kickstand.analytics.sessions import SUMMARY_MERGES, continue_labels, summarize_sessions
-from kickstand.functions.times import date_of, micros_between
+from kickstand.functions.times import days_between, micros_between
 from kickstand.loads.delta import insert_new_rows, unstored_rows
 from kickstand.loads.ingest import load_deliveries, set_aside_invalid
-from kickstand.operators.joins import join_on, matching, not_matching
+from kickstand.operators.joins import join_on, look_up, matching, not_matching
 from kickstand.operators.spans import Fold, merge_spans
 from kickstand.rules import DEFAULT_RULES, SessionRules
 from kickstand.runtime import materialize
 from kickstand.schema import EVENT_COLUMNS, SEQUENCE_KEYS
 from kickstand.sources.datasets import Dataset
-from kickstand.storage.merge import merge_rows
-from kickstand.storage.tables import EVENTS, SESSIONS, UNHASHED_EVENTS
-from kickstand.storage.warehouse import Table, Transaction, Warehouse
+from kickstand.storage.merge import merge_rows, read_touched
+from kickstand.storage.table import Table
+from kickstand.storage.tables import EVENTS, EVENTS_BY_USER, SESSIONS, daily_table
+from kickstand.storage.warehouse import Transaction, Warehouse
 
 SESSION_KEY = (*SEQUENCE_KEYS, "sess_count")
 
-SESSION_REPORT = SESSIONS.named("session_report").with_columns("distinct_events bigint")
-EVENT_SESSIONS = UNHASHED_EVENTS.named("event_sessions").with_columns(
+SESSION_REPORT = daily_table(
+    "session_report", SESSIONS.declaration, "session_date", "session_start"
+).with_columns("distinct_events bigint")
+EVENT_SESSIONS = EVENTS_BY_USER.named("event_sessions").with_columns(
     "minute_diff_between_events int, running_ride_count bigint, sess_count bigint, "
     "succesful_booking string"
 )
@@ -72,7 +75,8 @@ def refresh_sessions(
         _rebuild_if_stale(tx, SESSIONS, events, rules)
         delta = summarize_sessions(insert_new_rows(tx, events, records), rules)
         delta = materialize(delta, "delta-sessions")
-        old = matching(tx.read(SESSIONS), delta, SEQUENCE_KEYS).select(*SESSIONS.columns)
+        stored = read_touched(tx, SESSIONS, delta, session_date=None)
+        old = matching(stored, delta, SEQUENCE_KEYS).select(*SESSIONS.columns)
         new = merge_spans(old.unionByName(delta), SEQUENCE_KEYS, rules.gap_us, SUMMARY_MERGES)
         compared = join_on(
             old.select(*SESSION_KEY, F.struct(*values).alias("old")),
@@ -103,14 +107,16 @@ def refresh_event_sessions(
     """Add a delta to the per-event session table, labelling again only what it can change.
 
     That is, in each touched sequence, every session from a gap before the first new event on. Only
-    the days of those sessions are rewritten, and the past of a busy sequence is not sorted anew.
+    the buckets of those users are read, and only the days of those sessions are rewritten in them.
+    The past of a busy sequence is not sorted anew.
     """
     with warehouse.transaction() as tx:
         valid = set_aside_invalid(tx, EVENT_SESSIONS, records).select(*EVENT_COLUMNS)
-        delta = materialize(unstored_rows(tx, EVENT_SESSIONS, valid), "delta")
+        delta = materialize(with_keys(unstored_rows(tx, EVENT_SESSIONS, valid)), "delta")
         if delta.isEmpty():
             return
-        sessions = _touched_sessions(tx.read(EVENT_SESSIONS), delta, rules)
+        history = read_touched(tx, EVENT_SESSIONS, delta, event_date=None)
+        sessions = _touched_sessions(history, delta, rules)
         unsettled = sessions.where("NOT is_settled")
         settled = (
             sessions.where("is_settled")
@@ -122,30 +128,33 @@ def refresh_event_sessions(
             )
         )
 
-        session_days = F.explode(F.sequence(date_of("session_start"), date_of("session_end")))
-        changed_days = unsettled.select(session_days).union(delta.select(date_of("created_at")))
-        days = [day for (day,) in changed_days.distinct().collect()]
+        spans = unsettled.select("user_key", "session_start", "session_end").union(
+            delta.select("user_key", "created_at", "created_at")
+        )
+        changed = tx.definition(EVENT_SESSIONS).partitions_of(
+            spans.withColumnRenamed("user_key", "anonymous_id"),
+            event_date=F.explode(days_between("session_start", "session_end")),
+        )
 
-        stored = with_keys(tx.read(EVENT_SESSIONS, days))
+        stored = with_keys(history.where(changed))
         in_play = matching(stored, unsettled, SESSION_KEY).select(*EVENT_COLUMNS)
-        in_play = materialize(in_play, "unsettled-events").unionByName(delta)
+        in_play = materialize(in_play, "unsettled-events").union(delta.select(*EVENT_COLUMNS))
         kept = not_matching(stored, unsettled, SESSION_KEY).select(*EVENT_SESSIONS.columns)
         relabelled = continue_labels(in_play, materialize(settled, "settled"), rules)
-        tx.overwrite(EVENT_SESSIONS, kept.unionByName(relabelled), days)
+        tx.overwrite(EVENT_SESSIONS, kept.unionByName(relabelled), changed)
 
 
 def _touched_sessions(labelled: DataFrame, delta: DataFrame, rules: SessionRules) -> DataFrame:
     """The stored sessions of the delta's sequences. One ``is_settled`` if it is out of reach."""
+    touched = delta.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("first_new"))
     sessions = (
-        with_keys(labelled)
-        .groupBy(*SESSION_KEY)
+        look_up(with_keys(labelled), materialize(touched, "touched"), SEQUENCE_KEYS, "inner")
+        .groupBy(*SESSION_KEY, "first_new")
         .agg(
             F.min("created_at").alias("session_start"),
             F.max("created_at").alias("session_end"),
             F.max("running_ride_count").alias("running_ride_count"),
         )
+        .withColumn("is_settled", micros_between("session_end", "first_new") >= rules.gap_us)
     )
-    touched = with_keys(delta).groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("first_new"))
-    is_settled = micros_between("session_end", "first_new") >= rules.gap_us
-    joined = join_on(sessions, touched, SEQUENCE_KEYS, "inner").withColumn("is_settled", is_settled)
-    return materialize(joined, "touched-sessions")
+    return materialize(sessions, "touched-sessions")

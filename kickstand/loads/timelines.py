@@ -16,7 +16,9 @@ from kickstand.schema import (
     SEQUENCE_KEYS,
     SEQUENCE_SCHEMA,
 )
-from kickstand.storage.tables import bucketed_table
+from kickstand.storage.merge import read_touched
+from kickstand.storage.table import Table
+from kickstand.storage.tables import by_user
 from kickstand.storage.warehouse import Warehouse
 
 TIMELINES = "user_timelines"
@@ -33,9 +35,9 @@ def store_timelines(warehouse: Warehouse, events: DataFrame, buckets: int | None
     """
     buckets = buckets or max(_MIN_BUCKETS, events.count() // _ROWS_PER_BUCKET)
     schema = f"{SEQUENCE_SCHEMA}, {EVENT_SCHEMA}"
-    table = bucketed_table(TIMELINES, schema, buckets, sort_by=(*SEQUENCE_KEYS, "created_at"))
+    table = Table(TIMELINES, schema, sort_by=(*SEQUENCE_KEYS, "created_at"))
     with warehouse.transaction() as tx:
-        tx.append(table, with_keys(events))
+        tx.append(by_user(table, buckets=buckets), with_keys(events))
 
 
 def fetch_timelines(warehouse: Warehouse, users: DataFrame) -> DataFrame:
@@ -52,8 +54,7 @@ def fetch_timelines_by_id(warehouse: Warehouse, anonymous_ids: Sequence[str]) ->
 
 
 def _buckets_of(warehouse: Warehouse, users: DataFrame) -> DataFrame:
-    snapshot = warehouse.snapshot()
-    return snapshot.read(TIMELINES, snapshot.partitions_for(TIMELINES, users))
+    return read_touched(warehouse.snapshot(), TIMELINES, users)
 
 
 def _numbered(events: DataFrame) -> DataFrame:

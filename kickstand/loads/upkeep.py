@@ -10,12 +10,15 @@ from kickstand.analytics.sequences import with_keys
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.functions.uuids import SERIAL_BITS, time_uuid
 from kickstand.operators.joins import matching, not_matching
-from kickstand.storage.tables import EVENTS, UNHASHED_EVENTS
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.runtime import materialize, scratch_scope
+from kickstand.schema import EVENT_SCHEMA
+from kickstand.storage.table import Table
+from kickstand.storage.tables import EVENTS
+from kickstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-KEYED_EVENTS = Table("keyed_events", f"event_uuid string, {UNHASHED_EVENTS.schema}")
+KEYED_EVENTS = Table("keyed_events", f"event_uuid string, {EVENT_SCHEMA}")
 
 
 def fill_missing_hashes(warehouse: Warehouse, table: Table = EVENTS) -> None:
@@ -24,8 +27,8 @@ def fill_missing_hashes(warehouse: Warehouse, table: Table = EVENTS) -> None:
         tx.add_column(table, "col_hash", "string")
         unhashed = tx.read(table).where(F.col("col_hash").isNull())
         if not unhashed.isEmpty():
-            days = tx.partitions_for(table, unhashed)
-            tx.overwrite(table, with_row_hash(tx.read(table, days)), days, gathered=True)
+            days = tx.definition(table).partitions_of(unhashed)
+            tx.overwrite(table, with_row_hash(tx.read(table).where(days)), days, gathered=True)
 
 
 def store_with_uuids(warehouse: Warehouse, events: DataFrame, table: Table = KEYED_EVENTS) -> None:
@@ -54,13 +57,12 @@ def erase_events(warehouse: Warehouse, users: DataFrame, table: Table = EVENTS)
 
     The replaced files are no longer part of the table; see ``Warehouse.unused_folders``.
     """
-    with warehouse.transaction() as tx:
-        partition = tx.definition(table).partition_column
-        doomed = matching(with_keys(tx.read(table)), users, ("user_key",))
-        per_partition = dict(doomed.groupBy(partition or F.lit("")).count().collect())
-        if per_partition:
-            stored = with_keys(tx.read(table, per_partition))
-            tx.overwrite(table, not_matching(stored, users, ("user_key",)), per_partition)
-    erased = sum(per_partition.values())
+    with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
+        stored = with_keys(tx.read(table))
+        doomed = materialize(matching(stored, users, ("user_key",)), "erased")
+        if erased := doomed.count():
+            partitions = tx.definition(table).partitions_of(doomed)
+            survivors = not_matching(stored.where(partitions), users, ("user_key",))
+            tx.overwrite(table, survivors, partitions)
     logger.info("%d rows erased from %s", erased, table.name)
     return erased

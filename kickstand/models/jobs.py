@@ -16,7 +16,8 @@ from kickstand.functions.times import time_literal
 from kickstand.models import propensity, ride_duration, segments
 from kickstand.runtime import materialize
 from kickstand.schema import SEQUENCE_KEYS
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

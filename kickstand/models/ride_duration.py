@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kickstand.analytics.rides import pair_rides
 from kickstand.functions.times import SECOND_US, time_of_week
 from kickstand.operators.joins import look_up
-from kickstand.storage.warehouse import Snapshot, Table, Warehouse
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import Snapshot, Warehouse
 
 EFFECTS = {
     factor: Table(f"ride_duration_by_{factor}", f"{factor} string, {factor}_effect double")

@@ -1,7 +1,6 @@
 """Answering a user's own SQL queries over named tables."""
 
 import logging
-import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,11 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.functions.row_hash import register_row_hash
+from kickstand.plans.statements import only_reads
 
 logger = logging.getLogger(__name__)
 
-_LOOKS_ONLY = re.compile(r"(SHOW|DESC|DESCRIBE|EXPLAIN)\b", re.IGNORECASE)
-
 
 class StatementError(Exception):
     """A statement could not be answered. The console can take the next one."""
@@ -32,10 +30,10 @@ class SqlConsole:
         """The rows of one query, under its own column names. No statement can change anything."""
         for name, rows in self._tables.items():
             rows.createOrReplaceTempView(name)
-        text = statement.strip().removesuffix(";")
         with _reporting(statement):
-            # Only a query parses inside parentheses.
-            return self._spark.sql(text if _LOOKS_ONLY.match(text) else f"({text}\n)")
+            if not only_reads(self._spark, statement):
+                raise PermissionError("the console answers queries, and changes nothing")
+            return self._spark.sql(statement)
 
     def show(self, statement: str, max_rows: int = 50) -> None:
         """Print the first rows of a query as a table."""
@@ -48,6 +46,6 @@ class SqlConsole:
 def _reporting(statement: str) -> Iterator[None]:
     try:
         yield
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, PermissionError) as error:
         logger.error("cannot answer %r: %s", statement, error)
         raise StatementError(str(error)) from error

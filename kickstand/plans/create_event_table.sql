@@ -1,12 +1,12 @@
--- The columns of the event table. Parquet enforces neither lengths nor NOT NULL, so loads do.
-CREATE OR REPLACE TEMPORARY VIEW event_columns (
-    anonymous_id STRING,
-    business_zoned STRING,
-    context_app_version STRING,
-    context_device_id STRING,
-    context_os_name STRING,
-    event_name STRING,
-    received_at TIMESTAMP_NTZ,
-    created_at TIMESTAMP_NTZ,
+-- The limits and NOT NULL are stored with the table, and every write is held to them.
+CREATE TABLE IF NOT EXISTS mobile_events (
+    anonymous_id VARCHAR(36),
+    business_zoned VARCHAR(7),
+    context_app_version VARCHAR(6),
+    context_device_id VARCHAR(36),
+    context_os_name VARCHAR(7),
+    event_name VARCHAR(51),
+    received_at TIMESTAMP_NTZ NOT NULL,
+    created_at TIMESTAMP_NTZ NOT NULL,
     col_hash STRING
-) USING parquet;
+);

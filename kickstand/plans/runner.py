@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kickstand.plans.steps import STEP_KINDS, build
 from kickstand.runtime import scratch_scope, small_table
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from string import Template
 
@@ -11,9 +11,11 @@ from kickstand.loads.delta import load_new_events, load_new_rows, upsert_latest
 from kickstand.loads.ingest import extract, load_deliveries, load_valid_records
 from kickstand.loads.session_tables import refresh_sessions
 from kickstand.plans.reports import REPORTS
+from kickstand.plans.statements import as_block, created_table
 from kickstand.rules import SessionRules
 from kickstand.schema import EVENT_COLUMNS, EVENT_DECLARATION, EVENT_IDENTITY
 from kickstand.sources.datasets import (
+    CsvFiles,
     Dataset,
     LineTable,
     ParquetFiles,
@@ -22,17 +24,18 @@ from kickstand.sources.datasets import (
     TextFiles,
 )
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
-from kickstand.sources.records import stored_schema
 from kickstand.sources.text_formats import Delimited, FixedWidth
 from kickstand.sources.typed_rows import TypedRows
+from kickstand.storage.table import Table
 from kickstand.storage.tables import EVENTS
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.warehouse import Transaction, Warehouse
 
 STANDARD_PLAN = Path(__file__).with_name("event_load.json")
 SHIPPED_PLANS = {"feeds": STANDARD_PLAN, "csv": STANDARD_PLAN.with_name("csv_load.json")}
 
 SOURCE_KINDS = {
     "text_files": TextFiles,
+    "csv_files": CsvFiles,
     "line_table": LineTable,
     "response_files": ResponseFiles,
     "response_table": ResponseTable,
@@ -70,6 +73,7 @@ class DatasetStep:
     csv_copy_dir: str | None = None
     mode: str = "whole_deliveries"
     retry_refused: bool = False
+    load_changed: bool = False
     identity: Sequence[str] = EVENT_IDENTITY
     description: str = ""
 
@@ -85,15 +89,16 @@ class DatasetStep:
         columns = self.dataset.format.columns
         if columns == EVENT_DECLARATION:
             return EVENTS.named(self.target)
-        return Table(self.target, stored_schema(columns))
+        return Table(self.target, columns)
 
     def run(self, warehouse: Warehouse) -> None:
         spark, dataset, table = warehouse.spark, self.dataset, self.table
+        repeats = {"retry_refused": self.retry_refused, "load_changed": self.load_changed}
         match self.mode:
             case "whole_deliveries":
-                load_deliveries(warehouse, dataset, table, retry_refused=self.retry_refused)
+                load_deliveries(warehouse, dataset, table, **repeats)
             case "valid_records":
-                load_valid_records(warehouse, dataset, table, retry_refused=self.retry_refused)
+                load_valid_records(warehouse, dataset, table, **repeats)
             case "new_rows":
                 load_new_rows(warehouse, extract(spark, dataset), table)
             case "new_rows_and_sessions":
@@ -110,9 +115,10 @@ class DatasetStep:
 class ScriptStep:
     """Run a file of Spark SQL statements, which see the warehouse's tables and ``row_hash``.
 
-    A script changes the target table by defining a temporary view, named in ``view``. The table is
-    created with the view's columns if it is missing. ``mode`` says what becomes of the view's rows:
-    nothing ('create'), or they are appended, or replace the table, or the partitions they fall in.
+    In ``mode`` 'create', the script is the target's CREATE TABLE statement, whose limits and NOT NULL
+    then bind every write. Otherwise a script changes the target by defining a temporary view, named
+    in ``view``, whose rows are appended, or replace the table, or the partitions they fall in. A
+    missing table is created with the view's columns. ``partition_by`` is as for ``Table``.
     """
 
     name: str
@@ -120,34 +126,44 @@ class ScriptStep:
     target: str | None = None
     view: str | None = None
     mode: str = "append"
-    partition: str | None = None
-    partition_sql: str | None = None
+    partition_by: Mapping[str, str] = field(default_factory=dict)
     description: str = ""
 
     def __post_init__(self) -> None:
         if self.mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {self.mode!r}")
-        if (self.target is None) != (self.view is None):
+        if self.mode != "create" and (self.target is None) != (self.view is None):
             raise ValueError("target and view must be given together")
 
     def run(self, warehouse: Warehouse) -> None:
-        spark, statements = warehouse.spark, Path(self.script).read_text(encoding="utf-8")
-        register_row_hash(spark)
+        script = Path(self.script).read_text(encoding="utf-8")
         with warehouse.transaction() as tx:
-            for name in tx.tables:
-                tx.read(name).createOrReplaceTempView(name)
-            spark.sql(f"BEGIN\n{statements}\nEND")
-            if self.target is None:
-                return
-
-            rows = spark.table(self.view)
-            table = tx.create(Table.like(self.target, rows, self.partition, self.partition_sql))
-            if self.mode == "append":
-                tx.append(table, rows)
-            elif self.mode == "overwrite":
-                tx.overwrite(table, rows)
-            elif self.mode == "overwrite_partitions" and not rows.isEmpty():
-                tx.overwrite(table, rows, tx.partitions_for(table, rows))
+            if self.mode == "create":
+                self._create(tx, script)
+            else:
+                self._execute(tx, script)
+
+    def _create(self, tx: Transaction, statement: str) -> None:
+        name, declaration = created_table(tx.spark, statement)
+        if name != self.target:
+            raise ValueError(f"the script creates {name}, not the target {self.target}")
+        tx.create(Table(name, declaration, self.partition_by))
+
+    def _execute(self, tx: Transaction, script: str) -> None:
+        register_row_hash(tx.spark)
+        tx.register()
+        tx.spark.sql(as_block(tx.spark, script))
+        if self.target is None:
+            return
+
+        rows = tx.spark.table(self.view)
+        table = tx.create(Table.like(self.target, rows, partition_by=self.partition_by))
+        if self.mode == "append":
+            tx.append(table, rows)
+        elif self.mode == "overwrite":
+            tx.overwrite(table, rows)
+        elif not rows.isEmpty():
+            tx.overwrite(table, rows, table.partitions_of(rows))
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,8 @@ from kickstand.schema import EVENT_COLUMNS, EVENT_DECLARATION
 from kickstand.sources.lines import is_empty_body
 from kickstand.sources.records import declared_names, is_valid
 from kickstand.sources.text_formats import Delimited
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -88,11 +88,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, Parquet lets later steps read single columns and tells Spark the true size
-    of the rows, by which it decides whether to broadcast them.
+    of the rows, by which it decides whether to broadcast them. The folder is removed when the
+    ``scratch_scope`` ends in which it was made, or else when the application does.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    _made_in_scope.get([]).append(folder)
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(folder)
+    else:
+        files, path = hadoop_path(rows.sparkSession, folder)
+        files.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -108,8 +113,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for files, path in (hadoop_path(spark, folder) for folder in made):
+            files.delete(path, True)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The file system on which Spark finds a location, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(path)
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kickstand.runtime import spread
+from kickstand.runtime import hadoop_path, spread
 from kickstand.schema import EVENT_SCHEMA
 from kickstand.sources.inputs import LINES_SCHEMA, RESPONSES_SCHEMA
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
@@ -28,6 +28,11 @@ BodyFormat = LineFormat | JsonRecords | JsonDocuments
 FILES = "files"
 
 
+def _place(spark: SparkSession, path: str) -> str:
+    """One spelling for a path, whether it is relative, has a scheme, dots or a final slash."""
+    return hadoop_path(spark, path)[1].toString().rstrip("/")
+
+
 @dataclass(frozen=True)
 class TextFiles:
     """A text file, or a folder of them. Large files are read by many tasks."""
@@ -40,6 +45,18 @@ class TextFiles:
         return from_source(data_format.parse_lines(number_lines(blocks)), FILES)
 
 
+@dataclass(frozen=True)
+class CsvFiles:
+    """Delimited files whose quoted fields may hold line breaks. One task reads a whole file."""
+
+    path: str
+    encoding: str = "UTF-8"
+
+    def read(self, spark: SparkSession, data_format: Delimited) -> DataFrame:
+        records = data_format.read_multiline(spark, self.path, self.encoding)
+        return from_source(data_format.parse_lines(number_lines(records)), FILES)
+
+
 @dataclass(frozen=True)
 class LineTable:
     """Text files that were landed as a Parquet table of ``file_id``, ``line_no`` and ``line``."""
@@ -49,7 +66,7 @@ class LineTable:
     def read(self, spark: SparkSession, data_format: LineFormat) -> DataFrame:
         table = spark.read.schema(LINES_SCHEMA).parquet(self.path)
         lines = table.select(F.col("file_id").cast("string").alias("delivery"), "line_no", "line")
-        return from_source(data_format.parse_lines(spread(lines)), self.path)
+        return from_source(data_format.parse_lines(spread(lines)), _place(spark, self.path))
 
 
 @dataclass(frozen=True)
@@ -76,7 +93,8 @@ class ResponseTable:
         bodies = responses.where(F.col("dataset_name") == self.feed).select(
             F.col("response_id").cast("string").alias("delivery"), "body"
         )
-        return from_source(data_format.parse_bodies(spread(bodies)), f"{self.path}#{self.feed}")
+        source = f"{_place(spark, self.path)}#{self.feed}"
+        return from_source(data_format.parse_bodies(spread(bodies)), source)
 
 
 @dataclass(frozen=True)
@@ -89,7 +107,10 @@ class ParquetFiles:
     def read(self, spark: SparkSession, data_format: TypedRows) -> DataFrame:
         records = data_format.parse_rows(spark.read.schema(self.schema).parquet(self.path))
         by_file = data_format.delivery_column == FILE_PATH
-        return from_source(records, FILES if by_file else self.path)
+        return from_source(records, FILES if by_file else _place(spark, self.path))
+
+
+Source = TextFiles | CsvFiles | LineTable | ResponseFiles | ResponseTable | ParquetFiles
 
 
 @dataclass(frozen=True)
@@ -97,7 +118,7 @@ class Dataset:
     """Deliveries of one format. Loads leave a CSV copy in ``csv_copy_dir/name``, if asked to."""
 
     name: str
-    sources: Sequence[TextFiles | LineTable | ResponseFiles | ResponseTable | ParquetFiles]
+    sources: Sequence[Source]
     format: BodyFormat | TypedRows
     csv_copy_dir: str | None = None
 

@@ -7,13 +7,12 @@ empty text become null. Words such as 'NA' stay text.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from kickstand.functions.json_text import flatten, parse_json
+from kickstand.functions.json_text import flatten, is_too_deep, parse_json
 from kickstand.schema import EVENT_DECLARATION
 from kickstand.sources.lines import is_empty_body
 from kickstand.sources.records import checked_records, declared_names, without_columns
@@ -23,7 +22,8 @@ from kickstand.sources.records import checked_records, declared_names, without_c
 class JsonRecords:
     """An object with a list of records at ``record_path``, which share the ``envelope`` fields.
 
-    ``schema`` is that of the whole object, and paths into it are dotted.
+    ``schema`` is that of the whole object, and paths into it are dotted. The record path may pass
+    through lists, whose records then follow each other.
     """
 
     schema: str
@@ -34,7 +34,7 @@ class JsonRecords:
 
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
-        listed = reduce(lambda outer, key: outer[key].dataType, self.record_path.split("."), schema)
+        listed, records = _listed_records(F.col("body"), F.col("document"), schema, self.record_path)
         shared = {path.replace(".", "_"): f"document.{path}" for path in self.envelope}
         in_envelope = {name: F.col("envelope")[name] for name in shared}
         values = _declared_values(listed.elementType, in_envelope, self.drop_columns, self.columns)
@@ -45,7 +45,7 @@ class JsonRecords:
         ).withColumns(
             {
                 "envelope": F.struct(*(F.col(path).alias(name) for name, path in shared.items())),
-                "records": F.col(f"document.{self.record_path}"),
+                "records": records,
             }
         )
         rows = _explode_records(envelopes, raw=F.struct("envelope", "record"))
@@ -69,6 +69,39 @@ class JsonDocuments:
         return checked_records(rows, values, self.columns)
 
 
+def _listed_records(
+    body: Column, document: Column, schema: StructType, path: str
+) -> tuple[ArrayType, Column]:
+    """The type of the list at a path, and all its records; null unless each such value is a list.
+
+    Of a key that is given twice the last counts, but Spark keeps an earlier value if the last has
+    another type. So the lists are also read as text, which any value fits.
+    """
+    keys = path.split(".")
+    listed, lists = _values_at(document, schema, keys)
+    as_text = _with_text_at(schema, keys)
+    _, texts = _values_at(F.from_json(body, as_text), as_text, keys)
+    return listed, F.when(F.forall(texts, lambda text: text.startswith("[")), F.flatten(lists))
+
+
+def _values_at(document: Column, kind: DataType, keys: Sequence[str]) -> tuple[DataType, Column]:
+    """The type at the end of a path, and all values there, through any lists on the way."""
+    values = F.array(document)
+    for key in keys:
+        while isinstance(kind, ArrayType):
+            values, kind = F.flatten(values), kind.elementType
+        values, kind = values.getField(key), kind[key].dataType
+    return kind, values
+
+
+def _with_text_at(kind: DataType, keys: Sequence[str]) -> DataType:
+    if not keys:
+        return StringType()
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_text_at(kind.elementType, keys))
+    return StructType().add(keys[0], _with_text_at(kind[keys[0]].dataType, keys[1:]))
+
+
 def _declared_values(
     record: StructType, more: Mapping[str, Column], drop_columns: Sequence[str], columns: str
 ) -> list[Column]:
@@ -87,7 +120,8 @@ def _declared_values(
 
 def _explode_records(bodies: DataFrame, raw: Column) -> DataFrame:
     """One row per element of ``records``, and one for a response that has none."""
-    problem = F.when(is_empty_body(), "empty_body").when(F.isnull("records"), "unusable_json")
+    unread = F.when(is_too_deep(F.col("body")), "too_deep").otherwise("unusable_json")
+    problem = F.when(is_empty_body(), "empty_body").when(F.isnull("records"), unread)
     return (
         bodies.withColumn("problem", problem)
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))

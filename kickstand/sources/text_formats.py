@@ -8,7 +8,7 @@ becomes null.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.functions.text import MISSING_TOKENS, all_of, split_delimited
@@ -40,6 +40,28 @@ class Delimited:
     def split(self, line: Column) -> Column:
         return split_delimited(line, self.separator, self.quote)
 
+    def read_multiline(self, spark: SparkSession, path: str, encoding: str) -> DataFrame:
+        """Let Spark's CSV reader find the records of files, and spell each as one ``line``."""
+        names = [f"field_{place}" for place in range(self._field_count)]
+        records = spark.read.csv(
+            path,
+            schema=", ".join(f"{name} string" for name in (*names, "_corrupt_record")),
+            sep=self.separator,
+            quote=self.quote,
+            escape=self.quote,
+            encoding=encoding,
+            multiLine=True,
+            recursiveFileLookup=True,
+        )
+        quote, doubled = F.lit(self.quote), F.lit(self.quote * 2)
+        fields = (F.replace(F.coalesce(name, F.lit("")), quote, doubled) for name in names)
+        line = F.concat_ws(self.separator, *(F.concat(quote, field, quote) for field in fields))
+        return records.select(
+            F.col("_metadata.file_path").alias("delivery"),
+            F.lit(0).alias("block"),
+            F.coalesce("_corrupt_record", line).alias("line"),
+        )
+
     def parse_lines(self, lines: DataFrame) -> DataFrame:
         if self.drop_columns:
             headers = lines.where(F.col("line_no") == self.header_lines).select("delivery", "line")

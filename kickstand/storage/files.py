@@ -4,15 +4,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from kickstand.runtime import hadoop_path
+
 
 class SharedFolder:
     """A folder on local disk, HDFS or an object store. Paths are given relative to it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        root_path = self._path_class(root)
-        self._files = root_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.root = self._files.makeQualified(root_path).toString()
+        self._files, root_path = hadoop_path(spark, root)
+        self.root = root_path.toString()
 
     def _path(self, name: str):
         return self._path_class(f"{self.root}/{name}")
@@ -27,22 +28,36 @@ class SharedFolder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._path(name))
+    def folders_below(self, folder: str, depth: int) -> list[str]:
+        """The folders so many levels below one; at depth 0, itself."""
+        if depth == 0:
+            return [folder]
+        inner = (self.folders_below(f"{folder}/{name}", depth - 1) for name in self.names_in(folder))
+        return [found for of_one in inner for found in of_one]
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Make a text appear whole under a new name, and say whether the name was still free.
+
+        The text lies in a folder, since a folder cannot be renamed over another as a file can. Of
+        two jobs that race for a name, the loser's ends up inside the winner's.
+        """
+        draft = f"draft-{uuid.uuid4().hex}"
+        beside = f"{name.rpartition('/')[0]}/{draft}"
+        stream = self._files.create(self._path(f"{beside}/content"), False)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            stream.write(text.encode())
         finally:
             stream.close()
+        if not self._files.rename(self._path(beside), self._path(name)):
+            raise OSError(f"cannot publish {self.root}/{name}")
+        return not self.exists(f"{name}/{draft}")
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear with all of its text. Raise if the name is taken."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._files.create(self._path(draft), False)
+    def published_text(self, name: str) -> str:
+        stream = self._files.open(self._path(f"{name}/content"))
         try:
-            stream.write(text.encode())
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-        self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or folder a new name. Raise if that is taken."""

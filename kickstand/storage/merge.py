@@ -1,13 +1,22 @@
 """Row-level changes to a stored table, rewriting only the partitions they fall in."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.joins import not_matching
 from kickstand.runtime import materialize
-from kickstand.storage.warehouse import Table, Transaction, Warehouse
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import Snapshot, Transaction, Warehouse
+
+
+def read_touched(
+    snapshot: Snapshot, table: Table | str, rows: DataFrame, **given: Column | None
+) -> DataFrame:
+    """The stored partitions in which some rows fall. See ``Table.partitions_of``."""
+    return snapshot.read(table).where(snapshot.definition(table).partitions_of(rows, **given))
 
 
 def merge_rows(
@@ -23,18 +32,19 @@ def merge_rows(
     A row that moves to another partition must also be named, in its old form, in ``deleted``.
     ``derive_key`` adds those key columns that the table does not store.
     """
-    if tx.is_empty(table):
+    table = tx.create(table)
+    if not tx.folders[table.name]:
         tx.append(table, rows)
         return
-    columns = tx.definition(table).columns
+    columns = table.columns
     changes = rows.select(*columns, F.lit(False).alias("_deleted"))
     if deleted is not None:
         changes = changes.union(deleted.select(*columns, F.lit(True)))
     changes = materialize(changes, "changes")
 
-    partitions = tx.partitions_for(table, changes)
-    if partitions != []:
-        stored = derive_key(tx.read(table, partitions))
+    if not changes.isEmpty():
+        partitions = table.partitions_of(changes)
+        stored = derive_key(tx.read(table).where(partitions))
         kept = not_matching(stored, derive_key(changes), key).select(*columns)
         tx.overwrite(table, kept.union(changes.where("NOT _deleted").select(*columns)), partitions)
 
@@ -45,12 +55,19 @@ def compact(warehouse: Warehouse, table: Table | str, max_writes: int = 1) -> li
     Late events add a small file to many old days with every load, which slows all later reads.
     """
     with warehouse.transaction() as tx:
-        table = tx.definition(table)
-        writes = tx.writes_per_partition(table)
-        scattered = sorted(partition for partition in writes if writes[partition] > max_writes)
-        if scattered:
-            # The rows stay the same, so what was derived from this revision stays valid.
-            marks = dict(tx.marks)
-            tx.overwrite(table, tx.read(table, scattered), scattered)
-            tx.marks = marks
+        return join_writes(tx, table, max_writes)
+
+
+def join_writes(tx: Transaction, table: Table | str, max_writes: int) -> list[str]:
+    """``compact`` as a part of a larger transaction."""
+    table, writes = tx.definition(table), defaultdict(list)
+    for folder in tx.folders.get(table.name, ()):
+        writes[folder.partition("/")[2]].append(folder)
+    scattered = sorted(partition for partition in writes if len(writes[partition]) > max_writes)
+    if folders := [folder for partition in scattered for folder in writes[partition]]:
+        # The rows stay the same, so what was derived from this revision stays valid.
+        marks = dict(tx.marks)
+        tx.append(table, tx.read(table, folders))
+        tx.retire(table, folders)
+        tx.marks = marks
     return scattered

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kickstand.runtime import scratch_folder
-from kickstand.storage.warehouse import Table, Warehouse
+from kickstand.storage.table import Table
+from kickstand.storage.warehouse import Warehouse
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -12,10 +13,10 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def warehouse_with(table: Table, rows: DataFrame) -> Warehouse:
-    """A scratch warehouse that holds one table."""
+    """A scratch warehouse that holds one table. It takes the rows as they are, under no rules."""
     warehouse = scratch_warehouse(rows.sparkSession)
     with warehouse.transaction() as tx:
-        tx.append(table, rows)
+        tx.append(table.without_rules(), rows)
     return warehouse
 
 

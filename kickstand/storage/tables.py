@@ -1,23 +1,25 @@
 """The tables that several jobs share."""
 
-from kickstand.schema import DOCUMENT_SCHEMA, EVENT_SCHEMA, SEQUENCE_SCHEMA
-from kickstand.storage.warehouse import Table
+from dataclasses import replace
 
+from kickstand.schema import DOCUMENT_SCHEMA, EVENT_DECLARATION, SEQUENCE_SCHEMA
+from kickstand.storage.table import BUCKETS, Table
 
-def daily_table(name: str, schema: str, date_column: str, time_column: str) -> Table:
+
+def daily_table(name: str, declaration: str, date_column: str, time_sql: str) -> Table:
     """A table with one partition per day. New days appear as their first rows are written."""
-    return Table(name, schema, f"{date_column} date", f"cast({time_column} AS date)")
+    return Table(name, declaration, {f"{date_column} date": time_sql})
 
 
-def bucketed_table(
-    name: str, schema: str, buckets: int = 16, sort_by: tuple[str, ...] = ()
-) -> Table:
-    """A table hashed by ``user_key`` into partitions, which should hold a few gigabytes each."""
-    bucket_sql = f"pmod(xxhash64(user_key), {buckets})"
-    return Table(name, schema, "user_bucket bigint", bucket_sql, sort_by)
+def by_user(table: Table, user_sql: str = "user_key", buckets: int | str = BUCKETS) -> Table:
+    """The table divided by user as well, so that a change to a few users rewrites little."""
+    bucket = {"user_bucket int": f"pmod(xxhash64({user_sql}), {buckets})"}
+    return replace(table, partition_by={**bucket, **table.partition_by})
 
 
-UNHASHED_EVENTS = daily_table("mobile_events", EVENT_SCHEMA, "event_date", "created_at")
+UNHASHED_EVENTS = daily_table("mobile_events", EVENT_DECLARATION, "event_date", "created_at")
+# The layout of event tables whose rows are changed in place.
+EVENTS_BY_USER = by_user(UNHASHED_EVENTS, "lower(anonymous_id)")
 EVENTS = UNHASHED_EVENTS.with_columns("col_hash string")
 
 # A table that has these columns tells from which delivery and line each row came.
@@ -25,13 +27,11 @@ ORIGIN_SCHEMA = "source string, delivery string, record_no bigint"
 TRACED_EVENTS = EVENTS.with_columns(ORIGIN_SCHEMA)
 STAGED_DOCUMENTS = Table("staged_documents", f"{ORIGIN_SCHEMA}, {DOCUMENT_SCHEMA}")
 
-SESSIONS = daily_table(
-    "sessions",
+_SESSION_SCHEMA = (
     f"{SEQUENCE_SCHEMA}, sess_count bigint, session_start timestamp_ntz, "
-    "session_end timestamp_ntz, events bigint, rides bigint, succesful_booking string",
-    "session_date",
-    "session_start",
+    "session_end timestamp_ntz, events bigint, rides bigint, succesful_booking string"
 )
+SESSIONS = by_user(daily_table("sessions", _SESSION_SCHEMA, "session_date", "session_start"))
 
 
 def deliveries_of(table: Table) -> Table:
@@ -39,7 +39,7 @@ def deliveries_of(table: Table) -> Table:
     return Table(
         f"{table.name}_deliveries",
         "source string, delivery string, status string, records bigint, "
-        "invalid_records bigint, reason string, first_invalid_record bigint",
+        "invalid_records bigint, reason string, first_invalid_record bigint, fingerprint string",
     )
 
 

@@ -18,9 +18,10 @@ from kickstand.rules import (
     SessionRules,
 )
 from kickstand.schema import SEQUENCE_KEYS, SEQUENCE_SCHEMA
-from kickstand.storage.merge import merge_rows
-from kickstand.storage.tables import bucketed_table, daily_table
-from kickstand.storage.warehouse import Table, Transaction
+from kickstand.storage.merge import join_writes, merge_rows
+from kickstand.storage.table import Table
+from kickstand.storage.tables import daily_table
+from kickstand.storage.warehouse import Transaction
 from kickstand.streaming.job import StreamJob
 
 ZONE_ACTIVITY = daily_table(
@@ -34,7 +35,17 @@ DEVICE_STATE_SCHEMA = (
     f"{SEQUENCE_SCHEMA}, events bigint, running_ride_count bigint, last_event string, "
     "last_at timestamp_ntz, on_ride boolean"
 )
-DEVICE_STATE = bucketed_table("device_state", DEVICE_STATE_SCHEMA)
+# Changed states are appended. Readers see each sequence's newest, which has counted most events.
+DEVICE_STATE = Table(
+    "device_state",
+    DEVICE_STATE_SCHEMA,
+    sort_by=SEQUENCE_KEYS,
+    shown_as="""
+        SELECT * EXCEPT (age) FROM (
+            SELECT *, row_number() OVER (PARTITION BY user_key, device_key ORDER BY events DESC) age
+            FROM {rows}
+        ) WHERE age = 1""",
+)
 
 
 def zone_activity_job(window: str = "15 minutes") -> StreamJob:
@@ -58,8 +69,12 @@ def zone_activity_job(window: str = "15 minutes") -> StreamJob:
     return StreamJob(ZONE_ACTIVITY.name, apply_batch, aggregate)
 
 
-def device_state_job(rules: SessionRules = DEFAULT_RULES, table: Table = DEVICE_STATE) -> StreamJob:
-    """Keep, per user and device, the counts, the latest event and whether a ride is under way."""
+def device_state_job(rules: SessionRules = DEFAULT_RULES, fold_every: int = 200) -> StreamJob:
+    """Keep, per user and device, the counts, the latest event and whether a ride is under way.
+
+    A batch reads nothing and writes just the states that it has changed. Once in ``fold_every``
+    batches, outdated states are dropped from the table's files.
+    """
 
     def aggregate(events: DataFrame) -> DataFrame:
         place = position(order_through("event_name"))
@@ -77,6 +92,7 @@ def device_state_job(rules: SessionRules = DEFAULT_RULES, table: Table = DEVICE_
         )
 
     def apply_batch(tx: Transaction, changed: DataFrame) -> None:
-        merge_rows(tx, table, SEQUENCE_KEYS, changed)
+        tx.append(DEVICE_STATE, changed)
+        join_writes(tx, DEVICE_STATE, max_writes=fold_every)
 
-    return StreamJob(table.name, apply_batch, aggregate)
+    return StreamJob(DEVICE_STATE.name, apply_batch, aggregate)

@@ -20,7 +20,7 @@ class StreamJob:
 
     name: str
     apply_batch: Callable[[Transaction, DataFrame], None]
-    # A streaming aggregate to run first. Its changed rows are then what a batch consists of.
+    # A query with a streaming aggregate to run first. A batch is then its new and changed rows.
     aggregate: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, stream: DataFrame, warehouse: Warehouse, **trigger) -> StreamingQuery:

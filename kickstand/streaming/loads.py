@@ -8,8 +8,9 @@ from kickstand.schema import EVENT_COLUMNS
 from kickstand.sources.datasets import FILES, LineFormat
 from kickstand.sources.lines import number_lines, read_text_blocks
 from kickstand.sources.records import from_source
+from kickstand.storage.table import Table
 from kickstand.storage.tables import EVENTS
-from kickstand.storage.warehouse import Table, Transaction
+from kickstand.storage.warehouse import Transaction
 from kickstand.streaming.job import StreamJob
 
 

@@ -9,8 +9,8 @@ from kickstand.loads.queries import hashed_history
 from kickstand.sources.feeds import EVENT_EXPORT
 from kickstand.sources.inputs import read_events, read_input
 from kickstand.storage.scratch import scratch_warehouse
+from kickstand.storage.table import Table
 from kickstand.storage.tables import EVENTS
-from kickstand.storage.warehouse import Table
 from kickstand.streaming import counters, loads, rides, sessions
 from kickstand.streaming.job import StreamJob
 from kickstand.streaming.replay import replay

@@ -1,4 +1,8 @@
-"""Live rides and abandoned app openings, from events that may come in any order."""
+"""Live rides and abandoned app openings, from events that may come in any order.
+
+All tables here are divided by day and user bucket. A batch opens only the parts that its own events
+can reach, so neither an old stream nor one very late event makes it read more.
+"""
 
 from datetime import timedelta
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from kickstand.analytics.rides import pair_rides
 from kickstand.analytics.sequences import named, with_keys
 from kickstand.functions.ordering import position
-from kickstand.functions.times import date_of, duration, time_cell
+from kickstand.functions.times import cell_start, date_of, days_between, duration
 from kickstand.operators.joins import join_on, look_up, matching
 from kickstand.rules import APP_OPENED, RIDE_MARKERS, RIDE_STARTED
 from kickstand.runtime import materialize
@@ -19,62 +23,90 @@ from kickstand.schema import (
     SEQUENCE_KEYS,
     SEQUENCE_SCHEMA,
 )
-from kickstand.storage.merge import merge_rows
-from kickstand.storage.tables import daily_table
-from kickstand.storage.warehouse import Table, Transaction
+from kickstand.storage.merge import merge_rows, read_touched
+from kickstand.storage.tables import by_user, daily_table
+from kickstand.storage.warehouse import Transaction
 from kickstand.streaming.job import StreamJob
 
-LIVE_RIDES = daily_table(
-    "live_rides",
+_RIDE_SCHEMA = (
     f"{SEQUENCE_SCHEMA}, business_zoned string, started_at timestamp_ntz, done_at timestamp_ntz, "
-    "duration_us bigint",
-    "done_date",
-    "done_at",
+    "duration_us bigint"
+)
+LIVE_RIDES = by_user(daily_table("live_rides", _RIDE_SCHEMA, "done_date", "done_at"))
+SEEN_RIDE_EVENTS = by_user(
+    daily_table("seen_ride_events", f"{SEQUENCE_SCHEMA}, {EVENT_SCHEMA}", "day", "created_at")
 )
-SEEN_RIDE_EVENTS = Table("seen_ride_events", EVENT_SCHEMA)
 
-ABANDONED_OPENINGS = daily_table(
-    "abandoned_openings",
-    f"{SEQUENCE_SCHEMA}, opened_at timestamp_ntz, zone string",
-    "opened_date",
-    "opened_at",
+_OPENING_SCHEMA = f"{SEQUENCE_SCHEMA}, opened_at timestamp_ntz, zone string"
+ABANDONED_OPENINGS = by_user(
+    daily_table("abandoned_openings", _OPENING_SCHEMA, "opened_date", "opened_at")
 )
 # The stretches of time in which an opening has a ride start soon enough after it.
-ANSWERED_TIMES = Table(
-    "answered_times",
-    f"{SEQUENCE_SCHEMA}, cell bigint, answered_from timestamp_ntz, answered_to timestamp_ntz",
+_ANSWER_SCHEMA = (
+    f"{SEQUENCE_SCHEMA}, cell timestamp_ntz, answered_from timestamp_ntz, answered_to timestamp_ntz"
 )
+ANSWERED_TIMES = by_user(daily_table("answered_times", _ANSWER_SCHEMA, "cell_date", "cell"))
+
+_SEQUENCE_DAY = (*SEQUENCE_KEYS, "day")
 
 
 def live_rides_job() -> StreamJob:
     """Keep ``LIVE_RIDES`` equal to a batch run, including rides that a late event breaks up.
 
-    Each touched sequence is paired again from its earliest new event on. Of its history before that
-    only the last start or end is needed, so a busy sequence is not sorted anew in every batch.
+    A new start or end can change the rides that end on its own day and on the sequence's next day
+    with ride events, and those begin no earlier than its previous such day. Spark's state store
+    keeps each sequence's list of these days, so that just those three are read, however far apart.
     """
 
-    def apply_batch(tx: Transaction, events: DataFrame) -> None:
-        new = with_keys(tx.append_and_read(SEEN_RIDE_EVENTS, events.where(named(*RIDE_MARKERS))))
-        touched = new.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("since"))
-        first_day = new.agg(date_of(F.min("created_at"))).first()[0]
+    def events_and_days(events: DataFrame) -> DataFrame:
+        markers = with_keys(events.where(named(*RIDE_MARKERS)))
+        days = F.sort_array(F.collect_set(date_of("created_at"))).alias("days")
+        calendars = markers.groupBy(*SEQUENCE_KEYS).agg(days)
+        return markers.unionByName(calendars, allowMissingColumns=True)
+
+    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
+        batch = materialize(batch, "ride-batch")
+        new = batch.where("days IS NULL").drop("days")
+        tx.append(SEEN_RIDE_EVENTS, new)
+        days = materialize(_days_in_play(new, batch.where("days IS NOT NULL")), "ride-days")
 
-        seen = look_up(with_keys(tx.read(SEEN_RIDE_EVENTS)), touched, SEQUENCE_KEYS, "inner")
-        # All older events of a sequence form one group. So do copies, which make no more rides.
+        seen = read_touched(tx, SEEN_RIDE_EVENTS, days, day=F.col("day"))
+        # A day's events that cannot change form one group. So do copies, which make no more rides.
         place = position(EVENT_ORDER)
         in_play = (
-            seen.groupBy(*SEQUENCE_KEYS, F.when(F.col("created_at") >= F.col("since"), place))
+            look_up(seen, days, _SEQUENCE_DAY, "inner")
+            .groupBy(*_SEQUENCE_DAY, F.when(F.col("created_at") >= F.col("since"), place))
             .agg(F.max(place).alias("last"))
             .select(*(f"last.{name}" for name in EVENT_COLUMNS))
         )
-        rides = pair_rides(materialize(in_play, "ride-events"))
 
-        recent = tx.read_days_from(LIVE_RIDES, first_day)
-        outdated = look_up(
-            recent, touched, SEQUENCE_KEYS, "left_semi", also=F.col("done_at") >= F.col("since")
-        )
-        merge_rows(tx, LIVE_RIDES, (*SEQUENCE_KEYS, "done_at"), rides, deleted=outdated)
+        def changeable(rides: DataFrame) -> DataFrame:
+            dated, is_recent = rides.withColumn("day", date_of("done_at")), "done_at >= since"
+            return look_up(dated, days, _SEQUENCE_DAY, "left_semi", also=F.expr(is_recent))
+
+        rides = changeable(pair_rides(materialize(in_play, "ride-events")))
+        stored = read_touched(tx, LIVE_RIDES, days.dropna(subset="since"), done_date=F.col("day"))
+        merge_rows(tx, LIVE_RIDES, (*SEQUENCE_KEYS, "done_at"), rides, deleted=changeable(stored))
+
+    return StreamJob(LIVE_RIDES.name, apply_batch, events_and_days)
 
-    return StreamJob(LIVE_RIDES.name, apply_batch)
+
+def _days_in_play(new: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Per sequence, each ``day`` to read, and ``since`` when its rides may change, if at all."""
+    touched = new.groupBy(*SEQUENCE_KEYS, date_of("created_at").alias("new_day")).agg(
+        F.min("created_at").alias("first_new")
+    )
+    neighbours = """stack(3,
+        get(days, place - 1), NULL, new_day, first_new, get(days, place + 1), first_new
+    ) AS (day, since)"""
+    return (
+        join_on(touched, calendars.select(*SEQUENCE_KEYS, "days"), SEQUENCE_KEYS, "inner")
+        .withColumn("place", F.expr("int(array_position(days, new_day)) - 1"))
+        .selectExpr(*SEQUENCE_KEYS, neighbours)
+        .where("day IS NOT NULL")
+        .groupBy(*_SEQUENCE_DAY)
+        .agg(F.min("since").alias("since"))
+    )
 
 
 def abandoned_openings_job(patience: timedelta = timedelta(minutes=15)) -> StreamJob:
@@ -88,39 +120,37 @@ def abandoned_openings_job(patience: timedelta = timedelta(minutes=15)) -> Strea
     opening, cell = (*SEQUENCE_KEYS, "opened_at"), (*SEQUENCE_KEYS, "cell")
 
     def apply_batch(tx: Transaction, events: DataFrame) -> None:
-        events = with_keys(events).withColumn("cell", time_cell("created_at", patience_us))
+        width = duration(patience_us)
+        events = with_keys(events).withColumn("cell", cell_start("created_at", patience_us))
         new_answers = tx.append_and_read(
             ANSWERED_TIMES,
             events.where(named(RIDE_STARTED))
             .groupBy(*cell)
             .agg(
-                (F.min("created_at") - duration(patience_us)).alias("answered_from"),
+                (F.min("created_at") - width).alias("answered_from"),
                 F.max("created_at").alias("answered_to"),
             )
-            .withColumn("cell", F.explode(F.array(F.col("cell") - 1, "cell"))),
+            .withColumn("cell", F.explode(F.array(F.col("cell") - width, "cell"))),
         )
         new_openings = events.where(named(APP_OPENED)).selectExpr(
             *cell, "created_at AS opened_at", "business_zoned AS zone"
         )
 
-        first_cell, first_day = (
-            events.where(named(APP_OPENED, RIDE_STARTED))
-            .agg(F.min("cell") - 1, date_of(F.min("created_at") - duration(patience_us)))
-            .first()
-        )
+        touched = new_answers.select(*cell).union(new_openings.select(*cell))
+        touched = materialize(touched.distinct(), "touched-cells")
+        days_of_cell = F.explode(days_between("cell", F.col("cell") + duration(patience_us - 1)))
         listed = (
-            tx.read_days_from(ABANDONED_OPENINGS, first_day)
-            .withColumn("cell", time_cell("opened_at", patience_us))
+            read_touched(tx, ABANDONED_OPENINGS, touched, opened_date=days_of_cell)
+            .withColumn("cell", cell_start("opened_at", patience_us))
             .select(*new_openings.columns)
         )
-        touched_cells = new_openings.select(*cell).union(new_answers.select(*cell))
-        in_question = matching(listed, touched_cells, cell)
+        in_question = matching(listed, touched, cell)
         candidates = (
             in_question.union(new_openings)
             .groupBy(*opening, "cell")
             .agg(F.min("zone").alias("zone"))
         )
-        answers = tx.read(ANSWERED_TIMES).where(F.col("cell") >= F.lit(first_cell))
+        answers = read_touched(tx, ANSWERED_TIMES, touched)
         is_answered = F.col("opened_at").between(F.col("answered_from"), F.col("answered_to"))
         abandoned = join_on(candidates, answers, cell, "left_anti", also=is_answered)
         merge_rows(tx, ABANDONED_OPENINGS, opening, abandoned, deleted=in_question)

@@ -6,23 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.analytics.sessions import SUMMARY_MERGES, summarize_sessions
-from kickstand.functions.times import date_of, duration, micros_between, time_literal
+from kickstand.functions.times import DAY_US, days_between, duration, micros_between, time_literal
 from kickstand.operators.joins import join_on
 from kickstand.operators.spans import merge_spans
 from kickstand.rules import DEFAULT_RULES, SessionRules
 from kickstand.runtime import materialize
 from kickstand.schema import EVENT_SCHEMA, SEQUENCE_KEYS, SEQUENCE_SCHEMA
-from kickstand.storage.merge import merge_rows
-from kickstand.storage.tables import daily_table
-from kickstand.storage.warehouse import Table, Transaction, Warehouse
+from kickstand.storage.merge import merge_rows, read_touched
+from kickstand.storage.table import Table
+from kickstand.storage.tables import by_user, daily_table
+from kickstand.storage.warehouse import Transaction, Warehouse
 from kickstand.streaming.job import StreamJob
 
 _SESSION_SCHEMA = (
     f"{SEQUENCE_SCHEMA}, session_start timestamp_ntz, session_end timestamp_ntz, events bigint, "
     "rides bigint, succesful_booking string"
 )
-LIVE_SESSIONS = daily_table("live_sessions", _SESSION_SCHEMA, "end_date", "session_end")
-CLOSED_SESSIONS = LIVE_SESSIONS.named("closed_sessions")
+# The few sessions that last over a day have no ``end_date``, so any other is found near its events.
+_END_IF_SHORT = "if(session_end <= session_start + INTERVAL 1 DAY, session_end, NULL)"
+LIVE_SESSIONS = by_user(daily_table("live_sessions", _SESSION_SCHEMA, "end_date", _END_IF_SHORT))
+CLOSED_SESSIONS = daily_table("closed_sessions", _SESSION_SCHEMA, "end_date", "session_end")
 OPEN_SESSIONS = Table("open_sessions", _SESSION_SCHEMA)
 LATE_EVENTS = Table("late_events", EVENT_SCHEMA)
 
@@ -39,18 +42,24 @@ def live_sessions_job(rules: SessionRules = DEFAULT_RULES) -> StreamJob:
     """Keep ``LIVE_SESSIONS`` equal to a batch run, however late events come.
 
     No event is kept. A batch's sessions are merged with the stored ones in their reach, which they
-    extend, join and replace.
+    extend, join and replace. Only the days around each of them are read, in its user's bucket.
     """
 
     def apply_batch(tx: Transaction, events: DataFrame) -> None:
         new = materialize(summarize_sessions(events, rules), "batch-sessions")
-        gap_before_first = F.min("session_start") - duration(rules.gap_us)
-        reach = new.groupBy(*SEQUENCE_KEYS).agg(gap_before_first.alias("reach"))
-        first_day = new.agg(date_of(gap_before_first)).first()[0]
-        recent = tx.read_days_from(LIVE_SESSIONS, first_day)
-        in_reach = join_on(
-            recent, reach, SEQUENCE_KEYS, "left_semi", also=F.col("session_end") > F.col("reach")
+        near = new.select(
+            *SEQUENCE_KEYS,
+            (F.col("session_start") - duration(rules.gap_us)).alias("after"),
+            (F.col("session_end") + duration(rules.gap_us)).alias("before"),
         )
+        end_dates = days_between("after", F.col("before") + duration(DAY_US))
+        or_none = F.array_append(end_dates, F.lit(None).cast("date"))
+        nearby = read_touched(tx, LIVE_SESSIONS, near, end_date=F.explode(or_none))
+        reach = near.groupBy(*SEQUENCE_KEYS).agg(
+            F.min("after").alias("after"), F.max("before").alias("before")
+        )
+        overlaps = F.expr("session_end > `after` AND session_start < `before`")
+        in_reach = join_on(nearby, reach, SEQUENCE_KEYS, "left_semi", also=overlaps)
         key = (*SEQUENCE_KEYS, "session_start")
         merge_rows(tx, LIVE_SESSIONS, key, _joined(in_reach, new, rules), deleted=in_reach)
 

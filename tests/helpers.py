@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter, namedtuple
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -81,3 +83,19 @@ def store(warehouse, table, events):
 
 def stored(warehouse, table):
     return bag(warehouse.read(table).select(*EVENT_COLUMNS))
+
+
+def files_of(rows):
+    return {Path(file.removeprefix("file:")) for file in rows.inputFiles()}
+
+
+@contextmanager
+def unreadable(files):
+    """Garbles a test's own files for a while, so that any job fails that opens one."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents, "this proves nothing without a file"
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

@@ -75,6 +75,16 @@ def test_nested_json_is_flattened_and_matched_by_name(spark, tmp_path):
     assert valid_values(spark, files, records) == bag(SCOOTERS)
 
 
+def test_a_record_path_may_pass_through_lists(spark, tmp_path):
+    docks = [{"scooters": [{"id": 1}, {"id": 2}]}, {"scooters": []}, {"scooters": [{"id": 3}]}]
+    (tmp_path / "whole.json").write_text(json.dumps({"city": "Dörvik", "docks": docks}))
+    (tmp_path / "patchy.json").write_text(json.dumps({"city": "Arvelin", "docks": [*docks, {}]}))
+    schema = "city string, docks array<struct<scooters: array<struct<id: int>>>>"
+    records = JsonRecords(schema, "docks.scooters", ["city"], columns="id int, city string")
+    found = valid_values(spark, ResponseFiles(str(tmp_path)), records)
+    assert found == bag((number, "Dörvik") for number in (1, 2, 3))
+
+
 def test_typed_rows_are_converted_by_position(spark, tmp_path):
     schema, folder = "`a.b` bigint, c string, d double, e date", str(tmp_path / "export")
     rows = [(1, "Dörvik", 499.9, date(2024, 2, 29)), (2, "", None, None), (2**40, "", None, None)]

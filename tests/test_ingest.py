@@ -9,17 +9,18 @@ import pytest
 
 from kickstand.loads import queries
 from kickstand.loads.ingest import LoadReport, LoadStopped, load_deliveries, load_valid_records
+from kickstand.runtime import small_table
 from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from kickstand.sources import feeds
-from kickstand.sources.datasets import Dataset, ParquetFiles, ResponseFiles, TextFiles
+from kickstand.sources.datasets import CsvFiles, Dataset, ParquetFiles, ResponseFiles, TextFiles
 from kickstand.sources.lines import number_lines, read_text_blocks
 from kickstand.sources.text_formats import Delimited
 from kickstand.sources.typed_rows import TypedRows
-from kickstand.storage.csv_export import read_export
+from kickstand.storage.csv_export import export_csv, read_export
 from kickstand.storage.tables import EVENTS, TRACED_EVENTS, deliveries_of, quarantine_of
 from kickstand.storage.warehouse import Warehouse
 from tests import brute_force
-from tests.helpers import at, bag, event, events_frame
+from tests.helpers import at, bag, event, events_frame, stored
 
 HEADER = ";".join(EVENT_COLUMNS)
 
@@ -115,20 +116,72 @@ def test_a_later_run_loads_only_the_files_that_are_new(warehouse, tmp_path):
     assert bag(quarantined) == bag([(3, "field_count", "cut;off")])
 
 
-def test_a_file_is_known_by_its_own_path_and_can_be_retried_once_mended(warehouse, tmp_path):
+def test_a_file_is_known_by_its_own_path_and_is_loaded_once_mended(warehouse, tmp_path):
     day = tmp_path / "landing" / "monday"
     day.mkdir(parents=True)
     (day / "good.csv").write_text(f"{HEADER}\n{line_of(event(0))}\n")
     (day / "bad.csv").write_text(f"{HEADER}\ncut;off\n")
     load_deliveries(warehouse, Dataset("day", [TextFiles(str(day))], feeds.EVENT_CSV))
 
-    (day / "bad.csv").write_text(f"{HEADER}\n{line_of(event(1))}\n")
     everything = Dataset("all", [TextFiles(f"{day.parent}/")], feeds.EVENT_CSV)
     assert load_deliveries(warehouse, everything) == LoadReport()
-    assert load_deliveries(warehouse, everything, retry_refused=True) == LoadReport(1, 1, 0)
+    assert load_deliveries(warehouse, everything, retry_refused=True) == LoadReport(0, 0, 1)
+    (day / "bad.csv").write_text(f"{HEADER}\n{line_of(event(1))}\n")
+    assert load_deliveries(warehouse, everything) == LoadReport(1, 1, 0)
     assert bag(warehouse.read(EVENTS).select(*EVENT_COLUMNS)) == bag([event(0), event(1)])
 
 
+@pytest.mark.parametrize("feed", [feeds.csv_files, feeds.track_batches, feeds.parquet_exports])
+def test_another_spelling_of_a_path_adds_nothing(warehouse, odd_dir, feed):
+    assert load_deliveries(warehouse, feed(odd_dir)).rows_added
+    for spelling in (f"{odd_dir}/", f"file://{odd_dir}/x/.."):
+        assert load_deliveries(warehouse, feed(spelling)) == LoadReport()
+
+
+@pytest.mark.parametrize("load", [load_deliveries, load_valid_records])
+def test_new_content_at_a_loaded_path_is_refused_unless_it_is_expected(warehouse, tmp_path, load):
+    file = tmp_path / "today.csv"
+    dataset = Dataset("csv", [TextFiles(str(file))], feeds.EVENT_CSV)
+    file.write_text(f"{HEADER}\n{line_of(event(0))}\n")
+    load(warehouse, dataset)
+
+    file.write_text(f"{HEADER}\n{line_of(event(1))}\n")
+    assert load(warehouse, dataset) == LoadReport(0, 0, 1)
+    verdicts = warehouse.read(deliveries_of(EVENTS)).select("status", "reason")
+    assert bag(verdicts) == bag([("loaded", None), ("refused", "changed_after_load")])
+    assert load(warehouse, dataset) == LoadReport()
+    for report in (LoadReport(1, 1, 0), LoadReport()):
+        assert load(warehouse, dataset, retry_refused=True, load_changed=True) == report
+    assert stored(warehouse, EVENTS) == bag([event(0), event(1)])
+
+
+def test_an_export_with_line_breaks_loads_back(spark, warehouse, tmp_path):
+    rows = [event(0, 'two\nlines, "quoted"'), event(0.25, " a\r\nb\\"), event(1, "NA", zone=None)]
+    folder = export_csv(events_frame(spark, rows), str(tmp_path), "events")
+    (tmp_path / "cut.csv").write_text('header\n"cut\noff",here\n')
+    sources = [CsvFiles(folder), CsvFiles(str(tmp_path / "cut.csv"))]
+    load_valid_records(warehouse, Dataset("export", sources, Delimited(missing_tokens=[""])))
+    assert stored(warehouse, EVENTS) == bag(rows)
+    quarantined = warehouse.read(quarantine_of(EVENTS)).select("record_no", "reason")
+    assert bag(quarantined) == bag([(2, "field_count")])
+
+
+def test_unusable_responses_get_their_true_reason(spark):
+    batch = '"batch": [{"created_at": "2024-04-01 10:00:00", "received_at": "2024-04-01 10:00:01"}]'
+    reasons = {
+        f'{batch}, "batch": "no"': "unusable_json",
+        f'{batch}, "batch": {{}}': "unusable_json",
+        f'{batch}, "batch": null': "unusable_json",
+        f'"batch": "no", {batch}': None,
+        f'{batch}, "deep": {"[" * 998}{"]" * 998}': None,
+        f'{batch}, "deep": {"[" * 999}{"]" * 999}': "too_deep",
+        f'{batch}, "deep": {"[" * 1100}{"]" * 1100}': "too_deep",
+        f'"text": "{"[" * 1100}"': "unusable_json",
+    }
+    bodies = small_table(spark, [(keys, f"{{{keys}}}") for keys in reasons], "delivery string, body string")
+    assert dict(feeds.TRACK_BATCH.parse_bodies(bodies).select("delivery", "problem").collect()) == reasons
+
+
 def test_columns_are_dropped_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "first.csv").write_text(f"note;{HEADER}\nx;{line_of(event(0))}\n")
     (tmp_path / "last.csv").write_text(f"{HEADER};note\n{line_of(event(1))};x\n")

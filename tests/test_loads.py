@@ -12,6 +12,7 @@ from kickstand.rules import RIDE_DONE
 from kickstand.runtime import small_table
 from kickstand.schema import EVENT_COLUMNS
 from kickstand.sources import feeds
+from kickstand.storage.table import BUCKETS_SETTING
 from kickstand.storage.tables import EVENTS, SESSIONS, UNHASHED_EVENTS, quarantine_of
 from tests import brute_force
 from tests.helpers import (
@@ -20,10 +21,12 @@ from tests.helpers import (
     bag,
     event,
     events_frame,
+    files_of,
     input_rows,
     records_frame,
     store,
     stored,
+    unreadable,
 )
 
 
@@ -38,7 +41,7 @@ def leaves_alone(warehouse, *tables):
 
 def days_written(warehouse, before, table):
     written = warehouse.snapshot().read_written_since(before, table)
-    return {row[0].day for row in written.select(table.partition_column).collect()}
+    return {row[0].day for row in written.select(written.columns[-1]).collect()}
 
 
 def test_a_delta_is_loaded_once_and_its_invalid_rows_are_set_aside_once(spark, warehouse):
@@ -151,6 +154,32 @@ def test_labels_go_on_from_settled_sessions_that_stay_untouched(spark, warehouse
     assert days_written(warehouse, before, table) == {3}
 
 
+@pytest.mark.parametrize(
+    ("refresh", "table", "rebuild"),
+    [
+        (delta.upsert_latest, delta.CURRENT_EVENTS, delta.latest_versions),
+        (session_tables.refresh_sessions, SESSIONS, summarize_sessions),
+        (session_tables.refresh_event_sessions, session_tables.EVENT_SESSIONS, label_events),
+    ],
+)
+def test_a_delta_of_one_user_leaves_other_buckets_unopened(
+    spark, warehouse, set_conf, refresh, table, rebuild
+):
+    history = [event(day * DAY, user=user) for day in range(3) for user in "abcdefghijku"]
+    set_conf(BUCKETS_SETTING, "6")
+    refresh(warehouse, records_frame(spark, history))
+    set_conf(BUCKETS_SETTING, "5")
+    before, late = warehouse.snapshot(), event(2 * DAY + 5, RIDE_DONE, user="U")
+    own_bucket = spark.sql("SELECT 'user_bucket=' || pmod(xxhash64('u'), 6)").first()[0]
+
+    with unreadable(file for file in files_of(before.read(table)) if own_bucket not in file.parts):
+        refresh(warehouse, records_frame(spark, [late]))
+    (rewritten,) = files_of(warehouse.snapshot().read_written_since(before, table))
+    assert own_bucket in rewritten.parts
+    rebuilt = rebuild(events_frame(spark, [*history, late])).select(*table.columns)
+    assert bag(warehouse.read(table).select(*table.columns)) == bag(rebuilt)
+
+
 def test_the_session_report_is_not_rebuilt_from_the_same_events(warehouse, odd_dir):
     session_tables.load_and_report_sessions(warehouse, feeds.csv_files(odd_dir))
     with leaves_alone(warehouse, EVENTS, session_tables.SESSION_REPORT):
@@ -187,6 +216,13 @@ def test_erasure_counts_its_rows_and_finds_none_the_second_time(spark, warehouse
         assert upkeep.erase_events(warehouse, users) == 0
 
 
+def test_erasure_reaches_rows_without_a_day(spark, warehouse):
+    undated = [event(0, user=user)._replace(created_at=None) for user in "uuv"]
+    store(warehouse, EVENTS.without_rules(), [event(0), *undated])
+    assert upkeep.erase_events(warehouse, small_table(spark, [("u",)], "user_key string")) == 3
+    assert stored(warehouse, EVENTS) == bag(undated[2:])
+
+
 def test_every_event_gets_a_uuid_of_its_own_that_holds_its_time(spark, odd_dir):
     rows = queries.event_uuid_keys(spark, odd_dir).collect()
     assert bag(row[1:-1] for row in rows) == bag(input_rows(odd_dir, "mobile_events"))
@@ -208,6 +244,9 @@ def test_a_lookup_reads_one_bucket(spark, warehouse):
     timelines.store_timelines(warehouse, events_frame(spark, rows), buckets=4)
     timeline = timelines.fetch_timelines_by_id(warehouse, ["USER7"])
     expected = [(1, at(-47)), (2, at(-27)), (3, at(-7))]
-    assert bag(timeline.select("event_no", "created_at")) == bag(expected)
-    assert len(timeline.inputFiles()) == 1
-    assert len(warehouse.read(timelines.TIMELINES).inputFiles()) == 4
+    table = warehouse.read(timelines.TIMELINES)
+    own_bucket = f"user_bucket={table.where(table.user_key == 'user7').first().user_bucket}"
+    others = [file for file in files_of(table) if own_bucket not in file.parts]
+    assert len(others) == 3
+    with unreadable(others):
+        assert bag(timeline.select("event_no", "created_at")) == bag(expected)

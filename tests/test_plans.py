@@ -86,6 +86,42 @@ def test_the_standard_scripts_keep_an_existing_table_and_fill_its_hashes(spark,
     assert warehouse.snapshot().read_written_since(before, EVENTS).count() == 2
 
 
+def script_step(tmp_path, query, **settings):
+    script = tmp_path / f"{len(list(tmp_path.iterdir()))}.sql"
+    script.write_text(f"CREATE OR REPLACE TEMP VIEW result AS {query}")
+    return {"kind": "script", "script": str(script), "view": "result", **settings}
+
+
+@pytest.mark.parametrize("created_by_script", [True, False])
+def test_the_event_table_holds_scripts_to_its_rules(warehouse, tmp_path, created_by_script):
+    if created_by_script:
+        (created,) = run_steps(warehouse, read_plan(STANDARD_PLAN, data_dir="", export_dir="")[:1]).collect()
+        assert created.message is None
+    store(warehouse, EVENTS, [event(0)])
+    faults = {"business_zoned": "repeat('x', 99)", "created_at": "cast(NULL AS timestamp_ntz)"}
+    queries = (f"SELECT * EXCEPT ({name}), {sql} AS {name} FROM mobile_events" for name, sql in faults.items())
+    run_log = run_steps(warehouse, [script_step(tmp_path, query, target=EVENTS.name) for query in queries])
+    too_long, missing = run_log.where("status = 'failed'").orderBy("step_no").collect()
+    assert "business_zoned may have 7 characters at most" in too_long.message
+    assert "created_at must not be null" in missing.message
+    assert stored(warehouse, EVENTS) == bag([event(0)])
+
+
+def test_overwriting_partitions_again_changes_nothing_whatever_their_values(warehouse, tmp_path):
+    values = [None, "", "a/b", "50% = 1+1?", "a b", "x*", "{y}", "it's"]
+    listed = ", ".join(json.dumps(value) for value in values)
+    step = script_step(
+        tmp_path,
+        f"SELECT explode(array({listed})) AS name -- and no semicolon",
+        target="names",
+        mode="overwrite_partitions",
+        partition_by={"part string": "name"},
+    )
+    run_log = run_steps(warehouse, [step] * 3)
+    assert bag(run_log.select("message", "table_rows")) == bag([(None, len(values))] * 3)
+    assert bag(warehouse.read("names").select("name")) == bag(zip(values))
+
+
 def test_the_log_shows_failed_and_skipped_steps(warehouse, tmp_path):
     store(warehouse, EVENTS, [event(0), event(1)])
     script = tmp_path / "names.sql"
@@ -125,6 +161,11 @@ def test_the_console_answers_under_the_querys_own_names_and_order(console):
     assert [row[0] for row in answer.collect()] == ["{x}", "Map Viewed"]
 
 
+@pytest.mark.parametrize("statement", ["SELECT 1; -- note", "/* note */ (SELECT 1);;", "VALUES 1"])
+def test_the_console_takes_whatever_query_spark_takes(console, statement):
+    assert console.query(statement).collect() == [(1,)]
+
+
 def test_the_console_tells_what_there_is_to_ask_about(console):
     assert "mobile_events" in {row.tableName for row in console.query("show tables;").collect()}
     assert console.query("DESCRIBE mobile_events").first().col_name == "anonymous_id"
@@ -137,6 +178,9 @@ def test_the_console_tells_what_there_is_to_ask_about(console):
         "SELECT nothing FROM mobile_events",
         "SELECT CAST(event_name AS INT) FROM mobile_events",
         "DROP VIEW mobile_events",
+        "SELECT 1) UNION ALL (SELECT 2",
+        "BEGIN DROP VIEW mobile_events; END",
+        "EXECUTE IMMEDIATE 'DROP VIEW mobile_events'",
     ],
 )
 def test_the_console_reports_a_fault_and_takes_the_next_statement(console, caplog, statement):
