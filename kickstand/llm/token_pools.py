@@ -7,15 +7,20 @@ so packing needs no shuffle, and no group of equal documents or ids can crowd a
 import itertools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 
-from kickstand.llm.tasks import Batches
+from kickstand.llm.tasks import Batches, batches_by_bytes
 from kickstand.llm.tokenizer import TokenizerFile, load_encoder
 
 POOL_TOKENS = 1 << 23
 
+# In bytes. The more text, the more of its words are repeats.
+_ENCODED_AT_ONCE = 1 << 23
+
 
 @dataclass(slots=True, eq=False)
 class Piece:
@@ -38,12 +43,9 @@ def token_pools(
     batches: Batches, tokenizer: TokenizerFile, end_id: int, pool_tokens: int
 ) -> Iterator[list[Piece]]:
     """Rows of (id, text) as whole documents, each closed by ``end_id``, in pools of about a size."""
-    pool, size, end = [], 0, np.array([end_id], "<u4")
+    pool, size = [], 0
     for batch in batches:
-        encoder = load_encoder(tokenizer)
-        for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
-            parts = (encoder.encode([segment])[0] for segment in encoder.split(text.as_py()))
-            ids = np.concatenate([*(np.asarray(part, "<u4") for part in parts), end])
+        for doc_id, ids in zip(batch[0].to_pylist(), _encode(batch[1], tokenizer, end_id)):
             pool.append(Piece(doc_id, len(ids), 0, ids))
             size += len(ids)
             if size >= pool_tokens:
@@ -53,6 +55,14 @@ def token_pools(
         yield pool
 
 
+def _encode(texts: pa.Array, tokenizer: TokenizerFile, end_id: int) -> Iterator[np.ndarray]:
+    encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4")
+    batches = batches_by_bytes((encoder.split(text.as_py()) for text in texts), _ENCODED_AT_ONCE)
+    encoded = (part for owners, batch in batches for part in zip(owners, encoder.encode(batch)))
+    for _, parts in itertools.groupby(encoded, itemgetter(0)):
+        yield np.concatenate([*(np.asarray(ids, "<u4") for _, ids in parts), end])
+
+
 def longest_first(pieces: Iterable[Piece], limit: int) -> list[Piece]:
     """The pieces by falling length, those over the limit cut into full parts and a rest."""
     parts = (

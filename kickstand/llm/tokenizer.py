@@ -8,6 +8,9 @@ from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -18,6 +21,8 @@ SEGMENT_CHARS = 1 << 13
 _BOUNDARY = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 # A token that goes on over a space, as SentencePiece or a byte-level vocabulary spells it.
 _SPANS_WORDS = re.compile("[^▁ĠĉĊč ][▁Ġ ]")
+# Keeps words apart that are encoded in one call.
+_SEPARATOR, _SEPARATOR_ID = "\0", (1 << 32) - 2
 _PROBE = "It's 12 o'clock, said Zoë.\nA line,  then\tmore: 東京 and (all) the rest"
 
 
@@ -95,8 +100,8 @@ class _PieceEncoder(Encoder):
 class _JsonEncoder(Encoder):
     """Plain byte-level BPE runs on tiktoken, which merges alike in a fifth of the time.
 
-    The library itself takes what tiktoken would treat differently or slowly: added tokens,
-    characters that are too new for both to class alike, and long stretches without a space.
+    The library itself takes what tiktoken would treat differently or slowly: added tokens, the
+    separator, characters too new for both to class alike, and long stretches without a space.
     """
 
     def __init__(self, content: bytes) -> None:
@@ -111,21 +116,44 @@ class _JsonEncoder(Encoder):
         self.keeps_words_apart = not any(map(_SPANS_WORDS.search, unsplit))
 
     def encode(self, segments: list[str]) -> list[Sequence[int]]:
-        return [
-            self._ranked.encode_to_numpy(segment, disallowed_special=())
-            if self._ranked and self._is_ordinary(segment)
-            else self._library.encode(segment, add_special_tokens=False).ids
-            for segment in segments
-        ]
+        ordinary = [segment for segment in segments if self._ranked and self._is_ordinary(segment)]
+        known = dict(zip(ordinary, _encode_each_word_once(self._ranked, ordinary)))
+        for segment in set(segments).difference(known):
+            known[segment] = self._library.encode(segment, add_special_tokens=False).ids
+        return [known[segment] for segment in segments]
 
     def _is_ordinary(self, segment: str) -> bool:
         return (
-            0 < len(segment) <= 2 * SEGMENT_CHARS
-            and not any(token in segment for token in self._added)
+            len(segment) <= 2 * SEGMENT_CHARS
+            and not any(token in segment for token in (_SEPARATOR, *self._added))
             and (segment.isascii() or segment.replace("\n", "").isprintable())
         )
 
 
+def _encode_each_word_once(encoding: tiktoken.Encoding, segments: list[str]) -> list[np.ndarray]:
+    """Most words of a batch are repeats, whose ids need only be copied.
+
+    No token reaches back over a space, unless that lies within a run of white space. A segment with
+    such a space counts as one word.
+    """
+    if not segments:
+        return []
+    texts = pa.array(segments)
+    has_run = pc.match_substring_regex(texts, r"[\s\v] ([\s\v]|$)")
+    marked = pc.if_else(has_run, texts, pc.replace_substring(texts, " ", f"{_SEPARATOR} "))
+    split = pc.split_pattern(marked, _SEPARATOR)
+    words = split.flatten().dictionary_encode()
+
+    distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+    joined = pc.binary_join(distinct, _SEPARATOR)[0].as_py() + _SEPARATOR
+    ids = encoding.encode_to_numpy(joined, allowed_special="all")
+    ends = np.flatnonzero(ids == _SEPARATOR_ID)
+    offsets = np.append(0, ends - np.arange(len(ends)))
+    in_order = pa.ListArray.from_arrays(offsets, np.delete(ids, ends)).take(words.indices)
+    bounds = in_order.offsets.take(split.offsets).to_numpy()
+    return np.split(in_order.values.to_numpy(), bounds[1:-1])
+
+
 def _as_ranked_bytes(library: tokenizers.Tokenizer) -> tiktoken.Encoding | None:
     """The same tokenizer for tiktoken, or None unless the two are sure to agree.
 
@@ -154,5 +182,5 @@ def _as_ranked_bytes(library: tokenizers.Tokenizer) -> tiktoken.Encoding | None:
         # How the byte-level pre-tokenizer splits a text.
         pat_str=r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+",
         mergeable_ranks={token.translate(hidden).encode("latin-1"): ids[token] for token in tokens},
-        special_tokens={},
+        special_tokens={_SEPARATOR: _SEPARATOR_ID},
     )

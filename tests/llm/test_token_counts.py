@@ -42,6 +42,13 @@ def test_splitting_never_changes_the_ids(name, parts, chars):
     assert ids_in_segments(text, name, chars) == whole_ids(text, name)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("  \n\t\v\x1c\0a's1.", max_size=14), max_size=12))
+def test_a_batch_gets_the_ids_of_its_single_texts(texts):
+    encoded = load_encoder(read_tokenizer(NAMES[1])).encode(texts)
+    assert list(map(list, encoded)) == [whole_ids(text, NAMES[1]) for text in texts]
+
+
 def test_every_printable_character_gets_the_ids_of_the_library():
     printable = list(filter(str.isprintable, map(chr, range(sys.maxunicode + 1))))
     text = " ".join(f"{character}'s" for character in printable)
