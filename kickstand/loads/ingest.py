@@ -5,8 +5,8 @@ delivery with a verdict is not loaded again, so a stopped load is resumed by run
 
 A delivery is known by its place and by a fingerprint of its content. One that was refused is judged
 anew once it has changed, or with ``retry_refused``. New content in the place of one that was loaded
-may repeat its rows, so it is refused as 'changed_after_load'. For a feed that always delivers to the
-same path, ``load_changed`` takes it as the next delivery.
+may repeat its rows, so it is refused as 'changed_after_load'. For a feed that always delivers to
+the same path, ``load_changed`` takes it as the next delivery.
 """
 
 import logging
@@ -169,7 +169,7 @@ def _pending(
 
 
 def _judge(records: DataFrame, refuse_invalid: bool) -> DataFrame:
-    """One row per delivery: its size, fingerprint and status, and its first problem as the reason."""
+    """One row per delivery: size, fingerprint, status, and its first problem as the reason."""
     sizes = records.groupBy(*DELIVERY_KEY, "problem").agg(
         F.count("record_no").alias("records"),
         F.min("record_no").alias("first_record"),

@@ -1,11 +1,13 @@
 """The chance that a walk along observed moves reaches a goal.
 
-States are taken out of the chain, and the moves into them are sent on to where they lead in the end,
-until only the goal and the walk's end are left. This is the state reduction of Grassmann, Taksar and
-Heyman (1985). It is exact and never subtracts, so long walks cost neither passes nor precision.
-
-A pass cuts the states into blocks, those with the fewest neighbours first, and takes out every state
-that has no neighbour in an earlier block. The blocks then do not touch, and each is one task's work.
+States are taken out of the chain, and the moves into them are sent on to where they lead in the
+end, until only the goal and the walk's end are left. This is the state reduction of Grassmann,
+Taksar and Heyman (1985). It is exact and never subtracts, so long walks cost neither passes nor
+precision.
+
+A pass cuts the states into blocks, those with the fewest neighbours first, and takes out every
+state that has no neighbour in an earlier block. The blocks then do not touch, and each is one
+task's work.
 """
 
 import math

@@ -13,6 +13,7 @@ from kickstand.loads.session_tables import refresh_sessions
 from kickstand.plans.reports import REPORTS
 from kickstand.plans.statements import as_block, created_table
 from kickstand.rules import SessionRules
+from kickstand.runtime import materialize, small_table
 from kickstand.schema import EVENT_COLUMNS, EVENT_DECLARATION, EVENT_IDENTITY
 from kickstand.sources.datasets import (
     CsvFiles,
@@ -115,10 +116,11 @@ class DatasetStep:
 class ScriptStep:
     """Run a file of Spark SQL statements, which see the warehouse's tables and ``row_hash``.
 
-    In ``mode`` 'create', the script is the target's CREATE TABLE statement, whose limits and NOT NULL
-    then bind every write. Otherwise a script changes the target by defining a temporary view, named
-    in ``view``, whose rows are appended, or replace the table, or the partitions they fall in. A
-    missing table is created with the view's columns. ``partition_by`` is as for ``Table``.
+    In ``mode`` 'create', the script is the target's CREATE TABLE statement, whose limits and NOT
+    NULL then bind every write. Any other script may add rows to any table with ``INSERT INTO
+    new_TABLE``. It may also define a temporary view, named in ``view``, whose rows are appended to
+    the target, or replace it, or the partitions they fall in. A missing table is created with the
+    view's columns. ``partition_by`` is as for ``Table``.
     """
 
     name: str
@@ -132,8 +134,8 @@ class ScriptStep:
     def __post_init__(self) -> None:
         if self.mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {self.mode!r}")
-        if self.mode != "create" and (self.target is None) != (self.view is None):
-            raise ValueError("target and view must be given together")
+        if self.view and not self.target:
+            raise ValueError("a view needs a target")
 
     def run(self, warehouse: Warehouse) -> None:
         script = Path(self.script).read_text(encoding="utf-8")
@@ -152,8 +154,14 @@ class ScriptStep:
     def _execute(self, tx: Transaction, script: str) -> None:
         register_row_hash(tx.spark)
         tx.register()
+        mentioned = [table for table in tx.tables.values() if f"new_{table.name}" in script.lower()]
+        for table in mentioned:
+            staging = materialize(small_table(tx.spark, [], table.schema), "inserts")
+            staging.createOrReplaceTempView(f"new_{table.name}")
         tx.spark.sql(as_block(tx.spark, script))
-        if self.target is None:
+        for table in mentioned:
+            tx.append(table, tx.spark.table(f"new_{table.name}"))
+        if self.view is None:
             return
 
         rows = tx.spark.table(self.view)

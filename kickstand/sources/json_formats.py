@@ -33,13 +33,12 @@ class JsonRecords:
     columns: str = EVENT_DECLARATION
 
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(self.schema)
-        listed, records = _listed_records(F.col("body"), F.col("document"), schema, self.record_path)
+        schema, body = StructType.fromDDL(self.schema), F.col("body")
+        listed, records = _listed_records(body, F.col("document"), schema, self.record_path)
         shared = {path.replace(".", "_"): f"document.{path}" for path in self.envelope}
         in_envelope = {name: F.col("envelope")[name] for name in shared}
         values = _declared_values(listed.elementType, in_envelope, self.drop_columns, self.columns)
 
-        body = F.col("body")
         envelopes = bodies.withColumn(
             "document", F.when(body.startswith("{"), parse_json(body, schema))
         ).withColumns(

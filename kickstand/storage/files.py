@@ -32,8 +32,8 @@ class SharedFolder:
         """The folders so many levels below one; at depth 0, itself."""
         if depth == 0:
             return [folder]
-        inner = (self.folders_below(f"{folder}/{name}", depth - 1) for name in self.names_in(folder))
-        return [found for of_one in inner for found in of_one]
+        children = (f"{folder}/{name}" for name in self.names_in(folder))
+        return [found for child in children for found in self.folders_below(child, depth - 1)]
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a text appear whole under a new name, and say whether the name was still free.

@@ -63,7 +63,7 @@ class Table:
     def sized_for(self, spark: SparkSession) -> "Table":
         """The table with the number of buckets that the session asks for."""
         buckets = spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
-        layout = {column: sql.replace(BUCKETS, buckets) for column, sql in self.partition_by.items()}
+        layout = {name: sql.replace(BUCKETS, buckets) for name, sql in self.partition_by.items()}
         return replace(self, partition_by=layout)
 
     def partitions_of(self, rows: DataFrame, **given: Column | None) -> Column:

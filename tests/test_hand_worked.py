@@ -49,8 +49,8 @@ def test_marker_blocks(check):
 
 
 def test_unbooked_sessions(check):
-    events = [event(0, FAILED), event(899.4), event(1798.9, user="U"), event(1798.9, None, zone=None)]
-    events += [event(0, **NOBODY)] * 2
+    events = [event(0, FAILED), event(899.4), event(1798.9, user="U")]
+    events += [event(1798.9, None, zone=None), *[event(0, **NOBODY)] * 2]
     expected = [
         ("u", "d", 1, at(1798.9), at(1798.9), 2, None, None),
         (None, None, 0, at(0), at(0), 2, MAP, "Arvelin"),
@@ -88,7 +88,8 @@ def test_sessions_under_other_rules(spark):
 def test_session_length_percentiles(check):
     events = [event(time, user=str(length)) for length in range(1, 11) for time in (0, length)]
     sunday_night = 6 * DAY + MIDNIGHT
-    events += [event(sunday_night - 1, DONE), event(sunday_night + 1), event(sunday_night, **NOBODY)]
+    events += [event(sunday_night - 1, DONE), event(sunday_night + 1)]
+    events += [event(sunday_night, **NOBODY)]
     expected = [
         (MONDAY, "N", 10, 5 * SECOND, 9 * SECOND, 10 * SECOND),
         (MONDAY, "Y", 1, 2 * SECOND, 2 * SECOND, 2 * SECOND),
@@ -131,14 +132,16 @@ def test_peak_concurrent_rides(check):
 
 
 def test_search_outcomes(check):
-    events = [event(3599, NONE_NEARBY, zone=None), event(3600, FAILED, zone="B"), event(3600, zone="A")]
-    events += [event(0, NONE_NEARBY, "v", zone="A"), event(1, MAP, "v"), event(900.5, MAP, "v", zone="A")]
-    events += [event(MIDNIGHT, None, zone=None)]
-    check(bookings.count_search_outcomes, events, [("A", 10, 3, 1, 1, 1, 0), (None, 0, 1, 0, 0, 0, 1)])
+    events = [event(3599, NONE_NEARBY, zone=None), event(3600, FAILED, zone="B")]
+    events += [event(3600, zone="A"), event(0, NONE_NEARBY, "v", zone="A"), event(1, MAP, "v")]
+    events += [event(900.5, MAP, "v", zone="A"), event(MIDNIGHT, None, zone=None)]
+    expected = [("A", 10, 3, 1, 1, 1, 0), (None, 0, 1, 0, 0, 0, 1)]
+    check(bookings.count_search_outcomes, events, expected)
 
 
 def test_booking_flag_audit(check):
-    events = [event(MIDNIGHT - 1, DONE), event(MIDNIGHT, STARTED), event(0, FAILED), event(1, RATING)]
+    events = [event(MIDNIGHT - 1, DONE), event(MIDNIGHT, STARTED)]
+    events += [event(0, FAILED), event(1, RATING)]
     events += [event(900.5, f"{STARTED} "), event(MIDNIGHT, STARTED.lower(), **NOBODY)]
     check(bookings.audit_booking_flag, events, [(MONDAY, 3, 1, 1, 1, 0), (TUESDAY, 1, 0, 0, 0, 1)])
 
@@ -216,12 +219,14 @@ def test_top_abandon_paths(check):
 def test_frequent_event_sets(check):
     baskets = [["a", "a", "b", DONE], ["b", "a"], ["a", "c"], *[[None]] * 37]
     events = [event(899.5 * n, name) for n, basket in enumerate(baskets) for name in basket]
-    check(paths.find_frequent_event_sets, events, [(["a"], 3, 1), (["b"], 2, 1), (["a", "b"], 2, 1)])
+    expected = [(["a"], 3, 1), (["b"], 2, 1), (["a", "b"], 2, 1)]
+    check(paths.find_frequent_event_sets, events, expected)
 
 
 def test_user_profiles(check):
     events = [event(MIDNIGHT - 1, DONE, zone="B"), event(MIDNIGHT, DONE, "U", "D", zone="A")]
-    events += [*[event(0, device=None, zone=None)] * 2, event(0, **NOBODY), event(5, user="", zone=None)]
+    events += [*[event(0, device=None, zone=None)] * 2, event(0, **NOBODY)]
+    events += [event(5, user="", zone=None)]
     expected = [
         ("u", 1, at(0), at(MIDNIGHT), 2, 2, 1, 2, "A"),
         ("", 1, at(5), at(5), 1, 1, 0, 0, None),
@@ -243,8 +248,9 @@ def test_weekly_retention(check):
 
 
 def test_identity_clusters(check):
-    links = [("c", "x"), ("B", "X"), ("b", "y"), ("d", "y"), ("x", ""), ("z", ""), ("", "x"), (None, "w")]
-    expected = [("b", "b", 3, 2), ("c", "b", 3, 2), ("d", "b", 3, 2), ("x", "x", 1, 0), ("z", "z", 1, 0)]
+    links = [("c", "x"), ("B", "X"), ("b", "y"), ("d", "y")]
+    links += [("x", ""), ("z", ""), ("", "x"), (None, "w")]
+    expected = [*((user, "b", 3, 2) for user in "bcd"), ("x", "x", 1, 0), ("z", "z", 1, 0)]
     check(identity.cluster_users, [event(0, MAP, *link) for link in links], expected)
 
 
@@ -271,9 +277,13 @@ def test_event_name_catalog(check):
 
 
 def test_duplicate_events(check):
-    events = [event(0), event(0), event(0, user="U", delay=9), event(0.000001), event(0, MAP.lower())]
+    events = [event(0), event(0), event(0, user="U", delay=9)]
+    events += [event(0.000001), event(0, MAP.lower())]
     events += [event(0, None, zone=zone, **NOBODY) for zone in (None, "")]
-    expected = [("u", "d", MAP, at(0), 3, 2, at(1), at(9)), (None, None, None, at(0), 2, 2, at(1), at(1))]
+    expected = [
+        ("u", "d", MAP, at(0), 3, 2, at(1), at(9)),
+        (None, None, None, at(0), 2, 2, at(1), at(1)),
+    ]
     check(stored_events.find_duplicate_events, events, expected)
 
 
@@ -289,7 +299,8 @@ def test_delivery_delays(check):
 
 def test_constraint_violations(spark):
     rows = [(1, *event(0, zone=zone)) for zone in ("🛴" * 7, "", None)]
-    rows += [(2, *event(0, zone="Arvelin ")), (2, *event(0, zone="x" * 20)._replace(created_at=None))]
+    rows += [(2, *event(0, zone="Arvelin "))]
+    rows += [(2, *event(0, zone="x" * 20)._replace(created_at=None))]
     found = deliveries.count_constraint_violations(small_table(spark, rows, BATCHES_SCHEMA))
     expected = [(2, "business_zoned", "too_long", 2, 20), (2, "created_at", "missing", 1, None)]
     assert bag(found) == bag(expected)
@@ -304,7 +315,8 @@ def test_response_formats(spark):
         ("track_batches", " []", "uncovered", 3),
         ("track_batches", "", "empty", 0),
     ]
-    responses = small_table(spark, [(n, *case[:2]) for n, case in enumerate(cases)], RESPONSES_SCHEMA)
+    rows = [(n, *case[:2]) for n, case in enumerate(cases)]
+    responses = small_table(spark, rows, RESPONSES_SCHEMA)
     expected = [(n, feed, *verdict) for n, (feed, _, *verdict) in enumerate(cases)]
     assert bag(deliveries.choose_readers(responses, TEXT_FEEDS)) == bag(expected)
 

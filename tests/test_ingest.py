@@ -178,8 +178,10 @@ def test_unusable_responses_get_their_true_reason(spark):
         f'{batch}, "deep": {"[" * 1100}{"]" * 1100}': "too_deep",
         f'"text": "{"[" * 1100}"': "unusable_json",
     }
-    bodies = small_table(spark, [(keys, f"{{{keys}}}") for keys in reasons], "delivery string, body string")
-    assert dict(feeds.TRACK_BATCH.parse_bodies(bodies).select("delivery", "problem").collect()) == reasons
+    bodies = [(keys, f"{{{keys}}}") for keys in reasons]
+    table = small_table(spark, bodies, "delivery string, body string")
+    records = feeds.TRACK_BATCH.parse_bodies(table)
+    assert dict(records.select("delivery", "problem").collect()) == reasons
 
 
 def test_columns_are_dropped_by_each_files_own_header(spark, tmp_path):

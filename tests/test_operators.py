@@ -227,7 +227,8 @@ def test_a_large_chain_with_long_walks_is_solved_exactly_in_few_passes(spark, mo
     shares = counts / counts.sum(axis=1, keepdims=True)
     expected = np.linalg.solve(np.eye(states) - shares[:, :states], shares[:, goal])
 
-    moves = [(str(a), None if b == end else str(b), int(counts[a, b])) for a, b in np.argwhere(counts)]
+    names = [*map(str, range(end)), None]
+    moves = [(names[a], names[b], int(counts[a, b])) for a, b in np.argwhere(counts)]
     chain = small_table(spark, moves, "state string, next_state string, moves bigint")
     monkeypatch.setattr(markov, "_exits", one_pass := Mock(wraps=markov._exits))
     found = hitting_probabilities(chain, str(goal)).orderBy(F.col("state").cast("int")).collect()

@@ -95,18 +95,37 @@ def script_step(tmp_path, query, **settings):
 @pytest.mark.parametrize("created_by_script", [True, False])
 def test_the_event_table_holds_scripts_to_its_rules(warehouse, tmp_path, created_by_script):
     if created_by_script:
-        (created,) = run_steps(warehouse, read_plan(STANDARD_PLAN, data_dir="", export_dir="")[:1]).collect()
-        assert created.message is None
+        create = read_plan(STANDARD_PLAN, data_dir="", export_dir="")[0]
+        assert run_steps(warehouse, [create]).first().message is None
     store(warehouse, EVENTS, [event(0)])
     faults = {"business_zoned": "repeat('x', 99)", "created_at": "cast(NULL AS timestamp_ntz)"}
-    queries = (f"SELECT * EXCEPT ({name}), {sql} AS {name} FROM mobile_events" for name, sql in faults.items())
-    run_log = run_steps(warehouse, [script_step(tmp_path, query, target=EVENTS.name) for query in queries])
+    spoil = "SELECT * EXCEPT ({0}), {1} AS {0} FROM mobile_events".format
+    steps = [script_step(tmp_path, spoil(*fault), target=EVENTS.name) for fault in faults.items()]
+    run_log = run_steps(warehouse, steps)
     too_long, missing = run_log.where("status = 'failed'").orderBy("step_no").collect()
     assert "business_zoned may have 7 characters at most" in too_long.message
     assert "created_at must not be null" in missing.message
     assert stored(warehouse, EVENTS) == bag([event(0)])
 
 
+def test_a_script_inserts_into_several_tables_or_none(warehouse, tmp_path):
+    archive = EVENTS.named("archive")
+    store(warehouse, EVENTS, [event(0)])
+    store(warehouse, archive, [])
+    script = tmp_path / "copy.sql"
+    for zone, status in (("Too long", "failed"), ("Dörvik", "done")):
+        script.write_text(
+            "INSERT INTO new_mobile_events SELECT * EXCEPT (event_date) FROM mobile_events;\n"
+            "INSERT INTO new_archive BY NAME SELECT * EXCEPT (event_date, business_zoned),\n"
+            f"    '{zone}' AS business_zoned FROM mobile_events",
+            encoding="utf-8",
+        )
+        (entry,) = run_steps(warehouse, [{"kind": "script", "script": str(script)}]).collect()
+        assert entry.status == status
+    assert stored(warehouse, EVENTS) == bag([event(0)] * 2)
+    assert stored(warehouse, archive) == bag([event(0, zone="Dörvik")])
+
+
 def test_overwriting_partitions_again_changes_nothing_whatever_their_values(warehouse, tmp_path):
     values = [None, "", "a/b", "50% = 1+1?", "a b", "x*", "{y}", "it's"]
     listed = ", ".join(json.dumps(value) for value in values)

@@ -57,7 +57,8 @@ def test_no_depth_hides_a_body_and_none_excuses_a_fault(spark):
     deep = "[" * 100_000 + "1" + "]" * 100_000
     good = f'{{"deep": {deep}, "a": [{{"]NaN\\"": null}}, {{"b": {{}}, "b": true}}]}} '
     # Made-up faults.
-    faulty = [good[:-2], good + "]", good + "[]", *(good.replace("1", x) for x in ("NaN", "1,", "-[]"))]
+    faulty = [good[:-2], good + "]", good + "[]"]
+    faulty += [good.replace("1", innermost) for innermost in ("NaN", "1,", "-[]")]
     bodies = [(number, "feed", body) for number, body in enumerate([good, *faulty])]
     found = list_json_paths(small_table(spark, bodies, RESPONSES_SCHEMA))
     paths = {"deep": "list", "a": "list", 'a[].]NaN"': "null", "a[].b": "boolean"}
