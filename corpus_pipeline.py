@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. The first
-four only drop rows, and leave the columns as they are, whatever their names. Null and empty texts go
-in the first, repeated rows in the third, and a null id is an id like any other. No rows give no rows.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept. The
+first four only drop rows, and leave the columns as they are, whatever their names. Null and empty
+texts go in the first, repeated rows in the third, and a null id is an id like any other. No rows
+give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
+    """Drop documents that hold a benchmark item. Null and empty texts hold none."""
     return drop_leaks(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
