@@ -1,4 +1,4 @@
-r"""Conversations as training text with a loss mask, and reading them back, in Spark's own functions.
+r"""Conversations as training text with a loss mask, and back, in Spark's own functions.
 
     <s>[SYS]Be brief.[/SYS][INST]Any scooter near?[/INST][ANSWER]Two.</s>
 
@@ -49,9 +49,9 @@ def format_conversations(
     Turns have ``turn``, ``role`` and ``text``. A span is the ``start`` (from 0) and ``length``, in
     code points, of an assistant's text; ``train_on_end`` adds the marker that closes it.
 
-    A null role or text is an empty one, and a null key is a key. Null turns come last, equal turns go
-    by their formatted text, and repeated rows are repeated turns. Nothing is cut, so a conversation
-    must fit in one row. No rows give no rows, and other columns are ignored.
+    A null role or text is an empty one, and a null key is a key. Null turns come last, equal turns
+    go by their formatted text, and repeated rows are repeated turns. Nothing is cut, so a
+    conversation must fit in one row. No rows give no rows, and other columns are ignored.
     """
     role = F.coalesce("role", F.lit(""))
     opener = _marker(role, 0, F.concat(F.lit(ROLE_OPEN), escape(role), F.lit(ROLE_TEXT)))

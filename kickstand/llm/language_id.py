@@ -46,7 +46,7 @@ class LanguageModel:
 
 
 def count_ngrams(labelled: DataFrame) -> DataFrame:
-    """Per ``lang`` and ``bucket``, the ``ngrams`` of all texts: a model in a form that can be stored.
+    """Per ``lang`` and ``bucket``, the ``ngrams`` of all texts: a model as a table.
 
     Rows whose ``lang`` or ``text`` is null, or whose text has no letter, teach nothing.
     """
@@ -84,9 +84,9 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows with ``lang_pred``, ``score`` and ``languages``, which replace columns so named.
 
-    ``languages`` lists the selected languages with their shares, the largest first and equal ones by
-    name. ``lang_pred`` is the first. ``score`` is its share times its chance against the languages
-    that were not selected, so it is low for both mixed and unclear texts.
+    ``languages`` lists the selected languages with their shares, the largest first and equal ones
+    by name. ``lang_pred`` is the first. ``score`` is its share times its chance against the
+    languages that were not selected, so it is low for both mixed and unclear texts.
 
     Only the text is read, and all of it. One that is null or has no letter gets 'und', score 0 and
     no languages, as does every text if the model has learned nothing. Rows are neither added nor

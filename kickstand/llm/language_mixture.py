@@ -1,8 +1,8 @@
 """The arithmetic of language identification, for one batch of texts at a time.
 
 A text is taken to be short spans, each written in one language of an unknown mixture. See Lui, Lau
-and Baldwin, "Automatic detection and language identification of multilingual documents" (TACL 2014).
-Matrices have one row per language.
+and Baldwin, "Automatic detection and language identification of multilingual documents" (TACL
+2014). Matrices have one row per language.
 """
 
 import sys

@@ -35,10 +35,10 @@ _BUCKET = ("free", "fixed")
 class SimHash:
     """Documents link if their fingerprints differ in at most ``max_distance`` bits.
 
-    A fingerprint has the bits that over half of the XXH64 hashes of a text's shingles have. Shingles
-    are ``shingle_words`` words, joined by a space, or all words of a shorter text. Words are runs of
-    anything but ASCII white space, with A-Z in lower case. Buckets of over ``max_bucket``
-    fingerprints are split further, which changes no result.
+    A fingerprint has the bits that over half of the XXH64 hashes of a text's shingles have.
+    Shingles are ``shingle_words`` words, joined by a space, or all words of a shorter text. Words
+    are runs of anything but ASCII white space, with A-Z in lower case. Buckets of over
+    ``max_bucket`` fingerprints are split further, which changes no result.
     """
 
     shingle_words: int = 3
@@ -54,8 +54,8 @@ def group_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     """Per row its ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id`` and ``is_first``.
 
     A component is the documents that links lead to, and is named by its smallest id. Its first
-    document has that id; of several texts under it, the one with the lowest hash. Null ids come last,
-    so only a component without any id has a null one.
+    document has that id; of several texts under it, the one with the lowest hash. Null ids come
+    last, so only a component without any id has a null one.
 
     Texts are fingerprinted whole. One that is null or has no word has fingerprint 0, and links like
     any other. Repeated rows stay repeated, no rows give no rows, and other columns are ignored.
@@ -107,20 +107,20 @@ def close_pairs(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
     A bucket is named by its ``free`` bits and by the values of the others, which are ``fixed``.
     """
     members, masks = fingerprints.selectExpr("fingerprint", f"{_ALL_BITS}L AS free"), [_ALL_BITS]
-    pairs = []
+    pairs, distance = [], simhash.max_distance
     while masks:
-        splits = [(mask, part) for mask in masks for part in _free_parts(mask, simhash.max_distance)]
+        splits = [(mask, part) for mask in masks for part in _free_parts(mask, distance)]
         entries = members.join(
             small_table(fingerprints.sparkSession, splits, "free long, part long"), "free"
         ).selectExpr("fingerprint", "part AS free", "fingerprint & ~part AS fixed")
         if len(masks) > 1:
-            # Two buckets can split into the same one, whose members must count once for it to shrink.
+            # Two buckets can split into the same one, whose members must count only once.
             entries = entries.distinct()
 
         shared = materialize(entries.groupBy(*_BUCKET).count().where("count > 1"), "buckets")
         entries = materialize(look_up(entries, shared, _BUCKET, "inner"), "members")
         is_crowded = F.col("count") > simhash.max_bucket
-        pairs.append(_compare(entries.where(~is_crowded), simhash.max_distance))
+        pairs.append(_compare(entries.where(~is_crowded), distance))
         members = entries.where(is_crowded).select("fingerprint", "free")
         masks = shared.where(is_crowded).agg(F.collect_set("free")).first()[0]
     return reduce(DataFrame.union, pairs).distinct()

@@ -60,8 +60,8 @@ def write_ledger(docs: DataFrame, path: str, carry: Sequence[str] = ("doc_id",))
     """Store and return per row the carried columns, all measurements and ``failed_bits``.
 
     The path must be new. A null text is measured as an empty one, and has too few words. Texts of
-    any length are measured whole. Null ids and repeated rows get rows of their own, and no rows give
-    an empty ledger. Columns that are not carried are ignored, whatever their names.
+    any length are measured whole. Null ids and repeated rows get rows of their own, and no rows
+    give an empty ledger. Columns that are not carried are ignored, whatever their names.
     """
     ship_package(docs.sparkSession)
     measured = docs.select(F.struct(*carry).alias("carried"), measure(docs["text"]).alias("counts"))
@@ -101,7 +101,7 @@ def ablate_rules(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def compare_policies(ledger: DataFrame, before: Policy, after: Policy) -> DataFrame:
-    """Documents and words per pair of verdicts, with the bits that any and that all of them have."""
+    """Documents and words per pair of verdicts, with the bits that any and all have."""
     bits = F.col("failed_bits")
     return (
         _failure_patterns(ledger)

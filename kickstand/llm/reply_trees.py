@@ -23,7 +23,7 @@ _MAX_RANK_CUT_EARLY = 1000
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of (``conv_id``, ``turn``, ``role``, ``text``) as messages that each answer the one before.
+    """Rows of (``conv_id``, ``turn``, ``role``, ``text``) as chains of replies.
 
     Every row becomes a message, repeats too. Null turns come last, and equal turns go by role and
     text. Rows with a null ``conv_id`` are one conversation.
@@ -39,9 +39,9 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The turns of the best paths of each ``conv_id``, or of all if ``per_tree`` is None.
 
     Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. The
-    result has ``conv_id``, ``branch`` (the rank, from 0), ``leaf_id``, ``branch_score`` (the mean of
-    its messages), ``turn`` (from 0), ``role`` and ``text``. Of equal scores the longer path wins,
-    and then the lower leaf id.
+    result has ``conv_id``, ``branch`` (the rank, from 0), ``leaf_id``, ``branch_score`` (the mean
+    of its messages), ``turn`` (from 0), ``role`` and ``text``. Of equal scores the longer path
+    wins, and then the lower leaf id.
 
     A message whose parent is null or missing is a root. One without an id, or that answers its way
     into a circle, is on no path. Of rows with one id, that with the highest score counts. A score
@@ -70,7 +70,8 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
 
     ``above`` is the next message, or null at a root. Such a finished path is left out from then on.
     """
-    level = messages.selectExpr(*_MESSAGE_KEY, "parent_id AS above", "1L AS turns", "score AS total")
+    single = ("parent_id AS above", "1L AS turns", "score AS total")
+    level = messages.selectExpr(*_MESSAGE_KEY, *single)
     levels, before = [level], None
     # In a tree, every pass finishes some path. What is left when none does is circles.
     while (unfinished := level.where(_UNFINISHED).count()) not in (0, before):

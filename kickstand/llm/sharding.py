@@ -28,12 +28,12 @@ _LARGE_SHARE = 0.25
 def assign_shards(
     docs: DataFrame, shards: int, group_by: str = "text", groups_per_part: int = 250
 ) -> DataFrame:
-    """The manifest: per row its ``doc_id``, ``group``, ``size``, ``text_crc32``, ``shard``, ``slot``.
+    """A manifest of ``doc_id``, ``group``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Rows with the same value of ``group_by`` share a shard; null counts as empty. So a group that is
     larger than a fair share makes its shard larger. Sizes are UTF-8 bytes plus the row overhead; a
-    null text has no bytes. Slots count a shard's rows from 0 by id, null ids last. Repeated rows get
-    a slot each, and groups of equal size go by their hash, so the input's order means nothing.
+    null text has no bytes. Slots count a shard's rows from 0 by id, null ids last. Repeated rows
+    get a slot each, and groups of equal size go by their hash, so the input's order means nothing.
 
     No rows give no rows, and other columns are ignored. A lane takes about ``groups_per_part``
     groups for each shard.
@@ -98,8 +98,8 @@ def _schedule(groups: DataFrame, shards: int, groups_per_part: int) -> DataFrame
 def _fill_lanes(groups: DataFrame, lanes: int, loads: list[float]) -> DataFrame:
     def fill_lane(lane: pa.Table) -> pa.Table:
         # Each lane breaks ties from another shard on, or all would favour the same ones.
-        turn = lane["lane"][0].as_py()
-        heap = sorted((load, (shard + turn) % len(loads), shard) for shard, load in enumerate(loads))
+        turn, shards = lane["lane"][0].as_py(), len(loads)
+        heap = sorted((load, (shard + turn) % shards, shard) for shard, load in enumerate(loads))
         lane, chosen = lane.sort_by([("size", "descending"), ("group", "ascending")]), []
         for size in lane["size"].to_pylist():
             load, tie_break, shard = heap[0]

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 import kickstand
-from kickstand.runtime import scratch_folder
+from kickstand.runtime import hadoop_path, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,14 +31,13 @@ def ship_package(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
 
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark, 'code')}.zip")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path = hadoop_path(spark, f"{scratch_folder(spark, 'code')}.zip")
     stream = files.create(path, False)
     try:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(files.makeQualified(path).toString())
+    context.addPyFile(path.toString())
     _shipped_to.add(context)
 
 

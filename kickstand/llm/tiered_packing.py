@@ -50,8 +50,8 @@ class PackingPlan:
     """The tokenizer, the id that ends a document, and the shape of sequences and steps.
 
     Each of the ``tiers``, shortest first, divides the longest. In a step, each of the ``workers``
-    gets as many sequences of one tier as make up the longest. A sequence of the longest tier is left
-    up to ``max_padding`` tokens short rather than have a document cut for it.
+    gets as many sequences of one tier as make up the longest. A sequence of the longest tier is
+    left up to ``max_padding`` tokens short rather than have a document cut for it.
     """
 
     tokenizer: TokenizerFile
@@ -74,8 +74,8 @@ def pack_in_tiers(docs: DataFrame, plan: PackingPlan) -> DataFrame:
 
     A piece is ``length`` ``ids`` (little-endian, 32 bits) from ``start`` of the ``doc_tokens`` of
     ``doc_id``. It lies at ``offset`` of ``sequence_id``, which is ``window`` tokens long with its
-    padding and is trained on by ``worker`` in ``step_id``. Sequences of the shorter tiers are always
-    full. Per pool, one sequence may stay unfilled, and one step per tier.
+    padding and is trained on by ``worker`` in ``step_id``. Sequences of the shorter tiers are
+    always full. Per pool, one sequence may stay unfilled, and one step per tier.
 
     Every id lies in exactly one piece, however long its text. A null or empty text is the end id
     alone. Every input row is packed, repeats and null ids too; equal lengths go by id. No rows give

@@ -1,4 +1,4 @@
-"""Documents as rows of token ids of one length, packed by best fit decreasing, ready for training."""
+"""Documents as rows of token ids of one length, packed by best fit decreasing."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -42,7 +42,7 @@ class Piece:
 def token_pools(
     batches: Batches, tokenizer: TokenizerFile, end_id: int, pool_tokens: int
 ) -> Iterator[list[Piece]]:
-    """Rows of (id, text) as whole documents, each closed by ``end_id``, in pools of about a size."""
+    """Rows of (id, text) as whole documents, each closed by ``end_id``, pool by pool."""
     pool, size = [], 0
     for batch in batches:
         for doc_id, ids in zip(batch[0].to_pylist(), _encode(batch[1], tokenizer, end_id)):

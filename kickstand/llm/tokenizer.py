@@ -63,7 +63,7 @@ class Encoder:
 
     @cached_property
     def _spaces_dropped(self) -> int | None:
-        """1 if the tokenizer puts a space before a text itself, 0 if not, None if no cut is safe."""
+        """1 if the tokenizer adds a leading space itself, 0 if not, None if no cut is safe."""
         whole = list(self.encode([_PROBE])[0])
         for dropped in (0, 1) if self.keeps_words_apart else ():
             parts = self.encode(list(_cut_at_spaces(_PROBE, 1, dropped)))

@@ -24,7 +24,7 @@ _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/
 
 
 class UrlRule(NamedTuple):
-    """A verdict for a host (in lower case) and its subdomains, on paths that start with ``path``."""
+    """A verdict for a host (in lower case) and its subdomains, on paths with a prefix."""
 
     verdict: Literal["allow", "block"]
     host: str
@@ -60,14 +60,15 @@ def judge_urls(
     seeds: DataFrame | None = None,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
-    """Per row its ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust``.
+    """Per page its ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and its host's scores.
 
-    The longest rule that fits decides, and of equally long ones a block. Otherwise the host's verdict
-    holds, by the links in ``html``. Hosts that a rule blocks as a whole are blocked seeds, and other
-    hosts under an allow rule trusted ones. ``seeds`` may add any number as (``host``, ``verdict``).
+    The longest rule that fits decides, and of equally long ones a block. Otherwise the host's
+    verdict holds, by the links in ``html``. Hosts that a rule blocks as a whole are blocked seeds,
+    and other hosts under an allow rule trusted ones. ``seeds`` may add any number as (``host``,
+    ``verdict``).
 
-    A URL that is null or has no '://' has an empty host and path, links to nothing and is allowed. A
-    page is read whole, and null html has no links. Rows are neither added nor dropped, be they
+    A URL that is null or has no '://' has an empty host and path, links to nothing and is allowed.
+    A page is read whole, and null html has no links. Rows are neither added nor dropped, be they
     repeated or without an id, and other columns are ignored.
     """
     linked = F.regexp_extract_all(pages["html"], F.lit(_LINKED_HOST))
@@ -99,9 +100,9 @@ def score_hosts(
 ) -> DataFrame:
     """The ``trust``, ``distrust`` and ``verdict`` of every ``host`` that a seed's score reaches.
 
-    Both are personalised PageRank over the links from ``source`` to ``target``, scaled so that a seed
-    has at least 1. A link counts once however often it is made, and not at all within a host or with
-    a null end. A seed keeps its verdict; one that is both allowed and blocked is blocked.
+    Both are personalised PageRank over the links from ``source`` to ``target``, scaled so that a
+    seed has at least 1. A link counts once however often it is made, and not at all within a host
+    or with a null end. A seed keeps its verdict; one that is both allowed and blocked is blocked.
     """
     seeds = seeds.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     seeds = seeds.groupBy("host").agg(F.bool_or(F.col("verdict") == BLOCK).alias("against"))

@@ -78,7 +78,8 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, medium_dir):
 
 def test_odd_rows_chains_and_a_flood_of_copies(spark, tmp_path, no_broadcasts, slice_early):
     flood = [(1000 + number, prose("flood", 12)) for number in range(200)]
-    rows = [*ODD_DOCUMENTS, *drifting_copies(), *flood, (60, "two\twords"), (61, "ÉTÉ"), (62, "été")]
+    rows = [*ODD_DOCUMENTS, *drifting_copies(), *flood]
+    rows += [(60, "two\twords"), (61, "ÉTÉ"), (62, "été")]
     result = queries.near_duplicate_groups(spark, write_table(tmp_path, "documents", rows))
     assert bag(result) == bag(groups_by_hand(rows))
 

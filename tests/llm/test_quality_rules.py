@@ -110,7 +110,8 @@ def test_an_ablation_counts_what_dropping_each_rule_regains(junk_ledger):
 
 
 def test_a_comparison_shows_which_rules_make_the_difference(junk_ledger):
-    found = {row[:2]: row for row in compare_policies(junk_ledger, BASE_POLICY, CURRENT_POLICY).collect()}
+    compared = compare_policies(junk_ledger, BASE_POLICY, CURRENT_POLICY)
+    found = {row[:2]: row for row in compared.collect()}
     assert {pair: row.documents for pair, row in found.items()} == {
         (True, True): 4,
         (True, False): 4,

@@ -77,7 +77,7 @@ def test_links_decide_where_no_rule_does(spark):
         "library.test": "<a href='http://watchdog.test?ref=1'>a report</a>",
         "watchdog.test": '<a href="http://spam.test">beware</a>',
         "spam.test": '<a href="http://victim.test/">a link that nobody asked for</a>',
-        "victim.test": '<img src="http://spam.test/a.png"> http://spam.test <a data-href="//spam.test">',
+        "victim.test": '<img src="//spam.test/a"> http://spam.test <a data-href="//spam.test">',
         "fan.test": '<a href="http://listed.test/">listed</a>',
         "blank.test": None,
     }
