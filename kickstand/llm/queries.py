@@ -89,9 +89,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as one text, with the spans that a model is to learn."""
+    return _formatted(read_table(spark, data_dir, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, and digest the turns and the loss text that are read back."""
-    formatted = format_conversations(best_branches(chain_turns(turns)))
+    formatted = _formatted(turns)
     read_back = formatted.select(
         "conv_id",
         parse_turns(formatted.formatted).alias("turns"),
@@ -131,5 +136,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_for_training(read_table(spark, data_dir, "documents")).drop("ids")
 
 
+def _formatted(turns: DataFrame) -> DataFrame:
+    return format_conversations(best_branches(chain_turns(turns)))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
