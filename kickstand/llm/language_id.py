@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.llm import language_mixture as mixture
-from kickstand.llm.tasks import Batches, ship_package, slices_by_bytes
+from kickstand.llm.tasks import Batches, prepare_executors, slices_by_bytes
 from kickstand.runtime import materialize
 
 UNDETERMINED = "und"
@@ -50,7 +50,7 @@ def count_ngrams(labelled: DataFrame) -> DataFrame:
 
     Rows whose ``lang`` or ``text`` is null, or whose text has no letter, teach nothing.
     """
-    ship_package(labelled.sparkSession)
+    prepare_executors(labelled.sparkSession)
     return (
         labelled.select("lang", "text")
         .dropna()
@@ -134,7 +134,7 @@ def _tally_ngrams(batches: Batches) -> Batches:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict_languages(texts: pa.Array) -> pa.Array:

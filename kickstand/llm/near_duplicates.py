@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kickstand.llm.selection import DOCUMENT_KEY, only_documents, text_hash, without_documents
-from kickstand.llm.tasks import ship_package
+from kickstand.llm.tasks import prepare_executors
 from kickstand.operators.components import connected_components
 from kickstand.operators.joins import look_up
 from kickstand.runtime import materialize, small_table
@@ -60,7 +60,7 @@ def group_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     Texts are fingerprinted whole. One that is null or has no word has fingerprint 0, and links like
     any other. Repeated rows stay repeated, no rows give no rows, and other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     fingerprint = _fingerprint(docs["text"], simhash.shingle_words).alias("fingerprint")
     prints = docs.select("doc_id", text_hash(docs).alias("text_hash"), fingerprint)
     prints = materialize(prints, "fingerprints")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.tasks import ship_package
+from kickstand.llm.tasks import prepare_executors
 from kickstand.llm.text_measures import measure
 
 # When a document breaks each rule. A rule's bit is its place here, so new rules go at the end.
@@ -63,7 +63,7 @@ def write_ledger(docs: DataFrame, path: str, carry: Sequence[str] = ("doc_id",))
     any length are measured whole. Null ids and repeated rows get rows of their own, and no rows
     give an empty ledger. Columns that are not carried are ignored, whatever their names.
     """
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     measured = docs.select(F.struct(*carry).alias("carried"), measure(docs["text"]).alias("counts"))
     failed_bits = _failed_bits(F.col("counts")).alias("failed_bits")
     ledger = measured.select("carried.*", "counts.*", failed_bits)
@@ -79,7 +79,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 def drop_low_quality(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The rows whose ledger bits the policy keeps, unchanged. One scan, and no shuffle."""
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     return docs.where(policy.keeps(_failed_bits(measure(docs["text"]))))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.llm.numbering import number_rows
-from kickstand.llm.tasks import ship_package
+from kickstand.llm.tasks import prepare_executors
 from kickstand.operators.joins import look_up
 from kickstand.runtime import materialize
 
@@ -40,7 +40,7 @@ def assign_shards(
     """
     if shards < 1 or groups_per_part * _LARGE_SHARE < 2:
         raise ValueError("there must be a shard, and at least 8 groups per part")
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     content = F.coalesce(docs["text"], F.lit("")).cast("binary")
     rows = docs.select(
         "doc_id",

@@ -18,14 +18,25 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_BYTES = 1 << 19
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped_to = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context in _shipped_to:
-        return
+def prepare_executors(spark: SparkSession) -> None:
+    """Send this package to the executors, and keep their Arrow batches small.
+
+    Spark's default of 64 MB is held several times over, outside the heap. A limit that the session
+    has set itself is left alone.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+    if spark.sparkContext not in _shipped_to:
+        spark.sparkContext.addPyFile(_zip_package(spark))
+        _shipped_to.add(spark.sparkContext)
+
+
+def _zip_package(spark: SparkSession) -> str:
     package, content = Path(kickstand.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
@@ -37,8 +48,7 @@ def ship_package(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    context.addPyFile(path.toString())
-    _shipped_to.add(context)
+    return path.toString()
 
 
 def slices_by_bytes(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kickstand.llm.best_fit import BestFit
-from kickstand.llm.tasks import Batches, ship_package
+from kickstand.llm.tasks import Batches, prepare_executors
 from kickstand.llm.token_pools import POOL_TOKENS, Piece, longest_first, task_numbers, token_pools
 from kickstand.llm.tokenizer import TokenizerFile
 
@@ -82,7 +82,7 @@ def pack_in_tiers(docs: DataFrame, plan: PackingPlan) -> DataFrame:
     no rows, and other columns are ignored. The layout follows the input's partitions and their
     order, so write the result before using it twice.
     """
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     texts = docs.select(docs["doc_id"].cast("long"), "text")
     return texts.mapInArrow(partial(_pack_partition, plan), from_arrow_schema(_PIECES))
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kickstand.llm.tasks import BATCH_BYTES, batches_by_bytes, ship_package
+from kickstand.llm.tasks import BATCH_BYTES, batches_by_bytes, prepare_executors
 from kickstand.llm.tokenizer import SEGMENT_CHARS, TokenizerFile, load_encoder
 
 
@@ -24,7 +24,7 @@ def count_tokens(
     """
     if segment_chars < 1:
         raise ValueError("a segment needs at least one character")
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
 
     def token_lengths(texts: pa.Array) -> pa.Array:
         encoder, counts = load_encoder(tokenizer), np.zeros(len(texts), np.int64)

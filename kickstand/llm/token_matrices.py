@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kickstand.llm.best_fit import BestFit
-from kickstand.llm.tasks import Batches, ship_package
+from kickstand.llm.tasks import Batches, prepare_executors
 from kickstand.llm.token_pools import POOL_TOKENS, Piece, longest_first, task_numbers, token_pools
 from kickstand.llm.tokenizer import TokenizerFile, load_encoder
 
@@ -56,7 +56,7 @@ def write_token_matrices(docs: DataFrame, path: str, form: MatrixFormat) -> Data
     id alone. Every input row is packed, repeats and null ids too; equal lengths go by id. No rows
     give an empty table, and other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_executors(docs.sparkSession)
     schema = from_arrow_schema(_SEQUENCES)
     texts = docs.select(docs["doc_id"].cast("long"), "text")
     texts.mapInArrow(partial(_pack_partition, form), schema).write.parquet(path, compression="zstd")

@@ -19,7 +19,7 @@ from kickstand.llm.tokenizer import TokenizerFile, load_encoder
 POOL_TOKENS = 1 << 23
 
 # In bytes. The more text, the more of its words are repeats.
-_ENCODED_AT_ONCE = 1 << 23
+_ENCODED_AT_ONCE = 1 << 21
 
 
 @dataclass(slots=True, eq=False)
