@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from kickstand.llm.selection import (
     DOCUMENT_KEY,
     MAX_BROADCAST_ROWS,
+    broadcast_if_few,
     text_hash,
     without_documents,
 )
@@ -232,7 +233,7 @@ def _first_places(hits: DataFrame) -> DataFrame:
 
 def _shingles(words: Column, length: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length)))
 
 
 def _shingle_weights(wordings: DataFrame, length: int) -> DataFrame:
@@ -256,9 +257,9 @@ def _verify(passages: DataFrame, wordings: DataFrame, search: LeakSearch) -> Dat
     return (
         passages.withColumn("words", F.split("passage", " "))
         .withColumn("shingle", F.explode(_shingles(F.col("words"), search.shingle_words)))
-        .groupBy(*passage, "shingle")
+        .join(broadcast_if_few(weights), ["item", "shingle"])
+        .groupBy(*passage, "shingle", "share", "in_item")
         .agg(F.count("*").alias("in_passage"))
-        .join(weights, ["item", "shingle"])
         .groupBy(*passage)
         .agg(F.round(shared, 9).alias("similarity"))
         .where(F.col("similarity") >= search.min_similarity)

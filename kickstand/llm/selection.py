@@ -18,6 +18,11 @@ def text_hash(docs: DataFrame) -> Column:
     return F.xxhash64(docs["text"])
 
 
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """A stored table of numbers, marked for broadcast if it has few rows. Else joins shuffle it."""
+    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
+
+
 def only_documents(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The documents that a stored table names, with their columns as they are."""
     return _join_by_name(docs, named, "left_semi")
@@ -30,8 +35,6 @@ def without_documents(docs: DataFrame, named: DataFrame) -> DataFrame:
 
 def _join_by_name(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
     """Texts stay where they are if the names are few enough to be sent to them."""
-    names = named.select(*DOCUMENT_KEY)
-    if names.count() <= MAX_BROADCAST_ROWS:
-        names = F.broadcast(names)
+    names = broadcast_if_few(named.select(*DOCUMENT_KEY))
     same = docs["doc_id"].eqNullSafe(names["doc_id"]) & (text_hash(docs) == names["text_hash"])
     return docs.join(names, same, how)
