@@ -57,10 +57,11 @@ def test_the_best_paths_are_those_of_a_plain_walk(spark, per_tree):
     assert bag(found) == bag(branches_by_hand(messages, per_tree))
 
 
-def test_a_message_with_most_of_the_replies(spark, no_broadcasts, slice_early):
+@pytest.mark.parametrize("per_tree", [100, 2000])
+def test_a_message_with_most_of_the_replies(spark, no_broadcasts, slice_early, per_tree):
     messages = forest([6, 5], reach=2) + [(0, n, 1, "user", "+1", n % 7 / 2) for n in range(9, 400)]
-    found = best_branches(small_table(spark, messages, MESSAGES), per_tree=100)
-    assert bag(found) == bag(branches_by_hand(messages, 100))
+    found = best_branches(small_table(spark, messages, MESSAGES), per_tree)
+    assert bag(found) == bag(branches_by_hand(messages, per_tree))
 
 
 def test_odd_messages(spark):
