@@ -42,7 +42,7 @@ _PIECES = pa.schema(
         "worker": pa.int32(),
     }
 )
-_MAX_TOKENS_PER_BATCH = 1 << 21
+_MAX_TOKENS_PER_BATCH = 1 << 19
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ _SEQUENCES = pa.schema(
         "doc_starts": pa.list_(pa.int64()),
     }
 )
-_CELLS_PER_BATCH = 1 << 20
+_CELLS_PER_BATCH = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -70,13 +70,17 @@ def as_matrix(sequences: pa.Table | pa.RecordBatch, column: str = "input_ids") -
 
 
 def _pack_partition(form: MatrixFormat, batches: Batches) -> Batches:
-    numbers, rows_per_batch = task_numbers(), max(1, _CELLS_PER_BATCH // form.length)
+    numbers = task_numbers()
     for pool in token_pools(batches, form.tokenizer, form.end_id, form.pool_tokens):
-        packer = BestFit(form.length)
-        for piece in longest_first(pool, form.length):
-            packer.add(piece)
-        for first in range(0, len(packer.bins), rows_per_batch):
-            yield _as_rows(packer.bins[first : first + rows_per_batch], numbers, form)
+        yield from _pack_pool(pool, numbers, form)
+
+
+def _pack_pool(pool: list[Piece], numbers: Iterator[int], form: MatrixFormat) -> Batches:
+    packer, rows_per_batch = BestFit(form.length), max(1, _CELLS_PER_BATCH // form.length)
+    for piece in longest_first(pool, form.length):
+        packer.add(piece)
+    for first in range(0, len(packer.bins), rows_per_batch):
+        yield _as_rows(packer.bins[first : first + rows_per_batch], numbers, form)
 
 
 def _as_rows(

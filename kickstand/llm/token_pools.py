@@ -19,7 +19,7 @@ from kickstand.llm.tokenizer import TokenizerFile, load_encoder
 POOL_TOKENS = 1 << 23
 
 # In bytes. The more text, the more of its words are repeats.
-_ENCODED_AT_ONCE = 1 << 21
+_ENCODED_AT_ONCE = 1 << 20
 
 
 @dataclass(slots=True, eq=False)
@@ -42,7 +42,10 @@ class Piece:
 def token_pools(
     batches: Batches, tokenizer: TokenizerFile, end_id: int, pool_tokens: int
 ) -> Iterator[list[Piece]]:
-    """Rows of (id, text) as whole documents, each closed by ``end_id``, pool by pool."""
+    """Rows of (id, text) as whole documents, each closed by ``end_id``, pool by pool.
+
+    A pool is emptied when the next is asked for, so that no two are in memory at once.
+    """
     pool, size = [], 0
     for batch in batches:
         for doc_id, ids in zip(batch[0].to_pylist(), _encode(batch[1], tokenizer, end_id)):
@@ -50,7 +53,8 @@ def token_pools(
             size += len(ids)
             if size >= pool_tokens:
                 yield pool
-                pool, size = [], 0
+                pool.clear()
+                size = 0
     if pool:
         yield pool
 
