@@ -10,20 +10,27 @@ from kickstand.analytics.sessions import label_events
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.functions.uuids import uuid_time
 from kickstand.loads import delta, screen, session_tables, timelines, upkeep
-from kickstand.loads.ingest import LoadStopped, append_hashed, load_deliveries, load_valid_records
+from kickstand.loads.ingest import (
+    LoadStopped,
+    append_hashed,
+    insert_valid_records,
+    load_deliveries,
+    load_valid_records,
+)
 from kickstand.operators.joins import join_on
-from kickstand.runtime import scratch_folder
+from kickstand.runtime import scratch_folder, spread
 from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from kickstand.sources import feeds
 from kickstand.sources.datasets import Dataset
 from kickstand.sources.inputs import read_events, read_input
-from kickstand.sources.records import is_valid, stored_schema
+from kickstand.sources.records import from_source, is_valid, stored_schema
 from kickstand.storage.csv_export import export_csv, read_export
 from kickstand.storage.merge import compact
 from kickstand.storage.scratch import scratch_warehouse, warehouse_with
 from kickstand.storage.table import Table
 from kickstand.storage.tables import (
     EVENTS,
+    PAGED_EVENTS,
     SESSIONS,
     STAGED_DOCUMENTS,
     TRACED_EVENTS,
@@ -67,6 +74,17 @@ def ingest_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_events(spark, feeds.track_batches(data_dir))
 
 
+def load_track_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """The hashed events of JSON pages (``delivery``, ``body``) that each list many uploads.
+
+    An event has its page's id and its own upload's envelope. An invalid one is quarantined alone.
+    """
+    records = from_source(feeds.TRACK_PAGE.parse_bodies(spread(pages)), "track_pages")
+    with warehouse.transaction() as tx:
+        insert_valid_records(tx, PAGED_EVENTS, records)
+    return warehouse.read(PAGED_EVENTS).select("page_id", *EVENTS.columns)
+
+
 def ingest_delimited_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed event table from comma-separated responses, without the agency's own columns."""
     return _load_events(spark, feeds.agency_responses(data_dir))

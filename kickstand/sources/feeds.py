@@ -1,6 +1,6 @@
 """The feeds that the scooter service receives, as datasets over a data folder."""
 
-from kickstand.schema import DOCUMENT_SCHEMA
+from kickstand.schema import DOCUMENT_SCHEMA, EVENT_DECLARATION
 from kickstand.sources.datasets import Dataset, LineTable, ParquetFiles, ResponseTable
 from kickstand.sources.inputs import BATCHES_SCHEMA, INPUT_SCHEMAS, input_path
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
@@ -36,6 +36,13 @@ TRACK_BATCH = JsonRecords(
     envelope=("anonymous_id", "context.app.version", "context.device.id", "context.os.name"),
     drop_columns=("debug",),
 )
+TRACK_PAGE = JsonRecords(
+    schema=f"page_id bigint, uploads array<struct<{TRACK_BATCH.schema}>>",
+    record_path="uploads.batch",
+    envelope=("page_id", *(f"uploads.{path}" for path in TRACK_BATCH.envelope)),
+    drop_columns=TRACK_BATCH.drop_columns,
+    columns=f"page_id bigint, {EVENT_DECLARATION}",
+)
 TRACK_DOCUMENT = JsonDocuments(
     schema=f"anonymous_id string, business_zoned string, context {_CONTEXT}, event_name string, "
     "received_at string, created_at string, tags array<string>",

@@ -7,49 +7,87 @@ empty text become null. Words such as 'NA' stay text.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from kickstand.functions.json_text import flatten, is_too_deep, parse_json
+from kickstand.functions.json_text import flatten, is_too_deep, is_well_formed, parse_json
 from kickstand.schema import EVENT_DECLARATION
 from kickstand.sources.lines import is_empty_body
 from kickstand.sources.records import checked_records, declared_names, without_columns
 
+# The field that holds an object's JSON text, beside the envelope fields gathered above it.
+_TEXT = "_json_text"
+
 
 @dataclass(frozen=True)
 class JsonRecords:
     """An object with a list of records at ``record_path``, which share the ``envelope`` fields.
 
     ``schema`` is that of the whole object, and paths into it are dotted. The record path may pass
-    through lists, whose records then follow each other.
+    through lists, whose records then follow each other. An envelope field may lie in any of those
+    lists, and a record gets it from its own element. It is named by its path below that list,
+    unless ``envelope`` maps names to paths.
+
+    A response is unusable if a list on the path is missing. A faulty record spoils no other.
     """
 
     schema: str
     record_path: str
-    envelope: Sequence[str] = ()
+    envelope: Sequence[str] | Mapping[str, str] = ()
     drop_columns: Sequence[str] = ()
     columns: str = EVENT_DECLARATION
 
+    def is_usable(self, body: Column) -> Column:
+        """Whether a response is a well-formed object that has every list on the record path."""
+        return self._entries(body).isNotNull()
+
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
-        schema, body = StructType.fromDDL(self.schema), F.col("body")
-        listed, records = _listed_records(body, F.col("document"), schema, self.record_path)
-        shared = {path.replace(".", "_"): f"document.{path}" for path in self.envelope}
-        in_envelope = {name: F.col("envelope")[name] for name in shared}
-        values = _declared_values(listed.elementType, in_envelope, self.drop_columns, self.columns)
-
-        envelopes = bodies.withColumn(
-            "document", F.when(body.startswith("{"), parse_json(body, schema))
-        ).withColumns(
-            {
-                "envelope": F.struct(*(F.col(path).alias(name) for name, path in shared.items())),
-                "records": records,
-            }
+        levels, text = self._levels(), F.col("entry")[_TEXT]
+        shared = {name: F.col("entry")[name] for level in levels for name in level.envelope}
+        values = _declared_values(levels[-1].element, shared, self.drop_columns, self.columns)
+
+        envelope = F.struct(*(value.alias(name) for name, value in shared.items()))
+        problem = F.coalesce("problem", F.when(~text.startswith("{"), "not_an_object"))
+        rows = (
+            _explode_records(bodies.withColumn("records", self._entries(F.col("body"))), "entry")
+            .withColumns({"record": F.from_json(text, levels[-1].element), "problem": problem})
+            .withColumn("raw", F.to_json(F.struct(envelope.alias("envelope"), "record")))
         )
-        rows = _explode_records(envelopes, raw=F.struct("envelope", "record"))
         return checked_records(rows, values, self.columns)
 
+    def _entries(self, body: Column) -> Column:
+        """The text of each record with its envelope fields; null if the response is unusable."""
+        entries = F.array(F.struct(body.alias(_TEXT)))
+        for level in self._levels():
+            entries = level.descend(entries)
+        return F.when(body.startswith("{") & is_well_formed(body), entries)
+
+    def _levels(self) -> list["_Level"]:
+        """The record path, cut after each list, with the envelope fields found at each level."""
+        levels, keys, prefix = {}, [], ""
+        schema = kind = StructType.fromDDL(self.schema)
+        for key in self.record_path.split("."):
+            keys, kind = [*keys, key], kind[key].dataType
+            if isinstance(kind, ArrayType):
+                levels[prefix] = _Level(schema, keys, {})
+                schema = kind = levels[prefix].element
+                keys, prefix = [], f"{prefix}{'.'.join(keys)}."
+        if keys:
+            raise ValueError(f"{self.record_path} does not end at a list")
+
+        for label in self.envelope:
+            path = self.envelope[label] if isinstance(self.envelope, Mapping) else label
+            prefix = max(filter(path.startswith, levels), key=len)
+            name = label.removeprefix(prefix).replace(".", "_")
+            if any(name in level.envelope for level in levels.values()):
+                raise ValueError(f"two envelope fields are called {name}; give them names")
+            levels[prefix].envelope[name] = path.removeprefix(prefix).split(".")
+        return list(levels.values())
+
 
 @dataclass(frozen=True)
 class JsonDocuments:
@@ -64,41 +102,69 @@ class JsonDocuments:
         values = _declared_values(schema, {}, self.drop_columns, self.columns)
         parsed = bodies.withColumn("parsed", parse_json(F.col("body"), ArrayType(schema)))
         only_objects = F.when(~F.exists("parsed", F.isnull), F.col("parsed"))
-        rows = _explode_records(parsed.withColumn("records", only_objects), raw=F.col("record"))
-        return checked_records(rows, values, self.columns)
+        rows = _explode_records(parsed.withColumn("records", only_objects), "record")
+        return checked_records(rows.withColumn("raw", F.to_json("record")), values, self.columns)
 
 
-def _listed_records(
-    body: Column, document: Column, schema: StructType, path: str
-) -> tuple[ArrayType, Column]:
-    """The type of the list at a path, and all its records; null unless each such value is a list.
+@dataclass(frozen=True)
+class _Level:
+    """Objects on a record path, with the ``keys`` to their list and to each ``envelope`` field."""
 
-    Of a key that is given twice the last counts, but Spark keeps an earlier value if the last has
-    another type. So the lists are also read as text, which any value fits.
-    """
-    keys = path.split(".")
-    listed, lists = _values_at(document, schema, keys)
-    as_text = _with_text_at(schema, keys)
-    _, texts = _values_at(F.from_json(body, as_text), as_text, keys)
-    return listed, F.when(F.forall(texts, lambda text: text.startswith("[")), F.flatten(lists))
+    schema: StructType
+    keys: Sequence[str]
+    envelope: dict[str, Sequence[str]]
 
+    @property
+    def element(self) -> StructType:
+        return self._nesting[1]
 
-def _values_at(document: Column, kind: DataType, keys: Sequence[str]) -> tuple[DataType, Column]:
-    """The type at the end of a path, and all values there, through any lists on the way."""
-    values = F.array(document)
-    for key in keys:
+    @property
+    def _nesting(self) -> tuple[int, StructType]:
+        """How many lists lie directly within each other, and what the innermost holds."""
+        depth, kind = 0, reduce(lambda kind, key: kind[key].dataType, self.keys, self.schema)
         while isinstance(kind, ArrayType):
-            values, kind = F.flatten(values), kind.elementType
-        values, kind = values.getField(key), kind[key].dataType
-    return kind, values
+            depth, kind = depth + 1, kind.elementType
+        return depth, kind
+
+    def descend(self, entries: Column) -> Column:
+        """From objects as text to the elements of their lists as text; null if one has no list.
+
+        Elements stay text because Spark gives up a whole list at one of a wrong type. Of a key that
+        is given twice the last counts, but Spark keeps an earlier value if the last has another
+        type. So the list itself is also read as text, which any value fits.
+        """
+        depth = self._nesting[0]
+        texts = reduce(lambda kind, _: ArrayType(kind), range(depth), StringType())
+
+        def parse(entry: Column) -> Column:
+            value, as_text = (
+                F.from_json(entry[_TEXT], _with_type_at(self.schema, self.keys, kind))
+                for kind in (texts, StringType())
+            )
+            has_list = _at(as_text, self.keys).startswith("[")
+            return F.struct(entry.alias("entry"), F.when(has_list, value).alias("value"))
+
+        def open_list(parsed: Column) -> Column:
+            entry, value = parsed["entry"], parsed["value"]
+            for name, keys in self.envelope.items():
+                entry = entry.withField(f"`{name}`", _at(value, keys))
+            listed = _at(value, self.keys)
+            for _ in range(1, depth):
+                listed = F.flatten(listed)
+            return F.transform(listed, lambda text: entry.withField(_TEXT, text))
+
+        return F.flatten(F.transform(F.transform(entries, parse), open_list))
+
+
+def _at(value: Column, keys: Sequence[str]) -> Column:
+    return reduce(getitem, keys, value)
 
 
-def _with_text_at(kind: DataType, keys: Sequence[str]) -> DataType:
+def _with_type_at(schema: DataType, keys: Sequence[str], kind: DataType) -> DataType:
     if not keys:
-        return StringType()
-    if isinstance(kind, ArrayType):
-        return ArrayType(_with_text_at(kind.elementType, keys))
-    return StructType().add(keys[0], _with_text_at(kind[keys[0]].dataType, keys[1:]))
+        return kind
+    changed = StructField(keys[0], _with_type_at(schema[keys[0]].dataType, keys[1:], kind))
+    return StructType([changed if field.name == keys[0] else field for field in schema])
 
 
 def _declared_values(
@@ -117,12 +183,12 @@ def _declared_values(
     return [values[name] for name in names]
 
 
-def _explode_records(bodies: DataFrame, raw: Column) -> DataFrame:
+def _explode_records(bodies: DataFrame, name: str) -> DataFrame:
     """One row per element of ``records``, and one for a response that has none."""
     unread = F.when(is_too_deep(F.col("body")), "too_deep").otherwise("unusable_json")
     problem = F.when(is_empty_body(), "empty_body").when(F.isnull("records"), unread)
     return (
         bodies.withColumn("problem", problem)
-        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .withColumns({"record_no": F.col("record_no").cast("bigint"), "raw": F.to_json(raw)})
+        .select("*", F.posexplode_outer("records").alias("record_no", name))
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
     )

@@ -25,6 +25,7 @@ EVENTS = UNHASHED_EVENTS.with_columns("col_hash string")
 # A table that has these columns tells from which delivery and line each row came.
 ORIGIN_SCHEMA = "source string, delivery string, record_no bigint"
 TRACED_EVENTS = EVENTS.with_columns(ORIGIN_SCHEMA)
+PAGED_EVENTS = EVENTS.named("paged_events").with_columns("page_id bigint")
 STAGED_DOCUMENTS = Table("staged_documents", f"{ORIGIN_SCHEMA}, {DOCUMENT_SCHEMA}")
 
 _SESSION_SCHEMA = (
