@@ -8,5 +8,6 @@ CREATE TABLE IF NOT EXISTS mobile_events (
     event_name VARCHAR(51),
     received_at TIMESTAMP_NTZ NOT NULL,
     created_at TIMESTAMP_NTZ NOT NULL,
-    col_hash STRING
-);
+    col_hash STRING,
+    event_date DATE GENERATED ALWAYS AS (CAST(created_at AS DATE))
+) PARTITIONED BY (event_date);

@@ -1,14 +1,16 @@
-"""The standard load plan and a typical ad-hoc question, ready to run on a data folder."""
+"""The shipped load plans and a typical ad-hoc question, ready to run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kickstand.plans.console import SqlConsole
 from kickstand.plans.runner import run_steps
-from kickstand.plans.steps import STANDARD_PLAN, read_plan
+from kickstand.plans.steps import SHIPPED_PLANS, STANDARD_PLAN, read_plan
 from kickstand.runtime import scratch_folder
-from kickstand.sources.inputs import read_events
+from kickstand.sources.inputs import input_path, read_events
+from kickstand.storage.csv_export import export_csv
 from kickstand.storage.scratch import scratch_warehouse
+from kickstand.storage.tables import EVENTS
 
 # Plain SQL, which other engines can answer too.
 EVENTS_BY_ZONE_AND_NAME = """
@@ -22,11 +24,34 @@ def run_load_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of the standard plan: create the event table, load five feeds, fill hashes."""
     steps = read_plan(STANDARD_PLAN, data_dir=data_dir, export_dir=scratch_folder(spark, "exports"))
     run_log = run_steps(scratch_warehouse(spark), steps)
-    if unfinished := run_log.where(F.col("status") != "done").first():
-        raise RuntimeError(f"step {unfinished.step_name} {unfinished.status}: {unfinished.message}")
+    _require_done(run_log)
     return run_log.select("step_no", "step_name", "rows_added", "table_rows")
 
 
+def run_sql_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table that SQL scripts build of the history and the exports: valid rows, each once.
+
+    The script that appends the exports unchecked may be refused. The next takes the valid ones.
+    """
+    history, delivered = (input_path(data_dir, name) for name in ("mobile_events", "event_batches"))
+    steps = read_plan(SHIPPED_PLANS["scripts"], history=history, delivered=delivered)
+    _require_done(run_steps(scratch_warehouse(spark), steps).where("step_name != 'append_all'"))
+    return spark.table(EVENTS.name).select(*EVENTS.columns)
+
+
+def restore_from_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashed event table, loaded from its CSV export alone. Invalid records are quarantined."""
+    export_dir, warehouse = scratch_folder(spark, "exports"), scratch_warehouse(spark)
+    edition = export_csv(read_events(spark, data_dir), export_dir, EVENTS.name)
+    _require_done(run_steps(warehouse, read_plan(SHIPPED_PLANS["restore"], edition=edition)))
+    return warehouse.read(EVENTS).select(*EVENTS.columns)
+
+
+def _require_done(run_log: DataFrame) -> None:
+    if unfinished := run_log.where(F.col("status") != "done").orderBy("step_no").first():
+        raise RuntimeError(f"step {unfinished.step_name} {unfinished.status}: {unfinished.message}")
+
+
 def adhoc_sql(
     spark: SparkSession, data_dir: str, statement: str = EVENTS_BY_ZONE_AND_NAME
 ) -> DataFrame:

@@ -72,6 +72,8 @@ def _run_step(warehouse: Warehouse, config: Mapping, table_sizes: dict[str, int]
         logger.exception("%s failed", name)
         return Outcome("failed", message=f"{type(error).__name__}: {error}")
     logger.info("%s done", name)
+    # A step may have written to other tables than its target.
+    table_sizes.clear()
     if target is None:
         return Outcome("done")
     table_sizes[target] = _count_rows(warehouse, target)

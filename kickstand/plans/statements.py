@@ -1,38 +1,51 @@
 """Asking Spark's parser what a user's SQL is, before any of it runs."""
 
 from pyspark.errors import ParseException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def only_reads(spark: SparkSession, statement: str) -> bool:
     """Whether a statement is a query, or describes something. A faulty one raises."""
-    if _parse(spark, statement).nodeName().startswith(("Show", "Describe", "Explain")):
+    if parse(spark, statement).nodeName().startswith(("Show", "Describe", "Explain")):
         return True
     # The grammar takes nothing but a query as the text of a view.
     return _parses(spark, f"CREATE TEMPORARY VIEW answer AS {statement}")
 
 
-def as_block(spark: SparkSession, script: str) -> str:
-    """A script as one compound statement, whether or not its last statement has a semicolon."""
+def split_script(spark: SparkSession, script: str) -> list[str]:
+    """The statements of a script, whose last needs no semicolon. A faulty one raises."""
     block = f"BEGIN {script}\nEND"
-    return block if _parses(spark, block) else f"BEGIN {script}\n; END"
+    body = parse(spark, block if _parses(spark, block) else f"BEGIN {script}\n; END")
+    if not body.handlers().isEmpty():
+        raise ValueError("a handler needs a BEGIN ... END of its own")
+    return [_text_of(statement) for statement in items(body.collection())]
 
 
-def created_table(spark: SparkSession, statement: str) -> tuple[str, str]:
-    """The name and the declared columns of a CREATE TABLE statement."""
-    plan = _parse(spark, statement)
-    if plan.nodeName() != "CreateTable":
-        raise ValueError(f"expected CREATE TABLE with a list of columns, not {statement!r}")
-    return plan.name().nameParts().mkString("."), plan.tableSchema().toDDL()
+def _text_of(statement) -> str:
+    place = statement.origin()
+    text = place.sqlText().get()[place.startIndex().get() : place.stopIndex().get() + 1]
+    return text if statement.nodeName() == "SingleStatement" else f"BEGIN {text}; END"
 
 
-def _parse(spark: SparkSession, text: str):
+def rows_of(spark: SparkSession, query) -> DataFrame:
+    """The rows of a query that is a part of a parsed statement."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, query), spark)
+
+
+def items(sequence) -> list:
+    """The elements of a list in a parsed statement."""
+    return [sequence.apply(place) for place in range(sequence.size())]
+
+
+def parse(spark: SparkSession, text: str):
+    """One statement as Spark understands it."""
     return spark._jsparkSession.sessionState().sqlParser().parsePlan(text)
 
 
 def _parses(spark: SparkSession, text: str) -> bool:
     try:
-        _parse(spark, text)
+        parse(spark, text)
     except ParseException:
         return False
     return True

@@ -1,19 +1,18 @@
 """The steps of a load plan, and how they are read from configuration."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 from string import Template
 
-from kickstand.functions.row_hash import register_row_hash
 from kickstand.loads.delta import load_new_events, load_new_rows, upsert_latest
 from kickstand.loads.ingest import extract, load_deliveries, load_valid_records
 from kickstand.loads.session_tables import refresh_sessions
 from kickstand.plans.reports import REPORTS
-from kickstand.plans.statements import as_block, created_table
+from kickstand.plans.scripts import run_script
 from kickstand.rules import SessionRules
-from kickstand.runtime import materialize, small_table
 from kickstand.schema import EVENT_COLUMNS, EVENT_DECLARATION, EVENT_IDENTITY
 from kickstand.sources.datasets import (
     CsvFiles,
@@ -25,6 +24,7 @@ from kickstand.sources.datasets import (
     TextFiles,
 )
 from kickstand.sources.json_formats import JsonDocuments, JsonRecords
+from kickstand.sources.records import declared_names
 from kickstand.sources.text_formats import Delimited, FixedWidth
 from kickstand.sources.typed_rows import TypedRows
 from kickstand.storage.table import Table
@@ -32,7 +32,12 @@ from kickstand.storage.tables import EVENTS
 from kickstand.storage.warehouse import Transaction, Warehouse
 
 STANDARD_PLAN = Path(__file__).with_name("event_load.json")
-SHIPPED_PLANS = {"feeds": STANDARD_PLAN, "csv": STANDARD_PLAN.with_name("csv_load.json")}
+SHIPPED_PLANS = {
+    "feeds": STANDARD_PLAN,
+    "csv": STANDARD_PLAN.with_name("csv_load.json"),
+    "restore": STANDARD_PLAN.with_name("restore_load.json"),
+    "scripts": STANDARD_PLAN.with_name("script_load.json"),
+}
 
 SOURCE_KINDS = {
     "text_files": TextFiles,
@@ -49,7 +54,7 @@ FORMAT_KINDS = {
     "json_documents": JsonDocuments,
     "typed_rows": TypedRows,
 }
-WRITE_MODES = ("create", "append", "overwrite", "overwrite_partitions")
+WRITE_MODES = ("append", "overwrite", "overwrite_partitions")
 
 
 @dataclass(frozen=True)
@@ -86,10 +91,10 @@ class DatasetStep:
 
     @property
     def table(self) -> Table:
-        """Events get a hash and are partitioned by day. Other tables are as declared."""
+        """Events, with any further columns, get a hash and days. Other tables are as declared."""
         columns = self.dataset.format.columns
-        if columns == EVENT_DECLARATION:
-            return EVENTS.named(self.target)
+        if EVENT_DECLARATION in columns and "col_hash" not in declared_names(columns):
+            return Table(self.target, f"{columns}, col_hash string", EVENTS.partition_by)
         return Table(self.target, columns)
 
     def run(self, warehouse: Warehouse) -> None:
@@ -114,17 +119,18 @@ class DatasetStep:
 
 @dataclass(frozen=True)
 class ScriptStep:
-    """Run a file of Spark SQL statements, which see the warehouse's tables and ``row_hash``.
+    """Run Spark SQL statements by ``run_script``: the file ``script``, or the text ``sql``.
 
-    In ``mode`` 'create', the script is the target's CREATE TABLE statement, whose limits and NOT
-    NULL then bind every write. Any other script may add rows to any table with ``INSERT INTO
-    new_TABLE``. It may also define a temporary view, named in ``view``, whose rows are appended to
-    the target, or replace it, or the partitions they fall in. A missing table is created with the
-    view's columns. ``partition_by`` is as for ``Table``.
+    ``inputs`` gives names to Parquet paths outside the warehouse. Besides writing to tables by
+    name, a script may define a temporary view, named in ``view``, whose rows are appended to the
+    target, or replace it, or the partitions they fall in. A missing target is then created with the
+    view's columns, and with ``partition_by`` as for ``Table``.
     """
 
     name: str
-    script: str
+    script: str | None = None
+    sql: str | None = None
+    inputs: Mapping[str, str] = field(default_factory=dict)
     target: str | None = None
     view: str | None = None
     mode: str = "append"
@@ -132,38 +138,23 @@ class ScriptStep:
     description: str = ""
 
     def __post_init__(self) -> None:
+        if (self.script is None) == (self.sql is None):
+            raise ValueError("give either a script file or sql")
         if self.mode not in WRITE_MODES:
             raise ValueError(f"mode must be one of {WRITE_MODES}, not {self.mode!r}")
         if self.view and not self.target:
             raise ValueError("a view needs a target")
 
     def run(self, warehouse: Warehouse) -> None:
-        script = Path(self.script).read_text(encoding="utf-8")
-        with warehouse.transaction() as tx:
-            if self.mode == "create":
-                self._create(tx, script)
-            else:
-                self._execute(tx, script)
-
-    def _create(self, tx: Transaction, statement: str) -> None:
-        name, declaration = created_table(tx.spark, statement)
-        if name != self.target:
-            raise ValueError(f"the script creates {name}, not the target {self.target}")
-        tx.create(Table(name, declaration, self.partition_by))
-
-    def _execute(self, tx: Transaction, script: str) -> None:
-        register_row_hash(tx.spark)
-        tx.register()
-        mentioned = [table for table in tx.tables.values() if f"new_{table.name}" in script.lower()]
-        for table in mentioned:
-            staging = materialize(small_table(tx.spark, [], table.schema), "inserts")
-            staging.createOrReplaceTempView(f"new_{table.name}")
-        tx.spark.sql(as_block(tx.spark, script))
-        for table in mentioned:
-            tx.append(table, tx.spark.table(f"new_{table.name}"))
-        if self.view is None:
-            return
-
+        script = Path(self.script).read_text(encoding="utf-8") if self.script else self.sql
+        for name, path in self.inputs.items():
+            warehouse.spark.read.parquet(path).createOrReplaceTempView(name)
+        with _registered_transaction(warehouse) as tx:
+            run_script(tx, script)
+            if self.view:
+                self._store_view(tx)
+
+    def _store_view(self, tx: Transaction) -> None:
         rows = tx.spark.table(self.view)
         table = tx.create(Table.like(self.target, rows, partition_by=self.partition_by))
         if self.mode == "append":
@@ -174,6 +165,20 @@ class ScriptStep:
             tx.overwrite(table, rows, table.partitions_of(rows))
 
 
+@contextmanager
+def _registered_transaction(warehouse: Warehouse) -> Iterator[Transaction]:
+    """A transaction after which, however it ends, the tables' names show what is published."""
+    seen = {}
+    try:
+        with warehouse.transaction() as tx:
+            seen = tx.tables
+            yield tx
+    finally:
+        for name in seen:
+            warehouse.spark.catalog.dropTempView(name)
+        warehouse.snapshot().register()
+
+
 @dataclass(frozen=True)
 class ReportStep:
     """Put one of ``REPORTS`` in place of the target table. ``rules`` are ``SessionRules``."""

@@ -115,15 +115,15 @@ def test_a_script_inserts_into_several_tables_or_none(warehouse, tmp_path):
     script = tmp_path / "copy.sql"
     for zone, status in (("Too long", "failed"), ("Dörvik", "done")):
         script.write_text(
-            "INSERT INTO new_mobile_events SELECT * EXCEPT (event_date) FROM mobile_events;\n"
-            "INSERT INTO new_archive BY NAME SELECT * EXCEPT (event_date, business_zoned),\n"
+            "INSERT INTO mobile_events SELECT * EXCEPT (event_date) FROM mobile_events;\n"
+            "INSERT INTO archive BY NAME SELECT * EXCEPT (event_date, business_zoned),\n"
             f"    '{zone}' AS business_zoned FROM mobile_events",
             encoding="utf-8",
         )
         (entry,) = run_steps(warehouse, [{"kind": "script", "script": str(script)}]).collect()
         assert entry.status == status
     assert stored(warehouse, EVENTS) == bag([event(0)] * 2)
-    assert stored(warehouse, archive) == bag([event(0, zone="Dörvik")])
+    assert stored(warehouse, archive) == bag([event(0, zone="Dörvik")] * 2)
 
 
 def test_overwriting_partitions_again_changes_nothing_whatever_their_values(warehouse, tmp_path):
