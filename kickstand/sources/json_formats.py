@@ -21,6 +21,8 @@ from kickstand.sources.records import checked_records, declared_names, without_c
 
 # The field that holds an object's JSON text, beside the envelope fields gathered above it.
 _TEXT = "_json_text"
+# The field that Spark fills if a text does not fit its schema.
+_MISFIT = "_corrupt_record"
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class JsonRecords:
     lists, and a record gets it from its own element. It is named by its path below that list,
     unless ``envelope`` maps names to paths.
 
-    A response is unusable if a list on the path is missing. A faulty record spoils no other.
+    A response is unusable if a list on the path is missing. A value of a wrong type spoils no
+    other record, but fractions in such a response keep only the digits of a double.
     """
 
     schema: str
@@ -46,19 +49,33 @@ class JsonRecords:
         return self._entries(body).isNotNull()
 
     def parse_bodies(self, bodies: DataFrame) -> DataFrame:
-        levels, text = self._levels(), F.col("entry")[_TEXT]
-        shared = {name: F.col("entry")[name] for level in levels for name in level.envelope}
+        levels, body, entry = self._levels(), F.col("body"), F.col("pair.entry")
+        shared = {name: entry[name] for level in levels for name in level.envelope}
         values = _declared_values(levels[-1].element, shared, self.drop_columns, self.columns)
 
+        pairs = F.zip_with(
+            self._entries(body),
+            self._typed_records(body),
+            lambda entry, typed: F.struct(entry.alias("entry"), typed.alias("typed")),
+        )
+        record = F.coalesce("pair.typed", F.from_json(entry[_TEXT], levels[-1].element))
+        problem = F.coalesce("problem", F.when(~entry[_TEXT].startswith("{"), "not_an_object"))
         envelope = F.struct(*(value.alias(name) for name, value in shared.items()))
-        problem = F.coalesce("problem", F.when(~text.startswith("{"), "not_an_object"))
         rows = (
-            _explode_records(bodies.withColumn("records", self._entries(F.col("body"))), "entry")
-            .withColumns({"record": F.from_json(text, levels[-1].element), "problem": problem})
+            _explode_records(bodies.withColumn("records", pairs), "pair")
+            .withColumns({"record": record, "problem": problem})
             .withColumn("raw", F.to_json(F.struct(envelope.alias("envelope"), "record")))
         )
         return checked_records(rows, values, self.columns)
 
+    def _typed_records(self, body: Column) -> Column:
+        """The records as parsed in one go; none if any value has another type than declared."""
+        parsed = F.from_json(body, StructType.fromDDL(self.schema).add(_MISFIT, "string"))
+        values = F.filter(F.array(parsed), lambda value: value[_MISFIT].isNull())
+        for level in self._levels():
+            values = F.flatten(F.transform(values, level.listed))
+        return values
+
     def _entries(self, body: Column) -> Column:
         """The text of each record with its envelope fields; null if the response is unusable."""
         entries = F.array(F.struct(body.alias(_TEXT)))
@@ -126,6 +143,13 @@ class _Level:
             depth, kind = depth + 1, kind.elementType
         return depth, kind
 
+    def listed(self, value: Column) -> Column:
+        """The elements of one object's list."""
+        elements = _at(value, self.keys)
+        for _ in range(1, self._nesting[0]):
+            elements = F.flatten(elements)
+        return elements
+
     def descend(self, entries: Column) -> Column:
         """From objects as text to the elements of their lists as text; null if one has no list.
 
@@ -133,8 +157,7 @@ class _Level:
         is given twice the last counts, but Spark keeps an earlier value if the last has another
         type. So the list itself is also read as text, which any value fits.
         """
-        depth = self._nesting[0]
-        texts = reduce(lambda kind, _: ArrayType(kind), range(depth), StringType())
+        texts = reduce(lambda kind, _: ArrayType(kind), range(self._nesting[0]), StringType())
 
         def parse(entry: Column) -> Column:
             value, as_text = (
@@ -148,10 +171,7 @@ class _Level:
             entry, value = parsed["entry"], parsed["value"]
             for name, keys in self.envelope.items():
                 entry = entry.withField(f"`{name}`", _at(value, keys))
-            listed = _at(value, self.keys)
-            for _ in range(1, depth):
-                listed = F.flatten(listed)
-            return F.transform(listed, lambda text: entry.withField(_TEXT, text))
+            return F.transform(self.listed(value), lambda text: entry.withField(_TEXT, text))
 
         return F.flatten(F.transform(F.transform(entries, parse), open_list))
 

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict
+from decimal import Decimal
 
 import pytest
 
@@ -14,12 +15,13 @@ from kickstand.sources.records import values_of
 from kickstand.storage.tables import PAGED_EVENTS, quarantine_of
 from tests.helpers import bag
 
+BODIES = "delivery string, body string"
 TIMES = {"created_at": "2024-04-01 10:00:00", "received_at": "2024-04-01T10:00:01Z"}
 
 
 def bodies(spark, *values):
     rows = [(str(number), json.dumps(value)) for number, value in enumerate(values)]
-    return small_table(spark, rows, "delivery string, body string")
+    return small_table(spark, rows, BODIES)
 
 
 def tap(name, **changes):
@@ -59,6 +61,14 @@ def test_a_plan_step_hashes_events_that_have_further_columns(warehouse, tmp_path
     assert found.collect() == [(3, 32, 1)]
 
 
+def test_decimals_keep_every_digit(spark):
+    fare = "12345678901234567890.0123456789"
+    body = small_table(spark, [("1", f'{{"rides": [{{"fare": {fare}}}]}}')], BODIES)
+    column = "fare decimal(38, 10)"
+    reader = JsonRecords(f"rides array<struct<{column}>>", "rides", columns=column)
+    assert reader.parse_bodies(body).first().fare == Decimal(fare)
+
+
 CITIES = (
     "id int, data struct<cities array<struct<id int, "
     "docks array<array<struct<id int, scooters array<struct<id int>>>>>>>>"
