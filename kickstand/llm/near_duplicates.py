@@ -109,14 +109,7 @@ def close_pairs(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
     members, masks = fingerprints.selectExpr("fingerprint", f"{_ALL_BITS}L AS free"), [_ALL_BITS]
     pairs, distance = [], simhash.max_distance
     while masks:
-        splits = [(mask, part) for mask in masks for part in _free_parts(mask, distance)]
-        entries = members.join(
-            small_table(fingerprints.sparkSession, splits, "free long, part long"), "free"
-        ).selectExpr("fingerprint", "part AS free", "fingerprint & ~part AS fixed")
-        if len(masks) > 1:
-            # Two buckets can split into the same one, whose members must count only once.
-            entries = entries.distinct()
-
+        entries = _split_buckets(members, masks, distance)
         shared = materialize(entries.groupBy(*_BUCKET).count().where("count > 1"), "buckets")
         entries = materialize(look_up(entries, shared, _BUCKET, "inner"), "members")
         is_crowded = F.col("count") > simhash.max_bucket
@@ -126,6 +119,18 @@ def close_pairs(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFr
     return reduce(DataFrame.union, pairs).distinct()
 
 
+def _split_buckets(members: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Each member, whose ``free`` bits are one of the masks, in each of its smaller buckets."""
+    in_bucket = ("fingerprint", "part AS free", "fingerprint & ~part AS fixed")
+    splits = [(mask, part) for mask in masks for part in _free_parts(mask, max_distance)]
+    if len(masks) == 1:
+        parts = F.array(*(F.lit(part).cast("long") for _, part in splits))
+        return members.withColumn("part", F.explode(parts)).selectExpr(*in_bucket)
+    parts = small_table(members.sparkSession, splits, "free long, part long")
+    # Two buckets can split into the same one, whose members must count only once.
+    return members.join(parts, "free").selectExpr(*in_bucket).distinct()
+
+
 def _free_parts(free: int, max_distance: int) -> set[int]:
     """The masks that are left when any two blocks of the free bits are fixed, as signed longs."""
     bits = [bit for bit in (*(1 << place for place in range(63)), -(1 << 63)) if free & bit]
