@@ -7,6 +7,7 @@ character: ``[\INST]``. A text that already looks like that gets one more, so th
 always restores it. Nothing else in a text is changed.
 """
 
+import codecs
 import re
 from collections.abc import Sequence
 
@@ -27,6 +28,9 @@ TRAINED_ROLE = "assistant"
 _CLOSERS = (*(closer for _, closer in ROLE_MARKERS.values()), ROLE_CLOSE)
 MARKERS = (BEGIN, *(opener for opener, _ in ROLE_MARKERS.values()), ROLE_OPEN, ROLE_TEXT, *_CLOSERS)
 
+# Decoding drops one leading mark, which must not be a text's own first character.
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+
 _FIRST = r"([<\[])"
 _BEFORE_REST = rf"(?=\\*+(?:{'|'.join(re.escape(marker[1:]) for marker in MARKERS)}))"
 
@@ -101,12 +105,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, with nothing in between."""
+    """All text under the loss mask, unescaped, with nothing in between.
+
+    Spans are cut from UTF-32, since in UTF-8 each would have to be counted from the text's start.
+    """
+
+    def under_mask(wide: Column) -> Column:
+        def under(span: Column) -> Column:
+            cut = F.substr(wide, 4 * span["start"] + 1, 4 * span["length"])
+            return unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32"))
 
-    def under(span: Column) -> Column:
-        return unescape(F.substr(formatted, span["start"] + 1, span["length"]))
+        return F.array_join(F.transform(loss_spans, under), "")
 
-    return F.array_join(F.transform(loss_spans, under), "")
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), under_mask)[0]
 
 
 def _marker(role: Column, side: int, otherwise: Column) -> Column:

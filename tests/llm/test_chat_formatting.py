@@ -100,7 +100,7 @@ def test_the_template_and_its_mask(spark):
 
 def test_no_text_or_role_can_forge_a_turn(spark):
     chance = random.Random(7)
-    bits = [*MARKERS, *(marker[1:] for marker in MARKERS), *"[[<<\\\\\\$\n🛴"]
+    bits = [*MARKERS, *(marker[1:] for marker in MARKERS), *"[[<<\\\\\\$\n🛴\ufeff"]
 
     def hostile():
         return "".join(chance.choices(bits, k=chance.randrange(6)))
@@ -123,6 +123,13 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     )
 
 
+def test_the_mask_of_a_very_long_conversation(spark):
+    rows = [(1, n, ["user", "assistant"][n % 2], f"é🛴 {n} " * 10) for n in range(60_000)]
+    whole = format_conversations(turns_table(spark, rows), ["conv_id"])
+    found = whole.select(loss_text(whole.formatted, whole.loss_spans)).first()[0]
+    assert sha256(found) == sha256("".join(text for *_, text in rows[1::2]))
+
+
 def test_digests_are_those_of_the_input(spark, medium_dir):
     rows = input_rows(medium_dir, "conversations")
     rows += [(-1, 10 * turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
