@@ -54,34 +54,31 @@ def format_conversations(
     code points, of an assistant's text; ``train_on_end`` adds the marker that closes it.
 
     A null role or text is an empty one, and a null key is a key. Null turns come last, equal turns
-    go by their formatted text, and repeated rows are repeated turns. Nothing is cut, so a
+    go by role and escaped text, and repeated rows are repeated turns. Nothing is cut, so a
     conversation must fit in one row. No rows give no rows, and other columns are ignored.
     """
     role = F.coalesce("role", F.lit(""))
     opener = _marker(role, 0, F.concat(F.lit(ROLE_OPEN), escape(role), F.lit(ROLE_TEXT)))
     body = escape(F.coalesce("text", F.lit("")))
-    marked = turns.select(
-        *keys,
-        "turn",
-        (role == TRAINED_ROLE).alias("trained"),
-        F.concat(opener, body, _marker(role, 1, F.lit(ROLE_CLOSE))).alias("marked"),
-    )
+    escaped = turns.select(*keys, "turn", role.alias("role"), body.alias("body"))
+    marked = F.concat(opener, "body", _marker(role, 1, F.lit(ROLE_CLOSE)))
 
-    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "marked")
+    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "body")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begin = len(BEGIN) + F.sum(F.length("marked")).over(so_far) - F.length("marked")
+    begin = len(BEGIN) + F.sum("length").over(so_far) - F.col("length")
     opening, closing = map(len, ROLE_MARKERS[TRAINED_ROLE])
     span = F.struct(
         (F.col("begin") + opening).cast("int").alias("start"),
-        (F.length("marked") - opening - (0 if train_on_end else closing)).alias("length"),
+        (F.col("length") - opening - (0 if train_on_end else closing)).alias("length"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("begin", "marked")))["marked"]
+    in_order = F.sort_array(F.collect_list(F.struct("begin", marked.alias("marked"))))["marked"]
     return (
-        marked.withColumn("begin", begin)
+        escaped.withColumn("length", F.length(marked))
+        .withColumn("begin", begin)
         .groupBy(*keys)
         .agg(
             F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(F.when(role == TRAINED_ROLE, span))).alias("loss_spans"),
         )
     )
 

@@ -8,7 +8,7 @@ from kickstand.llm.decontamination import find_leaks
 from kickstand.llm.language_id import identify_languages, train_language_model
 from kickstand.llm.near_duplicates import group_near_duplicates
 from kickstand.llm.quality_rules import BASE_POLICY, apply_policy, write_ledger
-from kickstand.llm.reply_trees import best_branches, chain_turns
+from kickstand.llm.reply_trees import chained_branches
 from kickstand.llm.sharding import assign_shards
 from kickstand.llm.tables import read_table
 from kickstand.llm.tiered_packing import PackingPlan, pack_in_tiers
@@ -137,7 +137,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _formatted(turns: DataFrame) -> DataFrame:
-    return format_conversations(best_branches(chain_turns(turns)))
+    return chained_branches(turns, then=format_conversations)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,86 +2,118 @@
 
 Every leaf ends one path from a root. Self-joins follow all paths upwards, and each join doubles the
 stretch that is known, so a path of a thousand replies takes ten. They carry ids and sums, never
-texts. Only the paths that are chosen are then spelt out, through the same stretches.
+texts. Only the paths that are chosen are then spelt out, through the same stretches. Texts are read
+last, and one shuffle brings them both to their paths and to the rest of their conversation.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kickstand.llm.numbering import number_rows
-from kickstand.operators.joins import look_up, not_matching
+from kickstand.operators.heavy_keys import heaviest_keys, is_among
+from kickstand.operators.joins import look_up
 from kickstand.runtime import materialize
 
+# A step, such as a template, that works on the turns of each branch by themselves.
+PerBranch = Callable[[DataFrame], DataFrame]
+
 _MESSAGE_KEY = ("conv_id", "message_id")
+_BRANCH = ("branch", "leaf_id", "branch_score")
 _UNFINISHED = "above IS NOT NULL"
 _FINISHED = "above IS NULL"
+_LAST_TURN = (1 << 63) - 1
 
 # Up to this rank, Spark cuts each task's rows down to the best before it shuffles them.
 _MAX_RANK_CUT_EARLY = 1000
 
 
-def chain_turns(turns: DataFrame) -> DataFrame:
-    """Rows of (``conv_id``, ``turn``, ``role``, ``text``) as chains of replies.
-
-    Every row becomes a message, repeats too. Null turns come last, and equal turns go by role and
-    text. Rows with a null ``conv_id`` are one conversation.
-    """
-    order = map(F.asc_nulls_last, ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", number.cast("long").alias("message_id"), "role", "text")
-    parent_id = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return numbered.withColumns({"parent_id": parent_id, "score": F.lit(0.0)})
-
-
-def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
-    """The turns of the best paths of each ``conv_id``, or of all if ``per_tree`` is None.
+def best_paths(links: DataFrame, per_tree: int | None = 1) -> DataFrame:
+    """The messages on the best paths of each ``conv_id``, or on all if ``per_tree`` is None.
 
-    Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. The
-    result has ``conv_id``, ``branch`` (the rank, from 0), ``leaf_id``, ``branch_score`` (the mean
-    of its messages), ``turn`` (from 0), ``role`` and ``text``. Of equal scores the longer path
-    wins, and then the lower leaf id.
+    Links have ``conv_id``, ``message_id``, ``parent_id`` and ``score``. The result has ``conv_id``,
+    ``branch`` (the rank, from 0), ``leaf_id``, ``branch_score`` (the mean of its messages),
+    ``turn`` (from 0) and ``message_id``. Of equal scores the longer path wins, and then the lower
+    leaf id.
 
     A message whose parent is null or missing is a root. One without an id, or that answers its way
     into a circle, is on no path. Of rows with one id, that with the highest score counts. A score
     that is null or NaN is 0, and a null ``conv_id`` is a tree like any other. No rows give no rows,
     and other columns are ignored.
     """
-    score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    messages = materialize(
-        messages.where(F.col("message_id").isNotNull())
+    levels = _climb(materialize(_single_steps(links), "stretches"))
+    paths = reduce(DataFrame.union, levels).where(_FINISHED).where("is_leaf")
+    return _spell_out(_rank(paths, per_tree), levels)
+
+
+def best_branches(
+    messages: DataFrame, per_tree: int | None = 1, then: PerBranch = lambda turns: turns
+) -> DataFrame:
+    """The rows of ``best_paths``, with each message's ``role`` and ``text`` in place of its id.
+
+    ``then`` is applied to these turns where they lie, which spares it a shuffle of its own.
+    """
+    row = F.struct(_score(), "parent_id", F.struct("role", "text").alias("said"))
+    rows = messages.where("message_id IS NOT NULL").select(*_MESSAGE_KEY, row.alias("row"))
+    return _with_texts(best_paths(messages, per_tree), rows, F.array(F.max("row")["said"]), then)
+
+
+def chained_branches(turns: DataFrame, then: PerBranch = lambda turns: turns) -> DataFrame:
+    """``best_branches`` of rows (``conv_id``, ``turn``, ``role``, ``text``) that form chains.
+
+    Each turn answers the next lower one, and null is the last. Every row is kept: those of one
+    turn, repeats too, share its place in the branch.
+    """
+    message_id = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id")
+    rows = turns.select("conv_id", message_id, F.struct("role", "text").alias("row"))
+    before = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = rows.withColumns({"parent_id": before, "score": F.lit(0.0)})
+    places = best_paths(links.where("NOT parent_id <=> message_id"))
+    return _with_texts(places, rows, F.collect_list("row"), then)
+
+
+def _score() -> Column:
+    return F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+
+
+def _single_steps(links: DataFrame) -> DataFrame:
+    """One stretch per id. A missing parent gets one of no turns, so every join finds a partner."""
+    itself = F.struct("message_id", F.struct(_score(), "parent_id").alias("link"))
+    its_parent = F.struct(F.col("parent_id").alias("message_id"), F.lit(None).alias("link"))
+    return (
+        links.where("message_id IS NOT NULL")
+        .select("conv_id", F.inline(F.array(itself, its_parent)))
+        .where("message_id IS NOT NULL")
         .groupBy(*_MESSAGE_KEY)
-        .agg(F.max(F.struct(score.alias("score"), "parent_id", "role", "text")).alias("message"))
-        .select(*_MESSAGE_KEY, "message.*"),
-        "messages",
+        .agg(F.max("link").alias("link"), F.bool_and(F.isnotnull("link")).alias("is_leaf"))
+        .selectExpr(
+            *(*_MESSAGE_KEY, "is_leaf"),
+            "link.parent_id AS above",
+            "IF(link IS NULL, 0L, 1L) AS turns",
+            "coalesce(link.score, 0) AS total",
+        )
     )
-    levels = _climb(messages)
-    paths = reduce(DataFrame.union, (level.where(_FINISHED) for level in levels))
-    parents = messages.selectExpr("conv_id", "parent_id AS message_id")
-    chosen = _rank(not_matching(paths, parents, _MESSAGE_KEY), per_tree)
-
-    content = messages.select(*_MESSAGE_KEY, "role", "text")
-    return look_up(_spell_out(chosen, levels), content, _MESSAGE_KEY, "inner").drop("message_id")
 
 
-def _climb(messages: DataFrame) -> list[DataFrame]:
+def _climb(level: DataFrame) -> list[DataFrame]:
     """Level k has the ``turns`` and ``total`` score of up to 2^k messages, from each one upwards.
 
     ``above`` is the next message, or null at a root. Such a finished path is left out from then on.
     """
-    single = ("parent_id AS above", "1L AS turns", "score AS total")
-    level = messages.selectExpr(*_MESSAGE_KEY, *single)
     levels, before = [level], None
     # In a tree, every pass finishes some path. What is left when none does is circles.
     while (unfinished := level.where(_UNFINISHED).count()) not in (0, before):
         known = reduce(DataFrame.union, (done.where(_FINISHED) for done in levels[:-1]), level)
-        onward = known.toDF("conv_id", "above", "next_above", "more_turns", "more_total")
-        longer = look_up(level.where(_UNFINISHED), onward, ("conv_id", "above"), "left").selectExpr(
-            *_MESSAGE_KEY,
+        onward = known.where("NOT is_leaf").drop("is_leaf")
+        onward = onward.toDF("conv_id", "above", "next_above", "more_turns", "more_total")
+        longer = look_up(level.where(_UNFINISHED), onward, ("conv_id", "above"), "inner")
+        longer = longer.selectExpr(
+            *(*_MESSAGE_KEY, "is_leaf"),
             "next_above AS above",
-            "turns + coalesce(more_turns, 0) AS turns",
-            "total + coalesce(more_total, 0) AS total",
+            "turns + more_turns AS turns",
+            "total + more_total AS total",
         )
         level, before = materialize(longer, "stretches"), unfinished
         levels.append(level)
@@ -103,12 +135,36 @@ def _rank(paths: DataFrame, per_tree: int | None) -> DataFrame:
 
 def _spell_out(chosen: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """From the leaves, add the messages 2^k turns above those found so far, for falling k."""
-    path = ("conv_id", "branch", "leaf_id", "branch_score")
-    found = chosen.selectExpr(*path, "leaf_id AS message_id", "turns - 1 AS turn")
+    found = chosen.selectExpr("conv_id", *_BRANCH, "turns - 1 AS turn", "leaf_id AS message_id")
     found = materialize(found, "turns")
     for k in reversed(range(len(levels) - 1)):
         jumps = levels[k].where(_UNFINISHED).select(*_MESSAGE_KEY, "above")
-        both = f"stack(2, message_id, turn, above, turn - {1 << k}) AS (message_id, turn)"
-        found = look_up(found, jumps, _MESSAGE_KEY, "left").selectExpr(*path, both)
-        found = materialize(found.where("turn >= 0"), "turns")
+        higher = look_up(found.where(F.col("turn") >= 1 << k), jumps, _MESSAGE_KEY, "inner")
+        higher = higher.selectExpr("conv_id", *_BRANCH, f"turn - {1 << k} AS turn", "above")
+        found = found.union(materialize(higher, "turns"))
     return found
+
+
+def _with_texts(places: DataFrame, rows: DataFrame, said: Column, then: PerBranch) -> DataFrame:
+    """Give each place the list of roles and texts that ``said`` gathers from its message's rows.
+
+    A tree meets its places in one task. The few that would crowd it are joined message by message.
+    """
+    trees = rows.select("conv_id").union(places.select("conv_id"))
+    hot = [tree for tree in heaviest_keys(trees, ("conv_id",)) if tree.is_crowded]
+    is_hot, place = is_among(("conv_id",), hot), (*_BRANCH, "turn")
+
+    wanted = places.where(~is_hot).select(*_MESSAGE_KEY, F.struct(*place).alias("place"))
+    parts = [
+        rows.where(~is_hot)
+        .unionByName(wanted, allowMissingColumns=True)
+        .repartition("conv_id")
+        .groupBy(*_MESSAGE_KEY)
+        .agg(said.alias("said"), F.collect_list("place").alias("places"))
+        .select("conv_id", F.inline("places"), "said")
+    ]
+    if hot:
+        texts = rows.where(is_hot).groupBy(*_MESSAGE_KEY).agg(said.alias("said"))
+        parts.append(look_up(places.where(is_hot), texts, _MESSAGE_KEY, "inner"))
+    turns = (part.select("conv_id", *place, F.inline("said")) for part in parts)
+    return reduce(DataFrame.union, map(then, turns))

@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
 
 from kickstand.llm.chat_template import MARKERS, format_conversations, loss_text, parse_turns
-from kickstand.llm.queries import conversation_digests
+from kickstand.llm.queries import conversation_digests, training_conversations
 from kickstand.llm.reply_trees import best_branches
 from kickstand.llm.tables import CORPUS_SCHEMAS
 from kickstand.runtime import small_table
@@ -64,6 +65,23 @@ def test_a_message_with_most_of_the_replies(spark, no_broadcasts, slice_early, p
     assert bag(found) == bag(branches_by_hand(messages, per_tree))
 
 
+def test_a_crowded_tree_is_formatted_like_any_other(spark, no_broadcasts, slice_early):
+    messages = forest([90, 6, 5], reach=40)
+    table = small_table(spark, messages, MESSAGES)
+    expected = defaultdict(lambda: "<s>")
+    for conv_id, branch, *_, text in branches_by_hand(messages, None):
+        expected[conv_id, branch] += f"[INST]{text}[/INST]"
+    found = best_branches(table, None, then=format_conversations).drop("loss_spans")
+    assert bag(found) == bag((*key, text) for key, text in expected.items())
+
+
+def test_texts_are_shuffled_once(spark, small_dir, capsys):
+    training_conversations(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"\bExchange\b", plan)) == 1
+    assert plan.count("conversations.parquet") == 1
+
+
 def test_odd_messages(spark):
     messages = [
         *[(1, 1, 99, "user", "orphan", None)] * 2,
@@ -76,7 +94,7 @@ def test_odd_messages(spark):
         (2, 4, 4, "user", "answers itself", 1.0),
         (None, 1, None, None, None, float("nan")),
     ]
-    table = with_clashes(small_table(spark, messages, MESSAGES), "above", "turn", "branch")
+    table = with_clashes(small_table(spark, messages, MESSAGES), "above", "turn", "branch", "row")
     assert bag(best_branches(table)) == bag(
         [
             (1, 0, 2, 1.5, 0, "user", "orphan"),
@@ -144,7 +162,7 @@ def test_digests_are_those_of_the_input(spark, medium_dir):
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
         expected.append((conv_id, len(turns), sha256(whole), len(loss), sha256(loss)))
-    table = with_clashes(turns_table(spark, rows), "score", "message_id", "marked", "begin")
+    table = with_clashes(turns_table(spark, rows), "score", "message_id", "marked", "begin", "row")
     assert bag(conversation_digests(table).drop("formatted_chars")) == bag(expected)
 
 
