@@ -1,23 +1,21 @@
-"""Finding benchmark items inside documents by SimHash, with Spark's own functions alone.
-
-1. Each item sets a window size, about four fifths of its words, and is fingerprinted at every
-   offset. Documents are fingerprinted in windows of those sizes. They step by the remaining fifth,
-   so every copy of an item holds a window that equals one of the item's own.
-2. Fingerprints are cut into blocks. Two that are within the radius have a block in which at most
-   ``radius // blocks`` bits differ, so the items' blocks are indexed with all such changes, and an
-   equi-join finds every close pair (Norouzi, Punjani and Fleet, "Fast search in Hamming space with
-   multi-index hashing", CVPR 2012).
-3. A close pair says where the item would lie in the document. That passage, of the item's full
-   length, is compared with it exactly, by weighted word shingles.
-
-Steps 1 and 2 run where the documents lie. Only the passages of step 3 are shuffled.
+"""Finding benchmark items inside documents by weighted shingles, with Spark's own functions alone.
+
+1. An item's rarest shingles are its anchors: so many that the others together weigh too little for
+   a match. Every passage that is similar enough therefore holds an anchor (the prefix filter of
+   Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning", ICDE
+   2006).
+2. The shingle at every word of every document is looked up among the anchors.
+3. In the stretch of text around a hit, every passage of the item's length is compared with the
+   item, by one running sum.
+
+Step 2 runs where the documents lie. Only the stretches of step 3 are shuffled. SimHash describes a
+match but does not select it, since a few edited words can move a fingerprint by many bits.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,36 +33,35 @@ from kickstand.runtime import materialize
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
-# Items of over 77 words share the windows of this stride, and have more of them.
-_MAX_STRIDE = 15
+# An item's weight is dealt out in whole numbers, so that running sums neither drift nor break ties.
+_ITEM_WEIGHT = 1 << 60
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class LeakSearch:
-    """How close a passage must be to an item, and how the index is laid out.
+    """How close a passage must be to an item, and how large the index may be.
 
-    ``blocks`` and ``max_index_rows`` never change a result. Fewer blocks make a larger index with
-    fewer chance hits, which suits a large benchmark. An index of over ``max_index_rows`` rows is
-    broadcast in parts, with one pass over the documents for each.
+    ``max_index_rows`` never changes a result. A larger index is broadcast in parts, with one pass
+    over the documents for each.
     """
 
-    radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
-    blocks: int = 4
     max_index_rows: int = MAX_BROADCAST_ROWS
 
     def __post_init__(self) -> None:
-        if not 2 <= self.blocks <= 64 or self.radius < 0 or self.shingle_words < 1:
-            raise ValueError("a search needs 2 to 64 blocks, a radius and a shingle length")
+        if self.shingle_words < 1:
+            raise ValueError("a search needs a shingle length")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per document (``doc_id``, ``text_hash``) and ``item_id`` that it holds.
 
-    ``start_word`` (from 0), ``distance`` (in bits) and ``similarity`` describe the most similar
-    passage, and the first of equals. Similarity is the share of the item's shingle weight that the
-    passage has too. A shingle of n different items weighs 1/n, so stock phrases prove little.
+    A passage starts at any word and is as long as the item, unless the text ends first.
+    ``start_word`` (from 0), ``distance`` (in bits, between its SimHash and the item's) and
+    ``similarity`` describe the most similar passage, and the first of equals. Similarity is the
+    share of the item's shingle weight that the passage has too. A shingle of n different items
+    weighs 1/n, so stock phrases prove little.
 
     Case and punctuation mean nothing, and texts are searched whole. A text or item that is null or
     has no word matches nothing, and an empty table gives no rows. An item that is shorter than a
@@ -74,17 +71,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     named = items.select("item_id", _words(items["text"]).alias("words")).where("size(words) > 0")
     named = materialize(named.distinct().withColumn("item", F.xxhash64("words")), "items")
     wordings = named.select("item", "words").distinct()
+    weights = materialize(_shingle_weights(wordings, search.shingle_words), "shingles")
 
     texts = docs.select(
         "doc_id", text_hash(docs).alias("text_hash"), _words(docs["text"]).alias("words")
     )
-    verified = _verify(close_passages(texts, wordings, search), wordings, search)
-    merit = F.struct(-F.col("similarity"), "start_word", "distance")
+    matches = _verify(_anchored_stretches(texts, weights, search), weights, search)
+    merit = F.struct(-F.col("similarity"), "start_word")
+    best = (
+        matches.groupBy(*DOCUMENT_KEY, "item")
+        .agg(F.min_by(F.struct("start_word", "similarity", "words"), merit).alias("best"))
+        .select(*DOCUMENT_KEY, "item", "best.*")
+    )
+    fingerprints = _with_hashes(named).select("item", "item_id", _simhash().alias("fingerprint"))
+    distance = F.bit_count(_simhash().bitwiseXOR(F.col("fingerprint")))
     return (
-        verified.groupBy(*DOCUMENT_KEY, "item")
-        .agg(F.min_by(F.struct("start_word", "distance", "similarity"), merit).alias("best"))
-        .join(named.select("item", "item_id"), "item")
-        .select(*DOCUMENT_KEY, "item_id", "best.*")
+        _with_hashes(best)
+        .join(fingerprints, "item")
+        .select(*DOCUMENT_KEY, "item_id", "start_word", distance.alias("distance"), "similarity")
     )
 
 
@@ -94,22 +98,6 @@ def drop_leaks(docs: DataFrame, items: DataFrame, search: LeakSearch = LeakSearc
     return without_documents(docs, materialize(leaking, "leaks"))
 
 
-def close_passages(texts: DataFrame, wordings: DataFrame, search: LeakSearch) -> DataFrame:
-    """The distinct passages of each text that have a window within the radius of an item's.
-
-    Both inputs have their ``words``; texts are named as documents are, and wordings by ``item``.
-    """
-    item_windows = materialize(_item_windows(wordings), "item-windows")
-    shapes = item_windows.groupBy("size", "stride").count().collect()
-    text_keys = _text_keys(texts, [shape[:2] for shape in shapes] or [(1, 1)], search)
-
-    index_rows = sum(shape["count"] for shape in shapes) * sum(map(len, _block_changes(search)))
-    passes = max(1, math.ceil(index_rows / search.max_index_rows))
-    parts = (item_windows.where(F.col("number") % passes == part) for part in range(passes))
-    found = [materialize(_probe(text_keys, part, search), "passages") for part in parts]
-    return found[0] if passes == 1 else _first_places(reduce(DataFrame.union, found))
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
@@ -118,149 +106,122 @@ def _with_hashes(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
-def _item_windows(wordings: DataFrame) -> DataFrame:
-    """Every window of every item. An item has at least as many offsets as its stride."""
-    length = F.size("words")
-    stride = F.greatest(F.lit(1), F.least(F.lit(_MAX_STRIDE), F.floor((length + 2) / 5)))
-    return (
-        _with_hashes(wordings)
-        .withColumns({"item_words": length, "stride": stride.cast("int")})
-        .withColumn("size", F.least("item_words", 4 * F.col("stride") - 1))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("item_words") - F.col("size"))))
-        .select(
-            *("item", "item_words", "size", "stride"),
-            F.col("start").alias("offset"),
-            _simhash(4 * _MAX_STRIDE - 1).alias("item_fingerprint"),
-        )
-        .withColumn("number", F.monotonically_increasing_id())
+def _simhash() -> Column:
+    """The bits that most of the word ``hashes`` have."""
+    ones = "aggregate(hashes, 0, (seen, word) -> seen + getbit(word, bit))"
+    majority = f"shiftleft(IF(2 * {ones} > size(hashes), 1L, 0L), bit)"
+    return F.expr(f"aggregate(sequence(0, 63), 0L, (bits, bit) -> bits | {majority})")
+
+
+def _with_shingles(hashed: DataFrame) -> DataFrame:
+    """One row per run of ``shingle_words`` words. These rows share the word lists, uncopied."""
+    positions = F.expr("sequence(0, greatest(size(hashes) - shingle_words, 0))")
+    shingle = F.expr("xxhash64(slice(hashes, position + 1, shingle_words))")
+    return hashed.withColumn("position", F.explode(positions)).withColumn("shingle", shingle)
+
+
+def _shingle_weights(wordings: DataFrame, length: int) -> DataFrame:
+    """Per item and shingle, its occurrences and the share of the item's weight that each has."""
+    sized = _with_hashes(wordings).withColumns(
+        {"item_words": F.size("words"), "shingle_words": F.least(F.size("words"), F.lit(length))}
     )
+    counted = (
+        _with_shingles(sized)
+        .groupBy("item", "item_words", "shingle_words", "shingle")
+        .agg(F.count("*").alias("in_item"))
+    )
+    weights = counted.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
+    item_weight = F.sum(F.col("weight") * F.col("in_item")).over(Window.partitionBy("item"))
+    share = (F.col("weight") / item_weight * _ITEM_WEIGHT).cast("long")
+    return counted.join(weights, "shingle").select(*counted.columns, share.alias("share"))
+
+
+def _similarity(shares: Column) -> Column:
+    return F.round(shares / _ITEM_WEIGHT, 9)
 
 
-def _text_keys(texts: DataFrame, shapes: Sequence[tuple], search: LeakSearch) -> DataFrame:
-    """One row per block of each window. The word lists are shared by these rows, not copied."""
-    listed = ", ".join(f"struct({size} AS size, {stride} AS stride)" for size, stride in shapes)
+def _anchors(weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's shingles, but for the most common ones that together cannot make a match."""
+    common_first = Window.partitionBy("item").orderBy("share", "shingle")
+    so_far = _similarity(F.sum(F.col("share") * F.col("in_item")).over(common_first))
     return (
-        _with_hashes(texts)
-        .selectExpr("*", f"inline(array({listed}))")
-        .where("size(hashes) >= size")
-        .selectExpr("*", "explode(sequence(0, size(hashes) - size, stride)) AS start")
-        .withColumn("fingerprint", _simhash(max(size for size, _ in shapes)))
-        .withColumn("key", F.explode(F.array(*_block_keys("fingerprint", search))))
+        weights.withColumn("so_far", so_far)
+        .where(F.col("so_far") >= search.min_similarity)
+        .select("shingle", "item", "item_words", "shingle_words")
+        .withColumn("number", F.monotonically_increasing_id())
     )
 
 
-def _simhash(largest: int) -> Column:
-    """The bits that most of the ``size`` word ``hashes`` from ``start`` have.
+def _anchored_stretches(texts: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """Distinct stretches of each text. A passage with an anchor of its item lies whole in one."""
+    anchors = materialize(_anchors(weights, search), "anchors")
+    lengths = [row[0] for row in weights.select("shingle_words").distinct().collect()]
+    shingles = _text_shingles(texts, lengths or [search.shingle_words])
 
-    All 64 bits are counted at once: in the nibbles of four longs for every 15 words, and then in
-    the bytes of eight. Nibble sums start from the lowest long, so that they cannot overflow. Bytes
-    start so high that a majority carries into their bit 6.
-    """
-    lowest, per_nibble = f"({-(1 << 63)}L)", f"{0x1111111111111111}L"
-    per_byte, low_nibbles = f"{0x0101010101010101}L", f"{0x0F0F0F0F0F0F0F0F}L"
-    words = [
-        f"coalesce(IF({place} < size, get(hashes, start + {place}), NULL), 0L)"
-        for place in range(largest)
-    ]
-
-    def nibble_counts(first: int, bit: int) -> str:
-        ones = (f"(({word} >>> {bit}) & {per_nibble})" for word in words[first : first + 15])
-        total = " + ".join([f"({next(ones)} ^ {lowest})", *ones])
-        return f"(({total}) ^ {lowest})"
-
-    def majority(bit: int) -> str:
-        counts = (
-            f"(({nibble_counts(first, bit % 4)} >>> {bit // 4 * 4}) & {low_nibbles})"
-            for first in range(0, largest, 15)
-        )
-        total = f"(63 - (size >> 1)) * {per_byte} + {' + '.join(counts)}"
-        return f"(((({total}) >>> 6) & {per_byte}) << {bit})"
-
-    return F.expr(" | ".join(map(majority, range(8))))
-
-
-def _block_bounds(search: LeakSearch) -> list[tuple[int, int]]:
-    return list(pairwise(64 * block // search.blocks for block in range(search.blocks + 1)))
-
-
-def _block_keys(fingerprint: str, search: LeakSearch) -> list[Column]:
-    """Per block, one long of the window's size, the block's place and, lowest, its bits."""
-    return [
-        F.expr(
-            f"(bigint(size) << 40) | {low << 32}L"
-            f" | (({fingerprint} >>> {low}) & {(1 << high - low) - 1}L)"
-        )
-        for low, high in _block_bounds(search)
-    ]
-
-
-def _block_changes(search: LeakSearch) -> list[list[int]]:
-    """Per block, every way to flip at most its share of the radius."""
-    return [
-        [
-            sum(1 << bit for bit in bits)
-            for flips in range(search.radius // search.blocks + 1)
-            for bits in combinations(range(high - low), flips)
-        ]
-        for low, high in _block_bounds(search)
-    ]
-
-
-def _probe(text_keys: DataFrame, item_windows: DataFrame, search: LeakSearch) -> DataFrame:
-    blocks = [
-        F.struct(key.alias("block"), F.lit(changes).cast("array<long>").alias("changes"))
-        for key, changes in zip(_block_keys("item_fingerprint", search), _block_changes(search))
-    ]
-    index = (
-        item_windows.select("*", F.inline(F.array(*blocks)))
-        .withColumn("change", F.explode("changes"))
-        .selectExpr("block ^ change AS key", "item_fingerprint", "item", "item_words", "offset")
-    )
+    passes = max(1, math.ceil(anchors.count() / search.max_index_rows))
+    parts = (anchors.where(F.col("number") % passes == part) for part in range(passes))
+    found = [materialize(_probe(shingles, part), "stretches") for part in parts]
+    return found[0] if passes == 1 else _first_places(reduce(DataFrame.union, found))
+
+
+def _text_shingles(texts: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    per_length = _with_hashes(texts).withColumn("shingle_words", F.explode(F.lit(list(lengths))))
+    return _with_shingles(per_length).drop("shingle_words")
+
+
+def _probe(shingles: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Texts are cut into item-sized blocks. Hits in one share a stretch: it and its neighbours."""
+    first_word = "int(greatest(position div item_words - 1, 0) * item_words)"
+    stretch = "array_join(slice(words, first_word + 1, 3 * item_words), ' ')"
     return _first_places(
-        text_keys.join(F.broadcast(index), "key")
-        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_fingerprint)"))
-        .where(F.col("distance") <= search.radius)
-        .withColumn("start_word", F.expr("greatest(start - offset, 0)"))
-        .withColumn("passage", F.expr("array_join(slice(words, start_word + 1, item_words), ' ')"))
+        shingles.join(F.broadcast(anchors), "shingle")
+        .withColumn("first_word", F.expr(first_word))
+        .withColumn("stretch", F.expr(stretch))
     )
 
 
 def _first_places(hits: DataFrame) -> DataFrame:
-    return hits.groupBy(*DOCUMENT_KEY, "item", "passage").agg(
-        F.min("start_word").alias("start_word"), F.min("distance").alias("distance")
+    return hits.groupBy(*DOCUMENT_KEY, "item", "item_words", "shingle_words", "stretch").agg(
+        F.min("first_word").alias("first_word")
     )
 
 
-def _shingles(words: Column, length: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length)))
-
-
-def _shingle_weights(wordings: DataFrame, length: int) -> DataFrame:
-    """Per item and shingle, its occurrences and the share of the item's weight that each has."""
-    counted = (
-        wordings.select("item", F.explode(_shingles(F.col("words"), length)).alias("shingle"))
-        .groupBy("item", "shingle")
-        .agg(F.count("*").alias("in_item"))
+def _verify(stretches: DataFrame, weights: DataFrame, search: LeakSearch) -> DataFrame:
+    """The best passage of each stretch, with its ``words``, if it is similar enough."""
+    stretches = stretches.withColumns(
+        {"place": F.struct(*DOCUMENT_KEY, "item", "first_word"), "words": F.split("stretch", " ")}
     )
-    weights = counted.groupBy("shingle").agg((1 / F.count("*")).alias("weight"))
-    item_weight = F.sum(F.col("weight") * F.col("in_item")).over(Window.partitionBy("item"))
-    return counted.join(weights, "shingle").select(
-        "item", "shingle", "in_item", (F.col("weight") / item_weight).alias("share")
+    shares = broadcast_if_few(weights.select("item", "shingle", "in_item", "share"))
+    shared = _with_shingles(_with_hashes(stretches)).join(shares, ["item", "shingle"])
+    running = F.sum("change").over(Window.partitionBy("place").orderBy("start"))
+    merit = F.struct(-F.col("similarity"), "start")
+    best = (
+        _weight_changes(shared)
+        .withColumn("similarity", _similarity(running))
+        .where(F.col("similarity") >= search.min_similarity)
+        .groupBy("place")
+        .agg(F.max("similarity").alias("similarity"), F.min_by("start", merit).alias("start"))
+    )
+    return stretches.join(best, "place").selectExpr(
+        *(*DOCUMENT_KEY, "item", "similarity"),
+        "first_word + start AS start_word",
+        "slice(words, start + 1, item_words) AS words",
     )
 
 
-def _verify(passages: DataFrame, wordings: DataFrame, search: LeakSearch) -> DataFrame:
-    passage = (*DOCUMENT_KEY, "item", "start_word", "distance")
-    weights = materialize(_shingle_weights(wordings, search.shingle_words), "shingles")
-    shared = F.sum(F.col("share") * F.least("in_item", "in_passage"))
+def _weight_changes(shared: DataFrame) -> DataFrame:
+    """How the shared weight changes as a passage's ``start`` moves along its stretch.
+
+    A shingle counts from when the passage's end takes it in until the start has passed it. One that
+    the item has n times counts only once its n-th last occurrence has been passed too.
+    """
+    repeats = Window.partitionBy("place", "shingle").orderBy("position")
+    in_turn = Window.partitionBy("place", "shingle", "turn").orderBy("position")
+    taken_in = F.col("position") + F.col("shingle_words") - F.col("item_words")
     return (
-        passages.withColumn("words", F.split("passage", " "))
-        .withColumn("shingle", F.explode(_shingles(F.col("words"), search.shingle_words)))
-        .join(broadcast_if_few(weights), ["item", "shingle"])
-        .groupBy(*passage, "shingle", "share", "in_item")
-        .agg(F.count("*").alias("in_passage"))
-        .groupBy(*passage)
-        .agg(F.round(shared, 9).alias("similarity"))
-        .where(F.col("similarity") >= search.min_similarity)
+        shared.select("place", "shingle", "position", "in_item", "share", taken_in.alias("since"))
+        .repartition("place")
+        .withColumn("turn", F.row_number().over(repeats) % F.col("in_item"))
+        .withColumn("since", F.greatest("since", F.lag("position", 1, -1).over(in_turn) + 1))
+        .selectExpr("place", "stack(2, since, share, position + 1, -share) AS (start, change)")
     )

@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from kickstand.llm import queries
-from kickstand.llm.decontamination import LeakSearch, close_passages, drop_leaks, find_leaks
+from kickstand.llm.decontamination import LeakSearch, drop_leaks, find_leaks
 from kickstand.runtime import small_table
 from tests.helpers import bag, input_rows
 from tests.llm.helpers import ODD_DOCUMENTS, documents, prose, with_clashes, words
@@ -21,50 +21,71 @@ def simhash(window):
     return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(window)
 
 
-def close_passages_by_hand(text, item, radius):
-    """Compares every window of the text with every window of the item."""
-    stride = max(1, min(15, (len(item) + 2) // 5))
-    size = min(len(item), 4 * stride - 1)
-    of_item = [simhash(item[offset : offset + size]) for offset in range(len(item) - size + 1)]
-    closest = {}
-    for start in range(0, len(text) - size + 1, stride):
-        distances = (simhash(text[start : start + size]) != of_item).sum(axis=1).tolist()
-        for offset, distance in enumerate(distances):
-            if distance <= radius:
-                passage = " ".join(text[max(start - offset, 0) :][: len(item)])
-                closest[passage] = min(distance, closest.get(passage, 64))
-    return closest
+def shingles(text, length):
+    return Counter(zip(*(text[place:] for place in range(length))))
+
+
+def leaks_by_hand(texts, items, search):
+    """Compares the passage at every word of every text with every item."""
+    lengths = [min(len(item), search.shingle_words) for item in items]
+    of_items = list(map(shingles, items, lengths))
+    holders = Counter(shingle for of_item in of_items for shingle in of_item)
+
+    def weight(counted):
+        return sum(count / holders[shingle] for shingle, count in counted.items())
+
+    for item_id, (item, length, of_item) in enumerate(zip(items, lengths, of_items)):
+        for doc_id, text in enumerate(texts):
+            passages = [text[start : start + len(item)] for start in range(len(text))]
+            shared = (weight(shingles(passage, length) & of_item) for passage in passages)
+            similarities = [round(part / weight(of_item), 9) for part in shared]
+            if (best := max(similarities)) >= search.min_similarity:
+                start = similarities.index(best)
+                distance = int((simhash(passages[start]) != simhash(item)).sum())
+                yield doc_id, item_id, start, distance, best
+
+
+def assert_equals_brute_force(spark, texts, items, search=LeakSearch()):
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = find_leaks(docs, benchmark(spark, list(enumerate(map(" ".join, items)))), search)
+    found, expected = found.drop("text_hash").collect(), list(leaks_by_hand(texts, items, search))
+    assert len(found) == len(expected) > 0
+    assert bag(found) == bag(expected)
+
+
+def test_shortened_and_edited_copies_are_found_at_every_alignment(spark):
+    # The items and their damaged copies are made up.
+    items, texts = [words(length, length) for length in (15, 29, 44, 59, 90)], []
+    for item in items:
+        spare, middle = (len(item) - 4) // 5, len(item) // 2
+        copies = [item[spare:], item[:-spare], item[spare + 1 :], item[: -spare - 1]]
+        for dropped, added in ((2, 2), (3, 3), (4, 4), (7, 7), (3, 0), (0, 3)):
+            copies.append(item[:middle] + words("edit", added) + item[middle + dropped :])
+        for before in range(15):
+            texts += [words("head", before) + copy + words("tail", before % 4) for copy in copies]
+    assert_equals_brute_force(spark, texts, items)
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(shingle_words=2, min_similarity=0.6)])
+def test_a_shingle_counts_no_more_often_than_the_item_has_it(spark, search):
+    chance = random.Random(4)
+    items = [chance.choices("ab", k=length) for length in (1, 3, 7, 12, 20, 45)] + [["a"] * 9]
+    texts = [chance.choices("aaabbc"[: 5 + n % 2], k=chance.randint(1, 200)) for n in range(60)]
+    assert_equals_brute_force(spark, texts, items, search)
 
 
 @pytest.mark.parametrize(
     "search",
-    [LeakSearch(), LeakSearch(radius=5, blocks=2), LeakSearch(15, blocks=7, max_index_rows=9000)],
+    [LeakSearch(), LeakSearch(shingle_words=3), LeakSearch(min_similarity=0.4, max_index_rows=40)],
 )
-def test_the_index_finds_every_window_within_the_radius(spark, search):
+def test_the_index_finds_every_passage_that_is_similar_enough(spark, search):
     chance = random.Random(2)
     items = [words(length, length) for length in (2, 9, 23, 41, 90)]
     texts = []
     for number in range(40):
         edited = [word if chance.random() > 0.06 else "edit" for word in chance.choice(items)]
         texts.append(words(-number, chance.randrange(20)) + edited + words(number + 100, 7))
-
-    found = close_passages(
-        small_table(
-            spark,
-            [(number, 0, text) for number, text in enumerate(texts)],
-            "doc_id long, text_hash long, words array<string>",
-        ),
-        small_table(spark, list(enumerate(items)), "item long, words array<string>"),
-        search,
-    )
-    expected = [
-        (doc_id, item_no, *close)
-        for doc_id, text in enumerate(texts)
-        for item_no, item in enumerate(items)
-        for close in close_passages_by_hand(text, item, search.radius).items()
-    ]
-    assert search.radius in {distance for *_, distance in expected}
-    assert bag(found.select("doc_id", "item", "passage", "distance")) == bag(expected)
+    assert_equals_brute_force(spark, texts, items, search)
 
 
 def test_a_copy_is_found_whatever_its_length_and_place(spark):
