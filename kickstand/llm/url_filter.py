@@ -40,9 +40,10 @@ class UrlRule(NamedTuple):
 class Propagation:
     """A seed starts with a score of 1, and a host passes ``damping`` of its score on.
 
-    Passes end when less than ``tolerance`` of the seeds' score is still moving, which takes at most
-    log(tolerance) / log(damping) of them on any graph. A host that is no seed is blocked if its
-    distrust exceeds its trust by more than ``threshold``.
+    A host that is no seed is blocked if its distrust exceeds its trust by more than ``threshold``.
+    Passes end when all the score that is yet to arrive, at all hosts together, is at most
+    ``tolerance`` of that threshold, or of one seed's score if the threshold is 0. So scores are as
+    exact among many seeds as among few, and passes grow at most with the logarithm of their number.
     """
 
     damping: float = 0.85
@@ -53,6 +54,11 @@ class Propagation:
         if not 0 <= self.damping < 1 or self.tolerance <= 0:
             raise ValueError("scores settle only with damping below 1 and a positive tolerance")
 
+    def has_settled(self, moving: float) -> bool:
+        """Whether passes may end after one that has moved so much score in all."""
+        yet_to_arrive = moving * self.damping / (1 - self.damping)
+        return yet_to_arrive <= self.tolerance * (abs(self.threshold) or 1)
+
 
 def judge_urls(
     pages: DataFrame,
@@ -109,9 +115,9 @@ def score_hosts(
     waves = [materialize(seeds.withColumn("score", F.lit(1.0)), "seeds")]
     channels = _channels(links)
 
-    moving = initial = waves[0].count()
+    moving = waves[0].count()
     passed_on = propagation.damping * F.sum(F.col("score") / F.col("takers"))
-    while moving > propagation.tolerance * initial:
+    while not propagation.has_settled(moving):
         reached = look_up(channels, waves[-1], ("host", "against"), "inner")
         by_taker = reached.groupBy(F.col("taker").alias("host"), "against")
         waves.append(materialize(by_taker.agg(passed_on.alias("score")), "wave"))

@@ -70,6 +70,31 @@ def test_scores_are_personalised_page_rank(spark, no_broadcasts, slice_early):
     assert {int(row.host) for row in found if row.verdict == BLOCK} == blocked > {2, 3}
 
 
+@pytest.mark.parametrize("unlinked", [0, 2000])
+def test_seeds_without_links_change_no_verdict(spark, unlinked):
+    links = [("a.test", "b.test"), ("b.test", "spam.test")]
+    others = [(f"{n}.example", (ALLOW, BLOCK)[n % 2]) for n in range(unlinked)]
+    scores = score_hosts(
+        small_table(spark, links, "source string, target string"),
+        small_table(spark, [("spam.test", BLOCK), *others], "host string, verdict string"),
+    )
+    found = scores.where("host LIKE '%.test'").collect()
+    expected = {"spam.test": 1, "b.test": 0.85, "a.test": 0.85**2}
+    assert {row.host: row.distrust for row in found} == pytest.approx(expected)
+    assert {row.verdict for row in found} == {BLOCK}
+
+
+@pytest.mark.parametrize(("threshold", "error"), [(0.1, 1e-4), (0, 1e-3)])
+def test_scores_in_a_cycle_settle_to_a_fraction_of_the_threshold(spark, threshold, error):
+    found = score_hosts(
+        small_table(spark, [("0", "1"), ("1", "0")], "source string, target string"),
+        small_table(spark, [("0", BLOCK)], "host string, verdict string"),
+        Propagation(damping=0.3, threshold=threshold),
+    )
+    distrust = [row.distrust for row in found.orderBy("host").collect()]
+    assert distrust == pytest.approx(page_rank([(0, 1), (1, 0)], [0], 0.3, 2), abs=error)
+
+
 def test_links_decide_where_no_rule_does(spark):
     html = {
         "feeder.test": "x" * 2_000_000 + '<A class="ad" HREF = "HTTPS://Spam.test/win">win</a>',
