@@ -10,9 +10,14 @@ from kickstand.rules import DEFAULT_RULES, SessionRules
 from kickstand.schema import EVENT_ORDER, KEY_SOURCES, SEQUENCE_KEYS
 
 
+def key_values() -> dict[str, Column]:
+    """``user_key`` and ``device_key`` as expressions over the event columns."""
+    return {key: F.lower(column) for key, column in KEY_SOURCES.items()}
+
+
 def with_keys(events: DataFrame) -> DataFrame:
     """Add ``user_key`` and ``device_key``."""
-    return events.withColumns({key: F.lower(column) for key, column in KEY_SOURCES.items()})
+    return events.withColumns(key_values())
 
 
 def named(*names: str) -> Column:

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from kickstand.analytics.sequences import with_keys
-from kickstand.functions.ordering import position
+from kickstand.analytics.sequences import key_values, with_keys
+from kickstand.functions.ordering import nulls_last, position
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.functions.times import micros_between, time_literal
 from kickstand.loads.ingest import append_hashed, set_aside_invalid
-from kickstand.operators.joins import join_on, matching, not_matching
+from kickstand.operators.heavy_keys import heaviest_keys, is_among
+from kickstand.operators.joins import matching, not_matching
+from kickstand.operators.ranges import in_ranges
 from kickstand.runtime import materialize, spread
-from kickstand.schema import EVENT_COLUMNS, EVENT_IDENTITY, SEQUENCE_KEYS
+from kickstand.schema import EVENT_COLUMNS, EVENT_IDENTITY, KEY_SOURCES, SEQUENCE_KEYS
 from kickstand.storage.merge import merge_rows, read_touched
 from kickstand.storage.table import Table
 from kickstand.storage.tables import EVENTS, EVENTS_BY_USER
@@ -20,6 +22,8 @@ from kickstand.storage.warehouse import Snapshot, Transaction, Warehouse
 
 CURRENT_EVENTS = EVENTS_BY_USER.named("current_events")
 
+_IDENTITY_SOURCES = tuple(KEY_SOURCES.get(name, name) for name in EVENT_IDENTITY)
+
 
 def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
     """The rows that equal no stored row, by hash if the table has one. Their own repeats stay.
@@ -79,9 +83,20 @@ def load_new_events(
 
 
 def latest_versions(events: DataFrame) -> DataFrame:
-    """For each event identity, the row that was received last."""
-    latest_first = micros_between("received_at", "created_at")
-    return _one_per_identity(events, EVENT_IDENTITY, latest_first).drop("copies")
+    """For each event identity, the row that was received last. The rows come gathered by day.
+
+    An event that was sent very often is reduced to one row first, so that no task gets its flood.
+    """
+    events = events.select(*EVENT_COLUMNS)
+    keyed, latest_first = with_keys(events), micros_between("received_at", "created_at")
+    if floods := heaviest_keys(keyed, EVENT_IDENTITY):
+        in_flood = is_among(EVENT_IDENTITY, floods)
+        reduced = _one_per_identity(keyed.where(in_flood), EVENT_IDENTITY, latest_first)
+        events = keyed.where(~in_flood).select(*EVENT_COLUMNS).union(reduced.select(*EVENT_COLUMNS))
+    events, same_event = _by_identity(events)
+    place = F.row_number().over(same_event.orderBy(*nulls_last(("rank", *EVENT_COLUMNS))))
+    ranked = events.withColumn("rank", latest_first).withColumn("place", place)
+    return with_keys(ranked.where("place = 1").select(*EVENT_COLUMNS))
 
 
 def upsert_latest(
@@ -92,22 +107,46 @@ def upsert_latest(
     Returns the rows that were written, with ``merge_action`` 'inserted' or 'updated'.
     """
     with warehouse.transaction() as tx:
-        incoming = materialize(latest_versions(set_aside_invalid(tx, table, records)), "incoming")
-        stored = with_keys(read_touched(tx, table, incoming))
-        rivals = matching(stored, incoming, EVENT_IDENTITY).select(
-            *EVENT_IDENTITY, F.col("received_at").alias("stored_at")
-        )
+        valid = materialize(set_aside_invalid(tx, table, records).select(*EVENT_COLUMNS), "valid")
+        incoming = materialize(latest_versions(valid).select(*EVENT_COLUMNS), "incoming")
         action = F.when(F.col("stored_at").isNull(), "inserted").when(
             F.col("received_at") > F.col("stored_at"), "updated"
         )
         changes = (
-            join_on(incoming, rivals, EVENT_IDENTITY, "left")
-            .select(*SEQUENCE_KEYS, *EVENT_COLUMNS, action.alias("merge_action"))
+            _with_stored_times(incoming, read_touched(tx, table, incoming))
+            .select(*EVENT_COLUMNS, action.alias("merge_action"))
             .where(F.col("merge_action").isNotNull())
         )
         changes = materialize(changes, "upserts")
-        merge_rows(tx, table, EVENT_IDENTITY, with_row_hash(changes), derive_key=with_keys)
-    return changes
+        merge_rows(tx, table, EVENT_IDENTITY, with_row_hash(changes), derived=key_values())
+    return with_keys(changes).select(*SEQUENCE_KEYS, *changes.columns)
+
+
+def with_merge_actions(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Current events with the ``merge_action`` that ``upsert_latest`` returned, or else 'kept'."""
+    actions = changes.select(*_IDENTITY_SOURCES, F.col("merge_action").alias("_action"))
+    both, same_event = _by_identity(events.unionByName(actions, allowMissingColumns=True))
+    action = F.coalesce(F.max("_action").over(same_event), F.lit("kept"))
+    return both.withColumn("merge_action", action).where(F.isnull("_action")).drop("_action")
+
+
+def _with_stored_times(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Left-join events, one per identity, with when each stored version came: ``stored_at``."""
+    # Versions may differ in the case of their ids, so those are among the incoming row's values.
+    others = [name for name in EVENT_COLUMNS if name not in EVENT_IDENTITY]
+    offers = incoming.select(*_IDENTITY_SOURCES, F.struct(*others).alias("own"))
+    rivals = stored.select(*_IDENTITY_SOURCES, F.col("received_at").alias("stored_at"))
+    both, same_event = _by_identity(offers.unionByName(rivals, allowMissingColumns=True))
+    offer, versions = F.first("own", ignorenulls=True), F.count("*")
+    return (
+        both.withColumns({"offer": offer.over(same_event), "versions": versions.over(same_event)})
+        .where("offer IS NOT NULL AND (own IS NULL OR versions = 1)")
+        .select("offer.*", "event_name", "created_at", "stored_at")
+    )
+
+
+def _by_identity(events: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    return in_ranges(events, "created_at", *key_values().values(), "event_name")
 
 
 def _one_per_identity(events: DataFrame, identity: Sequence[str], rank: Column) -> DataFrame:

@@ -199,11 +199,10 @@ def _with_action(table: DataFrame, changes: DataFrame, key: tuple[str, ...]) ->
 def upsert_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current events after the exports are merged in, and what happened to each."""
     history = delta.latest_versions(read_events(spark, data_dir))
-    warehouse = warehouse_with(delta.CURRENT_EVENTS, history)
+    warehouse = warehouse_with(delta.CURRENT_EVENTS, history, gathered=True)
     changes = delta.upsert_latest(warehouse, _incoming(spark, data_dir))
-    merged = with_keys(warehouse.read(delta.CURRENT_EVENTS))
-    marked = _with_action(merged, changes, delta.EVENT_IDENTITY)
-    return marked.select(*EVENT_COLUMNS, "merge_action")
+    merged = warehouse.read(delta.CURRENT_EVENTS).select(*EVENT_COLUMNS)
+    return delta.with_merge_actions(merged, changes)
 
 
 def incremental_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

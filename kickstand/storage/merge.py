@@ -1,13 +1,15 @@
 """Row-level changes to a stored table, rewriting only the partitions they fall in."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.heavy_keys import heaviest_keys
 from kickstand.operators.joins import not_matching
-from kickstand.runtime import materialize
+from kickstand.operators.ranges import in_ranges
+from kickstand.runtime import fits_broadcast, materialize
 from kickstand.storage.table import Table
 from kickstand.storage.warehouse import Snapshot, Transaction, Warehouse
 
@@ -25,14 +27,14 @@ def merge_rows(
     key: Sequence[str],
     rows: DataFrame,
     deleted: DataFrame | None = None,
-    derive_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    derived: Mapping[str, Column] | None = None,
 ) -> None:
     """Store ``rows`` in place of all rows with the same key, and drop the keys of ``deleted``.
 
     A row that moves to another partition must also be named, in its old form, in ``deleted``.
-    ``derive_key`` adds those key columns that the table does not store.
+    ``derived`` has the values of those key columns that the table does not store.
     """
-    table = tx.create(table)
+    table, derived = tx.create(table), dict(derived or {})
     if not tx.folders[table.name]:
         tx.append(table, rows)
         return
@@ -42,11 +44,25 @@ def merge_rows(
         changes = changes.union(deleted.select(*columns, F.lit(True)))
     changes = materialize(changes, "changes")
 
-    if not changes.isEmpty():
-        partitions = table.partitions_of(changes)
-        stored = derive_key(tx.read(table).where(partitions))
-        kept = not_matching(stored, derive_key(changes), key).select(*columns)
-        tx.overwrite(table, kept.union(changes.where("NOT _deleted").select(*columns)), partitions)
+    if changes.isEmpty():
+        return
+    partitions = table.partitions_of(changes)
+    stored = tx.read(table).where(partitions).select(*columns)
+    both = changes.unionByName(stored, allowMissingColumns=True)
+    if fits_broadcast(changes) or heaviest_keys(both.withColumns(derived), key):
+        kept = not_matching(stored.withColumns(derived), changes.withColumns(derived), key)
+        merged = kept.select(*columns).union(changes.where("NOT _deleted").select(*columns))
+        tx.overwrite(table, merged, partitions)
+    else:
+        merged = _merged_in_ranges(table, both, [derived.get(name, name) for name in key])
+        tx.overwrite(table, merged, partitions, gathered=True)
+
+
+def _merged_in_ranges(table: Table, both: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """Apply changes to stored rows, whose ``_deleted`` is null, in the shuffle for the write."""
+    both, same_key = in_ranges(both, *table.partition_values.values(), *key)
+    counted = both.withColumn("_changes", F.count("_deleted").over(same_key))
+    return counted.where("_changes = 0 OR NOT _deleted")
 
 
 def compact(warehouse: Warehouse, table: Table | str, max_writes: int = 1) -> list[str]:

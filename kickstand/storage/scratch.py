@@ -12,11 +12,11 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-def warehouse_with(table: Table, rows: DataFrame) -> Warehouse:
+def warehouse_with(table: Table, rows: DataFrame, **how: bool) -> Warehouse:
     """A scratch warehouse that holds one table. It takes the rows as they are, under no rules."""
     warehouse = scratch_warehouse(rows.sparkSession)
     with warehouse.transaction() as tx:
-        tx.append(table.without_rules(), rows)
+        tx.append(table.without_rules(), rows, **how)
     return warehouse
 
 
