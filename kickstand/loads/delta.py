@@ -11,9 +11,9 @@ from kickstand.functions.row_hash import with_row_hash
 from kickstand.functions.times import micros_between, time_literal
 from kickstand.loads.ingest import append_hashed, set_aside_invalid
 from kickstand.operators.heavy_keys import heaviest_keys, is_among
-from kickstand.operators.joins import matching, not_matching
+from kickstand.operators.joins import matching, not_matching, screened
 from kickstand.operators.ranges import in_ranges
-from kickstand.runtime import materialize, spread
+from kickstand.runtime import fits_broadcast, materialize, spread
 from kickstand.schema import EVENT_COLUMNS, EVENT_IDENTITY, KEY_SOURCES, SEQUENCE_KEYS
 from kickstand.storage.merge import merge_rows, read_touched
 from kickstand.storage.table import Table
@@ -30,7 +30,8 @@ def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFram
 
     Equal rows have equal times, so only the days in which the rows fall are read, and what was
     received before all of them is passed over. The stored side is narrowed to the incoming keys
-    first: when the delta is small enough to broadcast, no stored row is shuffled.
+    first: when the delta is small enough to broadcast, no stored row is shuffled. Of a larger one
+    and the table, only those rows are shuffled that are likely to have a partner.
     """
     columns = snapshot.definition(table).columns
     hashed = "col_hash" in columns
@@ -45,7 +46,11 @@ def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFram
         # Parquet's null counts let this second scan skip all that has its hash.
         stored = stored.union(with_row_hash(stored.where(F.col("col_hash").isNull())))
     key = ("col_hash",) if hashed else EVENT_COLUMNS
-    return not_matching(rows, matching(stored, rows, key), key)
+    if fits_broadcast(rows):
+        return not_matching(rows, matching(stored, rows, key), key)
+    rivals = materialize(screened(stored.select(*key), rows, key)[0], "rivals")
+    in_doubt, new = screened(rows, rivals, key)
+    return new.union(not_matching(in_doubt, rivals, key))
 
 
 def load_new_rows(warehouse: Warehouse, records: DataFrame, table: Table = EVENTS) -> DataFrame:

@@ -8,10 +8,10 @@ from kickstand.analytics.sessions import SUMMARY_MERGES, continue_labels, summar
 from kickstand.functions.times import days_between, micros_between
 from kickstand.loads.delta import insert_new_rows, unstored_rows
 from kickstand.loads.ingest import load_deliveries, set_aside_invalid
-from kickstand.operators.joins import join_on, look_up, matching, not_matching
+from kickstand.operators.joins import join_on, look_up, matching, not_matching, screened
 from kickstand.operators.spans import Fold, merge_spans
 from kickstand.rules import DEFAULT_RULES, SessionRules
-from kickstand.runtime import materialize
+from kickstand.runtime import fits_broadcast, materialize
 from kickstand.schema import EVENT_COLUMNS, SEQUENCE_KEYS
 from kickstand.sources.datasets import Dataset
 from kickstand.storage.merge import merge_rows, read_touched
@@ -112,7 +112,7 @@ def refresh_event_sessions(
     """
     with warehouse.transaction() as tx:
         valid = set_aside_invalid(tx, EVENT_SESSIONS, records).select(*EVENT_COLUMNS)
-        delta = materialize(with_keys(unstored_rows(tx, EVENT_SESSIONS, valid)), "delta")
+        delta = with_keys(materialize(unstored_rows(tx, EVENT_SESSIONS, valid), "delta"))
         if delta.isEmpty():
             return
         history = read_touched(tx, EVENT_SESSIONS, delta, event_date=None)
@@ -136,14 +136,27 @@ def refresh_event_sessions(
             event_date=F.explode(days_between("session_start", "session_end")),
         )
 
-        stored = with_keys(history.where(changed))
-        in_play = matching(stored, unsettled, SESSION_KEY).select(*EVENT_COLUMNS)
-        in_play = materialize(in_play, "unsettled-events").union(delta.select(*EVENT_COLUMNS))
-        kept = not_matching(stored, unsettled, SESSION_KEY).select(*EVENT_SESSIONS.columns)
+        in_play, kept = _split_events(history.where(changed), unsettled)
+        in_play = in_play.select(*EVENT_COLUMNS).union(delta.select(*EVENT_COLUMNS))
         relabelled = continue_labels(in_play, materialize(settled, "settled"), rules)
         tx.overwrite(EVENT_SESSIONS, kept.unionByName(relabelled), changed)
 
 
+def _split_events(labelled: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events of some sessions, written down, and the others, of which hardly any are joined."""
+    stored, columns = with_keys(labelled), EVENT_SESSIONS.columns
+    if fits_broadcast(sessions):
+        inside = matching(stored, sessions, SESSION_KEY).select(*columns)
+        outside = not_matching(stored, sessions, SESSION_KEY).select(*columns)
+        return materialize(inside, "unsettled-events"), outside
+    in_doubt, outside = screened(stored, sessions, SESSION_KEY)
+    wanted = sessions.select(*SESSION_KEY, F.lit(True).alias("is_inside"))
+    judged = look_up(in_doubt, wanted, SESSION_KEY, "left").select(*columns, "is_inside")
+    judged = materialize(judged, "unsettled-events")
+    cleared = judged.where(F.isnull("is_inside")).select(*columns)
+    return judged.where("is_inside").select(*columns), outside.select(*columns).union(cleared)
+
+
 def _touched_sessions(labelled: DataFrame, delta: DataFrame, rules: SessionRules) -> DataFrame:
     """The stored sessions of the delta's sequences. One ``is_settled`` if it is out of reach."""
     touched = delta.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("first_new"))

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kickstand.operators.bloom import blocks_for, build_filter, probe_filter
 from kickstand.operators.heavy_keys import heaviest_keys, is_among
 from kickstand.runtime import fits_broadcast, materialize
 
+# The size of the largest Bloom filter that is broadcast: 32 MB of bits, meant for 18 million keys.
+_MAX_SCREEN_BLOCKS = 1_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
@@ -55,3 +59,21 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur among the others."""
     return look_up(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
+def screened(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur among the others, and those whose key surely does not.
+
+    No row is shuffled for this, and only the first kind need be joined. The others, which should be
+    written down already, are sent out as a Bloom filter. One that is too full leaves more rows in
+    doubt. So are all if the others can be broadcast themselves, or would not hash alike.
+    """
+    if fits_broadcast(others) or rows.select(*keys).dtypes != others.select(*keys).dtypes:
+        return rows, rows.limit(0)
+    key, blocks = F.xxhash64(*keys).alias("key"), blocks_for(others.count())
+    blocks = min(blocks, _MAX_SCREEN_BLOCKS)
+    bloom = F.broadcast(materialize(build_filter(others.select(key), "key", blocks), "key-filter"))
+    probed = probe_filter(rows.select(key, F.struct("*").alias("row")), "key", bloom, blocks, "hit")
+    return probed.where("hit").select("row.*"), probed.where("NOT hit").select("row.*")
