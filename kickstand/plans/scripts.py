@@ -29,6 +29,9 @@ def run_script(tx: Transaction, script: str) -> None:
     WITH clause goes after the table's name. A table may be rewritten from itself. Partition columns
     are declared as generated ones. Tables with a qualified name, a location, options or another
     format than Parquet are left to Spark's catalog, where a failure undoes nothing.
+
+    The write option in ``INSERT INTO name WITH (gathered = true)`` spares the shuffle for a query
+    whose rows lie together by partition already.
     """
     register_row_hash(tx.spark)
     tx.register()
@@ -99,10 +102,8 @@ def _insert(tx: Transaction, table: Table, plan) -> None:
         raise ValueError(f"{table.name} derives its partitions, so none can be named")
     rows = rows_of(tx.spark, plan.query())
     rows = _matched(rows, table, rows.columns if plan.byName() else items(plan.userSpecifiedCols()))
-    if plan.overwrite():
-        tx.overwrite(table, rows)
-    else:
-        tx.append(table, rows)
+    write = tx.overwrite if plan.overwrite() else tx.append
+    write(table, rows, gathered=plan.table().options().getBoolean("gathered", False))
 
 
 def _matched(rows: DataFrame, table: Table, listed: list[str]) -> DataFrame:
