@@ -36,7 +36,10 @@ def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFram
     columns = snapshot.definition(table).columns
     hashed = "col_hash" in columns
     rows = rows.select(*(name for name in rows.columns if name in columns))
-    rows = materialize(with_row_hash(spread(rows)) if hashed else rows, "incoming")
+    if hashed:
+        # Dealing out a large delta would part a user's events, which then compress badly.
+        rows = with_row_hash(spread(rows) if fits_broadcast(rows) else rows)
+    rows = materialize(rows, "incoming")
     earliest = rows.agg(F.min("received_at")).first()[0]
     if earliest is None:
         return rows

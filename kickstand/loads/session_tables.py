@@ -1,6 +1,6 @@
 """Building the session tables, and keeping them current without starting over."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.analytics.sequences import with_keys
@@ -8,7 +8,7 @@ from kickstand.analytics.sessions import SUMMARY_MERGES, continue_labels, summar
 from kickstand.functions.times import days_between, micros_between
 from kickstand.loads.delta import insert_new_rows, unstored_rows
 from kickstand.loads.ingest import load_deliveries, set_aside_invalid
-from kickstand.operators.joins import join_on, look_up, matching, not_matching, screened
+from kickstand.operators.joins import look_up, matching, not_matching, screened
 from kickstand.operators.spans import Fold, merge_spans
 from kickstand.rules import DEFAULT_RULES, SessionRules
 from kickstand.runtime import fits_broadcast, materialize
@@ -70,20 +70,13 @@ def refresh_sessions(
     merged with those of the delta, which may extend, join and renumber them. Returns the changes,
     with ``merge_action`` 'inserted', 'updated' or 'deleted'; deleted rows show their old values.
     """
-    values = [name for name in SESSIONS.columns if name not in SESSION_KEY]
     with warehouse.transaction() as tx:
         _rebuild_if_stale(tx, SESSIONS, events, rules)
         delta = summarize_sessions(insert_new_rows(tx, events, records), rules)
         delta = materialize(delta, "delta-sessions")
         stored = read_touched(tx, SESSIONS, delta, session_date=None)
         old = matching(stored, delta, SEQUENCE_KEYS).select(*SESSIONS.columns)
-        new = merge_spans(old.unionByName(delta), SEQUENCE_KEYS, rules.gap_us, SUMMARY_MERGES)
-        compared = join_on(
-            old.select(*SESSION_KEY, F.struct(*values).alias("old")),
-            new.select(*SESSION_KEY, F.struct(*values).alias("new")),
-            SESSION_KEY,
-            "full",
-        )
+        compared = _before_and_after(old, delta, rules)
         changes = materialize(compared.where("NOT old <=> new"), "session-changes")
         written, replaced = (
             changes.where(F.col(side).isNotNull()).select(*SESSION_KEY, f"{side}.*")
@@ -101,6 +94,30 @@ def refresh_sessions(
     return shown.select(*SESSION_KEY, "shown.*", action.alias("merge_action"))
 
 
+def _before_and_after(old: DataFrame, delta: DataFrame, rules: SessionRules) -> DataFrame:
+    """Per session key, its ``old`` and ``new`` values; null where there is no such session.
+
+    Each merged session carries along the old ones that went into it. Both are thus in the task of
+    their sequence, and are compared there without a further shuffle.
+    """
+    values = F.struct(*(name for name in SESSIONS.columns if name not in SESSION_KEY))
+
+    def version(side: str) -> Column:
+        return F.struct("sess_count", F.lit(side).alias("side"), values.alias("session"))
+
+    def on_side(side: str) -> Column:
+        return F.max(F.when(F.col("side") == side, F.col("session"))).alias(side)
+
+    spans = old.withColumn("former", version("old")).unionByName(delta, allowMissingColumns=True)
+    merges = {**SUMMARY_MERGES, "former": F.collect_list}
+    return (
+        merge_spans(spans, SEQUENCE_KEYS, rules.gap_us, merges)
+        .select(*SEQUENCE_KEYS, F.inline(F.array_append("former", version("new"))))
+        .groupBy(*SESSION_KEY)
+        .agg(on_side("old"), on_side("new"))
+    )
+
+
 def refresh_event_sessions(
     warehouse: Warehouse, records: DataFrame, rules: SessionRules = DEFAULT_RULES
 ) -> None:
