@@ -22,13 +22,17 @@ _OPTIONS = {
 }
 _EDITION_PREFIX = "edition-"
 
+# A file whose fields may hold line breaks is read whole by one task, so it must not grow with the
+# table. After this many records, the export goes on in a new file.
+FILE_RECORDS = 100_000
+
 
 def export_csv(rows: DataFrame, export_dir: str, dataset: str) -> str:
     """Write rows as the dataset's current export, a header in each file. Return the folder."""
     folder = SharedFolder(rows.sparkSession, f"{export_dir}/{dataset}")
     numbers = (int(name.removeprefix(_EDITION_PREFIX)) for name in _editions(folder))
     path = f"{folder.root}/{_EDITION_PREFIX}{max(numbers, default=0) + 1:06d}"
-    rows.write.options(**_OPTIONS).csv(path)
+    rows.write.options(**_OPTIONS, maxRecordsPerFile=FILE_RECORDS).csv(path)
     return path
 
 
