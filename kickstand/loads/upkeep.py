@@ -22,13 +22,19 @@ KEYED_EVENTS = Table("keyed_events", f"event_uuid string, {EVENT_SCHEMA}")
 
 
 def fill_missing_hashes(warehouse: Warehouse, table: Table = EVENTS) -> None:
-    """Give a table ``col_hash``, and fill it where it is null. Only those days are rewritten."""
+    """Give a table ``col_hash``, and fill it where it is null. Only those days are rewritten.
+
+    A write sorts each task's rows, and a split of Parquet files unpacks to many times its size. So
+    the rows are dealt out in smaller parts first, before the hashes make them larger.
+    """
     with warehouse.transaction() as tx:
         tx.add_column(table, "col_hash", "string")
         unhashed = tx.read(table).where(F.col("col_hash").isNull())
         if not unhashed.isEmpty():
-            days = tx.definition(table).partitions_of(unhashed)
-            tx.overwrite(table, with_row_hash(tx.read(table).where(days)), days, gathered=True)
+            table = tx.definition(table)
+            days = table.partitions_of(unhashed)
+            rows = table.gather(tx.read(table).where(days))
+            tx.overwrite(table, with_row_hash(rows), days, gathered=True)
 
 
 def store_with_uuids(warehouse: Warehouse, events: DataFrame, table: Table = KEYED_EVENTS) -> None:
