@@ -8,6 +8,7 @@ from kickstand.analytics.sessions import SUMMARY_MERGES, continue_labels, summar
 from kickstand.functions.times import days_between, micros_between
 from kickstand.loads.delta import insert_new_rows, unstored_rows
 from kickstand.loads.ingest import load_deliveries, set_aside_invalid
+from kickstand.operators.heavy_keys import heaviest_counted, heaviest_keys
 from kickstand.operators.joins import look_up, matching, not_matching, screened
 from kickstand.operators.spans import Fold, merge_spans
 from kickstand.rules import DEFAULT_RULES, SessionRules
@@ -132,8 +133,11 @@ def refresh_event_sessions(
         delta = with_keys(materialize(unstored_rows(tx, EVENT_SESSIONS, valid), "delta"))
         if delta.isEmpty():
             return
-        history = read_touched(tx, EVENT_SESSIONS, delta, event_date=None)
-        sessions = _touched_sessions(history, delta, rules)
+        touched = delta.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("first_new"))
+        touched = materialize(touched, "touched")
+        users = touched.withColumnRenamed("user_key", "anonymous_id")
+        history = read_touched(tx, EVENT_SESSIONS, users, event_date=None)
+        sessions = _touched_sessions(history, touched, rules)
         unsettled = sessions.where("NOT is_settled")
         settled = (
             sessions.where("is_settled")
@@ -168,23 +172,32 @@ def _split_events(labelled: DataFrame, sessions: DataFrame) -> tuple[DataFrame,
         return materialize(inside, "unsettled-events"), outside
     in_doubt, outside = screened(stored, sessions, SESSION_KEY)
     wanted = sessions.select(*SESSION_KEY, F.lit(True).alias("is_inside"))
-    judged = look_up(in_doubt, wanted, SESSION_KEY, "left").select(*columns, "is_inside")
-    judged = materialize(judged, "unsettled-events")
+    heavy = heaviest_counted(sessions, SESSION_KEY, "events")
+    judged = look_up(in_doubt, wanted, SESSION_KEY, "left", heavy=heavy)
+    judged = materialize(judged.select(*columns, "is_inside"), "unsettled-events")
     cleared = judged.where(F.isnull("is_inside")).select(*columns)
     return judged.where("is_inside").select(*columns), outside.select(*columns).union(cleared)
 
 
-def _touched_sessions(labelled: DataFrame, delta: DataFrame, rules: SessionRules) -> DataFrame:
-    """The stored sessions of the delta's sequences. One ``is_settled`` if it is out of reach."""
-    touched = delta.groupBy(*SEQUENCE_KEYS).agg(F.min("created_at").alias("first_new"))
-    sessions = (
-        look_up(with_keys(labelled), materialize(touched, "touched"), SEQUENCE_KEYS, "inner")
-        .groupBy(*SESSION_KEY, "first_new")
-        .agg(
-            F.min("created_at").alias("session_start"),
-            F.max("created_at").alias("session_end"),
-            F.max("running_ride_count").alias("running_ride_count"),
-        )
-        .withColumn("is_settled", micros_between("session_end", "first_new") >= rules.gap_us)
+def _touched_sessions(labelled: DataFrame, touched: DataFrame, rules: SessionRules) -> DataFrame:
+    """The stored sessions of some sequences. One ``is_settled`` if ``first_new`` cannot reach it.
+
+    A join with hot keys would read the events twice, so those are then reduced to sessions first.
+    Sessions lie a gap apart, and even the busiest sequence is no heavy key among them.
+    """
+    events = with_keys(labelled)
+    summary = (
+        F.min("created_at").alias("session_start"),
+        F.max("created_at").alias("session_end"),
+        F.max("running_ride_count").alias("running_ride_count"),
+        F.count("*").alias("events"),
     )
-    return materialize(sessions, "touched-sessions")
+    heavy = [] if fits_broadcast(touched) else heaviest_keys(events, SEQUENCE_KEYS)
+    if any(key.is_crowded for key in heavy):
+        sessions = events.groupBy(*SESSION_KEY).agg(*summary)
+        sessions = look_up(sessions, touched, SEQUENCE_KEYS, "inner", heavy=[])
+    else:
+        events = look_up(events, touched, SEQUENCE_KEYS, "inner", heavy=heavy)
+        sessions = events.groupBy(*SESSION_KEY, "first_new").agg(*summary)
+    is_settled = micros_between("session_end", "first_new") >= rules.gap_us
+    return materialize(sessions.withColumn("is_settled", is_settled), "touched-sessions")

@@ -1,6 +1,7 @@
 """Finding the keys that are too large for one task, such as placeholder ids and floods of copies.
 
-Sizes are estimated from a sample. They decide where the work is done and never what comes out.
+Sizes are estimated from a sample, unless they have been counted anyway. They decide where the work
+is done and never what comes out.
 """
 
 from collections.abc import Sequence
@@ -58,15 +59,34 @@ def heaviest_keys(
         return []
     # The grand total of the rollup has no hash, and so comes first.
     total, *heavy = sizes
-    crowd = max(limit, _CROWDED_SHARE * total.rows / shuffle_partitions(rows.sparkSession))
+    crowd = _crowd_rows(rows.sparkSession, total.rows)
     return [HeavyKey(key.hash, key.rows, key.largest_part >= crowd) for key in heavy]
 
 
+def heaviest_counted(sizes: DataFrame, keys: Sequence[str], count: str) -> list[HeavyKey]:
+    """``heaviest_keys`` of rows that were counted already: ``sizes`` has each key's ``count``."""
+    heavy = (
+        sizes.where(F.col(count) >= heavy_rows(sizes.sparkSession))
+        .select(F.expr(_key_hash_sql(keys)).alias("hash"), F.col(count).alias("rows"))
+        .orderBy(F.desc("rows"))
+        .limit(MAX_NAMED_KEYS)
+        .collect()
+    )
+    if not heavy:
+        return []
+    crowd = _crowd_rows(sizes.sparkSession, sizes.agg(F.sum(count)).first()[0])
+    return [HeavyKey(key.hash, key.rows, key.rows >= crowd) for key in heavy]
+
+
 def is_among(keys: Sequence[str], named: Sequence[HeavyKey]) -> Column:
     """Whether a row's key has the hash of one of the named keys; never null."""
     hashes = ", ".join(f"{key.hash}L" for key in named)
     return F.expr(f"{_key_hash_sql(keys)} IN ({hashes})") if named else F.lit(False)
 
 
+def _crowd_rows(spark: SparkSession, total: float) -> float:
+    return max(heavy_rows(spark), _CROWDED_SHARE * total / shuffle_partitions(spark))
+
+
 def _key_hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kickstand.operators.bloom import blocks_for, build_filter, probe_filter
-from kickstand.operators.heavy_keys import heaviest_keys, is_among
+from kickstand.operators.heavy_keys import HeavyKey, heaviest_keys, is_among
 from kickstand.runtime import fits_broadcast, materialize
 
 # The size of the largest Bloom filter that is broadcast: 32 MB of bits, meant for 18 million keys.
@@ -30,17 +30,26 @@ def join_on(
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    also: Column | None = None,
+    heavy: Sequence[HeavyKey] | None = None,
 ) -> DataFrame:
     """Join rows, among which keys may be hot, with a table that has one row per key.
 
     A table under Spark's size limit is broadcast. Beyond that, the rows of hot keys stay where they
     are and are sent their own entries, of which there are at most as many as keys can be named.
     Only the other rows are shuffled. ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+
+    Finding the ``heavy`` keys of the rows takes a scan of them, unless the caller knows them.
     """
     if fits_broadcast(table):
         return join_on(rows, table, keys, how, also)
-    hot = [key for key in heaviest_keys(rows, keys) if key.is_crowded]
+    if heavy is None:
+        heavy = heaviest_keys(rows, keys)
+    hot = [key for key in heavy if key.is_crowded]
     if not hot:
         return join_on(rows, table, keys, how, also)
     if rows.select(*keys).dtypes != table.select(*keys).dtypes:

@@ -7,6 +7,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from kickstand.functions.row_hash import with_row_hash
 from kickstand.runtime import small_table
@@ -14,6 +16,7 @@ from kickstand.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from kickstand.sources.inputs import INPUT_SCHEMAS, input_path
 from kickstand.sources.records import from_source
 from kickstand.sources.typed_rows import TypedRows
+from kickstand.storage.warehouse import Snapshot
 
 Event = namedtuple("Event", EVENT_COLUMNS)
 MORNING = datetime(2024, 4, 1, 10)
@@ -89,6 +92,21 @@ def files_of(rows):
     return {Path(file.removeprefix("file:")) for file in rows.inputFiles()}
 
 
+@contextmanager
+def counting_reads(spark, table):
+    """Yields an accumulator of the rows that are read from a stored table meanwhile."""
+    rows_read, read = spark.sparkContext.accumulator(0), Snapshot.read
+    tally = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+
+    def counted_read(snapshot, wanted, *folders):
+        rows = read(snapshot, wanted, *folders)
+        return rows.where(tally()) if snapshot.definition(wanted).name == table.name else rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Snapshot, "read", counted_read)
+        yield rows_read
+
+
 @contextmanager
 def unreadable(files):
     """Garbles a test's own files for a while, so that any job fails that opens one."""
