Match events without sampling passes in upsert_events

Symptom: An upsert read the table of current events again and again to compare, merge and mark its rows.
Evidence: Every range shuffle read its input twice, and the merge copied the changes once more and scanned the table for floods that the comparison had just counted.
Fix: Match within fixed quarter hours of a sequence, which need no sample, and tell the merge that the changes are written down and whether there is a flood.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1609 -> 1362 s, shuffle 6.95 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.26 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7553 -> 6378 s, shuffle 46.86 -> 42.64 GB, spill 0.00 -> 0.00 GB, read 49.34 -> 33.04 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 1620 -> 1446 s, shuffle 7.38 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 5.54 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kickstand.analytics.sequences import key_values, with_keys
 from kickstand.functions.ordering import nulls_last, position
 from kickstand.functions.row_hash import with_row_hash
-from kickstand.functions.times import micros_between, time_literal
+from kickstand.functions.times import MINUTE_US, micros_between, time_cell, time_literal
 from kickstand.loads.ingest import append_hashed, set_aside_invalid
-from kickstand.operators.heavy_keys import heaviest_keys, is_among
+from kickstand.operators.heavy_keys import heaviest_keys, heavy_rows, is_among
 from kickstand.operators.joins import matching, not_matching, screened
 from kickstand.operators.ranges import in_ranges
 from kickstand.runtime import fits_broadcast, materialize, spread
@@ -23,6 +23,9 @@ from kickstand.storage.warehouse import Snapshot, Transaction, Warehouse
 CURRENT_EVENTS = EVENTS_BY_USER.named("current_events")
 
 _IDENTITY_SOURCES = tuple(KEY_SOURCES.get(name, name) for name in EVENT_IDENTITY)
+# So much of a sequence is matched in one task, as in the slices of a timeline. Its repeated ids
+# then compress in the shuffle, while each day of a placeholder id is dealt out in many parts.
+_MATCH_CELL_US = 15 * MINUTE_US
 
 
 def unstored_rows(snapshot: Snapshot, table: Table, rows: DataFrame) -> DataFrame:
@@ -117,44 +120,65 @@ def upsert_latest(
     with warehouse.transaction() as tx:
         valid = materialize(set_aside_invalid(tx, table, records).select(*EVENT_COLUMNS), "valid")
         incoming = materialize(latest_versions(valid).select(*EVENT_COLUMNS), "incoming")
-        action = F.when(F.col("stored_at").isNull(), "inserted").when(
+        action = F.when(F.col("is_offered") & F.col("stored_at").isNull(), "inserted").when(
             F.col("received_at") > F.col("stored_at"), "updated"
         )
-        changes = (
+        compared = (
             _with_stored_times(incoming, read_touched(tx, table, incoming))
-            .select(*EVENT_COLUMNS, action.alias("merge_action"))
-            .where(F.col("merge_action").isNotNull())
+            .select(*EVENT_COLUMNS, action.alias("merge_action"), "in_flood")
+            .where("merge_action IS NOT NULL OR in_flood")
+        )
+        compared = materialize(compared, "upserts")
+        changes = compared.where("merge_action IS NOT NULL").drop("in_flood")
+        merge_rows(
+            tx,
+            table,
+            EVENT_IDENTITY,
+            with_row_hash(changes),
+            derived=key_values(),
+            materialized=True,
+            may_be_heavy=not compared.where("in_flood").isEmpty(),
         )
-        changes = materialize(changes, "upserts")
-        merge_rows(tx, table, EVENT_IDENTITY, with_row_hash(changes), derived=key_values())
     return with_keys(changes).select(*SEQUENCE_KEYS, *changes.columns)
 
 
 def with_merge_actions(events: DataFrame, changes: DataFrame) -> DataFrame:
     """Current events with the ``merge_action`` that ``upsert_latest`` returned, or else 'kept'."""
     actions = changes.select(*_IDENTITY_SOURCES, F.col("merge_action").alias("_action"))
-    both, same_event = _by_identity(events.unionByName(actions, allowMissingColumns=True))
+    both, same_event = _side_by_side(events, actions)
     action = F.coalesce(F.max("_action").over(same_event), F.lit("kept"))
     return both.withColumn("merge_action", action).where(F.isnull("_action")).drop("_action")
 
 
 def _with_stored_times(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Left-join events, one per identity, with when each stored version came: ``stored_at``."""
+    """Left-join events, one per identity, with when each stored version came: ``stored_at``.
+
+    The rows of an event that is stored very often are ``in_flood``. They are returned whether or
+    not a new version ``is_offered``, so that a merge need not search the table for them.
+    """
     # Versions may differ in the case of their ids, so those are among the incoming row's values.
     others = [name for name in EVENT_COLUMNS if name not in EVENT_IDENTITY]
     offers = incoming.select(*_IDENTITY_SOURCES, F.struct(*others).alias("own"))
     rivals = stored.select(*_IDENTITY_SOURCES, F.col("received_at").alias("stored_at"))
-    both, same_event = _by_identity(offers.unionByName(rivals, allowMissingColumns=True))
+    both, same_event = _side_by_side(offers, rivals)
     offer, versions = F.first("own", ignorenulls=True), F.count("*")
     return (
         both.withColumns({"offer": offer.over(same_event), "versions": versions.over(same_event)})
-        .where("offer IS NOT NULL AND (own IS NULL OR versions = 1)")
-        .select("offer.*", "event_name", "created_at", "stored_at")
+        .withColumn("is_offered", F.isnotnull("offer"))
+        .withColumn("in_flood", F.col("versions") >= heavy_rows(stored.sparkSession))
+        .where("(is_offered OR in_flood) AND (own IS NULL OR versions = 1)")
+        .select("offer.*", "event_name", "created_at", "stored_at", "is_offered", "in_flood")
     )
 
 
-def _by_identity(events: DataFrame) -> tuple[DataFrame, WindowSpec]:
-    return in_ranges(events, "created_at", *key_values().values(), "event_name")
+def _side_by_side(events: DataFrame, others: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """The rows of both sides, each read once, and a window over those of one identity."""
+    cells = (*key_values().values(), time_cell("created_at", _MATCH_CELL_US))
+    return _by_identity(events.unionByName(others, allowMissingColumns=True), cells)
+
+
+def _by_identity(events: DataFrame, cells: Sequence[Column] = ()) -> tuple[DataFrame, WindowSpec]:
+    return in_ranges(events, "created_at", *key_values().values(), "event_name", cells=cells)
 
 
 def _one_per_identity(events: DataFrame, identity: Sequence[str], rank: Column) -> DataFrame:

@@ -5,12 +5,22 @@ compress badly on the way, and need a second shuffle before they can be written
 a key that begins with their time or their partition, they stay together, ready to be written.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 
 
-def in_ranges(rows: DataFrame, *key: Column | str) -> tuple[DataFrame, WindowSpec]:
+def in_ranges(
+    rows: DataFrame, *key: Column | str, cells: Sequence[Column] = ()
+) -> tuple[DataFrame, WindowSpec]:
     """The rows in ranges of a key, and a window over each key that needs no further shuffle.
 
     Parts of the key that are expressions are not shuffled. No key should have very many rows.
+
+    Spark reads all rows a second time to draw even ranges. ``cells`` spares that: expressions over
+    the key that name small, fixed ranges of it. The rows of a cell stay together, but neighbouring
+    cells do not, so this is for rows that are not about to be written by day.
     """
+    if cells:
+        return rows.repartition(*cells), Window.partitionBy(*key, *cells)
     return rows.repartitionByRange(*key), Window.partitionBy(*key)

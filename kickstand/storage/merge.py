@@ -28,11 +28,17 @@ def merge_rows(
     rows: DataFrame,
     deleted: DataFrame | None = None,
     derived: Mapping[str, Column] | None = None,
+    *,
+    materialized: bool = False,
+    may_be_heavy: bool = True,
 ) -> None:
     """Store ``rows`` in place of all rows with the same key, and drop the keys of ``deleted``.
 
     A row that moves to another partition must also be named, in its old form, in ``deleted``.
     ``derived`` has the values of those key columns that the table does not store.
+
+    Rows that are ``materialized`` already are not copied again. A caller who knows that no key, new
+    or stored, ``may_be_heavy`` spares the scan that looks for one.
     """
     table, derived = tx.create(table), dict(derived or {})
     if not tx.folders[table.name]:
@@ -42,14 +48,15 @@ def merge_rows(
     changes = rows.select(*columns, F.lit(False).alias("_deleted"))
     if deleted is not None:
         changes = changes.union(deleted.select(*columns, F.lit(True)))
-    changes = materialize(changes, "changes")
+    if not materialized:
+        changes = materialize(changes, "changes")
 
     if changes.isEmpty():
         return
     partitions = table.partitions_of(changes)
     stored = tx.read(table).where(partitions).select(*columns)
     both = changes.unionByName(stored, allowMissingColumns=True)
-    if fits_broadcast(changes) or heaviest_keys(both.withColumns(derived), key):
+    if fits_broadcast(changes) or (may_be_heavy and heaviest_keys(both.withColumns(derived), key)):
         kept = not_matching(stored.withColumns(derived), changes.withColumns(derived), key)
         merged = kept.select(*columns).union(changes.where("NOT _deleted").select(*columns))
         tx.overwrite(table, merged, partitions)
