@@ -67,7 +67,7 @@ def _run_step(warehouse: Warehouse, config: Mapping, table_sizes: dict[str, int]
     before = table_sizes[target] if target in table_sizes else _count_rows(warehouse, target)
     try:
         with scratch_scope(warehouse.spark):
-            build(STEP_KINDS, config).run(warehouse)
+            report = build(STEP_KINDS, config).run(warehouse)
     except Exception as error:
         logger.exception("%s failed", name)
         return Outcome("failed", message=f"{type(error).__name__}: {error}")
@@ -76,7 +76,7 @@ def _run_step(warehouse: Warehouse, config: Mapping, table_sizes: dict[str, int]
     table_sizes.clear()
     if target is None:
         return Outcome("done")
-    table_sizes[target] = _count_rows(warehouse, target)
+    table_sizes[target] = before + report.rows_added if report else _count_rows(warehouse, target)
     return Outcome("done", table_sizes[target] - before, table_sizes[target])
 
 

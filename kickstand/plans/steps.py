@@ -8,7 +8,7 @@ from pathlib import Path
 from string import Template
 
 from kickstand.loads.delta import load_new_events, load_new_rows, upsert_latest
-from kickstand.loads.ingest import extract, load_deliveries, load_valid_records
+from kickstand.loads.ingest import LoadReport, extract, load_deliveries, load_valid_records
 from kickstand.loads.session_tables import refresh_sessions
 from kickstand.plans.reports import REPORTS
 from kickstand.plans.scripts import run_script
@@ -97,14 +97,15 @@ class DatasetStep:
             return Table(self.target, f"{columns}, col_hash string", EVENTS.partition_by)
         return Table(self.target, columns)
 
-    def run(self, warehouse: Warehouse) -> None:
+    def run(self, warehouse: Warehouse) -> LoadReport | None:
+        """Run the load, and return its report in the modes that count what they append."""
         spark, dataset, table = warehouse.spark, self.dataset, self.table
         repeats = {"retry_refused": self.retry_refused, "load_changed": self.load_changed}
         match self.mode:
             case "whole_deliveries":
-                load_deliveries(warehouse, dataset, table, **repeats)
+                return load_deliveries(warehouse, dataset, table, **repeats)
             case "valid_records":
-                load_valid_records(warehouse, dataset, table, **repeats)
+                return load_valid_records(warehouse, dataset, table, **repeats)
             case "new_rows":
                 load_new_rows(warehouse, extract(spark, dataset), table)
             case "new_rows_and_sessions":
@@ -115,6 +116,7 @@ class DatasetStep:
                 upsert_latest(warehouse, extract(spark, dataset), table)
             case _:
                 raise ValueError(f"{self.mode!r} is not a way to load a dataset")
+        return None
 
 
 @dataclass(frozen=True)
